@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starloom.functions.numbers import total
 from starloom.functions.times import month_start
 from starloom.operators.dedup import top_per_key
+from starloom.operators.reshape import stack
 
 # A distinct-count sketch of 2^14 registers has a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -23,12 +24,15 @@ def by_geography(sales: DataFrame) -> DataFrame:
     customers = sales.groupBy("country", "city", "customer_id").agg(
         F.count("*").alias("transactions"), *_totals("quantity", "sales")
     )
+    # A row of nulls makes the overall total appear even without sales.
+    customers = stack([customers, sales.sparkSession.range(1).select()])
     places = customers.rollup("country", "city").agg(
         _grain({0b00: "city", 0b01: "country", 0b11: "all"}),
         *_totals("transactions"),
         F.count_distinct("customer_id").alias("customers"),
         *_totals("quantity", "sales"),
     )
+    places = places.where("transactions > 0 OR grain = 'all'")
     return places.selectExpr("grain", "* EXCEPT (grain)")
 
 
