@@ -14,12 +14,10 @@ def surrogate_key(namespace: str, *columns: str) -> Column:
     give a row the same key, and a foreign key can be computed without joining its table.
     Each value carries its length, so ("ab", "c"), ("a", "bc"), null and "" all stay apart.
     """
-    parts = [
-        F.expr(f"coalesce(length(string(`{name}`)) || ':' || string(`{name}`), '~')")
-        for name in columns
-    ]
-    key = F.md5(F.concat_ws("|", F.lit(namespace), *parts))
-    dash = F.lit("-")
+    texts = (f"string(`{name}`)" for name in columns)
+    values = ", ".join(f"string(coalesce(octet_length({text}), -1)), {text}" for text in texts)
+    # The dashes go in as bytes, which is several times faster than counting characters.
+    key = f"binary(md5(concat_ws('|', '{namespace}', {values})))"
     for position in _DASH_POSITIONS:
-        key = F.overlay(key, dash, position, 0)
-    return key
+        key = f"overlay({key}, binary('-'), {position}, 0)"
+    return F.expr(f"string({key})")

@@ -45,6 +45,11 @@ def calendar_attributes(time: Column | str) -> dict[str, Column]:
     }
 
 
+def earliest(time: str) -> Column:
+    """The aggregate earliest value of the column `time`; a missing one is earlier than any."""
+    return F.expr(f"if(count({time}) = count(*), min({time}), NULL) AS {time}")
+
+
 def month_start(time: str) -> Column:
     """The first day of the month that the column `time` falls in."""
     return F.trunc(F.col(time).cast("date"), "month")

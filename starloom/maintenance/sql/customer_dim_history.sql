@@ -18,8 +18,8 @@ WITH states AS (
 SELECT
     md5(concat_ws(
         '|', 'dim_customer_history',
-        coalesce(length(customer_id) || ':' || customer_id, '~'),
-        coalesce(length(changed_at::VARCHAR) || ':' || changed_at::VARCHAR, '~')
+        coalesce(strlen(customer_id), -1), customer_id,
+        coalesce(strlen(changed_at::VARCHAR), -1), changed_at
     ))::UUID::VARCHAR AS customer_key,
     customer_id, row_number() OVER life AS version,
     first_name, last_name, email, phone_number, address, city, country, age, gender,

@@ -5,9 +5,9 @@ WITH states AS (
 SELECT
     md5(concat_ws(
         '|', 'dim_customer',
-        coalesce(length(customer_id) || ':' || customer_id, '~'),
-        coalesce(length(first_name) || ':' || first_name, '~'),
-        coalesce(length(last_name) || ':' || last_name, '~')
+        coalesce(strlen(customer_id), -1), customer_id,
+        coalesce(strlen(first_name), -1), first_name,
+        coalesce(strlen(last_name), -1), last_name
     ))::UUID::VARCHAR AS customer_key,
     customer_id, first_name, last_name, email, phone_number, address, city, country, age, gender,
     CASE

@@ -1,6 +1,6 @@
 """Column-wise cleaning: lenient typing, defaults and masking. Nothing here shuffles."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,11 +45,14 @@ def coerce(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     )
 
 
-def fill_defaults(rows: DataFrame, *, keep: Iterable[str] = ()) -> DataFrame:
-    """Replace nulls by the `DEFAULTS` of their type, except in the columns `keep`."""
-    kept = set(keep)
+def fill_defaults(
+    rows: DataFrame, *, keep: Collection[str] = (), special: Mapping[str, object] | None = None
+) -> DataFrame:
+    """Replace nulls, except in `keep`, by a column's `special` value or its type's default."""
     defaults = {
-        name: DEFAULTS[kind] for name, kind in rows.dtypes if kind in DEFAULTS and name not in kept
+        name: (special or {}).get(name, DEFAULTS[kind])
+        for name, kind in rows.dtypes
+        if kind in DEFAULTS and name not in keep
     }
     return rows.fillna(defaults) if defaults else rows
 

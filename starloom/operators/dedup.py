@@ -14,8 +14,10 @@ def top_per_key(
     Spark applies the limit before the shuffle as well as after it, so even a key that holds most
     of the table sends only `count` rows from each task.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(place, rank).where(f"{place} <= {count}")
+    # Spark sorts by the first eight bytes before it compares rows, and ids tend to share those.
+    hashed = rows.withColumn("_hash", F.hash(*keys))
+    rank = F.row_number().over(Window.partitionBy("_hash", *keys).orderBy(*order))
+    return hashed.withColumn(place, rank).where(f"{place} <= {count}").drop("_hash")
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

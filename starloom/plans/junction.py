@@ -6,11 +6,12 @@ A missing sale is numbered 0, so only sales with an id above 0 become facts.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.times import month_label
+from starloom.functions.times import earliest, month_label
 from starloom.operators.dedup import keep_first
 from starloom.operators.joins import having, lookup, update_from
 from starloom.plans import shop
@@ -105,7 +106,7 @@ def dim_city(staging: DataFrame) -> DataFrame:
 
 def dim_customer(staging: DataFrame) -> DataFrame:
     """One keyed member per customer id and name, in the city of the id's earliest staged row."""
-    stays = staging.groupBy("customer_id", "city").agg(_earliest_date())
+    stays = staging.groupBy("customer_id", "city").agg(earliest("sale_date"))
     homes = keep_first(stays, ["customer_id"], ["sale_date", "city"])
     city_key = DIM_CITY.derive_key().alias("city_key")
     members = _least_per_grain(staging, DIM_CUSTOMER)
@@ -125,7 +126,7 @@ def staged_sales(staging: DataFrame) -> DataFrame:
 
 def sale_headers(staging: DataFrame) -> DataFrame:
     """One row per sale and customer member, with its earliest `sale_date`."""
-    return staging.where(IS_SALE).groupBy(*SALE_GRAIN).agg(_earliest_date())
+    return staging.where(IS_SALE).groupBy(*SALE_GRAIN).agg(earliest("sale_date"))
 
 
 def fact_sale(headers: DataFrame, table: Table = FACT_SALE) -> DataFrame:
@@ -211,12 +212,12 @@ def stage_final(load: Load, sides: Callable[[], Sides]) -> DataFrame:
 
 
 def load_dimensions(load: Load, staging: DataFrame, *tables: Table) -> None:
-    """Store the given dimensions, by default all four."""
+    """Store the given dimensions, by default all four, from the staged values that they need."""
 
-    def job(table: Table) -> Callable[[], DataFrame]:
-        return lambda: load.fill(table, lambda: DIMENSION_BUILDERS[table.name](staging))
+    def fill(table: Table) -> None:
+        load.fill(table, lambda: DIMENSION_BUILDERS[table.name](staging))
 
-    concurrently(load.warehouse.spark, *map(job, tables or DIMENSIONS))
+    concurrently(load.warehouse.spark, *(partial(fill, table) for table in tables or DIMENSIONS))
 
 
 def load_headers(load: Load, staging: DataFrame) -> None:
@@ -296,10 +297,5 @@ def _least_per_grain(staging: DataFrame, table: Table) -> DataFrame:
     return keep_first(staging.select(*staged).distinct(), table.grain, attributes)
 
 
-def _earliest_date() -> Column:
-    """The aggregate earliest `sale_date`, a missing date counting as earlier than any."""
-    return F.expr("if(count(sale_date) = count(*), min(sale_date), NULL) AS sale_date")
-
-
 def _date_key() -> Column:
     return F.when(F.col("sale_date").isNotNull(), DIM_DATE.derive_key())

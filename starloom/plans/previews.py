@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans import junction, shop, snowflake, star
+from starloom.plans import junction, snowflake, star
+from starloom.plans.shop import Sides, final_sales
 from starloom.sources.extracts import RetailExtracts, ShopExtracts
 
 
@@ -16,12 +17,11 @@ def snowflake_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return snowflake.preview_sales(RetailExtracts.read(spark, data_dir))
 
 
-def shop_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shop's final staging."""
-    return shop.final_staging(shop.Sides.of(ShopExtracts.read(spark, data_dir)))
+def tidy_shop(spark: SparkSession, data_dir: str) -> Sides:
+    """The shop's products, cart lines and users as final staging takes them."""
+    return Sides.of(ShopExtracts.read(spark, data_dir)).tidy().materialized()
 
 
 def sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop's junction rows beside their headers and products."""
-    sides = shop.Sides.of(ShopExtracts.read(spark, data_dir))
-    return junction.preview_sale_lines(shop.final_sales(sides.tidied()))
+    return junction.preview_sale_lines(final_sales(tidy_shop(spark, data_dir)))

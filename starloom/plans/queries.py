@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
-from starloom.plans import junction, retail, shop, snowflake, star
+from starloom.plans import junction, previews, retail, shop, snowflake, star
 from starloom.plans.loading import AUDIT, Load
 from starloom.plans.retail import CUSTOMER_GRAIN, IS_PRIMARY
 from starloom.plans.shop import Sides
 from starloom.sources.extracts import RetailExtracts, ShopExtracts, read_extract
 from starloom.sources.files import ROW_LABEL
+from starloom.sources.scratch import materialize
 from starloom.sources.tables import Table
 from starloom.sources.warehouse import Warehouse
 
@@ -136,18 +137,18 @@ def shop_final_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def junction_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop's product dimension, unsold products included."""
-    return _shop_dimensions(spark, data_dir, junction.DIM_PRODUCT).read(junction.DIM_PRODUCT.name)
+    staged = shop.staged_products(previews.tidy_shop(spark, data_dir))
+    return _shop_dimensions(staged, junction.DIM_PRODUCT).read(junction.DIM_PRODUCT.name)
 
 
 def junction_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop's masked customer dimension, with the city each member links to."""
-    warehouse = _shop_dimensions(spark, data_dir, junction.DIM_CITY, junction.DIM_CUSTOMER)
-    return junction.read_customers(warehouse)
+    return junction.read_customers(_shop_customers(spark, data_dir))
 
 
 def junction_dim_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop's city dimension, with the number of customers linked to each member."""
-    warehouse = _shop_dimensions(spark, data_dir, junction.DIM_CITY, junction.DIM_CUSTOMER)
+    warehouse = _shop_customers(spark, data_dir)
     residents = warehouse.read(junction.DIM_CUSTOMER.name).groupBy("city_key")
     residents = residents.agg(F.count("*").alias("customers"))
     cities = lookup(warehouse.read(junction.DIM_CITY.name), residents, ["city_key"])
@@ -156,7 +157,8 @@ def junction_dim_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def junction_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop's date dimension, one member per staged day."""
-    return _shop_dimensions(spark, data_dir, junction.DIM_DATE).read(junction.DIM_DATE.name)
+    staged = shop.staged_dates(previews.tidy_shop(spark, data_dir))
+    return _shop_dimensions(staged, junction.DIM_DATE).read(junction.DIM_DATE.name)
 
 
 def junction_key_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,7 +214,12 @@ def _sides(spark: SparkSession, data_dir: str) -> Sides:
     return Sides.of(ShopExtracts.read(spark, data_dir))
 
 
-def _shop_dimensions(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
-    load = _scratch_load(spark, *tables)
-    junction.load_dimensions(load, shop.final_staging(_sides(spark, data_dir)), *tables)
+def _shop_dimensions(staged: DataFrame, *tables: Table) -> Warehouse:
+    load = _scratch_load(staged.sparkSession, *tables)
+    junction.load_dimensions(load, staged, *tables)
     return load.warehouse
+
+
+def _shop_customers(spark: SparkSession, data_dir: str) -> Warehouse:
+    staged = materialize(shop.staged_customers(previews.tidy_shop(spark, data_dir)))
+    return _shop_dimensions(staged, junction.DIM_CITY, junction.DIM_CUSTOMER)

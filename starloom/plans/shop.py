@@ -6,11 +6,12 @@ Only final staging is free of passwords and phones.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.times import month_and_year, parse_time
+from starloom.functions.times import earliest, month_and_year, parse_time
 from starloom.operators.clean import MASK, MISSING_TEXT, capitalize, coerce, fill_defaults, mask
 from starloom.operators.joins import having, lacking, lookup
 from starloom.operators.reshape import explode_records, flatten, stack
@@ -18,7 +19,7 @@ from starloom.plans.loading import Load
 from starloom.session import concurrently
 from starloom.sources.extracts import CART_JSON, SCHEMAS, ShopExtracts, ShopFiles
 from starloom.sources.files import read_ndjson
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import materialize, spread
 
 RAW = {"products": "prod_data_raw", "carts": "sales_data_raw", "users": "user_data_raw"}
 CLEAN = {"products": "prod_data_clean", "carts": "sales_data_clean", "users": "user_data_clean"}
@@ -139,16 +140,15 @@ class Sides:
             clean_users(extracts.users),
         )
 
-    def tidied(self) -> "Sides":
-        """Each side after `tidy`, computed once; copies of a product or user are merged."""
-        return Sides(
-            *concurrently(
-                self.lines.sparkSession,
-                lambda: materialize(tidy(self.products).distinct()),
-                lambda: materialize(tidy(self.lines)),
-                lambda: materialize(tidy(self.users).distinct()),
-            )
-        )
+    def tidy(self) -> "Sides":
+        """Each side after `tidy`, and without repeats."""
+        return Sides(*(tidy(side).distinct() for side in (self.products, self.lines, self.users)))
+
+    def materialized(self) -> "Sides":
+        """Each side computed once, for the several joins that read it."""
+        jobs = (partial(materialize, side) for side in (self.products, self.lines, self.users))
+        products, lines, users = concurrently(self.lines.sparkSession, *jobs)
+        return Sides(products, spread(lines), users)
 
     def sold(self, *, known_users_only: bool = False) -> DataFrame:
         """Each line beside every product row and every user row with its ids."""
@@ -156,12 +156,21 @@ class Sides:
         purchases = lookup(self.lines, self.users, ["userid"], how=how)
         return lookup(purchases, self.products, ["productid"], how="inner")
 
+    def known_lines(self) -> DataFrame:
+        """The lines that name a product; the others aren't staged."""
+        return having(self.lines, self.products.select("productid").distinct(), ["productid"])
+
+    def unsold_products(self) -> DataFrame:
+        """The products that no line names."""
+        return lacking(self.products, self.lines.select("productid").distinct(), ["productid"])
+
+    def idle_users(self) -> DataFrame:
+        """The users that no known line names."""
+        return lacking(self.users, self.known_lines().select("userid").distinct(), ["userid"])
+
     def left_over(self) -> DataFrame:
-        """The products that no line names, and the users without a line of a known product."""
-        unsold = lacking(self.products, self.lines.select("productid").distinct(), ["productid"])
-        known = having(self.lines, self.products.select("productid").distinct(), ["productid"])
-        idle = lacking(self.users, known.select("userid").distinct(), ["userid"])
-        return stack([unsold, self.lines.limit(0), idle])
+        """The unsold products and the idle users."""
+        return stack([self.unsold_products(), self.idle_users()])
 
 
 def combined_staging(sides: Sides) -> DataFrame:
@@ -174,37 +183,56 @@ def sold_only_staging(sides: Sides) -> DataFrame:
     return sides.sold(known_users_only=True).select(*COMBINED_COLUMNS)
 
 
-def final_sales(tidy_sides: Sides) -> DataFrame:
-    """The rows of final staging that stem from a cart line, given tidied sides.
+def final_staging(sides: Sides) -> DataFrame:
+    """The distinct rows of `tidy(combined_staging(sides))`, without shuffling that wide table.
 
-    Repeats merge before the products are joined, so no description is shuffled once per sale.
+    Each side is tidied on its own: a user is capitalized and masked once instead of once per
+    purchase, and copies of a product, line or user merge before they can multiply.
     """
-    purchases = lookup(tidy_sides.lines, tidy_sides.users, ["userid"]).drop("userid")
-    purchases = _fill_absent(purchases).distinct()
-    sales = lookup(purchases, tidy_sides.products, ["productid"], how="inner")
-    return sales.select(*FINAL_COLUMNS)
+    return final_rows(sides.tidy().materialized())
 
 
-def final_left_over(tidy_sides: Sides) -> DataFrame:
-    """The rows of final staging for unsold products and idle users, given tidied sides."""
-    return _fill_absent(tidy_sides.left_over()).select(*FINAL_COLUMNS)
+def final_rows(tidy_sides: Sides) -> DataFrame:
+    """Final staging from sides that are tidy already."""
+    return _merged(tidy_sides.sold(), tidy_sides.left_over())
 
 
-def final_staging(sides: Sides) -> DataFrame:
-    """The distinct rows of `tidy(combined_staging(sides))`, computed without that wide table.
+def final_sales(tidy_sides: Sides) -> DataFrame:
+    """Just the rows of final staging that stem from a cart line."""
+    return _merged(tidy_sides.sold())
 
-    Each side is tidied on its own: a user is capitalized and masked once instead of once per
-    purchase, and copies of a product or user merge before they can multiply.
-    """
-    tidy_sides = sides.tidied()
-    sales = final_sales(tidy_sides)
-    left_over = final_left_over(tidy_sides)
-    # A missing product id is filled with 0, so only a sale of product 0 can equal a left-over row.
-    ambiguous = sales.where("product_id = 0").unionByName(left_over).distinct()
-    return sales.where("product_id != 0").unionByName(ambiguous)
+
+def staged_products(tidy_sides: Sides) -> DataFrame:
+    """The product values that final staging holds, found without building it."""
+    return _fill_absent(stack([tidy_sides.products, _blank_if_any(tidy_sides.idle_users())]))
+
+
+def staged_customers(tidy_sides: Sides) -> DataFrame:
+    """The user values that final staging holds, each at least with its earliest `sale_date`."""
+    first_sales = tidy_sides.known_lines().groupBy("userid").agg(earliest("sale_date"))
+    buyers = lookup(first_sales, tidy_sides.users, ["userid"])
+    no_buyer = _blank_if_any(tidy_sides.unsold_products())
+    return _fill_absent(stack([buyers, tidy_sides.idle_users(), no_buyer]))
+
+
+def staged_dates(tidy_sides: Sides) -> DataFrame:
+    """The days that final staging holds, found without building it."""
+    return _fill_absent(stack([tidy_sides.known_lines(), _blank_if_any(tidy_sides.left_over())]))
+
+
+def _merged(sold: DataFrame, *left_over: DataFrame) -> DataFrame:
+    # Distinct sides give distinct rows, except where an id of 0 may also be a filled null.
+    certain = F.expr("productid != 0 AND coalesce(customer_id, 0) != 0")
+    doubtful = _fill_absent(stack([sold.where(~certain), *left_over])).select(*FINAL_COLUMNS)
+    return sold.where(certain).select(*FINAL_COLUMNS).unionByName(doubtful.distinct())
+
+
+def _blank_if_any(rows: DataFrame) -> DataFrame:
+    """One row without columns if there are `rows`, to stand for the side that they lack."""
+    return rows.groupBy().count().where("count > 0").select()
 
 
 def _fill_absent(rows: DataFrame) -> DataFrame:
     """Give the columns of an absent side what `tidy` makes of nulls."""
     special = {**dict.fromkeys(CAPITALIZED, MISSING_TEXT.title()), **dict.fromkeys(SECRETS, MASK)}
-    return fill_defaults(rows.fillna(special), keep=JOIN_IDS)
+    return fill_defaults(rows, keep=JOIN_IDS, special=special)

@@ -12,9 +12,9 @@ WITH members AS (
 SELECT
     md5(concat_ws(
         '|', 'dim_customer',
-        coalesce(length(customer_id::VARCHAR) || ':' || customer_id::VARCHAR, '~'),
-        coalesce(length(first_name) || ':' || first_name, '~'),
-        coalesce(length(last_name) || ':' || last_name, '~')
+        coalesce(strlen(customer_id::VARCHAR), -1), customer_id,
+        coalesce(strlen(first_name), -1), first_name,
+        coalesce(strlen(last_name), -1), last_name
     ))::UUID::VARCHAR AS customer_key,
     * EXCLUDE (home)
 FROM members

@@ -1,7 +1,7 @@
 SELECT DISTINCT
     md5(concat_ws(
         '|', 'dim_date',
-        coalesce(length(sale_date::VARCHAR) || ':' || sale_date::VARCHAR, '~')
+        coalesce(strlen(sale_date::VARCHAR), -1), sale_date
     ))::UUID::VARCHAR AS date_key,
     sale_date, month, year
 FROM shop_final_staging

@@ -1,8 +1,8 @@
 SELECT
     md5(concat_ws(
         '|', 'dim_product',
-        coalesce(length(product_id::VARCHAR) || ':' || product_id::VARCHAR, '~'),
-        coalesce(length(product_name) || ':' || product_name, '~')
+        coalesce(strlen(product_id::VARCHAR), -1), product_id,
+        coalesce(strlen(product_name), -1), product_name
     ))::UUID::VARCHAR AS product_key,
     product_id, product_name, description, category, image, rating
 FROM shop_final_staging

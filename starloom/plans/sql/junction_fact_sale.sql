@@ -1,10 +1,10 @@
 SELECT
     md5(concat_ws(
         '|', 'fact_sale',
-        coalesce(length(sales_id::VARCHAR) || ':' || sales_id::VARCHAR, '~'),
-        coalesce(length(customer_id::VARCHAR) || ':' || customer_id::VARCHAR, '~'),
-        coalesce(length(first_name) || ':' || first_name, '~'),
-        coalesce(length(last_name) || ':' || last_name, '~')
+        coalesce(strlen(sales_id::VARCHAR), -1), sales_id,
+        coalesce(strlen(customer_id::VARCHAR), -1), customer_id,
+        coalesce(strlen(first_name), -1), first_name,
+        coalesce(strlen(last_name), -1), last_name
     ))::UUID::VARCHAR AS sale_key,
     sales_id, customer_id, first_name, last_name, sale_date
 FROM shop_final_staging

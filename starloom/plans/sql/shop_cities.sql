@@ -1,7 +1,7 @@
 SELECT DISTINCT
     md5(concat_ws(
         '|', 'dim_city',
-        coalesce(length(city) || ':' || city, '~')
+        coalesce(strlen(city), -1), city
     ))::UUID::VARCHAR AS city_key,
     city
 FROM shop_final_staging

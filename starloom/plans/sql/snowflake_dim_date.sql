@@ -1,7 +1,7 @@
 SELECT
     md5(concat_ws(
         '|', 'dim_date',
-        coalesce(length(moment::VARCHAR) || ':' || moment::VARCHAR, '~')
+        coalesce(strlen(moment::VARCHAR), -1), moment
     ))::UUID::VARCHAR AS date_key,
     moment AS transaction_date, coalesce(isodow(moment) >= 6, false) AS is_weekend,
     month(moment) AS month, year(moment) AS year, quarter(moment) AS quarter,

@@ -2,7 +2,7 @@
 SELECT
     md5(concat_ws(
         '|', 'fact_transaction',
-        coalesce(length(transaction_id) || ':' || transaction_id, '~')
+        coalesce(strlen(transaction_id), -1), transaction_id
     ))::UUID::VARCHAR AS transaction_key,
     t.transaction_id, t.quantity, t.transaction_price, t.sales, d.* EXCLUDE (date_key),
     t.customer_id, t.first_name, t.last_name, h.city, h.country,

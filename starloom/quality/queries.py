@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.reshape import flatten, stack
-from starloom.plans import junction, retail, shop, snowflake, star
+from starloom.plans import junction, previews, retail, shop, snowflake, star
 from starloom.plans.shop import Sides
 from starloom.quality import cleaning, extracts, integrity, reconciliation
 from starloom.sources.extracts import RetailExtracts, ShopExtracts, read_extract
@@ -76,7 +76,7 @@ def star_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def cart_line_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales whose lines were lost, merged or multiplied on the way to the junction fact."""
     source = ShopExtracts.read(spark, data_dir)
-    sale_lines = shop.final_staging(Sides.of(source)).where(junction.IS_SALE)
+    sale_lines = junction.staged_sales(shop.final_sales(previews.tidy_shop(spark, data_dir)))
     cart_lines = shop.clean_cart_lines(source.carts)
     return reconciliation.reconcile_carts(cart_lines, source.products, sale_lines)
 
@@ -95,9 +95,9 @@ def default_fill_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def masking_leak_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers whose password or phone survives masking inside another field."""
-    source = ShopExtracts.read(spark, data_dir)
-    customers = materialize(junction.dim_customer(shop.final_staging(Sides.of(source))))
-    return cleaning.masking_leaks(source.users, customers)
+    staged = shop.staged_customers(previews.tidy_shop(spark, data_dir))
+    customers = materialize(junction.dim_customer(staged))
+    return cleaning.masking_leaks(read_extract(spark, data_dir, "shop_users"), customers)
 
 
 def _labelled(reports: dict[str, DataFrame], column: str) -> DataFrame:

@@ -6,7 +6,9 @@ Every function takes a session and the folder that holds the Parquet copies of t
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans import junction, previews
+from starloom.plans.shop import final_sales, staged_customers, staged_products
 from starloom.reports import customers, sales, shop
+from starloom.sources.scratch import materialize
 
 
 def sales_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +58,9 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_sell_through(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales of every shop product, sold or not."""
-    staging = previews.shop_staging(spark, data_dir)
-    return shop.sell_through(junction.dim_product(staging), junction.preview_sale_lines(staging))
+    sides = previews.tidy_shop(spark, data_dir)
+    products = junction.dim_product(staged_products(sides))
+    return shop.sell_through(products, junction.preview_sale_lines(final_sales(sides)))
 
 
 def stock_run_out(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,10 +70,10 @@ def stock_run_out(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_buyer_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city, the shop customers who bought and those who never did."""
-    staging = previews.shop_staging(spark, data_dir)
-    return shop.buyer_coverage(
-        junction.dim_city(staging), junction.dim_customer(staging), junction.staged_sales(staging)
-    )
+    sides = previews.tidy_shop(spark, data_dir)
+    staged = materialize(staged_customers(sides))
+    lines = junction.staged_sales(final_sales(sides))
+    return shop.buyer_coverage(junction.dim_city(staged), junction.dim_customer(staged), lines)
 
 
 def monthly_basket_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,3 +74,12 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """`materialize`, also returning the number of rows without a second pass."""
     observed, observation = counting(rows)
     return materialize(observed), observation.get["rows"]
+
+
+def spread(stored: DataFrame) -> DataFrame:
+    """Rows read from files, in at least one partition per core, ahead of costly work per row.
+
+    Only an input too small to occupy the cluster is shuffled; a large one is returned as it is.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores) if stored.rdd.getNumPartitions() < cores else stored

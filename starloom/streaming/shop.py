@@ -27,14 +27,14 @@ def load_masters(
     """Prepare for `follow_carts`: store products and users, and their dimensions as if unsold."""
     targets = (*junction.DIMENSIONS, FACT_SALE.by_month(), FACT_SALE_PRODUCT)
     load = Load.begin(warehouse, mode, staging=[PRODUCTS, USERS], targets=targets)
-    no_carts = warehouse.spark.range(0).to(SCHEMAS["shop_carts"])
-    sides = Sides.of(ShopExtracts(products, no_carts, users)).tidied()
-    concurrently(
+    no_carts = warehouse.spark.range(0).limit(0).to(SCHEMAS["shop_carts"])
+    sides = Sides.of(ShopExtracts(products, no_carts, users)).tidy()
+    products, users = concurrently(
         warehouse.spark,
         lambda: load.stage(PRODUCTS, lambda: sides.products),
         lambda: load.stage(USERS, lambda: sides.users),
-        lambda: junction.load_dimensions(load, shop.final_left_over(sides)),
     )
+    junction.load_dimensions(load, shop.final_rows(Sides(products, sides.lines, users)))
 
 
 def follow_carts(warehouse: Warehouse, carts: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -46,7 +46,7 @@ def follow_carts(warehouse: Warehouse, carts: DataFrame, every: str | None = Non
     table = warehouse.layout(FACT_SALE)
 
     def apply(batch: DataFrame, _: int) -> None:
-        lines = shop.tidy(shop.line_side(shop.clean_cart_lines(batch)))
+        lines = shop.tidy(shop.line_side(shop.clean_cart_lines(batch))).distinct()
         sides = Sides(warehouse.read(PRODUCTS), lines, warehouse.read(USERS))
         staged = materialize(shop.final_sales(sides))
         dated = table.with_columns(sale_date="date")
