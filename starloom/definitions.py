@@ -9,10 +9,15 @@ from graphlib import TopologicalSorter
 from pathlib import Path
 
 
+def definition_files(*more_folders: Path) -> dict[str, Path]:
+    """The file of each definition, by name."""
+    folders = (*Path(__file__).parent.glob("*/sql"), *more_folders)
+    return {path.stem: path for folder in folders for path in folder.glob("*.sql")}
+
+
 def definition(name: str, *more_folders: Path) -> str:
     """The definition `name` as one statement, with those that it builds on written in front."""
-    folders = (*Path(__file__).parent.glob("*/sql"), *more_folders)
-    files = {path.stem: path for folder in folders for path in folder.glob("*.sql")}
+    files = definition_files(*more_folders)
     uses: dict[str, list[str]] = {}
     pending = [name]
     while pending:

@@ -1,0 +1,30 @@
+"""Read delivered files as the numbered lines that the CSV and JSON ingests take."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starloom.operators.ordered import scan, sum_before
+
+
+def read_lines(spark: SparkSession, path: str, first_line_id: int = 1) -> DataFrame:
+    """The `file_name` and `line` of all files under `path`, with a `line_id` in that order.
+
+    The ids don't depend on how Spark splits the files, so a delivery that is read again is
+    recognized. Give each delivery a `first_line_id` above the ids of those before it.
+    """
+    lines = spark.read.text(path).selectExpr(
+        "_metadata.file_name",
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        "monotonically_increasing_id() AS place_in_task",
+        "value AS line",
+    )
+    order = ["file_path", "file_block_start", "place_in_task"]
+    numbered = scan(lines, [], order, before=sum_before(F.lit(1)))
+    return numbered.selectExpr(f"before + {int(first_line_id)} AS line_id", "file_name", "line")
+
+
+def read_feed_lines(spark: SparkSession, feed: str, path: str, first_line_id: int = 1) -> DataFrame:
+    """`read_lines` for the JSON objects of one feed."""
+    lines = read_lines(spark, path, first_line_id).withColumn("feed", F.lit(feed))
+    return lines.selectExpr("line_id", "feed", "file_name AS object_name", "line")

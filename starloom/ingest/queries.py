@@ -9,6 +9,7 @@ from starloom.ingest import csv_drops, json_feeds, json_landing
 from starloom.ingest.json_schema import detect_schema
 from starloom.plans import shop
 from starloom.sources.extracts import read_extract
+from starloom.sources.scratch import spread
 from starloom.sources.warehouse import Warehouse
 
 
@@ -68,4 +69,4 @@ def _ingested_drops(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 def _json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_extract(spark, data_dir, "shop_json_lines")
+    return spread(read_extract(spark, data_dir, "shop_json_lines"))

@@ -16,10 +16,12 @@ WITH records AS (
             AND try_cast(number_text AS DECIMAL(38, 19)) % 1 = 0
         THEN try_cast(try_cast(number_text AS DECIMAL(38, 19)) AS BIGINT) END AS number,
         try_cast(regexp_extract(
-            record ->> '$.address.geolocation.lat', '^ *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?) *$', 1
+            record ->> '$.address.geolocation.lat',
+            '^ *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?) *$', 1
         ) AS DOUBLE) AS latitude,
         try_cast(regexp_extract(
-            record ->> '$.address.geolocation.long', '^ *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?) *$', 1
+            record ->> '$.address.geolocation.long',
+            '^ *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?) *$', 1
         ) AS DOUBLE) AS longitude,
         array_to_string(list_transform(
             regexp_extract_all(

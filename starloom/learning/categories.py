@@ -29,9 +29,8 @@ def predict_categories(products: DataFrame) -> DataFrame:
     own = materialize(own.agg(F.sum("count").alias("uses")))
     learned = own.groupBy("category", "word").agg(F.sum("uses").alias("uses"))
     own_uses = F.map_from_entries(F.collect_list(F.struct("category", "uses"))).alias("own_uses")
-    evidence = lookup(
-        uses.drop("category"), own.groupBy("product_id", "word").agg(own_uses), ["product_id", "word"]
-    )
+    own_words = own.groupBy("product_id", "word").agg(own_uses)
+    evidence = lookup(uses.drop("category"), own_words, ["product_id", "word"])
     evidence = lookup(evidence, learned, ["word"], how="inner").withColumn(
         "others", F.expr("uses - coalesce(try_element_at(own_uses, category), 0)")
     )

@@ -70,5 +70,6 @@ def _most_popular(owned: DataFrame, chart: DataFrame, count: int) -> DataFrame:
     sizes = owned.groupBy("customer_id").count()
     ranks = lookup(lookup(owned, chart, ["product_id"], ["rank"]), sizes, ["customer_id"])
     starts = stack([ranks.where(f"rank < count + {count}"), sizes.withColumn("rank", F.lit(0))])
-    wanted = starts.selectExpr("customer_id", f"explode(sequence(rank + 1, rank + {count})) AS rank")
+    next_ranks = f"explode(sequence(rank + 1, rank + {count})) AS rank"
+    wanted = starts.selectExpr("customer_id", next_ranks)
     return lookup(wanted, chart, ["rank"], ["product_id"], how="inner").select(*_OFFER)

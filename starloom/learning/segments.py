@@ -1,35 +1,27 @@
 """Segment customers by recency, frequency and spend."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.session import concurrently
 from starloom.sources.scratch import materialize_counted
 
 # The activity column behind each feature.
 _FEATURES = {"recency_z": "recency_days", "frequency_z": "transactions", "spend_z": "sales"}
 
 
-def segment_customers(activity: DataFrame, segments: int = 5, starts: int = 3) -> DataFrame:
+def segment_customers(activity: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """Each customer's standardized features and k-means `segment`, numbered from 0.
 
-    Logarithms keep a few huge accounts from taking segments for themselves. K-means can settle in
-    a poor optimum, so the best of several `starts` is kept.
+    Logarithms keep a few huge accounts from taking segments for themselves.
     """
     features, customers = materialize_counted(_standardized(activity))
     if not customers:
         return features.withColumn("segment", F.lit(0).cast("long"))
     points = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(features)
-
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points)
-
-    fits = (lambda seed=seed: fit(seed) for seed in range(starts))
-    models = concurrently(activity.sparkSession, *fits)
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).selectExpr(*features.columns, "bigint(prediction) AS segment")
+    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points)
+    return model.transform(points).selectExpr(*features.columns, "bigint(prediction) AS segment")
 
 
 def _standardized(activity: DataFrame) -> DataFrame:

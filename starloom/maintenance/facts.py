@@ -1,4 +1,4 @@
-"""Correct the star's facts: restate months, link late members, and price sales as of their time."""
+"""Correct the star's facts: restate months, link late members, and see sales as of their time."""
 
 from functools import partial
 
@@ -107,7 +107,14 @@ def price_as_of(transactions: DataFrame, products: DataFrame, updates: DataFrame
     """
     facts = retail.first_transactions(transactions)
     facts = facts.select("transaction_id", "product_id", "transaction_time", "quantity")
-    facts = as_of(facts, retail.product_rows(updates), "product_id", "transaction_time", ["price"])
+    facts = as_of(
+        facts,
+        retail.product_rows(updates),
+        "product_id",
+        "transaction_time",
+        since=["changed_at", "update_id"],
+        take=["update_id", "price"],
+    )
     listed = retail.first_per(retail.product_rows(products), "product_id")
     listed_price = F.col("price").alias("listed_price")
     return lookup(facts, listed, ["product_id"], [listed_price], match_nulls=True).selectExpr(
@@ -116,3 +123,19 @@ def price_as_of(transactions: DataFrame, products: DataFrame, updates: DataFrame
         "update_id",
         "quantity * price_as_of AS sales",
     )
+
+
+def customer_as_of(transactions: DataFrame, history: DataFrame) -> DataFrame:
+    """Each fact beside the version of its customer that held when it happened.
+
+    A fact without a time gets the exported state, and one before any version gets nulls.
+    """
+    facts = retail.first_transactions(transactions)
+    return as_of(
+        facts.select("transaction_id", "customer_id", "transaction_time", "quantity"),
+        history,
+        "customer_id",
+        "transaction_time",
+        since=["valid_from"],
+        take=["customer_key", "version", "last_name", "city", "country"],
+    )

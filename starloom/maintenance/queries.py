@@ -104,6 +104,12 @@ def fact_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fact_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction with the name and place that its customer had when it happened."""
+    transactions = read_extract(spark, data_dir, "retail_transactions")
+    return facts.customer_as_of(transactions, customer_dim_history(spark, data_dir))
+
+
 def late_member_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The star's facts that lacked a link, after late customers and products were added."""
     warehouse = Warehouse.scratch(spark)

@@ -85,7 +85,7 @@ def _contacts(accounts: DataFrame) -> DataFrame:
 
 
 def _match_keys(accounts: DataFrame) -> DataFrame:
-    """Rows of `account`, `rule` and `key`. A rule gives no key where one of its parts is missing."""
+    """Rows of `account`, `rule` and `key`. A rule gives no key where a part of it is missing."""
     house_and_street = F.regexp_extract("address", r"\d+\p{L}? +[^,\\\r\n]+", 0)
     parts = accounts.select(
         "account",

@@ -1,4 +1,9 @@
-"""Merge a batch into a stored table. Merging it again, even after a stop halfway, is harmless."""
+"""Merge a batch into a stored table. Merging it again, even after a stop halfway, is harmless.
+
+The stored table is always narrowed to the batch's identities first. While the batch is small
+enough for Spark to broadcast, the table is thus only scanned, never shuffled. The batch itself is
+read several times, so it should be cheap to read.
+"""
 
 from collections.abc import Sequence
 
@@ -6,62 +11,83 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import having, lacking, lookup
-from starloom.sources.scratch import materialize_counted
+from starloom.sources.scratch import materialize_observed
 from starloom.sources.tables import MONTH, Table
 from starloom.sources.warehouse import Warehouse
 
 
-def unseen(warehouse: Warehouse, name: str, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows whose non-null identity `on` the stored table lacks.
+def rivals(
+    stored: DataFrame, rows: DataFrame, on: Sequence[str], rising: str | None = None
+) -> DataFrame:
+    """The stored rows that share their non-null identity `on` with one of `rows`.
 
-    The table is narrowed to the batch's identities first. While the batch is small enough for
-    Spark to broadcast, the table is thus only scanned, never shuffled. `rows` is read twice.
+    `rising` names a column that such rows also share, and that tends to rise as rows arrive. Its
+    range in the batch lets Parquet skip the older parts of the table unread.
     """
+    if rising:
+        column = F.col(rising)
+        # The bounds travel as text, which no time zone can shift.
+        bounds = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+        low, high = (F.lit(bound).cast(rows.schema[rising].dataType) for bound in bounds)
+        stored = stored.where(column.isNull() | column.between(low, high))
+    return having(stored, rows, on)
+
+
+def unseen(
+    warehouse: Warehouse, name: str, rows: DataFrame, on: Sequence[str], rising: str | None = None
+) -> DataFrame:
+    """The rows that have no `rivals` in the stored table."""
     if not warehouse.exists(name):
         return rows
-    return lacking(rows, having(warehouse.read(name).select(*on), rows, on), on)
+    return lacking(rows, rivals(warehouse.read(name), rows, on, rising), on)
+
+
+def missing(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
+    """The keyed rows that the table lacks."""
+    return unseen(warehouse, table.name, rows, [table.key], table.rising)
 
 
 def insert_missing(warehouse: Warehouse, table: Table, rows: DataFrame) -> int:
     """Append the keyed rows that the table lacks, rewriting nothing. Returns their number."""
-    return warehouse.append(table.name, unseen(warehouse, table.name, rows, [table.key]))
+    return warehouse.append(table.name, missing(warehouse, table, rows))
 
 
 def outranking(
-    rows: DataFrame, stored: DataFrame, key: str, rank: Sequence[str], *, lowest_wins: bool
+    rows: DataFrame, stored: DataFrame, table: Table, rank: Sequence[str], *, lowest_wins: bool
 ) -> DataFrame:
-    """The rows whose key isn't stored, or whose `rank` beats a stored row's. Null ranks lowest.
+    """The keyed rows that aren't stored, or whose `rank` beats a stored row's. Null ranks lowest.
 
     An upsert that stopped between two months may have left a key twice. Comparing with the weaker
     of its rows makes the repeated upsert remove that one.
     """
-    ranking = F.struct(*rank)
-    weakest = (F.max if lowest_wins else F.min)(ranking).alias("_stored")
-    rivals = having(stored, rows, [key]).groupBy(key).agg(weakest)
-    rival = F.col("_stored")
+    ranking, rival = F.struct(*rank), F.col("_rival")
+    weakest = rivals(stored, rows, [table.key], table.rising).groupBy(table.key)
+    weakest = weakest.agg((F.max if lowest_wins else F.min)(ranking).alias("_rival"))
     wins = rival.isNull() | (ranking < rival if lowest_wins else ranking > rival)
-    return lookup(rows, rivals, [key]).where(wins).drop("_stored")
+    return lookup(rows, weakest, [table.key]).where(wins).drop("_rival")
 
 
-def upsert(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
-    """Store keyed rows in place of the stored rows with their keys, and return them.
+def upsert(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
+    """Store keyed rows in place of the stored rows with their keys.
 
     In a table stored by month, only the months that lose a row are rewritten; the other rows are
-    appended. A row may change its month.
+    appended. A row may change its month. Without rows, nothing is written.
     """
-    rows, count = materialize_counted(rows.select(*table.columns))
-    if not count:
-        return rows
+    by_month = MONTH in table.columns
+    months = F.collect_set(F.col(MONTH) if by_month else F.lit("all"))
+    rows, arriving = materialize_observed(rows.select(*table.columns), months)
+    if not arriving:
+        return
     stored = warehouse.read(table.name)
     merged = lacking(stored, rows, [table.key]).unionByName(rows, allowMissingColumns=True)
-    if MONTH not in table.columns:
+    if not by_month:
         warehouse.replace(table.name, merged)
-        return rows
+        return
 
-    losing = having(stored, rows, [table.key]).select(MONTH).distinct()
-    months = sorted(month for (month,) in losing.collect())
-    rewritten = F.col(MONTH).isin(months)
-    if months:
-        warehouse.replace(table.name, merged.where(rewritten), months)
-    warehouse.append(table.name, rows.where(~rewritten))
-    return rows
+    replaced = rivals(stored, rows, [table.key], table.rising)
+    losing = {month for (month,) in replaced.select(MONTH).distinct().collect()}
+    rewritten = F.col(MONTH).isin(*losing)
+    if losing:
+        warehouse.replace(table.name, merged.where(rewritten), losing)
+    if growing := set(arriving) - losing:
+        warehouse.append(table.name, rows.where(~rewritten), growing)

@@ -93,21 +93,27 @@ def scan(
 
 
 def as_of(
-    rows: DataFrame, changes: DataFrame, key: str, time: str, take: Sequence[str]
+    rows: DataFrame,
+    states: DataFrame,
+    key: str,
+    time: str,
+    since: Sequence[str],
+    take: Sequence[str],
 ) -> DataFrame:
-    """Add `update_id` and the columns `take` of the change in force at each row's `time`.
+    """Add the columns `take` of the state in force for each row's non-null `key` at its `time`.
 
-    That is the change with the row's non-null `key` and the latest `changed_at` not after `time`,
-    then the highest `update_id`. Rows and changes are merged along one timeline instead of being
-    paired, so a key with many of both costs their sum and not their product.
+    `since` names the time from which a state holds, then any tie-breakers; the greatest that isn't
+    after `time` wins. A null time lies before all others. Rows and states are merged along one
+    timeline instead of being paired, so a key with many of both costs their sum, not their product.
     """
-    change = F.struct("changed_at", "update_id", *take)
-    events = changes.where(F.col(key).isNotNull()).select(
-        key, F.col("changed_at").alias(time), change.alias("_change")
+    state = F.struct(F.struct(*since).alias("_since"), *take)
+    events = states.where(F.col(key).isNotNull()).select(
+        key, F.col(since[0]).alias(time), state.alias("_state")
     )
-    # Changes have no `_spread`, so they sort before the rows of the same instant. Rows that share
-    # key and time differ in it, which lets a cut fall between them.
-    timeline = stack([rows.withColumn("_spread", F.hash(*rows.columns)), events.distinct()])
-    merged = scan(timeline, [key], [time, "_spread"], _in_force=max_before(F.col("_change")))
-    found = (f"_in_force.{name}" for name in ("update_id", *take))
-    return merged.where("_spread IS NOT NULL").select(*rows.columns, *found)
+    # Within an instant, states sort before rows. The hash lets a cut fall among equal times.
+    events = events.distinct().withColumn("_turn", F.struct(F.lit(0), F.hash("_state")))
+    probes = rows.withColumn("_turn", F.struct(F.lit(1), F.hash(*rows.columns)))
+    in_force = max_before(F.col("_state"))
+    timeline = scan(stack([probes, events]), [key], [time, "_turn"], _in_force=in_force)
+    found = (f"_in_force.{name}" for name in take)
+    return timeline.where("_state IS NULL").select(*rows.columns, *found)

@@ -70,6 +70,7 @@ FACT_SALE = Table(
     "fact_sale",
     dict(sale_key="string", sales_id="bigint", customer_key="string", date_key="string"),
     grain=SALE_GRAIN,
+    rising="sales_id",
 )
 FACT_SALE_PRODUCT = Table(
     "fact_sale_product",
@@ -87,6 +88,15 @@ FACT_SALE_PRODUCT = Table(
 DIMENSIONS = (DIM_PRODUCT, DIM_CITY, DIM_CUSTOMER, DIM_DATE)
 TARGETS = (*DIMENSIONS, FACT_SALE, FACT_SALE_PRODUCT)
 
+# Child and parent of each foreign key, which is named like the parent's own key.
+LINKS = (
+    (FACT_SALE_PRODUCT, FACT_SALE),
+    (FACT_SALE_PRODUCT, DIM_PRODUCT),
+    (FACT_SALE, DIM_CUSTOMER),
+    (FACT_SALE, DIM_DATE),
+    (DIM_CUSTOMER, DIM_CITY),
+)
+
 STAGING_KEYS = ("product_key", "customer_key", "date_key", "sale_key")
 LINE_MEASURES = ("price", "quantity", "total_sale", "stock")
 LINE_COLUMNS = ("sales_id", "sale_date", *CUSTOMER_GRAIN, *PRODUCT_GRAIN, *LINE_MEASURES)

@@ -50,6 +50,7 @@ DIM_DATE = Table(
         half_year="bigint",
     ),
     grain=("transaction_date",),
+    rising="transaction_date",
 )
 FACT = Table(
     "fact_transaction",
@@ -64,6 +65,7 @@ FACT = Table(
         date_key="string",
     ),
     grain=("transaction_id",),
+    rising="transaction_id",
 )
 DIMENSIONS = (DIM_PRODUCT, DIM_COUNTRY, DIM_CITY, DIM_CUSTOMER, DIM_DATE)
 TARGETS = (*DIMENSIONS, FACT)

@@ -53,10 +53,14 @@ FACT = Table(
         customer_key="string",
     ),
     grain=("transaction_id",),
+    rising="transaction_id",
 )
 MONTHLY_FACT = FACT.by_month()
 DIMENSIONS = (DIM_CUSTOMER, DIM_PRODUCT)
 
+# Child and parent of each foreign key, which is named like the parent's own key.
+LINKS = ((FACT, DIM_CUSTOMER), (FACT, DIM_PRODUCT))
+
 MEASURES = ("transaction_id", "transaction_date", "quantity", "transaction_price", "sales")
 _OF_CUSTOMER = (*retail.CUSTOMER_GRAIN, "city", "country", "age", "gender")
 _OF_PRODUCT = ("product_id", "product_name", "category")

@@ -88,6 +88,13 @@ def snowflake_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.verify(warehouse, snowflake.LINKS)
 
 
+def junction_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five links of the shop's freshly stored warehouse; raises if any key is unsound."""
+    warehouse = Warehouse.scratch(spark)
+    junction.load_extracts(ShopExtracts.read(spark, data_dir), warehouse)
+    return integrity.verify(warehouse, junction.LINKS)
+
+
 def default_fill_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values of each shop staging column are lost to typing or hidden by a default."""
     return cleaning.default_fills(Sides.of(ShopExtracts.read(spark, data_dir)))

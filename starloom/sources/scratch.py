@@ -7,9 +7,10 @@ import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.sources.folders import Folder
@@ -64,16 +65,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             Folder(spark, path).remove()
 
 
-def counting(rows: DataFrame) -> tuple[DataFrame, Observation]:
-    """`rows` and an observation that holds their number, as "rows", once they are written."""
+def materialize_observed(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """`materialize`, also returning a small aggregate of the rows without a second pass."""
     observation = Observation()
-    return rows.observe(observation, F.count("*").alias("rows")), observation
+    stored = materialize(rows.observe(observation, aggregate.alias("value")))
+    return stored, observation.get["value"]
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """`materialize`, also returning the number of rows without a second pass."""
-    observed, observation = counting(rows)
-    return materialize(observed), observation.get["rows"]
+    """`materialize`, also returning the number of rows."""
+    return materialize_observed(rows, F.count("*"))
 
 
 def spread(stored: DataFrame) -> DataFrame:

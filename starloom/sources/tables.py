@@ -15,12 +15,14 @@ MONTH = "fact_month"
 class Table:
     """A dimension or fact: its SQL types by column, surrogate key first, and its grain.
 
-    The grain lists the values that tell its rows apart, and from which the key is derived.
+    The grain lists the values that tell its rows apart, and from which the key is derived. If one
+    of them is stored and tends to be `rising` as rows arrive, merges use it to skip old files.
     """
 
     name: str
     columns: Mapping[str, str]
     grain: tuple[str, ...]
+    rising: str | None = None
 
     @property
     def key(self) -> str:

@@ -6,11 +6,11 @@ from collections import defaultdict
 from collections.abc import Collection, Mapping
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.sources.folders import Folder
-from starloom.sources.scratch import counting, scratch_path
+from starloom.sources.scratch import scratch_path
 from starloom.sources.tables import MONTH, Table
 
 
@@ -80,17 +80,21 @@ class Warehouse:
         self._register(name, rows.schema.toNullable().toDDL(), folder)
         return count
 
-    def append(self, name: str, rows: DataFrame) -> int:
-        """Add `rows` by column name, creating the table if need be. Returns their number."""
+    def append(self, name: str, rows: DataFrame, months: Collection[str] | None = None) -> int:
+        """Add `rows` by column name, creating the table if need be. Returns their number.
+
+        For a table stored by month, naming the `months` of the rows saves a pass over them.
+        """
         if not self.exists(name):
             return self.create(name, rows)
         rows = self._by_name(name, rows)
         if MONTH in rows.columns:
+            if months is None:
+                months = [month for (month,) in rows.select(MONTH).distinct().collect()]
             # Registered first, so that files left by a stopped append can't stay out of sight.
-            months = {month for (month,) in rows.select(MONTH).distinct().collect()}
-            self._add_months(name, dict.fromkeys(months - self._months(name), ""))
+            self._add_months(name, dict.fromkeys(set(months) - self._months(name), ""))
             rows = rows.hint("rebalance", MONTH)
-        observed, observation = counting(rows)
+        observed, observation = _counting(rows)
         observed.write.insertInto(f"{self.database}.{name}")
         return observation.get["rows"]
 
@@ -132,7 +136,7 @@ class Warehouse:
     ) -> tuple[Folder, int]:
         """Write `rows` where no table points yet. Returns the folder and their number."""
         folder = self._new_folder(name)
-        observed, observation = counting(rows)
+        observed, observation = _counting(rows)
         observed.write.parquet(folder.path, partitionBy=partition)
         return folder, observation.get["rows"]
 
@@ -175,6 +179,12 @@ class Warehouse:
         self.spark.sql(statement.replace("TABLE ", f"TABLE {self.database}.", 1))
 
 
+def _counting(rows: DataFrame) -> tuple[DataFrame, Observation]:
+    """`rows`, and an observation that holds their number once they are written."""
+    observation = Observation()
+    return rows.observe(observation, F.count("*").alias("rows")), observation
+
+
 def _column_list(columns: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
 

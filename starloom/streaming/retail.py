@@ -1,5 +1,7 @@
 """Streams into the retail warehouse: transactions, product changes and live daily totals."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -61,7 +63,7 @@ def follow_transactions(
             lambda: materialize(snowflake.fact_rows(warehouse, first, fact)),
         )
         stored = warehouse.read(fact.name)
-        upsert(warehouse, fact, outranking(facts, stored, fact.key, [ROW_LABEL], lowest_wins=True))
+        upsert(warehouse, fact, outranking(facts, stored, fact, [ROW_LABEL], lowest_wins=True))
 
     return start(warehouse, fact.name, transactions, apply, every)
 
@@ -81,7 +83,7 @@ def follow_product_changes(
         stored = warehouse.read(table.name)
         changed = materialize(retail.changed_members(retail.product_rows(batch), stored, table))
         rank = ["changed_at", "update_id"]
-        upsert(warehouse, table, outranking(changed, stored, table.key, rank, lowest_wins=False))
+        upsert(warehouse, table, outranking(changed, stored, table, rank, lowest_wins=False))
 
     return start(warehouse, table.name, updates, apply, every)
 
@@ -92,30 +94,34 @@ def follow_daily_sales(
     """Keep `DAILY_SALES` current, counting re-sent rows once; products must be stored.
 
     A re-send may come at any time, so there is no watermark and Spark's state store remembers a
-    digest of every row; use its RocksDB provider for large streams. Each total notes the last
-    batch added to it, so a repeated batch isn't added twice.
+    digest of every row; use its RocksDB provider for large streams.
     """
     warehouse.define(DAILY_SALES)
     content = F.to_json(F.struct(*transactions.drop(ROW_LABEL).columns))
     fresh = transactions.withColumn("digest", F.unhex(F.md5(content))).dropDuplicates(["digest"])
+    apply = partial(add_daily_sales, warehouse)
+    return start(warehouse, DAILY_SALES.name, fresh.drop("digest"), apply, every)
 
-    def apply(batch: DataFrame, number: int) -> None:
-        products = warehouse.read(DIM_PRODUCT.name).where(IS_PRIMARY)
-        rows = retail.transaction_rows(batch)
-        rows = lookup(rows, products, ["product_id"], ["category", "price"], match_nulls=True)
-        day = F.col("transaction_time").cast("date").alias("transaction_date")
-        added = retail.priced(rows).groupBy(day, "category")
-        added = added.agg(
+
+def add_daily_sales(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
+    """Add a batch to `DAILY_SALES`. Each total notes its last batch, so none is added twice."""
+    products = warehouse.read(DIM_PRODUCT.name).where(IS_PRIMARY)
+    rows = retail.transaction_rows(batch)
+    rows = lookup(rows, products, ["product_id"], ["category", "price"], match_nulls=True)
+    day = F.col("transaction_time").cast("date").alias("transaction_date")
+    added = (
+        retail.priced(rows)
+        .groupBy(day, "category")
+        .agg(
             F.count("*").alias("row_count"),
             total("quantity").alias("quantity"),
             total("sales").alias("sales"),
             F.lit(number).alias("last_batch"),
         )
-        so_far = F.struct(*_TOTALS, "last_batch").alias("so_far")
-        stored = warehouse.read(DAILY_SALES.name)
-        totals = lookup(DAILY_SALES.keyed(added), stored, [DAILY_SALES.key], [so_far])
-        sums = {name: F.expr(f"{name} + coalesce(so_far.{name}, 0)") for name in _TOTALS}
-        due = totals.where("so_far IS NULL OR so_far.last_batch < last_batch")
-        upsert(warehouse, DAILY_SALES, due.withColumns(sums))
-
-    return start(warehouse, DAILY_SALES.name, fresh.drop("digest"), apply, every)
+    )
+    so_far = F.struct(*_TOTALS, "last_batch").alias("so_far")
+    stored = warehouse.read(DAILY_SALES.name)
+    totals = lookup(DAILY_SALES.keyed(added), stored, [DAILY_SALES.key], [so_far])
+    sums = {name: F.expr(f"{name} + coalesce(so_far.{name}, 0)") for name in _TOTALS}
+    due = totals.where("so_far IS NULL OR so_far.last_batch < last_batch")
+    upsert(warehouse, DAILY_SALES, due.withColumns(sums))

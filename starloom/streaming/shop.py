@@ -37,7 +37,9 @@ def load_masters(
     junction.load_dimensions(load, shop.final_rows(Sides(products, sides.lines, users)))
 
 
-def follow_carts(warehouse: Warehouse, carts: DataFrame, every: str | None = None) -> StreamingQuery:
+def follow_carts(
+    warehouse: Warehouse, carts: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep the dates, the headers and the junction rows loaded, in that order.
 
     A line that is already stored is recognized by its key. A later cart with a used id and
@@ -58,7 +60,7 @@ def follow_carts(warehouse: Warehouse, carts: DataFrame, every: str | None = Non
         )
         dates = warehouse.read(DIM_DATE.name)
         stored = lookup(warehouse.read(table.name), dates, ["date_key"], ["sale_date"])
-        earlier = outranking(headers, stored, table.key, ["sale_date"], lowest_wins=True)
+        earlier = outranking(headers, stored, table, ["sale_date"], lowest_wins=True)
         upsert(warehouse, table, earlier)
         insert_missing(warehouse, FACT_SALE_PRODUCT, sale_lines)
 
@@ -69,6 +71,8 @@ def follow_json_lines(
     warehouse: Warehouse, lines: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Land JSON lines as they arrive: records in their feed's raw table, bad lines aside."""
-    return start(
-        warehouse, "json_landing", lines, lambda batch, _: json_landing.land(warehouse, batch), every
-    )
+
+    def apply(batch: DataFrame, _: int) -> None:
+        json_landing.land(warehouse, batch)
+
+    return start(warehouse, "json_landing", lines, apply, every)

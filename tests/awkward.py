@@ -11,7 +11,7 @@ NAN = float("nan")
 _IDS = (None, "", "A", "a", "A ", "B", "C", "D", "007")
 _UNKNOWN_IDS = ("late", "later", "never")
 _NAMES = (None, "NA", "", "o'neil", "O'NEIL", "mary-jane", "éva", "e\u0301va", "иван", "pw-1")
-_TEXTS = (None, "NA", "", " ", 'say "hi", ok', "back\\slash\\", "two\nlines", "0123", "🙂", "\uff5e")
+_TEXTS = (None, "NA", "", " ", 'a "b", c', "back\\slash\\", "two\nlines", "0123", "🙂", "\uff5e")
 _CITIES = (None, "NA", "London", "london", "Porto", "")
 _COUNTRIES = (None, "UK", "Canada", "NA")
 _CATEGORIES = (None, "NA", "Home", "home", "Toys")
@@ -60,7 +60,7 @@ _JSON_DATES = ('"2025-01-01"', '"2025-01-31T23:00:00-02:00"', '"2025-02-30"', '"
 _JSON_JUNK = (None, "", " \t", "null", "[1]", '"x"', "{", "{} {}", '{"a":1,"a":2}', "{}", "oops")
 
 
-def awkward_extracts(seed: int) -> dict[str, list[tuple]]:
+def awkward_extracts(seed: int = 1) -> dict[str, list[tuple]]:
     """Rows for all ten extracts."""
     draw = random.Random(seed)
     pick = draw.choice
@@ -131,7 +131,8 @@ def awkward_extracts(seed: int) -> dict[str, list[tuple]]:
             location = json_object(lat=number, long=text)
             address = json_object(street=text, number=number, zipcode=text, geolocation=location)
             name = (json_object(firstname=text, lastname=text), '"ann"')
-            return json_object(id=number, password=text, name=name, address=address, newsletter=flag)
+            known = dict(id=number, password=text, name=name, address=address)
+            return json_object(**known, newsletter=flag)
         items = [json_object(productId=number, quantity=number) for _ in range(draw.randrange(4))]
         products = ("[" + ",".join(items + pick(([], items[:1], ["null", "3"]))) + "]",) * 5
         return json_object(id=number, userId=number, date=_JSON_DATES, products=products + ("7",))

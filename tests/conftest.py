@@ -47,4 +47,4 @@ def medium_dir() -> str:
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
-    return write_extracts(tmp_path_factory.mktemp("awkward"), awkward_extracts(seed=1))
+    return write_extracts(tmp_path_factory.mktemp("awkward"), awkward_extracts())

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -14,6 +15,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starloom.sources.extracts import SCHEMAS
+from starloom.sources.warehouse import Warehouse
+
+# Keeps Spark from merging a small shuffle into one task.
+MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def arrow_table(schema: StructType, rows: Iterable[Sequence]) -> pa.Table:
@@ -92,6 +97,41 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def files_of(warehouse: Warehouse, name: str) -> set[str]:
+    """The files that hold a table's rows."""
+    return {path for (path,) in warehouse.read(name).select(F.input_file_name()).collect()}
+
+
+def reopened(warehouse: Warehouse) -> Warehouse:
+    """The warehouse as a new session without a metastore finds it: from its folder alone."""
+    spark, database = warehouse.spark, warehouse.database
+    # Dropping a database deletes its folder, so it is pointed at an unused one first.
+    spark.sql(f"ALTER DATABASE {database} SET LOCATION '{warehouse.folder.path}-unused'")
+    spark.sql(f"DROP DATABASE {database} CASCADE")
+    return Warehouse(spark, database, warehouse.folder.path)
+
+
+def stopping(warehouse: Warehouse, table: str, after_writes: int = 0) -> Warehouse:
+    """The same warehouse, but its writes to `table` break off, leaving some files behind."""
+    writes = count()
+
+    class Stopping(Warehouse):
+        def append(self, name, rows, months=None):
+            self.stop_if_due(name, rows)
+            return super().append(name, rows, months)
+
+        def replace(self, name, rows, months=None):
+            self.stop_if_due(name, rows)
+            return super().replace(name, rows, months)
+
+        def stop_if_due(self, name, rows):
+            if name == table and next(writes) >= after_writes:
+                self.write_files(name, rows.limit(1))
+                raise InterruptedError(name)
+
+    return Stopping(warehouse.spark, warehouse.database, warehouse.folder.path)
+
+
 def _same_value(found, wanted) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
