@@ -4,7 +4,8 @@ Spark broadcasts a side that it measures to be small. Beyond that size, adaptive
 a skewed partition of the preserved side, but only if both sides are shuffled for this very join
 and no later step relies on that partitioning. Null-safe equality guarantees both, because it
 partitions by expressions that no aggregate or window shares. So every join here is null-safe;
-where nulls must not match, they are removed from the other side first.
+where nulls must not match, they are removed from the other side first. To look the same hot
+key up in two tables, join those tables first.
 """
 
 import operator
@@ -29,7 +30,9 @@ def lookup(
         take = [name for name in source.columns if name not in on]
     if not match_nulls:
         source = source.where(" AND ".join(f"`{name}` IS NOT NULL" for name in on))
-    source = source.select(*(F.expr(f"`{name}` AS `_on_{name}`") for name in on), *take)
+    # Recomputing the keys hides any partitioning that an earlier lookup left on the source.
+    keys = (F.expr(f"if(`{name}` IS NULL, NULL, `{name}`) AS `_on_{name}`") for name in on)
+    source = source.select(*keys, *take)
     equal = reduce(operator.and_, (F.expr(f"`{name}` <=> `_on_{name}`") for name in on))
     return rows.join(source, equal, how).drop(*(f"_on_{name}" for name in on))
 

@@ -45,6 +45,13 @@ def test_a_hot_key_is_split_even_between_aggregates_on_it(spark, skewed, capsys,
         assert "skew=true" in executed_plan(joined, capsys)
 
 
+def test_a_hot_key_is_split_when_the_source_is_itself_a_lookup(spark, skewed, capsys):
+    keys = spark.range(30_000).toDF("key")
+    source = lookup(keys, keys.withColumn("value", F.col("key")), ["key"])
+    with settings(spark, LARGE):
+        assert "skew=true" in executed_plan(lookup(skewed, source, ["key"]), capsys)
+
+
 def test_keep_first_thins_a_hot_key_before_the_shuffle(skewed, capsys):
     plan = executed_plan(keep_first(skewed, ["key"], ["id"]), capsys)
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
