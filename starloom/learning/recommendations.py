@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.numbers import total
 from starloom.mining.baskets import top_partners
 from starloom.operators.dedup import top_per_key
-from starloom.operators.joins import lacking, lookup
+from starloom.operators.joins import lookup
 from starloom.operators.ordered import scan, sum_before
 from starloom.operators.reshape import stack
 from starloom.session import concurrently
@@ -13,7 +14,7 @@ from starloom.sources.scratch import materialize
 
 _OFFER = ("customer_id", "product_id")
 
-# A pair seen in this many baskets counts half; rarer pairs are mostly chance.
+# A pair seen in this many baskets counts half; one seen only once is taken for chance.
 _HALF_TRUST_BASKETS = 3
 
 
@@ -36,17 +37,18 @@ def recommend(lines: DataFrame, count: int = 10, neighbours: int = 20) -> DataFr
     owned = materialize(lines.select(*_OFFER).distinct())
     rules, chart = concurrently(
         lines.sparkSession,
-        lambda: materialize(top_partners(lines, neighbours)),
+        lambda: materialize(top_partners(lines, neighbours).where("shared_baskets > 1")),
         lambda: materialize(_chart(owned)),
     )
     trust = f"shared_baskets / (shared_baskets + {_HALF_TRUST_BASKETS})"
     suggested = lookup(owned, rules, ["product_id"], how="inner").selectExpr(
         "customer_id", "partner_id AS product_id", f"confidence * {trust} AS weight"
     )
-    offers = stack([suggested, _most_popular(owned, chart, count)]).groupBy(*_OFFER)
-    offers = lacking(offers.agg(F.sum("weight").alias("weight")), owned, _OFFER)
-    scored = lookup(offers, chart, ["product_id"], ["share"])
-    scored = scored.withColumn("score", F.expr("round(coalesce(weight, 0) + share, 12)"))
+    popular = _most_popular(owned, chart, count)
+    offers = stack([suggested, popular, owned.withColumn("own", F.lit(1))])
+    offers = offers.groupBy(*_OFFER).agg(total("weight").alias("weight"), F.max("own").alias("own"))
+    scored = lookup(offers.where("own IS NULL"), chart, ["product_id"], ["share"])
+    scored = scored.withColumn("score", F.expr("round(weight + share, 12)"))
     best = top_per_key(scored, ["customer_id"], [F.desc("score"), "product_id"], count, "place")
     return best.selectExpr("customer_id", "bigint(place)", "product_id", "score")
 

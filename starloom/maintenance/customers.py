@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.dedup import latest_change
 from starloom.operators.joins import lacking, lookup, update_from
-from starloom.operators.merge import insert_missing, missing, upsert
+from starloom.operators.merge import insert_missing, upsert
 from starloom.operators.ordered import cut_blocks, max_before, min_after, sum_before, with_running
 from starloom.operators.reshape import stack
 from starloom.plans import retail, snowflake, star
@@ -71,7 +71,8 @@ def merge_geography(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     """
     cities, customers = snowflake.DIM_CITY, snowflake.DIM_CUSTOMER
     insert_missing(warehouse, snowflake.DIM_COUNTRY, snowflake.dim_country(updates))
-    added = materialize(missing(warehouse, cities, snowflake.dim_city(updates)))
+    named = snowflake.dim_city(updates)
+    added = materialize(lacking(named, warehouse.read(cities.name), [cities.key]))
     warehouse.append(cities.name, added)
 
     moves = latest_change(retail.customer_rows(updates).where("city IS NOT NULL"), ["customer_id"])

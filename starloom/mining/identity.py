@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starloom.functions.text import comparable, normal_email, normal_phone
 from starloom.operators.components import connected_components, star_edges
 from starloom.operators.joins import having, lacking, lookup
+from starloom.operators.reshape import stack
 from starloom.sources.scratch import materialize
 
 # Shorter numbers that differ in one digit are too likely to be someone else's.
@@ -60,7 +61,7 @@ def fuzzy_matches(accounts: DataFrame) -> DataFrame:
     matched with the least account that has its key, and `person_id` is the least account that any
     chain of matches leads to.
     """
-    accounts = materialize(accounts.distinct())
+    accounts = materialize(_comparable_parts(accounts).distinct())
     links = star_edges(_match_keys(accounts), "account", ["rule", "key"]).groupBy("account", "hub")
     rules = F.array_join(F.array_sort(F.collect_set("rule")), ",").alias("matched_on")
     links = materialize(links.agg(rules))
@@ -84,33 +85,53 @@ def _contacts(accounts: DataFrame) -> DataFrame:
     return contacts.where("contact IS NOT NULL")
 
 
-def _match_keys(accounts: DataFrame) -> DataFrame:
-    """Rows of `account`, `rule` and `key`. A rule gives no key where a part of it is missing."""
+def _comparable_parts(accounts: DataFrame) -> DataFrame:
     house_and_street = F.regexp_extract("address", r"\d+\p{L}? +[^,\\\r\n]+", 0)
-    parts = accounts.select(
+    return accounts.select(
         "account",
+        "email",
+        "phone",
         comparable("firstname").alias("first"),
         comparable(F.concat("firstname", "lastname")).alias("name"),
         comparable(house_and_street).alias("street"),
         comparable("city").alias("city"),
         comparable(F.substring_index("email", "@", 1)).alias("mailbox"),
-        F.when(F.length("phone") >= _MIN_PHONE_DIGITS, F.col("phone")).alias("phone"),
     )
-    keys = {
-        "name_and_street": _each_letter_replaced("name", "", "street", also_unchanged=True),
-        "first_name_and_address": F.expr("array(first || '|' || street || '|' || city)"),
-        "first_name_and_phone": _each_letter_replaced("phone", "?", "first", also_unchanged=False),
-        "name_and_mailbox": F.expr("array(name || '|' || mailbox)"),
-    }
-    by_rule = parts.withColumns(keys).unpivot("account", list(keys), "rule", "keys")
-    return by_rule.select("account", "rule", F.explode("keys").alias("key")).dropna()
-
-
-def _each_letter_replaced(text: str, by: str, beside: str, *, also_unchanged: bool) -> Column:
-    """One key per character of `text`, replaced by `by`, joined with the column `beside`."""
-    return F.expr(
-        f"""transform(
-            sequence(1, length({text}) + {int(also_unchanged)}),
-            place -> overlay({text}, '{by}', place, 1) || '|' || {beside}
-        )"""
+
+
+def _match_keys(parts: DataFrame) -> DataFrame:
+    """Rows of `account`, `rule` and `key`. A rule gives no key where a part of it is missing."""
+    # Two names one slip apart are equal once a letter is left out of one or both.
+    names = _among_others(parts, ["street"], "name").withColumn(
+        "name", _each_character_replaced("name", by="")
+    )
+    # Two phones one digit apart agree in one half, and are equal once that digit is blanked.
+    halves = "array(left(phone, length(phone) DIV 2), substring(phone, length(phone) DIV 2 + 1))"
+    phones = parts.where(F.length("phone") >= _MIN_PHONE_DIGITS)
+    phones = phones.withColumn("half", F.explode(F.expr(halves)))
+    phones = _among_others(phones, ["first", "half"], "phone").withColumn(
+        "phone", _each_character_replaced("phone", by="?")
     )
+    rules = (
+        ("name_and_street", stack([parts, names]), "name || '|' || street"),
+        ("first_name_and_address", parts, "first || '|' || street || '|' || city"),
+        ("first_name_and_phone", phones, "first || '|' || phone"),
+        ("name_and_mailbox", parts, "name || '|' || mailbox"),
+    )
+    keys = stack(
+        rows.selectExpr("account", f"'{rule}' AS rule", f"{key} AS key")
+        for rule, rows, key in rules
+    )
+    return materialize(keys.dropna())
+
+
+def _among_others(rows: DataFrame, group: list[str], text: str) -> DataFrame:
+    """The rows whose group holds different values of `text`; only there can one be near another."""
+    differ = F.expr(f"min(xxhash64({text})) != max(xxhash64({text})) AS differ")
+    return having(rows, rows.groupBy(*group).agg(differ).where("differ"), group)
+
+
+def _each_character_replaced(text: str, by: str) -> Column:
+    """One row for each character of the column `text`, with that character replaced."""
+    places = f"sequence(1, length({text}))"
+    return F.expr(f"explode(transform({places}, place -> overlay({text}, '{by}', place, 1)))")

@@ -1,93 +1,117 @@
 """Merge a batch into a stored table. Merging it again, even after a stop halfway, is harmless.
 
 The stored table is always narrowed to the batch's identities first. While the batch is small
-enough for Spark to broadcast, the table is thus only scanned, never shuffled. The batch itself is
-read several times, so it should be cheap to read.
+enough for Spark to broadcast, the table is thus only scanned, never shuffled. Where part of the
+identity is `rising` as rows arrive, its range in the batch lets Parquet skip older files unread.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import having, lacking, lookup
+from starloom.operators.reshape import stack
 from starloom.sources.scratch import materialize_observed
 from starloom.sources.tables import MONTH, Table
 from starloom.sources.warehouse import Warehouse
 
 
-def rivals(
-    stored: DataFrame, rows: DataFrame, on: Sequence[str], rising: str | None = None
-) -> DataFrame:
-    """The stored rows that share their non-null identity `on` with one of `rows`.
+@dataclass(frozen=True)
+class Precedence:
+    """Which of two rows with one key stays, by `columns` in which null ranks lowest."""
 
-    `rising` names a column that such rows also share, and that tends to rise as rows arrive. Its
-    range in the batch lets Parquet skip the older parts of the table unread.
-    """
-    if rising:
-        column = F.col(rising)
-        # The bounds travel as text, which no time zone can shift.
-        bounds = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-        low, high = (F.lit(bound).cast(rows.schema[rising].dataType) for bound in bounds)
-        stored = stored.where(column.isNull() | column.between(low, high))
-    return having(stored, rows, on)
+    columns: tuple[str, ...]
+    lowest_wins: bool
 
 
 def unseen(
-    warehouse: Warehouse, name: str, rows: DataFrame, on: Sequence[str], rising: str | None = None
+    warehouse: Warehouse, name: str, rows: DataFrame, on: Sequence[str], rising: str
 ) -> DataFrame:
-    """The rows that have no `rivals` in the stored table."""
+    """The rows whose non-null identity `on` the table lacks. They should be cheap to read."""
     if not warehouse.exists(name):
         return rows
-    return lacking(rows, rivals(warehouse.read(name), rows, on, rising), on)
-
-
-def missing(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
-    """The keyed rows that the table lacks."""
-    return unseen(warehouse, table.name, rows, [table.key], table.rising)
+    stored = _within(warehouse.read(name), rising, rows.agg(*_bounds(rising)).first())
+    return lacking(rows, having(stored, rows, on), on)
 
 
 def insert_missing(warehouse: Warehouse, table: Table, rows: DataFrame) -> int:
     """Append the keyed rows that the table lacks, rewriting nothing. Returns their number."""
-    return warehouse.append(table.name, missing(warehouse, table, rows))
-
-
-def outranking(
-    rows: DataFrame, stored: DataFrame, table: Table, rank: Sequence[str], *, lowest_wins: bool
-) -> DataFrame:
-    """The keyed rows that aren't stored, or whose `rank` beats a stored row's. Null ranks lowest.
-
-    An upsert that stopped between two months may have left a key twice. Comparing with the weaker
-    of its rows makes the repeated upsert remove that one.
-    """
-    ranking, rival = F.struct(*rank), F.col("_rival")
-    weakest = rivals(stored, rows, [table.key], table.rising).groupBy(table.key)
-    weakest = weakest.agg((F.max if lowest_wins else F.min)(ranking).alias("_rival"))
-    wins = rival.isNull() | (ranking < rival if lowest_wins else ranking > rival)
-    return lookup(rows, weakest, [table.key]).where(wins).drop("_rival")
-
-
-def upsert(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
+    rows, batch = _examined(rows, table)
+    if not batch.rows:
+        return 0
+    known = having(_within(warehouse.read(table.name), table.rising, batch), rows, [table.key])
+    return warehouse.append(table.name, lacking(rows, known, [table.key]), batch.months)
+
+
+def upsert(
+    warehouse: Warehouse,
+    table: Table,
+    rows: DataFrame,
+    precedence: Precedence | None = None,
+    ranked_stored: DataFrame | None = None,
+) -> None:
     """Store keyed rows in place of the stored rows with their keys.
 
+    With a `precedence`, a row replaces only one that it beats. If the table doesn't hold the
+    columns for that, `ranked_stored` must be its rows with those columns added.
+
     In a table stored by month, only the months that lose a row are rewritten; the other rows are
-    appended. A row may change its month. Without rows, nothing is written.
+    appended, and a row may change its month. If no stored row is replaced, nothing is rewritten.
     """
-    by_month = MONTH in table.columns
-    months = F.collect_set(F.col(MONTH) if by_month else F.lit("all"))
-    rows, arriving = materialize_observed(rows.select(*table.columns), months)
-    if not arriving:
+    rows, batch = _examined(rows, table)
+    if not batch.rows:
         return
     stored = warehouse.read(table.name)
-    merged = lacking(stored, rows, [table.key]).unionByName(rows, allowMissingColumns=True)
-    if not by_month:
-        warehouse.replace(table.name, merged)
-        return
-
-    replaced = rivals(stored, rows, [table.key], table.rising)
-    losing = {month for (month,) in replaced.select(MONTH).distinct().collect()}
-    rewritten = F.col(MONTH).isin(*losing)
+    # A stop between two months may have left a key twice, so a stored row is named by both.
+    place = [table.key, MONTH] if MONTH in table.columns else [table.key]
+    rivals = _within(stored if ranked_stored is None else ranked_stored, table.rising, batch)
+    contests, (losing,) = materialize_observed(
+        _contests(rivals, rows, table.key, precedence).select(*place, "lost"),
+        F.collect_set(F.when(F.col("lost"), _month(table))).alias("months"),
+    )
+    winners = lacking(rows, contests.where("NOT lost"), [table.key]).select(*table.columns)
+
+    rewritten = _month(table).isin(losing)
     if losing:
+        merged = stack([lacking(stored, contests.where("lost"), place), winners])
         warehouse.replace(table.name, merged.where(rewritten), losing)
-    if growing := set(arriving) - losing:
-        warehouse.append(table.name, rows.where(~rewritten), growing)
+    if growing := set(batch.months) - set(losing):
+        warehouse.append(table.name, winners.where(~rewritten), growing)
+
+
+def _contests(
+    stored: DataFrame, rows: DataFrame, key: str, precedence: Precedence | None
+) -> DataFrame:
+    """The stored rows whose key is among `rows`, and whether each has `lost` to the new one."""
+    if precedence is None:
+        return having(stored, rows, [key]).withColumn("lost", F.lit(True))
+    rank, offer = F.struct(*precedence.columns), F.col("_offer")
+    contested = lookup(stored, rows, [key], [rank.alias("_offer")], how="inner")
+    return contested.withColumn("lost", offer < rank if precedence.lowest_wins else offer > rank)
+
+
+def _examined(rows: DataFrame, table: Table) -> tuple[DataFrame, Row]:
+    """The batch, computed once, with its number of `rows`, its `months` and its bounds."""
+    figures = [F.count("*").alias("rows"), F.collect_set(_month(table)).alias("months")]
+    bounds = _bounds(table.rising) if table.rising else []
+    return materialize_observed(rows, *figures, *bounds)
+
+
+def _month(table: Table) -> Column:
+    """The unit in which the table is rewritten; without months it is all one."""
+    return F.col(MONTH) if MONTH in table.columns else F.lit("all")
+
+
+def _bounds(rising: str) -> list[Column]:
+    # They travel as text, which no time zone can shift.
+    return [F.expr(f"string(min({rising})) AS low"), F.expr(f"string(max({rising})) AS high")]
+
+
+def _within(stored: DataFrame, rising: str | None, bounds: Row) -> DataFrame:
+    if rising is None:
+        return stored
+    kind = stored.schema[rising].dataType
+    low, high = F.lit(bounds.low).cast(kind), F.lit(bounds.high).cast(kind)
+    return stored.where(F.isnull(rising) | F.col(rising).between(low, high))

@@ -104,9 +104,16 @@ LINE_COLUMNS = ("sales_id", "sale_date", *CUSTOMER_GRAIN, *PRODUCT_GRAIN, *LINE_
 IS_SALE = "sales_id > 0"
 
 
+def members(staging: DataFrame, table: Table) -> DataFrame:
+    """For each member, the staged variant that is least in the order of the table's columns."""
+    staged = [name for name in table.columns if name in FINAL_COLUMNS]
+    attributes = [name for name in staged if name not in table.grain]
+    return keep_first(staging.select(*staged).distinct(), table.grain, attributes)
+
+
 def dim_product(staging: DataFrame) -> DataFrame:
     """One keyed member per product id and name, sold or not."""
-    return DIM_PRODUCT.keyed(_least_per_grain(staging, DIM_PRODUCT))
+    return DIM_PRODUCT.keyed(members(staging, DIM_PRODUCT))
 
 
 def dim_city(staging: DataFrame) -> DataFrame:
@@ -119,8 +126,8 @@ def dim_customer(staging: DataFrame) -> DataFrame:
     stays = staging.groupBy("customer_id", "city").agg(earliest("sale_date"))
     homes = keep_first(stays, ["customer_id"], ["sale_date", "city"])
     city_key = DIM_CITY.derive_key().alias("city_key")
-    members = _least_per_grain(staging, DIM_CUSTOMER)
-    return DIM_CUSTOMER.keyed(lookup(members, homes, ["customer_id"], [city_key]))
+    people = members(staging, DIM_CUSTOMER)
+    return DIM_CUSTOMER.keyed(lookup(people, homes, ["customer_id"], [city_key]))
 
 
 def dim_date(staging: DataFrame) -> DataFrame:
@@ -300,12 +307,5 @@ def preview_sold_products(extracts: ShopExtracts) -> DataFrame:
     return having(items.where(IS_SALE), known, ["product_id"])
 
 
-def _least_per_grain(staging: DataFrame, table: Table) -> DataFrame:
-    """For each member, the staged variant that is least in the order of the table's columns."""
-    staged = [name for name in table.columns if name in FINAL_COLUMNS]
-    attributes = [name for name in staged if name not in table.grain]
-    return keep_first(staging.select(*staged).distinct(), table.grain, attributes)
-
-
 def _date_key() -> Column:
     return F.when(F.col("sale_date").isNotNull(), DIM_DATE.derive_key())

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 
 from starloom.operators.merge import insert_missing
 from starloom.sources.folders import Folder
-from starloom.sources.scratch import materialize
 from starloom.sources.tables import Table
 from starloom.sources.warehouse import TableExistsError, Warehouse
 
@@ -110,7 +109,7 @@ class Load:
 
         def write() -> int:
             if self.mode is Mode.APPEND:
-                return insert_missing(self.warehouse, table, materialize(rows()))
+                return insert_missing(self.warehouse, table, rows())
             return self.warehouse.replace(table.name, rows())
 
         self.step(table.name, write)

@@ -79,9 +79,11 @@ def masking_leaks(users: DataFrame, customers: DataFrame, crowded_above: int = 6
         .withColumn("secret", F.lower("secret"))
         .distinct()
     )
-    values = customers.unpivot(
-        ["customer_id", "customer_key"], list(SCANNED_COLUMNS), "column_name", "value"
-    ).withColumn("value", F.lower("value"))
+    values = (
+        customers.withColumn("member", F.struct("first_name", "last_name"))
+        .unpivot(["customer_id", "member"], list(SCANNED_COLUMNS), "column_name", "value")
+        .withColumn("value", F.lower("value"))
+    )
     crowded = (
         secrets.groupBy("customer_id")
         .agg(F.count("*").alias("secrets"), F.collect_set(F.length("secret")).alias("lengths"))
@@ -99,7 +101,7 @@ def masking_leaks(users: DataFrame, customers: DataFrame, crowded_above: int = 6
     found = lookup(substrings, crowded_secrets, ["customer_id", "secret"], how="inner")
     leaks = stack([tried.where("contains(value, secret)"), found])
     return leaks.groupBy("customer_id", "column_name", "secret_kind").agg(
-        F.count_distinct("customer_key").alias("member_count")
+        F.count_distinct("member").alias("member_count")
     )
 
 

@@ -103,7 +103,7 @@ def default_fill_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def masking_leak_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers whose password or phone survives masking inside another field."""
     staged = shop.staged_customers(previews.tidy_shop(spark, data_dir))
-    customers = materialize(junction.dim_customer(staged))
+    customers = materialize(junction.members(staged, junction.DIM_CUSTOMER))
     return cleaning.masking_leaks(read_extract(spark, data_dir, "shop_users"), customers)
 
 

@@ -78,4 +78,5 @@ def city_buyer_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_basket_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and value of the shop's baskets per month."""
-    return shop.basket_summary(previews.sale_lines(spark, data_dir))
+    staged = final_sales(previews.tidy_shop(spark, data_dir))
+    return shop.basket_summary(junction.staged_sales(staged))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import total
-from starloom.functions.times import month_start
+from starloom.functions.times import earliest, month_start
 from starloom.operators.joins import lookup
 from starloom.operators.ordered import cut_blocks, sum_before, with_running
 from starloom.plans.junction import CUSTOMER_GRAIN, PRODUCT_GRAIN, SALE_GRAIN
@@ -67,12 +67,15 @@ def basket_summary(lines: DataFrame) -> DataFrame:
     """Per month: the baskets, their mean number of products, and their mean and median value.
 
     The median is exact. It comes from a running count over the sorted values, which spans many
-    tasks; the built-in aggregate would hold a whole month in one.
+    tasks; the built-in aggregate would hold a whole month in one. A basket takes its earliest
+    date, as its header does, so `staged_sales` will do for `lines` too.
     """
-    month = month_start("sale_date").alias("month_start")
-    baskets = lines.groupBy(month, *SALE_GRAIN).agg(
-        F.count_distinct("product_id").alias("size"), F.sum("total_sale").alias("value")
+    baskets = lines.groupBy(*SALE_GRAIN).agg(
+        earliest("sale_date"),
+        F.count_distinct("product_id").alias("size"),
+        F.sum("total_sale").alias("value"),
     )
+    baskets = baskets.withColumn("month_start", month_start("sale_date"))
     along = (["month_start"], ["value", *SALE_GRAIN])
     baskets = cut_blocks(baskets, *along)
     months = baskets.groupBy("month_start").agg(

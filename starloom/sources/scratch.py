@@ -1,16 +1,16 @@
 """Intermediate results in the cluster's shared checkpoint folder, which outlive any executor."""
 
 import atexit
+import json
 import shutil
 import tempfile
 import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.sources.folders import Folder
@@ -65,16 +65,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             Folder(spark, path).remove()
 
 
-def materialize_observed(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
-    """`materialize`, also returning a small aggregate of the rows without a second pass."""
+def materialize_observed(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, Row]:
+    """`materialize`, also returning small named aggregates of the rows without a second pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, aggregate.alias("value")))
-    return stored, observation.get["value"]
+    # As JSON, because an observed array doesn't arrive in Python as a list.
+    figures = F.to_json(F.struct(*aggregates), {"ignoreNullFields": "false"}).alias("figures")
+    stored = materialize(rows.observe(observation, figures))
+    return stored, Row(**json.loads(observation.get["figures"]))
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """`materialize`, also returning the number of rows."""
-    return materialize_observed(rows, F.count("*"))
+    stored, figures = materialize_observed(rows, F.count("*").alias("rows"))
+    return stored, figures.rows
 
 
 def spread(stored: DataFrame) -> DataFrame:

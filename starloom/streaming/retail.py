@@ -8,12 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.numbers import total
 from starloom.operators.joins import lookup
-from starloom.operators.merge import insert_missing, outranking, upsert
+from starloom.operators.merge import Precedence, insert_missing, upsert
 from starloom.plans import retail, snowflake
 from starloom.plans.retail import DIM_PRODUCT, IS_PRIMARY
-from starloom.session import concurrently
 from starloom.sources.files import ROW_LABEL
-from starloom.sources.scratch import materialize
 from starloom.sources.tables import Table
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.batches import start
@@ -54,16 +52,9 @@ def follow_transactions(
 
     def apply(batch: DataFrame, _: int) -> None:
         rows = retail.transaction_rows(batch)
-        first = retail.first_per(rows, "transaction_id")
-        _, facts = concurrently(
-            warehouse.spark,
-            lambda: insert_missing(
-                warehouse, snowflake.DIM_DATE, materialize(snowflake.dim_date(rows))
-            ),
-            lambda: materialize(snowflake.fact_rows(warehouse, first, fact)),
-        )
-        stored = warehouse.read(fact.name)
-        upsert(warehouse, fact, outranking(facts, stored, fact, [ROW_LABEL], lowest_wins=True))
+        insert_missing(warehouse, snowflake.DIM_DATE, snowflake.dim_date(rows))
+        facts = snowflake.fact_rows(warehouse, retail.first_per(rows, "transaction_id"), fact)
+        upsert(warehouse, fact, facts, Precedence((ROW_LABEL,), lowest_wins=True))
 
     return start(warehouse, fact.name, transactions, apply, every)
 
@@ -81,9 +72,9 @@ def follow_product_changes(
 
     def apply(batch: DataFrame, _: int) -> None:
         stored = warehouse.read(table.name)
-        changed = materialize(retail.changed_members(retail.product_rows(batch), stored, table))
-        rank = ["changed_at", "update_id"]
-        upsert(warehouse, table, outranking(changed, stored, table, rank, lowest_wins=False))
+        changed = retail.changed_members(retail.product_rows(batch), stored, table)
+        latest = Precedence(("changed_at", "update_id"), lowest_wins=False)
+        upsert(warehouse, table, changed, latest)
 
     return start(warehouse, table.name, updates, apply, every)
 

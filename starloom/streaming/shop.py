@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.ingest import json_landing
 from starloom.operators.joins import lookup
-from starloom.operators.merge import insert_missing, outranking, upsert
+from starloom.operators.merge import Precedence, insert_missing, upsert
 from starloom.plans import junction, shop
 from starloom.plans.junction import DIM_DATE, FACT_SALE, FACT_SALE_PRODUCT
 from starloom.plans.loading import Load, Mode
@@ -51,18 +51,14 @@ def follow_carts(
         lines = shop.tidy(shop.line_side(shop.clean_cart_lines(batch))).distinct()
         sides = Sides(warehouse.read(PRODUCTS), lines, warehouse.read(USERS))
         staged = materialize(shop.final_sales(sides))
+        insert_missing(warehouse, DIM_DATE, junction.dim_date(staged))
+
         dated = table.with_columns(sale_date="date")
-        _, headers, sale_lines = concurrently(
-            warehouse.spark,
-            lambda: insert_missing(warehouse, DIM_DATE, junction.dim_date(staged)),
-            lambda: materialize(junction.fact_sale(junction.sale_headers(staged), dated)),
-            lambda: materialize(junction.fact_sale_product(staged)),
-        )
+        headers = junction.fact_sale(junction.sale_headers(staged), dated)
         dates = warehouse.read(DIM_DATE.name)
         stored = lookup(warehouse.read(table.name), dates, ["date_key"], ["sale_date"])
-        earlier = outranking(headers, stored, table, ["sale_date"], lowest_wins=True)
-        upsert(warehouse, table, earlier)
-        insert_missing(warehouse, FACT_SALE_PRODUCT, sale_lines)
+        upsert(warehouse, table, headers, Precedence(("sale_date",), lowest_wins=True), stored)
+        insert_missing(warehouse, FACT_SALE_PRODUCT, junction.fact_sale_product(staged))
 
     return start(warehouse, table.name, carts, apply, every)
 
