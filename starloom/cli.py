@@ -9,13 +9,13 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.ingest import csv_drops, json_landing
-from starloom.ingest.lines import read_feed_lines, read_lines
 from starloom.maintenance import facts, incremental
 from starloom.plans import junction, shop, snowflake, star
 from starloom.plans.loading import Mode
 from starloom.quality import integrity
 from starloom.session import build_session
 from starloom.sources.extracts import RetailFiles, ShopFiles
+from starloom.sources.lines import read_feed_lines, read_lines
 from starloom.sources.scratch import scratch_scope
 from starloom.sources.warehouse import Warehouse
 
@@ -124,7 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     retail.add_argument("--transactions", required=True)
     retail.add_argument("--missing", nargs="*", default=(), help="values that stand for null")
     retail.add_argument(
-        "--single-line", action="store_true", help="no value holds a line break, so split the files"
+        "--single-line", action="store_true", help="skip the search for quoted line breaks"
     )
 
     delivery = argparse.ArgumentParser(add_help=False, parents=[target])

@@ -21,8 +21,9 @@ def predict_categories(products: DataFrame) -> DataFrame:
         products.where("product_id != 0").select(*PRODUCT_GRAIN, "category", "description")
     )
     # Every member also has the empty word, which counts a category's members and reaches all.
-    words = r"regexp_extract_all(lower(product_name || ' ' || description), r'[\p{L}\p{N}]+', 0)"
-    uses = members.selectExpr("*", f"explode(array_append({words}, '')) AS word")
+    text = F.lower(F.upper(F.concat_ws(" ", "product_name", "description")))
+    words = F.array_append(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0), "")
+    uses = members.withColumn("word", F.explode(words))
     uses = materialize(uses.groupBy(*PRODUCT_GRAIN, "category", "word").count())
 
     own = uses.where(F.col("category") != MISSING_TEXT).groupBy("product_id", "category", "word")

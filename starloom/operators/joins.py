@@ -31,7 +31,7 @@ def lookup(
     if not match_nulls:
         source = source.where(" AND ".join(f"`{name}` IS NOT NULL" for name in on))
     # Recomputing the keys hides any partitioning that an earlier lookup left on the source.
-    keys = (F.expr(f"if(`{name}` IS NULL, NULL, `{name}`) AS `_on_{name}`") for name in on)
+    keys = (F.expr(f"element_at(array(`{name}`), 1) AS `_on_{name}`") for name in on)
     source = source.select(*keys, *take)
     equal = reduce(operator.and_, (F.expr(f"`{name}` <=> `_on_{name}`") for name in on))
     return rows.join(source, equal, how).drop(*(f"_on_{name}" for name in on))

@@ -46,10 +46,11 @@ class Load:
     Steps take their rows as a function, so that a skipped step doesn't even open its input.
     """
 
-    def __init__(self, warehouse: Warehouse, mode: Mode, record: Folder) -> None:
+    def __init__(self, warehouse: Warehouse, mode: Mode, record: Folder, resumed: bool) -> None:
         self.warehouse = warehouse
         self.mode = mode
         self._record = record
+        self._resumed = resumed
         self.finished = {name.removesuffix(".json") for name in record.names()}
 
     @classmethod
@@ -69,7 +70,8 @@ class Load:
                 mode = Mode.CREATE
                 _refuse_loaded(warehouse, staging, targets)
             loads = warehouse.folder.child(_LOADS)
-            load = cls(warehouse, mode, loads.child(f"{loads.size() + 1:06d}-{mode}").make())
+            record = loads.child(f"{loads.size() + 1:06d}-{mode}").make()
+            load = cls(warehouse, mode, record, resumed=False)
         for table in targets:
             warehouse.define(table)
         return load
@@ -81,7 +83,8 @@ class Load:
         names = loads.names()
         if not names:
             return None
-        return cls(warehouse, Mode(names[-1].partition("-")[2]), loads.child(names[-1]))
+        mode = Mode(names[-1].partition("-")[2])
+        return cls(warehouse, mode, loads.child(names[-1]), resumed=True)
 
     def step(self, name: str, write: Callable[[], int], *, audited: bool = True) -> None:
         """Run `write`, which returns its row count, unless this load has already finished it."""
@@ -101,7 +104,9 @@ class Load:
 
     def stage(self, name: str, rows: Callable[[], DataFrame]) -> DataFrame:
         """Store this load's version of a staging table, and return it."""
-        self.step(name, lambda: self.warehouse.replace(name, rows()))
+        create_only = self.mode is Mode.CREATE and not self._resumed
+        store = self.warehouse.create if create_only else self.warehouse.replace
+        self.step(name, lambda: store(name, rows()))
         return self.warehouse.read(name)
 
     def fill(self, table: Table, rows: Callable[[], DataFrame]) -> DataFrame:

@@ -12,6 +12,7 @@ from starloom.plans import retail
 from starloom.sources.files import ROW_LABEL
 
 _TRANSACTION_CONTENT = ("customerid", "productid", "timestamp", "quantity")
+_MERGERS = 512
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -75,10 +76,17 @@ def hot_keys(mentions: DataFrame, share: float = 0.01) -> DataFrame:
     """Every id with at least `share` of the mentions and none below half of that, in one pass.
 
     Counts come from a frequent-items sketch, sized so that it is off by under a tenth of `share`.
+    The tasks' sketches are merged in two steps, so that no single task has to read them all.
     """
-    sketch = F.expr(f"approx_top_k(id, {int(2 / share)}, {int(100 / share)}) AS top")
+    tracked = int(40 / share)
+    sketches = mentions.groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGERS))).agg(
+        F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(id, {tracked}) AS sketch")
+    )
+    merged = f"approx_top_k_combine(sketch, {tracked})"
     return (
-        mentions.agg(F.count("*").alias("total_values"), sketch)
+        sketches.selectExpr(
+            "sum(rows) AS total_values", f"approx_top_k_estimate({merged}, {int(2 / share)}) AS top"
+        )
         .selectExpr("total_values", "inline(top)")
         .where(f"count >= {0.75 * share} * total_values")
         .selectExpr("string(item) AS key_value", "total_values", "count AS estimated_count")

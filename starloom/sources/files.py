@@ -7,57 +7,64 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from starloom.functions.numbers import nan_to_null
+from starloom.session import concurrently
+from starloom.sources.lines import has_quoted_line_breaks, read_csv_records
 
 ROW_LABEL = "row_label"
 
 # Spark reads a quoted empty field as null unless its token for null is something else.
 # This one is no Unicode character, so no real field equals it.
-_NULL_TOKEN = "\uffff"
+_NULL_TOKEN = "￾"
+_CSV_OPTIONS = {"escape": '"', "nullValue": _NULL_TOKEN, "mode": "FAILFAST"}
 
 
 def read_csv(
     spark: SparkSession,
     path: str,
-    schema: StructType | None = None,
+    schema: StructType,
     *,
-    multiline: bool = True,
     missing: Sequence[str] = (),
+    multiline: bool = True,
+    split_above: int = 2**30,
 ) -> DataFrame:
     """Read a headed RFC 4180 file, or a folder of them, whose first column is a row label.
 
     The fields of `schema` are bound by header name in any case and order; other columns are
     ignored. A missing column, a value that doesn't fit its type and a file whose header differs
     from its neighbours' all fail. Text survives unchanged: only an unquoted empty field, NaN and
-    the tokens in `missing` become null. Without a schema, types are inferred in an extra pass.
+    the tokens in `missing` become null.
 
-    A file whose values may hold line breaks is read by one task, so deliver large extracts as many
-    files, or pass `multiline=False` to let Spark split them.
+    Files of up to `split_above` bytes get one task each. Larger ones are split, after a pass that
+    looks for line breaks inside values; `multiline=False` promises that there are none.
     """
-
-    def reader(**options: bool):
-        return spark.read.options(
-            escape='"', multiLine=multiline, nullValue=_NULL_TOKEN, mode="FAILFAST", **options
-        )
-
-    if schema is None:
-        inferred = reader(header=True, inferSchema=True).csv(path)
-        return inferred.toDF(ROW_LABEL, *inferred.columns[1:])
-
-    first_line = reader().csv(path).first() or ()
-    header = [_NULL_TOKEN if name is None else name for name in first_line]
+    header, has_large_file = concurrently(
+        spark,
+        lambda: _header(spark, path),
+        lambda: _largest_file(spark, path) > split_above,
+    )
     names = [ROW_LABEL, *(name.lower() for name in header[1:])]
     absent = [field.name for field in schema if field.name.lower() not in names]
     if absent:
         raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
 
-    as_text = StructType([StructField(name, StringType()) for name in header])
-    fields = reader(header=True, enforceSchema=False).schema(as_text).csv(path)
-    fields = fields.toDF(*(f"_{position}" for position in range(len(names))))
+    if multiline and has_large_file and has_quoted_line_breaks(spark, path):
+        fields = _fields_of_records(read_csv_records(spark, path), names)
+    else:
+        reader = spark.read.options(**_CSV_OPTIONS, multiLine=multiline and not has_large_file)
+        fields = reader.csv(path, _as_text(header), header=True, enforceSchema=False)
+    fields = fields.toDF(*_positions(names))
     return fields.select(
-        *(_typed(F.col(f"_{names.index(field.name.lower())}"), field, missing) for field in schema)
+        *(_typed(fields[names.index(field.name.lower())], field, missing) for field in schema)
     )
 
 
+def infer_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read an unfamiliar file with a header and a row label, inferring types in a first pass."""
+    reader = spark.read.options(**_CSV_OPTIONS, multiLine=True)
+    rows = reader.csv(path, header=True, inferSchema=True)
+    return rows.toDF(ROW_LABEL, *rows.columns[1:])
+
+
 def read_ndjson(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read one JSON record per line; a line that doesn't fit `schema` fails the job.
 
@@ -66,6 +73,35 @@ def read_ndjson(spark: SparkSession, path: str, schema: StructType | None = None
     return spark.read.json(path, schema, mode="FAILFAST")
 
 
+def _header(spark: SparkSession, path: str) -> list[str]:
+    first_record = spark.read.options(**_CSV_OPTIONS, multiLine=True).csv(path).first() or ()
+    return [_NULL_TOKEN if name is None else name for name in first_record]
+
+
+def _largest_file(spark: SparkSession, path: str) -> int:
+    (length,) = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()
+    return length or 0
+
+
+def _fields_of_records(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The fields of the records after the headers, which must all list `names`."""
+    positions = _positions(names)
+    parsed = F.from_csv("record", _as_text(positions).simpleString(), _CSV_OPTIONS)
+    fields = records.select("*", F.inline(F.array(parsed)))
+    as_expected = F.array(*map(F.lower, positions[1:])) == F.lit(list(names[1:]))
+    differs = F.raise_error(F.concat(F.lit("A file has another header: "), "record"))
+    is_data = F.when(~fields.is_header, True).when(as_expected, False).otherwise(differs)
+    return fields.where(is_data).select(*positions)
+
+
+def _positions(names: Sequence[str]) -> list[str]:
+    return [f"_{position}" for position in range(len(names))]
+
+
+def _as_text(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
 def _typed(text: Column, field: StructField, missing: Sequence[str]) -> Column:
     if missing:
         text = F.when(~text.isin(*missing), text)

@@ -38,9 +38,10 @@ class Warehouse:
         self._statements = self.folder.child("_catalog")
         self._altering = threading.Lock()
         self._own_versions: dict[str, list[Folder]] = defaultdict(list)
-        if not spark.catalog.databaseExists(database):
-            spark.sql(f"CREATE DATABASE {database} LOCATION {_literal(self.folder.path)}")
-            for name in self._statements.names() if self._forgetful else ():
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {_location(self.folder)}")
+        kept = self._statements.names() if self._forgetful else []
+        if kept and spark.sql(f"SHOW TABLES IN {database}").isEmpty():
+            for name in kept:
                 self._run(self._statements.read_text(name))
 
     @classmethod
@@ -76,7 +77,10 @@ class Warehouse:
         """Create a table from `rows`, failing if it exists. Returns their number."""
         if self.exists(name):
             raise TableExistsError(f"{self.database}.{name} already exists")
-        folder, count = self.write_files(name, rows)
+        if MONTH in rows.columns:
+            self.define(Table(name, dict(rows.dtypes), grain=()))
+            return self.replace(name, rows)
+        folder, count = self._write_version(name, rows)
         self._register(name, rows.schema.toNullable().toDDL(), folder)
         return count
 
@@ -104,11 +108,11 @@ class Warehouse:
             return self.create(name, rows)
         rows = self._by_name(name, rows)
         if MONTH not in rows.columns:
-            folder, count = self.write_files(name, rows)
+            folder, count = self._write_version(name, rows)
             self._point(name, folder)
             return count
 
-        folder, count = self.write_files(name, rows.hint("rebalance", MONTH), MONTH)
+        folder, count = self._write_version(name, rows.hint("rebalance", MONTH))
         stored = self._months(name)
         written = {entry.partition("=")[2] for entry in folder.names() if entry.startswith(MONTH)}
         self._add_months(
@@ -131,14 +135,20 @@ class Warehouse:
             while len(versions) > 1:
                 versions.pop(0).remove()
 
-    def write_files(
-        self, name: str, rows: DataFrame, partition: str | None = None
-    ) -> tuple[Folder, int]:
-        """Write `rows` where no table points yet. Returns the folder and their number."""
-        folder = self._new_folder(name)
+    def write_files(self, name: str, rows: DataFrame, folder: Folder) -> int:
+        """Write rows of the table `name` to a folder not yet in use. Returns their number."""
         observed, observation = _counting(rows)
-        observed.write.parquet(folder.path, partitionBy=partition)
-        return folder, observation.get["rows"]
+        observed.write.parquet(folder.path, partitionBy=MONTH if MONTH in rows.columns else None)
+        return observation.get["rows"]
+
+    def _write_version(self, name: str, rows: DataFrame) -> tuple[Folder, int]:
+        """Write `rows` to a new folder, which is discarded if the write fails."""
+        folder = self._new_folder(name)
+        try:
+            return folder, self.write_files(name, rows, folder)
+        except Exception:
+            folder.remove()
+            raise
 
     def _by_name(self, name: str, rows: DataFrame) -> DataFrame:
         """`rows` in the table's columns and types; the columns that they omit are null."""

@@ -126,7 +126,7 @@ def stopping(warehouse: Warehouse, table: str, after_writes: int = 0) -> Warehou
 
         def stop_if_due(self, name, rows):
             if name == table and next(writes) >= after_writes:
-                self.write_files(name, rows.limit(1))
+                self.write_files(name, rows.limit(1), self.folder.child(f"{name}/broken-off"))
                 raise InterruptedError(name)
 
     return Stopping(warehouse.spark, warehouse.database, warehouse.folder.path)

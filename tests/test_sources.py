@@ -1,3 +1,4 @@
+import random
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -5,15 +6,15 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.ingest.lines import read_lines
 from starloom.operators.merge import insert_missing, upsert
 from starloom.session import concurrently
 from starloom.sources.extracts import SCHEMAS
-from starloom.sources.files import read_csv, read_ndjson
+from starloom.sources.files import infer_csv, read_csv, read_ndjson
+from starloom.sources.lines import read_lines
 from starloom.sources.scratch import materialize, scratch_path, scratch_scope
 from starloom.sources.tables import Table
 from starloom.sources.warehouse import TableExistsError
-from tests.support import files_of, frame, reopened, rows_of, settings
+from tests.support import MANY_TASKS, files_of, frame, reopened, rows_of, settings
 
 PRODUCTS = SCHEMAS["retail_products"]
 HEADER = ",ProductID,ProductName,Category,Price\n"
@@ -39,8 +40,28 @@ def test_csv_binds_by_name_and_keeps_text_as_it_is(spark, tmp_path):
     assert rows_of(read_csv(spark, path, PRODUCTS, missing=["NA"]), "productname")[0] == (None,)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("alphabet", ['a ,"\\é', 'a ,"\\é\n\r'])
+def test_a_large_csv_is_split_wherever_its_records_end(spark, tmp_path, line_end, alphabet):
+    draw = random.Random(4)
+
+    def text() -> str | None:
+        return draw.choice([None, "".join(draw.choices(alphabet, k=draw.randrange(12)))])
+
+    rows = [(label, text(), text(), text(), 1.5) for label in range(300)]
+    for name, part in (("a.csv", rows[:250]), ("b.csv", rows[250:])):
+        fields = (
+            ["" if value is None else '"' + str(value).replace('"', '""') + '"' for value in row]
+            for row in part
+        )
+        lines = [HEADER.strip(), *map(",".join, fields), ""]
+        (tmp_path / name).write_bytes(line_end.join(lines).encode())
+    with settings(spark, MANY_TASKS | {"spark.sql.files.maxPartitionBytes": "500"}):
+        assert rows_of(read_csv(spark, str(tmp_path), PRODUCTS, split_above=0)) == rows
+
+
 def test_csv_types_can_be_inferred(spark, tmp_path):
-    rows = read_csv(spark, written(tmp_path / "a.csv", ",Name,Price\n0,Lamp,1.5\n1,,\n"))
+    rows = infer_csv(spark, written(tmp_path / "a.csv", ",Name,Price\n0,Lamp,1.5\n1,,\n"))
     assert rows.dtypes == [("row_label", "int"), ("Name", "string"), ("Price", "double")]
 
 
@@ -50,15 +71,16 @@ def test_csv_types_can_be_inferred(spark, tmp_path):
     [
         ([",ProductID,Price\n0,a,1\n"], "lacks the columns productname, category"),
         ([HEADER + "0,a,b,c,cheap\n"], "Unreadable price: cheap"),
-        ([HEADER + "0,a,b\n"], "FAILED_READ_FILE"),
+        ([HEADER + "0,a,b\n"], "MALFORMED_RECORD"),
         ([HEADER + "0,a,b,c,1\n", ",ProductName,ProductID,Category,Price\n1,b,a,c,1\n"], "header"),
     ],
 )
-def test_csv_that_does_not_fit_fails(spark, tmp_path, texts, message):
+@pytest.mark.parametrize("split_above", [0, 10**6])
+def test_csv_that_does_not_fit_fails(spark, tmp_path, texts, message, split_above):
     for number, text in enumerate(texts):
-        written(tmp_path / f"{number}.csv", text)
+        written(tmp_path / f"{number}.csv", text + '9,"two\nlines",b,c,1\n')
     with pytest.raises(Exception, match=message):
-        read_csv(spark, str(tmp_path), PRODUCTS).collect()
+        read_csv(spark, str(tmp_path), PRODUCTS, split_above=split_above).collect()
 
 
 def test_ndjson_is_detected_or_checked(spark, tmp_path):
@@ -101,6 +123,7 @@ def test_a_failed_rewrite_leaves_the_table_as_it_was(spark, warehouse):
     with pytest.raises(Exception, match="stop"):
         warehouse.replace("numbers", warehouse.read("numbers").select(failing))
     assert rows_of(warehouse.read("numbers")) == [(number,) for number in range(100)]
+    assert warehouse.folder.child("numbers").size() == 1
 
 
 def test_insert_missing_never_changes_a_stored_row(spark, warehouse):
