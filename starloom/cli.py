@@ -57,7 +57,8 @@ def _migrate_star(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _migrate_snowflake(spark: SparkSession, options: argparse.Namespace) -> None:
     """Migrate the retail CSV exports into a snowflake."""
-    snowflake.migrate(_retail_files(options), _warehouse(spark, options), options.mode)
+    warehouse = _warehouse(spark, options)
+    snowflake.migrate(_retail_files(options), warehouse, options.mode, by_month=options.by_month)
 
 
 def _migrate_junction(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -106,8 +107,14 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
 
 
 def _retail_files(options: argparse.Namespace) -> RetailFiles:
-    paths = (options.customers, options.products, options.transactions)
-    return RetailFiles(*paths, multiline=not options.single_line, missing=tuple(options.missing))
+    return RetailFiles(
+        options.customers,
+        options.products,
+        options.transactions,
+        multiline=not options.single_line,
+        missing=tuple(options.missing),
+        time_format=options.time_format,
+    )
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -122,6 +129,8 @@ def _parser() -> argparse.ArgumentParser:
     retail = argparse.ArgumentParser(add_help=False, parents=[load])
     retail.add_argument("--customers", required=True)
     retail.add_argument("--transactions", required=True)
+    retail.add_argument("--by-month", action="store_true", help="partition the fact by month")
+    retail.add_argument("--time-format", help="a Spark datetime pattern, if times aren't ISO text")
     retail.add_argument("--missing", nargs="*", default=(), help="values that stand for null")
     retail.add_argument(
         "--single-line", action="store_true", help="skip the search for quoted line breaks"
@@ -143,7 +152,6 @@ def _parser() -> argparse.ArgumentParser:
 
     to_star = command("migrate-star", _migrate_star, retail)
     to_star.add_argument("--trial-rows", type=int, nargs="?", const=star.TRIAL_ROWS)
-    to_star.add_argument("--by-month", action="store_true", help="partition the fact by month")
     command("migrate-snowflake", _migrate_snowflake, retail)
     to_junction = command("migrate-junction", _migrate_junction, load)
     to_junction.add_argument("--carts", required=True)

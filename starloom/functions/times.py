@@ -19,10 +19,11 @@ def try_parse_time(text: Column) -> Column:
     return F.when(has_offset, shifted).otherwise(local)
 
 
-def parse_time(text: Column) -> Column:
-    """Like `try_parse_time`, but text that names no real time fails the job. Null stays null."""
+def parse_time(text: Column, pattern: str | None = None) -> Column:
+    """Read ISO text, or text in a Spark datetime `pattern`. Other text fails the job."""
+    time = F.to_timestamp_ntz(text, F.lit(pattern)) if pattern else try_parse_time(text)
     failure = F.raise_error(F.concat(F.lit("Unreadable timestamp: "), text))
-    return F.coalesce(try_parse_time(text), F.when(text.isNotNull(), failure))
+    return F.coalesce(time, F.when(text.isNotNull(), failure))
 
 
 def try_parse_plain_time(text: Column) -> Column:

@@ -156,7 +156,7 @@ def fact_sale(headers: DataFrame, table: Table = FACT_SALE) -> DataFrame:
     return table.keyed(headers.withColumns(links))
 
 
-def fact_sale_product(staging: DataFrame) -> DataFrame:
+def fact_sale_product(staging: DataFrame, table: Table = FACT_SALE_PRODUCT) -> DataFrame:
     """One keyed junction row per staged row of a sale.
 
     A sale may hold one product twice, so the key includes a digest of the whole staged row. The
@@ -167,7 +167,7 @@ def fact_sale_product(staging: DataFrame) -> DataFrame:
         "product_key": DIM_PRODUCT.derive_key(),
         "row_digest": F.xxhash64(*FINAL_COLUMNS),
     }
-    return FACT_SALE_PRODUCT.keyed(staged_sales(staging).withColumns(derived))
+    return table.keyed(staged_sales(staging).withColumns(derived))
 
 
 DIMENSION_BUILDERS = {
@@ -288,7 +288,8 @@ def read_headers(warehouse: Warehouse) -> DataFrame:
 
 def read_sale_lines(warehouse: Warehouse) -> DataFrame:
     """One row per stored junction row, beside its header and its product."""
-    lines = lookup(warehouse.read(FACT_SALE_PRODUCT.name), read_headers(warehouse), ["sale_key"])
+    lines = warehouse.read(FACT_SALE_PRODUCT.name).select(*FACT_SALE_PRODUCT.columns)
+    lines = lookup(lines, read_headers(warehouse), ["sale_key"])
     of_product = (*PRODUCT_GRAIN, "category")
     lines = lookup(lines, warehouse.read(DIM_PRODUCT.name), ["product_key"], of_product)
     return lines.drop("sale_key", "product_key")

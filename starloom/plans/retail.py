@@ -1,7 +1,6 @@
 """What the star and the snowflake share: raw staging, products, and linking a sale to members."""
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,14 +52,18 @@ _WAREHOUSE_NAMES = {
 
 def stage_files(load: Load, files: RetailFiles) -> RetailExtracts:
     """Store the CSV files unchanged as raw staging: customers, products, then transactions."""
-    read = partial(read_csv, load.warehouse.spark, multiline=files.multiline, missing=files.missing)
-    return RetailExtracts(
-        load.stage(RAW_CUSTOMERS, lambda: read(files.customers, SCHEMAS["retail_customers"])),
-        load.stage(RAW_PRODUCTS, lambda: read(files.products, SCHEMAS["retail_products"])),
-        load.stage(
-            RAW_TRANSACTIONS, lambda: read(files.transactions, SCHEMAS["retail_transactions"])
-        ),
-    )
+
+    def read(path: str, extract: str) -> DataFrame:
+        options = dict(multiline=files.multiline, missing=files.missing)
+        return read_csv(load.warehouse.spark, path, SCHEMAS[extract], **options)
+
+    customers = load.stage(RAW_CUSTOMERS, lambda: read(files.customers, "retail_customers"))
+    products = load.stage(RAW_PRODUCTS, lambda: read(files.products, "retail_products"))
+    sales = load.stage(RAW_TRANSACTIONS, lambda: read(files.transactions, "retail_transactions"))
+    if files.time_format:
+        iso_text = parse_time(F.col("timestamp"), files.time_format).cast("string")
+        sales = sales.withColumn("timestamp", iso_text)
+    return RetailExtracts(customers, products, sales)
 
 
 def customer_rows(customers: DataFrame) -> DataFrame:

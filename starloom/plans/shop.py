@@ -56,9 +56,12 @@ JOIN_IDS = ("productid", "userid")
 
 
 def read_feed(spark: SparkSession, feed: str, path: str) -> DataFrame:
-    """Read the JSON export of one feed: products, carts or users."""
+    """Read the JSON export of one feed: products, carts or users. Names become lower case."""
     schema = SCHEMAS[f"shop_{feed}"]
-    return read_ndjson(spark, path, CART_JSON if feed == "carts" else schema).to(schema)
+    records = read_ndjson(spark, path, CART_JSON if feed == "carts" else schema)
+    return records.toDF(*schema.names).withColumns(
+        {field.name: F.col(field.name).cast(field.dataType) for field in schema}
+    )
 
 
 def read_files(spark: SparkSession, files: ShopFiles) -> ShopExtracts:

@@ -126,12 +126,20 @@ def fact_rows(warehouse: Warehouse, transactions: DataFrame, fact: Table = FACT)
     return fact.keyed(linked.withColumns(dates))
 
 
-def migrate(files: RetailFiles, warehouse: Warehouse, mode: Mode | str = Mode.CREATE) -> None:
+def migrate(
+    files: RetailFiles,
+    warehouse: Warehouse,
+    mode: Mode | str = Mode.CREATE,
+    *,
+    by_month: bool = False,
+) -> None:
     """Migrate the three CSV exports into a stored snowflake.
 
-    Raises `StepFailed` at the first error; `Mode.RESUME` then carries on from there.
+    Raises `StepFailed` at the first error; `Mode.RESUME` then carries on from there. `by_month`
+    partitions the fact, which lets a stream rewrite single months.
     """
-    load = Load.begin(warehouse, mode, staging=RAW_TABLES, targets=TARGETS)
+    fact = FACT.by_month() if by_month else FACT
+    load = Load.begin(warehouse, mode, staging=RAW_TABLES, targets=(*DIMENSIONS, fact))
     load_tables(load, retail.stage_files(load, files))
 
 

@@ -10,9 +10,10 @@ from starloom.operators.ordered import max_before, scan
 from starloom.operators.reshape import stack
 from starloom.plans import retail
 from starloom.sources.files import ROW_LABEL
+from starloom.sources.scratch import materialize
 
 _TRANSACTION_CONTENT = ("customerid", "productid", "timestamp", "quantity")
-_MERGERS = 512
+_SKETCH_GROUPS = 512
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -73,24 +74,26 @@ def orphans(mentions: DataFrame, master_ids: DataFrame) -> DataFrame:
 
 
 def hot_keys(mentions: DataFrame, share: float = 0.01) -> DataFrame:
-    """Every id with at least `share` of the mentions and none below half of that, in one pass.
+    """Per `key_name`, every `id` with at least `share` of the mentions and none below half of that.
 
-    Counts come from a frequent-items sketch, sized so that it is off by under a tenth of `share`.
-    The tasks' sketches are merged in two steps, so that no single task has to read them all.
+    The data is read once and only frequent-items sketches are shuffled. They are merged in groups,
+    so that no task has to read them all. An id that a group's top list omits loses at most a fifth
+    of `share`, and the sketches are sized to be off by less than a twentieth.
     """
-    tracked = int(40 / share)
-    sketches = mentions.groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGERS))).agg(
-        F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(id, {tracked}) AS sketch")
+    top = F.expr(f"approx_top_k(id, {int(5 / share)}, {int(80 / share)}) AS top")
+    groups = mentions.groupBy("key_name", F.pmod(F.spark_partition_id(), F.lit(_SKETCH_GROUPS)))
+    groups = groups.agg(F.count("*").alias("rows"), top)
+    groups = materialize(groups.select("key_name", "rows", "top"))
+    totals = groups.groupBy("key_name").agg(F.sum("rows").alias("total_values"))
+    counts = (
+        groups.selectExpr("key_name", "inline(top) AS (key_value, count)")
+        .groupBy("key_name", "key_value")
+        .agg(F.sum("count").alias("estimated_count"))
     )
-    merged = f"approx_top_k_combine(sketch, {tracked})"
-    return (
-        sketches.selectExpr(
-            "sum(rows) AS total_values", f"approx_top_k_estimate({merged}, {int(2 / share)}) AS top"
-        )
-        .selectExpr("total_values", "inline(top)")
-        .where(f"count >= {0.75 * share} * total_values")
-        .selectExpr("string(item) AS key_value", "total_values", "count AS estimated_count")
+    hot = lookup(counts, totals, ["key_name"]).where(
+        F.col("estimated_count") >= 0.7 * share * F.col("total_values")
     )
+    return hot.select("key_name", "key_value", "total_values", "estimated_count")
 
 
 def dropped_transactions(transactions: DataFrame) -> DataFrame:

@@ -49,7 +49,8 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers, users and products behind at least 1% of sales, with estimated counts."""
     read = partial(read_extract, spark, data_dir)
     mentions = extracts.mentioned_ids(read("retail_transactions"), read("shop_carts"))
-    return _labelled({name: extracts.hot_keys(rows) for name, rows in mentions.items()}, "key_name")
+    as_text = {name: rows.selectExpr("string(id)") for name, rows in mentions.items()}
+    return extracts.hot_keys(_labelled(as_text, "key_name"))
 
 
 def dropped_transaction_rows(spark: SparkSession, data_dir: str) -> DataFrame:

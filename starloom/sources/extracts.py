@@ -99,13 +99,17 @@ def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class RetailFiles:
-    """Paths of the retail CSV exports. See `read_csv` for `multiline` and `missing`."""
+    """Paths of the retail CSV exports. See `read_csv` for `multiline` and `missing`.
+
+    Timestamps are ISO text, unless `time_format` gives a Spark datetime pattern for times in UTC.
+    """
 
     customers: str
     products: str
     transactions: str
     multiline: bool = True
     missing: tuple[str, ...] = ()
+    time_format: str | None = None
 
 
 @dataclass(frozen=True)

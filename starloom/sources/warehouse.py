@@ -58,7 +58,7 @@ class Warehouse:
         return self.exists(name) and not self.read(name).isEmpty()
 
     def read(self, name: str) -> DataFrame:
-        """The table's rows."""
+        """The table's rows. Unless it is stored by month, they outlast a later `replace`."""
         return self.spark.table(f"{self.database}.{name}")
 
     def layout(self, table: Table) -> Table:
@@ -115,6 +115,8 @@ class Warehouse:
         folder, count = self._write_version(name, rows.hint("rebalance", MONTH))
         stored = self._months(name)
         written = {entry.partition("=")[2] for entry in folder.names() if entry.startswith(MONTH)}
+        if months is not None and not written.issubset(months):
+            raise ValueError(f"The rows for {name} reach beyond the months to be replaced")
         self._add_months(
             name, {month: _location(folder.child(f"{MONTH}={month}")) for month in written - stored}
         )

@@ -1,5 +1,7 @@
 """Streams into the shop's warehouse: nested carts, and raw JSON lines."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,14 +22,20 @@ from starloom.streaming.batches import start
 PRODUCTS = "stg_products"
 USERS = "stg_users"
 
+# Streamed junction rows repeat their sale's id, so that a batch needn't search older files.
+_SALE_ID = {"sales_id": "bigint"}
+
 
-def load_masters(
-    warehouse: Warehouse, products: DataFrame, users: DataFrame, mode: Mode | str = Mode.CREATE
-) -> None:
-    """Prepare for `follow_carts`: store products and users, and their dimensions as if unsold."""
+def load_masters(warehouse: Warehouse, products: DataFrame, users: DataFrame) -> None:
+    """Store the products and users for `follow_carts`, and the members that they need.
+
+    On a loaded warehouse this only adds members, so it can be repeated with newer exports.
+    """
     targets = (*junction.DIMENSIONS, FACT_SALE.by_month(), FACT_SALE_PRODUCT)
+    mode = Mode.APPEND if warehouse.exists(FACT_SALE.name) else Mode.CREATE
     load = Load.begin(warehouse, mode, staging=[PRODUCTS, USERS], targets=targets)
-    no_carts = warehouse.spark.range(0).limit(0).to(SCHEMAS["shop_carts"])
+    # Without carts everything is left over, which also makes the placeholder members.
+    no_carts = products.select().where("false").to(SCHEMAS["shop_carts"])
     sides = Sides.of(ShopExtracts(products, no_carts, users)).tidy()
     products, users = concurrently(
         warehouse.spark,
@@ -46,6 +54,8 @@ def follow_carts(
     customer adds its lines to the stored header, which takes the earlier of the two dates.
     """
     table = warehouse.layout(FACT_SALE)
+    junction_rows = replace(FACT_SALE_PRODUCT.with_columns(**_SALE_ID), rising="sales_id")
+    warehouse.add_columns(junction_rows.name, _SALE_ID)
 
     def apply(batch: DataFrame, _: int) -> None:
         lines = shop.tidy(shop.line_side(shop.clean_cart_lines(batch))).distinct()
@@ -58,7 +68,7 @@ def follow_carts(
         dates = warehouse.read(DIM_DATE.name)
         stored = lookup(warehouse.read(table.name), dates, ["date_key"], ["sale_date"])
         upsert(warehouse, table, headers, Precedence(("sale_date",), lowest_wins=True), stored)
-        insert_missing(warehouse, FACT_SALE_PRODUCT, junction.fact_sale_product(staged))
+        insert_missing(warehouse, junction_rows, junction.fact_sale_product(staged, junction_rows))
 
     return start(warehouse, table.name, carts, apply, every)
 

@@ -7,7 +7,7 @@ from starloom.plans import queries as tables
 from starloom.plans import snowflake
 from starloom.quality import queries
 from starloom.quality.cleaning import masking_leaks
-from starloom.quality.extracts import profile_columns
+from starloom.quality.extracts import hot_keys, profile_columns
 from starloom.quality.integrity import IntegrityError, key_census, link_report, verify
 from starloom.sources.extracts import read_extract
 from tests.support import assert_matches_sql, frame, rows_of, run_sql
@@ -51,11 +51,21 @@ def test_leaks_are_the_same_when_found_by_substring_lookup(spark, awkward_dir, c
     assert_matches_sql(leaks, definition("masking_leak_scan"), awkward_dir)
 
 
-def test_hot_keys_are_complete_and_close(spark, medium_dir):
-    _, mentions = run_sql(definition("mentioned_ids"), medium_dir)
+def test_hot_keys_stand_out_among_more_ids_than_a_sketch_holds(spark):
+    ids = "CASE WHEN id % 100 = 0 THEN 'hot' WHEN id < 1900 THEN 'warm' ELSE string(id) END AS id"
+    mentions = spark.range(400_000, numPartitions=4).selectExpr("'key' AS key_name", ids)
+    ((_, value, size, estimate),) = rows_of(hot_keys(mentions))
+    assert (value, size) == ("hot", 400_000)
+    assert abs(estimate - 4_000) <= 0.0025 * size
+
+
+@pytest.mark.parametrize("data", ["medium_dir", "awkward_dir"])
+def test_hot_keys_are_complete_and_close(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    _, mentions = run_sql(definition("mentioned_ids"), data_dir)
     counts = Counter(mention[:2] for mention in mentions)
     sizes = Counter(mention[0] for mention in mentions)
-    found = {row[:2]: row[2:] for row in rows_of(queries.approx_hot_keys(spark, medium_dir))}
+    found = {row[:2]: row[2:] for row in rows_of(queries.approx_hot_keys(spark, data_dir))}
     assert {key for key, count in counts.items() if count >= 0.01 * sizes[key[0]]} <= found.keys()
     for key, (size, estimate) in found.items():
         assert size == sizes[key[0]]

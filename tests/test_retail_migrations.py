@@ -58,6 +58,17 @@ def test_stored_sales_match_definition_and_preview(spark, warehouse, awkward_dir
     assert rows_of(preview(spark, awkward_dir)) == rows_of(sales.drop("transaction_key"))
 
 
+def test_times_and_missing_values_may_be_spelled_otherwise(warehouse, tmp_path):
+    transactions = f"{TRANSACTION_HEADER}\n0,X1,C1,P1,10/03/2024 02:30,N/A\n1,X2,C1,P1,N/A,1\n"
+    files = retail_files(tmp_path, transactions=transactions)
+    files = replace(files, time_format="dd/MM/yyyy HH:mm", missing=("N/A",))
+    snowflake.migrate(files, warehouse, by_month=True)
+    assert rows_of(snowflake.read_sales(warehouse), "transaction_date", "quantity") == [
+        (None, 1),
+        (datetime(2024, 3, 10, 2, 30), None),
+    ]
+
+
 def test_a_trial_cuts_the_rows_before_repeats_are_dropped(warehouse, tmp_path):
     transactions = f"{TRANSACTION_HEADER}\n9,X3,,,,\n1,X1,,,,\n2,X1,,,,\n3,X2,,,,\n"
     star.migrate(retail_files(tmp_path, transactions=transactions), warehouse, trial_rows=3)

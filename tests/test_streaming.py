@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from starloom.definitions import definition
 from starloom.ingest import json_landing
-from starloom.plans import junction, retail, snowflake
+from starloom.plans import junction, retail, shop, snowflake
 from starloom.plans.loading import Load
 from starloom.quality.integrity import verify
 from starloom.sources.extracts import SCHEMAS, read_extract
@@ -18,6 +19,7 @@ from starloom.streaming import retail as retail_streams
 from starloom.streaming import shop as shop_streams
 from starloom.streaming.batches import read_stream
 from tests.awkward import awkward_extracts
+from tests.samples import retail_files, shop_files
 from tests.support import (
     arrow_table,
     assert_matches_sql,
@@ -73,6 +75,32 @@ def test_streamed_carts_equal_the_migration(spark, warehouse, stream, awkward_di
     verify(warehouse, junction.LINKS)
 
 
+def test_a_stream_continues_a_migrated_snowflake(spark, warehouse, tmp_path):
+    snowflake.migrate(retail_files(tmp_path), warehouse, by_month=True)
+    rows = [(-1, "X1", "C1", "P1", "2024-01-06", 99), (7, "X5", "C1", "P1", "2024-01-07", 1)]
+    frame(spark, "retail_transactions", rows).write.parquet(str(tmp_path / "inbox"))
+    source = read_stream(spark, "retail_transactions", str(tmp_path / "inbox"))
+    retail_streams.follow_transactions(warehouse, source).awaitTermination()
+    sales = snowflake.read_sales(warehouse)
+    assert dict(rows_of(sales, "transaction_id", "quantity")) == dict(X1=2, X2=4, X3=1, X4=3, X5=1)
+    verify(warehouse, snowflake.LINKS)
+
+
+def test_a_stream_continues_the_migrated_shop(spark, warehouse, tmp_path):
+    files = shop_files(tmp_path)
+    junction.migrate(files, warehouse)
+    exports = shop.read_files(spark, files)
+    shop_streams.load_masters(warehouse, exports.products, exports.users)
+    carts = [(1, 1, "2020-03-02", [(1, 2)]), (1, 1, "2020-02-02", [(3, 1)])]
+    frame(spark, "shop_carts", carts).write.parquet(str(tmp_path / "inbox"))
+    source = read_stream(spark, "shop_carts", str(tmp_path / "inbox"))
+    shop_streams.follow_carts(warehouse, source).awaitTermination()
+    lines = junction.read_sale_lines(warehouse).where("sales_id = 1")
+    assert rows_of(lines, "product_id", "quantity") == [(1, 2), (1, 3), (2, 4), (3, 1)]
+    assert set(rows_of(lines, "sale_date")) == {(date(2020, 2, 2),)}
+    verify(warehouse, junction.LINKS)
+
+
 def test_the_latest_product_change_wins_in_any_order(warehouse, load, stream, awkward_dir):
     grain = ("product_id", "product_name")
     before = warehouse.read("dim_product")
