@@ -1,4 +1,4 @@
-"""Surrogate keys."""
+"""Surrogate keys, and keys to sort by."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,3 +21,11 @@ def surrogate_key(namespace: str, *columns: str) -> Column:
     for position in _DASH_POSITIONS:
         key = f"overlay({key}, binary('-'), {position}, 0)"
     return F.expr(f"string({key})")
+
+
+def sort_prefix(*columns: str) -> Column:
+    """A hash to put in front of `columns` where Spark will sort rows only to group them.
+
+    Spark orders by the first eight bytes before it compares rows, and ids tend to share those.
+    """
+    return F.hash(*columns)

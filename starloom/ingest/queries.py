@@ -25,7 +25,7 @@ def csv_drop_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types of each transaction file, inferred from all its values."""
-    return csv_drops.infer_types(read_extract(spark, data_dir, "retail_drop_lines"))
+    return csv_drops.infer_types(_csv_lines(spark, data_dir))
 
 
 def json_raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,9 +64,13 @@ def json_user_masked_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ingested_drops(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    csv_drops.ingest(warehouse, read_extract(spark, data_dir, "retail_drop_lines"))
+    csv_drops.ingest(warehouse, _csv_lines(spark, data_dir))
     return warehouse
 
 
+def _csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_extract(spark, data_dir, "retail_drop_lines"))
+
+
 def _json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_extract(spark, data_dir, "shop_json_lines"))

@@ -12,7 +12,7 @@ from starloom.learning.repeat_purchase import score_repeat_purchases
 from starloom.learning.segments import segment_customers
 from starloom.plans import junction, previews, shop
 from starloom.reports.customers import activity
-from starloom.sources.extracts import read_extract
+from starloom.sources.extracts import ShopExtracts, read_extract
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,4 +39,5 @@ def missing_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten new products for each shop customer, learned without the last 90 days."""
-    return recommend(before_holdout(previews.sale_lines(spark, data_dir)))
+    purchases = junction.preview_purchases(ShopExtracts.read(spark, data_dir))
+    return recommend(before_holdout(purchases))

@@ -21,9 +21,8 @@ _HALF_TRUST_BASKETS = 3
 def before_holdout(lines: DataFrame, holdout_days: int = 90) -> DataFrame:
     """The dated lines of real customers, without the last days, against which offers are judged."""
     usable = lines.where("sale_date IS NOT NULL AND customer_id != 0")
-    usable = materialize(usable.select("sales_id", "sale_date", *_OFFER))
-    cutoff = usable.agg(F.date_sub(F.max("sale_date"), holdout_days)).scalar()
-    return usable.where(F.col("sale_date") <= cutoff)
+    (cutoff,) = usable.agg(F.date_sub(F.max("sale_date"), holdout_days)).first()
+    return usable.where(F.col("sale_date") <= F.lit(cutoff))
 
 
 def recommend(lines: DataFrame, count: int = 10, neighbours: int = 20) -> DataFrame:

@@ -5,6 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.keys import sort_prefix
 from starloom.operators.joins import lookup
 from starloom.sources.scratch import materialize, materialize_counted
 
@@ -14,7 +15,8 @@ def star_edges(members: DataFrame, node: str, shared: list[str]) -> DataFrame:
 
     That connects a group just as all its pairs would, with one edge per member.
     """
-    hubs = members.groupBy(*shared).agg(F.min(node).alias("hub"), F.count("*").alias("members"))
+    groups = members.groupBy(sort_prefix(*shared), *shared)
+    hubs = groups.agg(F.min(node).alias("hub"), F.count("*").alias("members"))
     linked = lookup(members, hubs.where("members > 1"), shared, ["hub"], how="inner")
     return linked.where(f"{node} != hub")
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.keys import sort_prefix
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, place: str
@@ -14,8 +16,7 @@ def top_per_key(
     Spark applies the limit before the shuffle as well as after it, so even a key that holds most
     of the table sends only `count` rows from each task.
     """
-    # Spark sorts by the first eight bytes before it compares rows, and ids tend to share those.
-    hashed = rows.withColumn("_hash", F.hash(*keys))
+    hashed = rows.withColumn("_hash", sort_prefix(*keys))
     rank = F.row_number().over(Window.partitionBy("_hash", *keys).orderBy(*order))
     return hashed.withColumn(place, rank).where(f"{place} <= {count}").drop("_hash")
 

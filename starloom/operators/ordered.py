@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.keys import sort_prefix
 from starloom.operators.joins import lookup
 from starloom.operators.reshape import stack
 from starloom.sources.scratch import materialize
@@ -64,7 +65,8 @@ def with_running(
     blocks: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running
 ) -> DataFrame:
     """Add running values to rows that `cut_blocks` has cut along the same keys and order."""
-    piece = [*keys, BLOCK]
+    piece = ["_hash", *keys, BLOCK]
+    blocks = blocks.withColumn("_hash", sort_prefix(*keys, BLOCK))
     pieces = blocks.groupBy(*piece).agg(
         *(running.aggregate(running.value).alias(name) for name, running in columns.items())
     )
@@ -82,7 +84,7 @@ def with_running(
         for name, running in columns.items()
     }
     informed = lookup(within, F.broadcast(carries), piece, list(carried), match_nulls=True)
-    return informed.withColumns(whole).drop(*carried)
+    return informed.withColumns(whole).drop("_hash", *carried)
 
 
 def scan(

@@ -5,7 +5,7 @@ beside users who bought nothing, and customer 0 "Na Na" beside unsold products a
 A missing sale is numbered 0, so only sales with an id above 0 become facts.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -297,15 +297,33 @@ def read_sale_lines(warehouse: Warehouse) -> DataFrame:
 
 def preview_sale_lines(staging: DataFrame) -> DataFrame:
     """The `LINE_COLUMNS` that `read_sale_lines` would return after loading `staging`."""
-    lines = materialize(staged_sales(staging).select(*LINE_COLUMNS))
-    return lookup(lines.drop("sale_date"), sale_headers(lines), SALE_GRAIN).select(*LINE_COLUMNS)
+    return _with_header_dates(staged_sales(staging).select(*LINE_COLUMNS), SALE_GRAIN)
 
 
 def preview_sold_products(extracts: ShopExtracts) -> DataFrame:
     """The pairs of `sales_id` and `product_id` in the junction fact, which depend on no user."""
-    items = extracts.carts.selectExpr("id AS sales_id", "explode(products.productid) AS product_id")
-    known = extracts.products.selectExpr("id AS product_id").distinct()
-    return having(items.where(IS_SALE), known, ["product_id"])
+    sold = Sides.of(extracts).known_lines().where(IS_SALE)
+    return sold.selectExpr("sales_id", "productid AS product_id")
+
+
+def preview_purchases(extracts: ShopExtracts) -> DataFrame:
+    """Which real customer bought which product in which sale, and on its header's date."""
+    sides = Sides.of(extracts)
+    customers = sides.users.where("userid != 0").select("userid").distinct()
+    bought = having(sides.known_lines().where(IS_SALE), customers, ["userid"]).selectExpr(
+        "sales_id", "date AS sale_date", "userid AS customer_id", "productid AS product_id"
+    )
+    return _with_header_dates(bought, ["sales_id", "customer_id"])
+
+
+def _with_header_dates(lines: DataFrame, sale: Sequence[str]) -> DataFrame:
+    """Give all lines of a `sale` its earliest date. Only the few sales with several are joined."""
+    lines = materialize(lines)
+    spans = lines.groupBy(*sale).agg(earliest("sale_date"), F.max("sale_date").alias("latest"))
+    mixed = materialize(spans.where("NOT sale_date <=> latest"))
+    dated = lookup(lines, mixed, sale, [F.struct("sale_date").alias("header")])
+    header_date = F.expr("if(header IS NULL, sale_date, header.sale_date)")
+    return dated.withColumn("sale_date", header_date).drop("header")
 
 
 def _date_key() -> Column:

@@ -113,7 +113,8 @@ def test_json_lines_must_be_exactly_one_strict_value(spark):
         "blank": [None, "", " \t\r"],
         "record": ["{}", ' {"a":{"a":[1e400]},"A":null} ', '{"line":1}'],
         "non_object": ["null", "[{}]", '"{}"', "-0.5"],
-        "malformed": ["{", "{} {}", "{}]", "{}}", "1,2", '1,"a":2', " ", "{'a':1}", '{"a":NaN}']
+        "malformed": ["{", "{} {}", "{}]", "{}}", "1,2", '{},"x"]', '"open']
+        + ['1,"a":2', " ", "{'a':1}", '{"a":NaN}']
         + ['{"a":01}', '{"a":1,}', '{"a":"\t"}', '{"a":1,"\\u0061":2}', '[{"b":{"a":1,"a":1}}]'],
     }
     check(spark, line_kind, {line: kind for kind, lines in kinds.items() for line in lines})

@@ -91,6 +91,9 @@ def test_stored_lines_and_keys_are_sound(spark, warehouse, awkward_dir):
     assert_matches_sql(lines.drop("product_sale_key"), definition("sale_lines"), awkward_dir)
     preview = previews.sale_lines(spark, awkward_dir)
     assert rows_of(lines, *junction.LINE_COLUMNS) == rows_of(preview)
+    purchases = junction.preview_purchases(ShopExtracts.read(spark, awkward_dir))
+    of_real_customers = lines.where("customer_id != 0")
+    assert set(rows_of(of_real_customers, *purchases.columns)) == set(rows_of(purchases))
     keys = rows_of(lines, "product_sale_key")
     assert len(set(keys)) == len(keys)
 
