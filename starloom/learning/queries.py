@@ -27,7 +27,7 @@ def repeat_purchase_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily units per category, forecast for the last four weeks from the time before."""
-    return backtest_forecast(previews.star_sales(spark, data_dir))
+    return backtest_forecast(previews.star_product_sales(spark, data_dir))
 
 
 def missing_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

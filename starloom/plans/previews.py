@@ -17,6 +17,16 @@ def snowflake_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return snowflake.preview_sales(RetailExtracts.read(spark, data_dir))
 
 
+def star_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The star's facts beside just their products."""
+    return star.preview_product_sales(RetailExtracts.read(spark, data_dir))
+
+
+def snowflake_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snowflake's facts beside just their products and calendar members."""
+    return snowflake.preview_product_sales(RetailExtracts.read(spark, data_dir))
+
+
 def tidy_shop(spark: SparkSession, data_dir: str) -> Sides:
     """The shop's products, cart lines and users as final staging takes them."""
     return Sides.of(ShopExtracts.read(spark, data_dir)).tidy().materialized()

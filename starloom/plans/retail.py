@@ -156,23 +156,27 @@ def link(transactions: DataFrame, customers: DataFrame, products: DataFrame) ->
     return priced(linked)
 
 
-def describe(extracts: RetailExtracts, customers: DataFrame) -> DataFrame:
-    """Each fact beside its product and its row of `customers`, which has one row per id.
+def beside_members(facts: DataFrame, primary_rows: DataFrame, natural_id: str) -> DataFrame:
+    """Add the attributes of the one of `primary_rows` that has each fact's id.
 
-    This skips the surrogate keys, and with them one join per dimension. As when reading a stored
-    fact through its keys, an id that names no member comes out null.
+    This skips the surrogate key, and with it one join. As when reading a stored fact through its
+    keys, an id that names no member comes out null.
     """
+    marked = primary_rows.drop(ROW_LABEL).withColumn("_member_id", F.col(natural_id))
+    described = lookup(facts, marked, [natural_id], match_nulls=True)
+    return described.drop(natural_id).withColumnRenamed("_member_id", natural_id)
+
+
+def priced_facts(extracts: RetailExtracts) -> DataFrame:
+    """The rows that become facts, beside their product; their customer isn't looked up."""
     products = first_per(product_rows(extracts.products), "product_id")
-    facts = first_transactions(extracts.transactions).drop(ROW_LABEL)
-    for natural_id, side in (("customer_id", customers), ("product_id", products)):
-        side = side.drop(ROW_LABEL).withColumn("_member_id", F.col(natural_id))
-        facts = lookup(facts, side, [natural_id], match_nulls=True)
-        facts = facts.drop(natural_id).withColumnRenamed("_member_id", natural_id)
-    return priced(facts)
+    facts = first_transactions(extracts.transactions)
+    return priced(beside_members(facts, products, "product_id"))
 
 
 def _with_primary(chosen: DataFrame, rows: DataFrame, table: Table) -> DataFrame:
     """Mark those `chosen` from `rows` that are the first row of their id."""
-    firsts = rows.groupBy(table.grain[0]).agg(F.min(ROW_LABEL).alias(ROW_LABEL))
-    marked = lookup(chosen, firsts, [ROW_LABEL], [F.lit(True).alias(IS_PRIMARY)])
+    natural_id, flag = table.grain[0], F.lit(True).alias(IS_PRIMARY)
+    firsts = rows.groupBy(natural_id).agg(F.min(ROW_LABEL).alias(ROW_LABEL))
+    marked = lookup(chosen, firsts, [ROW_LABEL, natural_id], [flag], match_nulls=True)
     return marked.fillna({IS_PRIMARY: False})

@@ -223,6 +223,13 @@ def staged_dates(tidy_sides: Sides) -> DataFrame:
     return _fill_absent(stack([tidy_sides.known_lines(), _blank_if_any(tidy_sides.left_over())]))
 
 
+def possible_buyers(tidy_users: DataFrame) -> DataFrame:
+    """Every user and the placeholder for unknown ones, staged before any sale is known."""
+    blank = tidy_users.groupBy().count().select()
+    buyers = _fill_absent(stack([tidy_users, blank]))
+    return buyers.withColumn("sale_date", F.lit(None).cast("date"))
+
+
 def _merged(sold: DataFrame, *left_over: DataFrame) -> DataFrame:
     # Distinct sides give distinct rows, except where an id of 0 may also be a filled null.
     certain = F.expr("productid != 0 AND coalesce(customer_id, 0) != 0")

@@ -234,12 +234,20 @@ def preview_sales(extracts: RetailExtracts) -> DataFrame:
     rows = retail.customer_rows(extracts.customers)
     customers = retail.first_per(rows, "customer_id").select(*CUSTOMER_GRAIN)
     customers = lookup(customers, _homes(rows), ["customer_id"], ["city", "country"])
-    sales = retail.describe(extracts, customers)
-    sales = sales.withColumnRenamed("transaction_time", "transaction_date")
-    sales = sales.withColumns(calendar_attributes("transaction_date"))
+    sales = retail.beside_members(_dated_facts(extracts), customers, "customer_id")
     return sales.select(*MEASURES, *_OF_DATE, *_OF_CUSTOMER, *_OF_PRODUCT)
 
 
+def preview_product_sales(extracts: RetailExtracts) -> DataFrame:
+    """`preview_sales` without the customer's columns, which saves their join."""
+    return _dated_facts(extracts).select(*MEASURES, *_OF_DATE, *_OF_PRODUCT)
+
+
+def _dated_facts(extracts: RetailExtracts) -> DataFrame:
+    facts = retail.priced_facts(extracts).withColumnRenamed("transaction_time", "transaction_date")
+    return facts.withColumns(calendar_attributes("transaction_date"))
+
+
 def _homes(customer_rows: DataFrame) -> DataFrame:
     """Each id's first row with a city. Its country counts too, since city names recur."""
     return retail.first_per(customer_rows.where("city IS NOT NULL"), "customer_id")

@@ -196,6 +196,15 @@ def read_sales(warehouse: Warehouse) -> DataFrame:
 def preview_sales(extracts: RetailExtracts) -> DataFrame:
     """What `read_sales` would return after a migration, less the key, without storing anything."""
     customers = retail.first_per(retail.customer_rows(extracts.customers), "customer_id")
-    sales = retail.describe(extracts, customers)
-    sales = sales.withColumn("transaction_date", F.col("transaction_time").cast("date"))
+    sales = retail.beside_members(_dated_facts(extracts), customers, "customer_id")
     return sales.select(*MEASURES, *_OF_CUSTOMER, *_OF_PRODUCT)
+
+
+def preview_product_sales(extracts: RetailExtracts) -> DataFrame:
+    """`preview_sales` without the customer's columns, which saves their join."""
+    return _dated_facts(extracts).select(*MEASURES, *_OF_PRODUCT)
+
+
+def _dated_facts(extracts: RetailExtracts) -> DataFrame:
+    day = F.col("transaction_time").cast("date")
+    return retail.priced_facts(extracts).withColumn("transaction_date", day)

@@ -18,7 +18,7 @@ def sales_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retail sales rolled up from month to year, weekends apart from weekdays."""
-    return sales.by_calendar(previews.snowflake_sales(spark, data_dir))
+    return sales.by_calendar(previews.snowflake_product_sales(spark, data_dir))
 
 
 def sales_by_demographic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def top_products_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's monthly sales against the month and the year before."""
-    return sales.monthly_trend(previews.star_sales(spark, data_dir))
+    return sales.monthly_trend(previews.star_product_sales(spark, data_dir))
 
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of the transaction amounts per category and year."""
-    return sales.estimated_quantiles(previews.snowflake_sales(spark, data_dir))
+    return sales.estimated_quantiles(previews.snowflake_product_sales(spark, data_dir))
 
 
 def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:

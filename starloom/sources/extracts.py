@@ -101,6 +101,7 @@ def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 class RetailFiles:
     """Paths of the retail CSV exports. See `read_csv` for `multiline` and `missing`.
 
+    An export's row labels are whole numbers that give its order and don't repeat across its files.
     Timestamps are ISO text, unless `time_format` gives a Spark datetime pattern for times in UTC.
     """
 

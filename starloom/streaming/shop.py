@@ -13,7 +13,6 @@ from starloom.plans.junction import DIM_DATE, FACT_SALE, FACT_SALE_PRODUCT
 from starloom.plans.loading import Load, Mode
 from starloom.plans.shop import Sides
 from starloom.session import concurrently
-from starloom.sources.extracts import SCHEMAS, ShopExtracts
 from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.batches import start
@@ -34,15 +33,18 @@ def load_masters(warehouse: Warehouse, products: DataFrame, users: DataFrame) ->
     targets = (*junction.DIMENSIONS, FACT_SALE.by_month(), FACT_SALE_PRODUCT)
     mode = Mode.APPEND if warehouse.exists(FACT_SALE.name) else Mode.CREATE
     load = Load.begin(warehouse, mode, staging=[PRODUCTS, USERS], targets=targets)
-    # Without carts everything is left over, which also makes the placeholder members.
-    no_carts = products.select().where("false").to(SCHEMAS["shop_carts"])
-    sides = Sides.of(ShopExtracts(products, no_carts, users)).tidy()
-    products, users = concurrently(
-        warehouse.spark,
-        lambda: load.stage(PRODUCTS, lambda: sides.products),
-        lambda: load.stage(USERS, lambda: sides.users),
-    )
-    junction.load_dimensions(load, shop.final_rows(Sides(products, sides.lines, users)))
+
+    def load_products() -> None:
+        side = shop.product_side(shop.clean_products(products))
+        stored = load.stage(PRODUCTS, lambda: shop.tidy(side).distinct())
+        junction.load_dimensions(load, stored, junction.DIM_PRODUCT)
+
+    def load_users() -> None:
+        side = shop.user_side(shop.clean_users(users))
+        buyers = shop.possible_buyers(load.stage(USERS, lambda: shop.tidy(side).distinct()))
+        junction.load_dimensions(load, buyers, junction.DIM_CITY, junction.DIM_CUSTOMER)
+
+    concurrently(warehouse.spark, load_products, load_users)
 
 
 def follow_carts(

@@ -37,9 +37,8 @@ def target_options(warehouse: Warehouse) -> list[str]:
 def test_a_star_migrated_by_one_process_is_restated_by_another(spark, tmp_path):
     target = options(database="handed_over", location=tmp_path / "warehouse")
     subprocess.run(
-        [sys.executable, "-m", "starloom", "migrate-star", "--by-month"]
-        + target
-        + retail_options(tmp_path),
+        [sys.executable, "-m", "starloom", f"--conf=spark.checkpoint.dir={tmp_path}/scratch"]
+        + ["migrate-star", "--by-month", *target, *retail_options(tmp_path)],
         env=os.environ | {"PYTHONPATH": str(Path(starloom.__file__).parents[1])},
         cwd=tmp_path,
         check=True,
