@@ -68,7 +68,7 @@ def default_fills(sides: Sides) -> DataFrame:
 def masking_leaks(users: DataFrame, customers: DataFrame, crowded_above: int = 64) -> DataFrame:
     """Where members of the customer dimension repeat a password or phone of their id.
 
-    Case is ignored. The result counts members and never shows a secret, and nothing is stored on
+    Case is ignored. The result counts members and never shows a secret, and none is stored on
     the way. An id's secrets are normally tried on each of its values. For an id with more than
     `crowded_above` of them that would be quadratic, so its values' substrings are looked up.
     """
@@ -90,19 +90,31 @@ def masking_leaks(users: DataFrame, customers: DataFrame, crowded_above: int = 6
         .where(f"secrets > {crowded_above}")
     )
 
-    tried = lookup(values, lacking(secrets, crowded, ["customer_id"]), ["customer_id"], how="inner")
+    if crowded.isEmpty():
+        leaks = _tried(values, secrets)
+    else:
+        crowded = materialize(crowded)
+        ordinary = _tried(values, lacking(secrets, crowded, ["customer_id"]))
+        leaks = stack([ordinary, _looked_up(values, secrets, crowded)])
+    return leaks.groupBy("customer_id", "column_name", "secret_kind").agg(
+        F.count_distinct("member").alias("member_count")
+    )
+
+
+def _tried(values: DataFrame, secrets: DataFrame) -> DataFrame:
+    """The values beside each secret of their id that they contain."""
+    return lookup(values, secrets, ["customer_id"], how="inner").where("contains(value, secret)")
+
+
+def _looked_up(values: DataFrame, secrets: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The same for the `crowded` ids, from the substrings as long as one of their secrets."""
     substrings = (
         lookup(values, crowded, ["customer_id"], ["lengths"], how="inner")
         .withColumn("width", F.explode("lengths"))
         .withColumn("start", F.expr("explode(sequence(1, greatest(length(value) - width + 1, 1)))"))
         .withColumn("secret", F.expr("substring(value, start, width)"))
     )
-    crowded_secrets = having(secrets, crowded, ["customer_id"])
-    found = lookup(substrings, crowded_secrets, ["customer_id", "secret"], how="inner")
-    leaks = stack([tried.where("contains(value, secret)"), found])
-    return leaks.groupBy("customer_id", "column_name", "secret_kind").agg(
-        F.count_distinct("member").alias("member_count")
-    )
+    return lookup(substrings, secrets, ["customer_id", "secret"], how="inner")
 
 
 def _states(rows: DataFrame, columns: Sequence[str]) -> Column:

@@ -33,6 +33,20 @@ DAILY_SALES = Table(
     ),
     grain=("transaction_date", "category"),
 )
+# Each distinct transaction row that the totals count, and the batch that first brought it.
+COUNTED_ROWS = Table(
+    "daily_category_rows",
+    dict(
+        row_key="string",
+        transaction_id="string",
+        product_id="string",
+        transaction_time="timestamp_ntz",
+        quantity="bigint",
+        batch="bigint",
+    ),
+    grain=("transaction_id", "customer_id", "product_id", "timestamp_text", "quantity"),
+    rising="transaction_id",
+)
 _TOTALS = ("row_count", "quantity", "sales")
 
 
@@ -84,20 +98,23 @@ def follow_daily_sales(
 ) -> StreamingQuery:
     """Keep `DAILY_SALES` current, counting re-sent rows once; products must be stored.
 
-    A re-send may come at any time, so there is no watermark and Spark's state store remembers a
-    digest of every row; use its RocksDB provider for large streams.
+    A re-send may come at any time, so no watermark could ever free Spark's own deduplication
+    state. The rows seen so far are kept in the table `COUNTED_ROWS` instead.
     """
-    warehouse.define(DAILY_SALES)
-    content = F.to_json(F.struct(*transactions.drop(ROW_LABEL).columns))
-    fresh = transactions.withColumn("digest", F.unhex(F.md5(content))).dropDuplicates(["digest"])
     apply = partial(add_daily_sales, warehouse)
-    return start(warehouse, DAILY_SALES.name, fresh.drop("digest"), apply, every)
+    return start(warehouse, DAILY_SALES.name, transactions, apply, every)
 
 
 def add_daily_sales(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
-    """Add a batch to `DAILY_SALES`. Each total notes its last batch, so none is added twice."""
+    """Add a batch's new rows to the totals. Each notes its last batch, so none counts twice."""
+    warehouse.define(COUNTED_ROWS)
+    warehouse.define(DAILY_SALES)
+    distinct = batch.drop(ROW_LABEL).distinct()
+    distinct = distinct.withColumns({"timestamp_text": F.col("timestamp"), "batch": F.lit(number)})
+    insert_missing(warehouse, COUNTED_ROWS, COUNTED_ROWS.keyed(retail.transaction_rows(distinct)))
+
+    rows = warehouse.read(COUNTED_ROWS.name).where(F.col("batch") == number)
     products = warehouse.read(DIM_PRODUCT.name).where(IS_PRIMARY)
-    rows = retail.transaction_rows(batch)
     rows = lookup(rows, products, ["product_id"], ["category", "price"], match_nulls=True)
     day = F.col("transaction_time").cast("date").alias("transaction_date")
     added = (

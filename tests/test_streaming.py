@@ -139,10 +139,9 @@ def test_daily_totals_count_each_distinct_row_once(warehouse, load, stream, awkw
 
 
 def test_a_repeated_batch_is_not_added_to_the_totals_twice(spark, warehouse, load):
-    warehouse.define(retail_streams.DAILY_SALES)
-    batch = frame(spark, "retail_transactions", [(1, "T1", None, None, "2024-01-01", 2)])
-    for number in (0, 0, 1):
-        retail_streams.add_daily_sales(warehouse, batch, number)
+    for number in (0, 0, 1, 1):
+        rows = [(number, f"T{number}", None, None, "2024-01-01", 2)]
+        retail_streams.add_daily_sales(warehouse, frame(spark, "retail_transactions", rows), number)
     assert rows_of(warehouse.read("daily_category_sales"), "row_count", "quantity") == [(2, 4)]
 
 
