@@ -1,5 +1,7 @@
 """Predict product categories from names and descriptions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from starloom.operators.clean import MISSING_TEXT
 from starloom.operators.dedup import keep_first
 from starloom.operators.joins import lookup
 from starloom.plans.junction import PRODUCT_GRAIN
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import materialize, spread
 
 
 def predict_categories(products: DataFrame) -> DataFrame:
@@ -20,36 +22,54 @@ def predict_categories(products: DataFrame) -> DataFrame:
     members = materialize(
         products.where("product_id != 0").select(*PRODUCT_GRAIN, "category", "description")
     )
-    # Every member also has the empty word, which counts a category's members and reaches all.
+    best = keep_first(_scores(_word_uses(members)), PRODUCT_GRAIN, [F.desc("score"), "category"])
+    predicted = F.col("category").alias("predicted_category")
+    return lookup(members.drop("description"), best, PRODUCT_GRAIN, [predicted])
+
+
+def _word_uses(members: DataFrame) -> DataFrame:
+    """How many `uses` each member makes of each `word`.
+
+    Every member also uses the empty word once. That counts a category's members, and lets a member
+    without text meet every category.
+    """
     text = F.lower(F.upper(F.concat_ws(" ", "product_name", "description")))
     words = F.array_append(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0), "")
-    uses = members.withColumn("word", F.explode(words))
-    uses = materialize(uses.groupBy(*PRODUCT_GRAIN, "category", "word").count())
+    used = spread(members).withColumn("word", F.explode(words))
+    return materialize(
+        used.groupBy(*PRODUCT_GRAIN, "category", "word").agg(F.count("*").alias("uses"))
+    )
 
-    own = uses.where(F.col("category") != MISSING_TEXT).groupBy("product_id", "category", "word")
-    own = materialize(own.agg(F.sum("count").alias("uses")))
-    learned = own.groupBy("category", "word").agg(F.sum("uses").alias("uses"))
+
+def _scores(uses: DataFrame) -> DataFrame:
+    """The log-probability `score` of each category that another id has, for each member."""
+    labelled = uses.where(F.col("category") != MISSING_TEXT)
+    by_id = materialize(_summed(labelled, ["product_id", "category", "word"], "uses"))
     own_uses = F.map_from_entries(F.collect_list(F.struct("category", "uses"))).alias("own_uses")
-    own_words = own.groupBy("product_id", "word").agg(own_uses)
+    own_words = by_id.groupBy("product_id", "word").agg(own_uses)
+    learned = _summed(by_id, ["category", "word"], "all_uses")
+
     evidence = lookup(uses.drop("category"), own_words, ["product_id", "word"])
-    evidence = lookup(evidence, learned, ["word"], how="inner").withColumn(
-        "others", F.expr("uses - coalesce(try_element_at(own_uses, category), 0)")
+    evidence = lookup(evidence, learned, ["word"]).withColumn(
+        "other_uses", F.expr("all_uses - coalesce(try_element_at(own_uses, category), 0)")
     )
     candidates = evidence.groupBy(*PRODUCT_GRAIN, "category").agg(
-        F.expr("max(others) FILTER (WHERE word = '') AS other_members"),
-        F.expr("sum(count * log1p(others)) AS fit"),
+        F.expr("max(other_uses) FILTER (WHERE word = '') AS other_members"),
+        F.expr("sum(uses * log1p(other_uses)) AS fit"),
     )
-
-    for rows, keys, value, name in (
-        (uses, PRODUCT_GRAIN, "count", "length"),
-        (learned, ["category"], "uses", "category_length"),
-        (own, ["product_id", "category"], "uses", "own_length"),
+    for rows, keys, name in (
+        (uses, PRODUCT_GRAIN, "length"),
+        (by_id, ["category"], "category_length"),
+        (by_id, ["product_id", "category"], "own_length"),
     ):
-        candidates = lookup(candidates, rows.groupBy(*keys).agg(F.sum(value).alias(name)), keys)
+        candidates = lookup(candidates, _summed(rows, keys, name), keys)
+
     vocabulary = uses.agg(F.count_distinct("word")).scalar()
     smoothed_length = F.expr("category_length - coalesce(own_length, 0)") + vocabulary
     score = F.expr("ln(other_members) + fit") - F.col("length") * F.ln(smoothed_length)
-    scored = candidates.where("other_members > 0").withColumn("score", F.round(score, 6))
-    best = keep_first(scored, PRODUCT_GRAIN, [F.desc("score"), "category"])
-    predicted = F.col("category").alias("predicted_category")
-    return lookup(members.drop("description"), best, PRODUCT_GRAIN, [predicted])
+    # Rounded, so that the order of summation can't decide a tie.
+    return candidates.where("other_members > 0").withColumn("score", F.round(score, 6))
+
+
+def _summed(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sum("uses").alias(name))

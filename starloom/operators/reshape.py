@@ -39,6 +39,11 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
 
+def with_blank_row(rows: DataFrame) -> DataFrame:
+    """`rows` and one more in which everything is null."""
+    return stack([rows, rows.sparkSession.range(1, numPartitions=1).select()])
+
+
 def _leaf_paths(struct: StructType) -> Iterator[tuple[str, ...]]:
     for field in struct:
         if isinstance(field.dataType, StructType):

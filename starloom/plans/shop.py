@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starloom.functions.times import earliest, month_and_year, parse_time
 from starloom.operators.clean import MASK, MISSING_TEXT, capitalize, coerce, fill_defaults, mask
 from starloom.operators.joins import having, lacking, lookup
-from starloom.operators.reshape import explode_records, flatten, stack
+from starloom.operators.reshape import explode_records, flatten, stack, with_blank_row
 from starloom.plans.loading import Load
 from starloom.session import concurrently
 from starloom.sources.extracts import CART_JSON, SCHEMAS, ShopExtracts, ShopFiles
@@ -225,8 +225,7 @@ def staged_dates(tidy_sides: Sides) -> DataFrame:
 
 def possible_buyers(tidy_users: DataFrame) -> DataFrame:
     """Every user and the placeholder for unknown ones, staged before any sale is known."""
-    blank = tidy_users.groupBy().count().select()
-    buyers = _fill_absent(stack([tidy_users, blank]))
+    buyers = _fill_absent(with_blank_row(tidy_users))
     return buyers.withColumn("sale_date", F.lit(None).cast("date"))
 
 

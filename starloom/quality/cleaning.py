@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from starloom.functions.numbers import total
 from starloom.operators.clean import DEFAULTS, coerced
-from starloom.operators.joins import having, lacking, lookup
-from starloom.operators.reshape import stack
+from starloom.operators.joins import lacking, lookup
+from starloom.operators.reshape import stack, with_blank_row
 from starloom.plans import shop
 from starloom.plans.shop import Sides
-from starloom.session import concurrently
 from starloom.sources.scratch import materialize
 
 # The customer columns in which a secret might reappear.
@@ -26,29 +25,8 @@ def default_fills(sides: Sides) -> DataFrame:
     Each row is first reduced to one letter per column, and equal rows to a count, so the join that
     follows is narrow and copies of a product or user can't multiply it.
     """
-    parts = {
-        "product": (sides.products, shop.PRODUCT_COLUMNS),
-        "line": (sides.lines, shop.LINE_COLUMNS),
-        "user": (sides.users, shop.USER_COLUMNS),
-    }
-
-    def reduced(side: str) -> DataFrame:
-        rows, columns = parts[side]
-        ids = [name for name in shop.JOIN_IDS if name in rows.columns]
-        states = rows.groupBy(*ids, _states(rows, columns).alias(f"{side}_states"))
-        return materialize(states.agg(F.count("*").alias(f"{side}_copies")))
-
-    spark = sides.lines.sparkSession
-    small = Sides(*concurrently(spark, *(lambda side=side: reduced(side) for side in parts)))
-    states = (f"coalesce({side}_states, '{_MISSING * len(parts[side][1])}')" for side in parts)
-    copies = (f"coalesce({side}_copies, 1)" for side in parts)
-    patterns = (
-        stack([small.sold(), small.left_over()])
-        .groupBy(F.expr(f"{' || '.join(states)} AS states"))
-        .agg(F.expr(f"sum({' * '.join(copies)}) AS rows"))
-    )
     # A pattern without rows makes every column appear, even if staging is empty.
-    patterns = stack([patterns, spark.range(1).select()])
+    patterns = with_blank_row(_state_patterns(sides))
     cells = patterns.select(
         "*", F.posexplode(F.lit(list(shop.COMBINED_COLUMNS))).alias("position", "column_name")
     )
@@ -117,6 +95,29 @@ def _looked_up(values: DataFrame, secrets: DataFrame, crowded: DataFrame) -> Dat
     return lookup(substrings, secrets, ["customer_id", "secret"], how="inner")
 
 
+def _state_patterns(sides: Sides) -> DataFrame:
+    """The `states` that occur in combined staging, one letter per column, and their `rows`."""
+    parts = {
+        "product": (sides.products, shop.PRODUCT_COLUMNS),
+        "line": (sides.lines, shop.LINE_COLUMNS),
+        "user": (sides.users, shop.USER_COLUMNS),
+    }
+    reduced, states, copies = [], [], []
+    for side, (rows, columns) in parts.items():
+        ids = [name for name in shop.JOIN_IDS if name in rows.columns]
+        alike = rows.groupBy(*ids, _states(rows, columns).alias(f"{side}_states"))
+        reduced.append(alike.agg(F.count("*").alias(f"{side}_copies")))
+        states.append(f"coalesce({side}_states, '{_MISSING * len(columns)}')")
+        copies.append(f"coalesce({side}_copies, 1)")
+
+    narrow = Sides(*reduced).materialized()
+    return (
+        stack([narrow.sold(), narrow.left_over()])
+        .groupBy(F.expr(f"{' || '.join(states)} AS states"))
+        .agg(F.expr(f"sum({' * '.join(copies)}) AS rows"))
+    )
+
+
 def _states(rows: DataFrame, columns: Sequence[str]) -> Column:
     """One letter per column that says what typing and filling will do to its value."""
     types = dict(rows.dtypes)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starloom.functions.numbers import total
 from starloom.functions.times import month_start
 from starloom.operators.dedup import top_per_key
-from starloom.operators.reshape import stack
+from starloom.operators.reshape import with_blank_row
 
 # A distinct-count sketch of 2^14 registers has a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -25,7 +25,7 @@ def by_geography(sales: DataFrame) -> DataFrame:
         F.count("*").alias("transactions"), *_totals("quantity", "sales")
     )
     # A row of nulls makes the overall total appear even without sales.
-    customers = stack([customers, sales.sparkSession.range(1).select()])
+    customers = with_blank_row(customers)
     places = customers.rollup("country", "city").agg(
         _grain({0b00: "city", 0b01: "country", 0b11: "all"}),
         *_totals("transactions"),
