@@ -30,8 +30,8 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of the lines of each JSON object when it was landed."""
-    judged = json_landing.land(Warehouse.scratch(spark), _json_lines(spark, data_dir))
-    return json_landing.account(judged)
+    checked = json_landing.land(Warehouse.scratch(spark), _json_lines(spark, data_dir))
+    return json_landing.account(checked)
 
 
 def json_schema_detection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,3 +1,3 @@
 SELECT line_id, file_name, transaction_id, customer_id, product_id, transaction_time, quantity
-FROM judged_csv_lines
+FROM classified_csv_lines
 WHERE reason IS NULL

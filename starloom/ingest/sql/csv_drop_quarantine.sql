@@ -1,5 +1,5 @@
 SELECT
     line_id, file_name, line_number, reason,
     CASE reason WHEN 'timestamp' THEN moment WHEN 'quantity' THEN units END AS bad_value, line
-FROM judged_csv_lines
+FROM classified_csv_lines
 WHERE reason IS NOT NULL

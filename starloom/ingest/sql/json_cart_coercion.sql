@@ -9,7 +9,7 @@ WITH carts AS (
             THEN make_timestamp(epoch_us(try_cast(iso AS TIMESTAMPTZ)))
             ELSE try_cast(iso AS TIMESTAMP)
         END::DATE AS date
-    FROM judged_json_lines
+    FROM classified_json_lines
     WHERE feed = 'carts' AND kind = 'record'
 ), texts AS (
     SELECT

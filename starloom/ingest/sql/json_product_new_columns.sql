@@ -2,7 +2,7 @@ WITH records AS (
     SELECT
         line_id, record,
         trim(record ->> 'id') AS id_text, trim(record ->> '$.rating.count') AS count_text
-    FROM judged_json_lines
+    FROM classified_json_lines
     WHERE feed = 'products' AND kind = 'record'
 )
 SELECT * FROM clean_products

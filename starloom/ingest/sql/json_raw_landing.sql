@@ -5,5 +5,5 @@ SELECT
     count(*) FILTER (kind = 'non_object') AS non_object_lines,
     count(*) FILTER (kind = 'record') AS records,
     min(line_id) FILTER (kind IN ('malformed', 'non_object')) AS first_bad_line_id
-FROM judged_json_lines
+FROM classified_json_lines
 GROUP BY ALL

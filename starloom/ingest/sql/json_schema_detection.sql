@@ -9,7 +9,7 @@ WITH nodes AS (
             WHEN 'DOUBLE' THEN 'float'
             ELSE lower(node.type)
         END AS value_kind
-    FROM judged_json_lines, json_tree(record) node
+    FROM classified_json_lines, json_tree(record) node
     WHERE node.parent IS NOT NULL
 )
 SELECT

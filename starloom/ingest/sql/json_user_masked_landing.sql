@@ -4,7 +4,7 @@ WITH records AS (
         trim(record ->> 'id') AS id_text, trim(record ->> '$.address.number') AS number_text,
         record ->> '$.name.firstname' AS first_name, record ->> '$.name.lastname' AS last_name,
         record ->> '$.address.street' AS street
-    FROM judged_json_lines
+    FROM classified_json_lines
     WHERE feed = 'users' AND kind = 'record'
 ), typed AS (
     SELECT

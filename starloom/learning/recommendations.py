@@ -19,7 +19,7 @@ _HALF_TRUST_BASKETS = 3
 
 
 def before_holdout(lines: DataFrame, holdout_days: int = 90) -> DataFrame:
-    """The dated lines of real customers, without the last days, against which offers are judged."""
+    """The dated lines of real customers, without the last days, on which offers are then tested."""
     usable = lines.where("sale_date IS NOT NULL AND customer_id != 0")
     (cutoff,) = usable.agg(F.date_sub(F.max("sale_date"), holdout_days)).first()
     return usable.where(F.col("sale_date") <= F.lit(cutoff))

@@ -28,11 +28,31 @@ SOLD_ONLY = "stg_table_sold"
 FINAL = "stg_table_final"
 
 # The staging columns that come from a product, from a cart line and from a user.
-PRODUCT_COLUMNS = tuple("product_id title description category price image rate count".split())
-LINE_COLUMNS = tuple("sales_id quantity date month year".split())
-USER_COLUMNS = tuple(
-    "customer_id firstname lastname email phone username password"
-    " city street number zipcode geolocation_lat geolocation_long".split()
+PRODUCT_COLUMNS = (
+    "product_id",
+    "title",
+    "description",
+    "category",
+    "price",
+    "image",
+    "rate",
+    "count",
+)
+LINE_COLUMNS = ("sales_id", "quantity", "date", "month", "year")
+USER_COLUMNS = (
+    "customer_id",
+    "firstname",
+    "lastname",
+    "email",
+    "phone",
+    "username",
+    "password",
+    "city",
+    "street",
+    "number",
+    "zipcode",
+    "geolocation_lat",
+    "geolocation_long",
 )
 COMBINED_COLUMNS = (*PRODUCT_COLUMNS, *LINE_COLUMNS, *USER_COLUMNS)
 

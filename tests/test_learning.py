@@ -1,4 +1,4 @@
-"""The models are judged on data that they didn't learn from, and must not peek at it."""
+"""The models are tested on data that they didn't learn from, and must not peek at it."""
 
 from datetime import date, timedelta
 

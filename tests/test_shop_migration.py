@@ -63,6 +63,13 @@ def test_unmasked_layers_are_stored_on_request(warehouse, tmp_path):
     assert {name: warehouse.read(name).count() for name in sizes} == sizes
 
 
+def test_a_feed_is_not_landed_twice(warehouse, tmp_path):
+    path = shop_files(tmp_path).products
+    assert shop.land_feed(Load.begin(warehouse), "products", path).count() == 3
+    with pytest.raises(StepFailed, match="prod_data_raw already exists"):
+        shop.land_feed(Load.begin(warehouse), "products", path)
+
+
 def test_an_unreadable_date_fails_the_clean_table(warehouse, tmp_path):
     (tmp_path / "carts.json").write_text('{"id":1,"date":"soon"}')
     with pytest.raises(StepFailed, match="(?s)sales_data_clean.*Unreadable timestamp: soon"):
@@ -79,6 +86,13 @@ def test_clean_tables_match_their_definitions(spark, awkward_dir):
         assert_matches_sql(clean(rows), definition(clean.__name__), awkward_dir)
 
 
+def test_combined_staging_equals_the_plain_outer_joins(spark, awkward_dir):
+    sides = Sides.of(ShopExtracts.read(spark, awkward_dir))
+    offered = sides.lines.join(sides.products, "productid", "right")
+    joined = offered.join(sides.users, "userid", "full")
+    assert rows_of(shop.combined_staging(sides)) == rows_of(joined, *shop.COMBINED_COLUMNS)
+
+
 def test_final_staging_equals_tidying_the_combined_table(spark, awkward_dir):
     sides = Sides.of(ShopExtracts.read(spark, awkward_dir))
     plainly = shop.tidy(shop.combined_staging(sides)).distinct()

@@ -80,7 +80,9 @@ def test_a_stream_continues_a_migrated_snowflake(spark, warehouse, tmp_path):
     rows = [(-1, "X1", "C1", "P1", "2024-01-06", 99), (7, "X5", "C1", "P1", "2024-01-07", 1)]
     frame(spark, "retail_transactions", rows).write.parquet(str(tmp_path / "inbox"))
     source = read_stream(spark, "retail_transactions", str(tmp_path / "inbox"))
-    retail_streams.follow_transactions(warehouse, source).awaitTermination()
+    running = retail_streams.follow_transactions(warehouse, source, every="1 second")
+    running.processAllAvailable()
+    running.stop()
     sales = snowflake.read_sales(warehouse)
     assert dict(rows_of(sales, "transaction_id", "quantity")) == dict(X1=2, X2=4, X3=1, X4=3, X5=1)
     verify(warehouse, snowflake.LINKS)
