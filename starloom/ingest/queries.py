@@ -69,8 +69,8 @@ def _ingested_drops(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 def _csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_extract(spark, data_dir, "retail_drop_lines"))
+    return spread(read_extract(spark, data_dir, "retail_drop_lines"), "line_id")
 
 
 def _json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_extract(spark, data_dir, "shop_json_lines"))
+    return spread(read_extract(spark, data_dir, "shop_json_lines"), "line_id")

@@ -87,9 +87,14 @@ def first_per(rows: DataFrame, *keys: str) -> DataFrame:
     return keep_first(rows, keys, [ROW_LABEL])
 
 
-def first_transactions(transactions: DataFrame) -> DataFrame:
-    """The exported rows that become facts: the first of each transaction id."""
-    return first_per(transaction_rows(transactions), "transaction_id")
+def first_transactions(transactions: DataFrame, *, check_all: bool = False) -> DataFrame:
+    """The exported rows that become facts: the first of each transaction id.
+
+    A load passes `check_all`, so that an unreadable time fails it even on a row that is dropped.
+    """
+    if check_all:
+        return first_per(transaction_rows(transactions), "transaction_id")
+    return transaction_rows(first_per(transactions, "transactionid"))
 
 
 def members(rows: DataFrame, table: Table) -> DataFrame:

@@ -131,8 +131,8 @@ def load_tables(load: Load, staged: RetailExtracts, trial_rows: int | None = Non
     if trial_rows is not None:
         transactions = transactions.orderBy(ROW_LABEL).limit(trial_rows)
     fact = load.warehouse.layout(FACT)
-    linked = retail.link(retail.first_transactions(transactions), customers, products)
-    load.fill(fact, lambda: fact_rows(linked, fact))
+    first = retail.first_transactions(transactions, check_all=True)
+    load.fill(fact, lambda: fact_rows(retail.link(first, customers, products), fact))
 
 
 def load_through_staging(extracts: RetailExtracts, warehouse: Warehouse) -> None:
@@ -153,7 +153,7 @@ def load_through_staging(extracts: RetailExtracts, warehouse: Warehouse) -> None
         return warehouse.replace(RAW_TRANSACTIONS, staged)
 
     load.step("staging_keys", write_keys, audited=False)
-    first = retail.first_transactions(warehouse.read(RAW_TRANSACTIONS))
+    first = retail.first_transactions(warehouse.read(RAW_TRANSACTIONS), check_all=True)
     linked = retail.priced(lookup(first, products, ["product_key"], ["price"]))
     load.fill(FACT, lambda: fact_rows(linked))
 

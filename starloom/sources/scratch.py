@@ -80,10 +80,11 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, figures.rows
 
 
-def spread(stored: DataFrame) -> DataFrame:
+def spread(stored: DataFrame, *identity: str) -> DataFrame:
     """Rows read from files, in at least one partition per core, ahead of costly work per row.
 
     Only an input too small to occupy the cluster is shuffled; a large one is returned as it is.
+    Naming columns that tell the rows apart saves the sort that dealing them out in turn needs.
     """
     cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored.repartition(cores) if stored.rdd.getNumPartitions() < cores else stored
+    return stored.repartition(cores, *identity) if stored.rdd.getNumPartitions() < cores else stored
