@@ -3,6 +3,8 @@
 Every function takes a session and the folder that holds the Parquet copies of the extracts.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from starloom.plans.retail import CUSTOMER_GRAIN, IS_PRIMARY
 from starloom.plans.shop import Sides
 from starloom.sources.extracts import RetailExtracts, ShopExtracts, read_extract
 from starloom.sources.files import ROW_LABEL
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import materialize, spread
 from starloom.sources.tables import Table
 from starloom.sources.warehouse import Warehouse
 
@@ -44,10 +46,10 @@ def star_trial_load(spark: SparkSession, data_dir: str, rows: int = star.TRIAL_R
 def star_keyed_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged transaction with its keys, their members, and whether it became a fact."""
     warehouse = Warehouse.scratch(spark)
-    star.load_through_staging(RetailExtracts.read(spark, data_dir), warehouse)
+    star.load_through_staging(_spread_retail(spark, data_dir), warehouse)
     staged = warehouse.read(retail.RAW_TRANSACTIONS)
-    firsts = staged.groupBy("transactionid").agg(F.min(ROW_LABEL).alias(ROW_LABEL))
-    staged = lookup(staged, firsts, [ROW_LABEL], [F.lit(True).alias("is_first")])
+    repeated = retail.repeated_transactions(staged)
+    staged = lookup(staged, repeated, ["transactionid"], match_nulls=True)
     return star.with_members(warehouse, staged).selectExpr(
         ROW_LABEL,
         "transactionid AS transaction_id",
@@ -59,14 +61,14 @@ def star_keyed_staging(spark: SparkSession, data_dir: str) -> DataFrame:
         "last_name",
         "product_name",
         "price",
-        "is_first IS NOT NULL AS loaded",
+        f"coalesce({ROW_LABEL} = first_label, true) AS loaded",
     )
 
 
 def star_direct_join_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fact created as the plain join of transactions and dimensions, read through its keys."""
     warehouse = Warehouse.scratch(spark)
-    star.load_direct(RetailExtracts.read(spark, data_dir), warehouse)
+    star.load_direct(_spread_retail(spark, data_dir), warehouse)
     return star.with_members(warehouse, warehouse.read(star.FACT.name)).select(
         ROW_LABEL,
         "transaction_id",
@@ -119,14 +121,14 @@ def snowflake_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def shop_combined_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products, cart lines and users in one table, unsold products and idle users included."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.create(shop.COMBINED, shop.combined_staging(_sides(spark, data_dir)))
+    warehouse.create(shop.COMBINED, shop.combined_staging(_spread_sides(spark, data_dir)))
     return warehouse.read(shop.COMBINED)
 
 
 def shop_sold_only_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partial form of combined staging: known products that were sold to known users."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.create(shop.SOLD_ONLY, shop.sold_only_staging(_sides(spark, data_dir)))
+    warehouse.create(shop.SOLD_ONLY, shop.sold_only_staging(_spread_sides(spark, data_dir)))
     return warehouse.read(shop.SOLD_ONLY)
 
 
@@ -214,6 +216,16 @@ def _sides(spark: SparkSession, data_dir: str) -> Sides:
     return Sides.of(ShopExtracts.read(spark, data_dir))
 
 
+def _spread_sides(spark: SparkSession, data_dir: str) -> Sides:
+    extracts = ShopExtracts.read(spark, data_dir)
+    return Sides.of(replace(extracts, carts=spread(extracts.carts)))
+
+
+def _spread_retail(spark: SparkSession, data_dir: str) -> RetailExtracts:
+    extracts = RetailExtracts.read(spark, data_dir)
+    return replace(extracts, transactions=spread(extracts.transactions, ROW_LABEL))
+
+
 def _shop_dimensions(staged: DataFrame, *tables: Table) -> Warehouse:
     load = _scratch_load(staged.sparkSession, *tables)
     junction.load_dimensions(load, staged, *tables)

@@ -97,6 +97,14 @@ def first_transactions(transactions: DataFrame, *, check_all: bool = False) -> D
     return transaction_rows(first_per(transactions, "transactionid"))
 
 
+def repeated_transactions(transactions: DataFrame) -> DataFrame:
+    """Each `transactionid` on several exported rows, with the `first_label` among them."""
+    ids = transactions.groupBy("transactionid").agg(
+        F.min(ROW_LABEL).alias("first_label"), F.count("*").alias("rows")
+    )
+    return ids.where("rows > 1").drop("rows")
+
+
 def members(rows: DataFrame, table: Table) -> DataFrame:
     """The first row of each grain of a dimension, marking the first of each id as primary."""
     return _with_primary(first_per(rows, *table.grain), rows, table)

@@ -5,7 +5,7 @@ and users who bought nothing. Final staging is the same, typed, filled, masked a
 Only final staging is free of passwords and phones.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -170,8 +170,7 @@ class Sides:
     def materialized(self) -> "Sides":
         """Each side computed once, for the several joins that read it."""
         jobs = (partial(materialize, side) for side in (self.products, self.lines, self.users))
-        products, lines, users = concurrently(self.lines.sparkSession, *jobs)
-        return Sides(products, spread(lines), users)
+        return Sides(*concurrently(self.lines.sparkSession, *jobs))
 
     def sold(self, *, known_users_only: bool = False) -> DataFrame:
         """Each line beside every product row and every user row with its ids."""
@@ -212,12 +211,9 @@ def final_staging(sides: Sides) -> DataFrame:
     Each side is tidied on its own: a user is capitalized and masked once instead of once per
     purchase, and copies of a product, line or user merge before they can multiply.
     """
-    return final_rows(sides.tidy().materialized())
-
-
-def final_rows(tidy_sides: Sides) -> DataFrame:
-    """Final staging from sides that are tidy already."""
-    return _merged(tidy_sides.sold(), tidy_sides.left_over())
+    tidy_sides = sides.tidy().materialized()
+    sold = replace(tidy_sides, lines=spread(tidy_sides.lines)).sold()
+    return _merged(sold, tidy_sides.left_over())
 
 
 def final_sales(tidy_sides: Sides) -> DataFrame:

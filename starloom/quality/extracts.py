@@ -98,10 +98,8 @@ def hot_keys(mentions: DataFrame, share: float = 0.01) -> DataFrame:
 
 def dropped_transactions(transactions: DataFrame) -> DataFrame:
     """The rows that lose to an earlier row with their id: harmless re-sends, or conflicts."""
-    repeated = transactions.groupBy("transactionid").agg(
-        F.min(ROW_LABEL).alias(ROW_LABEL), F.count("*").alias("rows")
-    )
-    kept = having(transactions, repeated.where("rows > 1"), [ROW_LABEL])
+    repeated = retail.repeated_transactions(transactions)
+    kept = having(transactions, repeated.withColumnRenamed("first_label", ROW_LABEL), [ROW_LABEL])
     whole = F.struct(ROW_LABEL, *_TRANSACTION_CONTENT).alias("kept")
     pairs = lookup(transactions, kept, ["transactionid"], [whole], how="inner", match_nulls=True)
     differing = (f"if({name} <=> kept.{name}, NULL, '{name}')" for name in _TRANSACTION_CONTENT)
