@@ -189,7 +189,7 @@ def _gram_shares(units: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarra
 
 
 def _fitted(training: DataFrame, penalty: float) -> QualityModel:
-    @F.udf(VectorUDT())
+    @F.udf(VectorUDT(), useArrow=False)
     def vector(text: bytes) -> SparseVector:
         return SparseVector(_FEATURES, *_features(text, word_hashes(text.split())))
 
