@@ -8,7 +8,16 @@ its query reports their digests.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import credentials, main_text, mixing, quality
+from starloom.llm import (
+    credentials,
+    decontamination,
+    lempel_ziv,
+    main_text,
+    mixing,
+    near_duplicates,
+    quality,
+    suffix_sort,
+)
 from starloom.llm.corpus import KEY, keyed, read_table
 from starloom.operators.joins import lookup
 
@@ -31,6 +40,44 @@ RECIPE = mixing.Recipe(
 )
 
 
+def earlier_passage_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses to runs of 50 words that one with a smaller id has too."""
+    cut = lempel_ziv.remove_earlier_passages(read_table(spark, sf_dir, "documents"))
+    return cut.selectExpr("doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256")
+
+
+def repeated_byte_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses to strings of 400 bytes that the corpus has more than once."""
+    return suffix_sort.remove_repeated_bytes(read_table(spark, sf_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and whether it is the one that stays."""
+    classes = near_duplicates.duplicate_classes(read_table(spark, sf_dir, "documents"))
+    return classes.withColumn("kept", F.col("doc_id") == F.col("class_id"))
+
+
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document has benchmark items, how many, and the one that it has most of."""
+    docs = read_table(spark, sf_dir, "documents")
+    leaks = decontamination.find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
+    closest = F.expr("min(struct(-overlap, item_id, overlap)) AS closest")
+    found = leaks.groupBy(*KEY).agg(F.count("*").alias("n_items"), closest)
+    return lookup(keyed(docs), found, KEY, match_nulls=True).selectExpr(
+        "doc_id",
+        "n_items IS NOT NULL AS contaminated",
+        "zeroifnull(n_items) AS n_items",
+        "closest.item_id",
+        "zeroifnull(closest.overlap) AS overlap",
+    )
+
+
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's measures, its probability of being good, and whether it is kept."""
     docs = read_table(spark, sf_dir, "documents")

@@ -88,14 +88,15 @@ def accumulate(
 
 
 def _values(column: pa.Array) -> list:
-    """The values of a column as Python objects; by way of NumPy, that is many times faster."""
-    if column.null_count:
-        return column.to_pylist()
+    """A column as Python values, by way of NumPy for speed. A null list arrives as an empty one."""
     if pa.types.is_list(column.type):
-        items, offsets = _values(column.flatten()), column.offsets.to_numpy()
-        return [items[start:end] for start, end in pairwise((offsets - offsets[0]).tolist())]
+        items = _values(column.flatten())
+        ends = column.value_lengths().fill_null(0).to_numpy().cumsum().tolist()
+        return [items[start:end] for start, end in pairwise([0, *ends])]
     if pa.types.is_struct(column.type):
         return list(zip(*map(_values, column.flatten())))
+    if column.null_count:
+        return column.to_pylist()
     return column.to_numpy(zero_copy_only=False).tolist()
 
 
