@@ -114,15 +114,21 @@ def remove_spans(docs: DataFrame, spans: DataFrame, units: Units) -> DataFrame:
 def anchor_runs(numbers: np.ndarray, width: int, reach: int, base: int) -> tuple[np.ndarray, ...]:
     """The anchor, first window and count of windows of each excerpt of a sequence.
 
-    A window chooses among `reach` stretches, and an excerpt holds no more windows than that.
+    A window chooses among `reach` stretches, and an excerpt holds no more windows than that. An
+    anchor whose stretch recurs gets at least two excerpts, since one might hold equal windows.
     """
-    least, covered = window_hashes(numbers, width - reach + 1, base), 1
+    least = stretches = window_hashes(numbers, width - reach + 1, base)
+    covered = 1
     while covered < reach:
         step = min(covered, reach - covered)
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    edges = np.append(changes(least), True).nonzero()[0]
-    if (edges[1:] - edges[:-1]).max() > reach:
-        edges = np.append(places_in_runs(changes(least)) % reach == 0, True).nonzero()[0]
+    opens = changes(least)
+    low = np.sort(stretches[stretches <= least.max()])
+    if len(recurring := low[1:][low[1:] == low[:-1]]):
+        anchors, runs = np.unique(least[opens], return_counts=True)
+        alone, places = np.intersect1d(anchors[runs == 1], recurring), places_in_runs(opens)
+        opens = (places % reach == 0) | ((places == 1) & np.isin(least, alone))
+    edges = np.append(opens, True).nonzero()[0]
     return least[edges[:-1]].view(np.int64), edges[:-1], edges[1:] - edges[:-1]
 
 

@@ -36,13 +36,15 @@ def test_the_common_subsequence_is_what_insertions_and_deletions_leave(first, se
 
 @THOROUGH
 @given(letters(200, "ab"), st.integers(1, 12), st.data())
-def test_equal_windows_get_equal_anchors(text, width, data):
+def test_equal_windows_get_one_anchor_that_recurs(text, width, data):
     text, reach = (text + "a" * width).encode(), data.draw(st.integers(1, width))
     anchors, starts, windows = anchor_runs(np.frombuffer(text, np.uint8), width, reach, BASE)
     assert windows.max() <= reach and windows.sum() == len(text) - width + 1
     chosen = {}
     for start, anchor in enumerate(anchors.repeat(windows)):
-        assert chosen.setdefault(text[start : start + width], anchor) == anchor
+        window = text[start : start + width]
+        assert window not in chosen or (anchors == anchor).sum() > 1
+        assert chosen.setdefault(window, anchor) == anchor
 
 
 @THOROUGH
