@@ -105,8 +105,9 @@ class Collection:
 def latent_space(collections: Sequence[Collection], rank: int) -> tuple[np.ndarray, np.ndarray]:
     """Decompose all passages of the collections. Returns the terms' IDF, and the space.
 
-    The space maps term counts to latent coordinates: it is the IDF times the singular vectors,
-    divided by the singular values.
+    The space maps term counts to latent coordinates: it is the IDF times the singular vectors. Those
+    are divided by their singular values, so that common words don't dominate; adding the mean value
+    first keeps the weakest directions from being blown up.
     """
     width = rank + _OVERSAMPLING
     sketch, frequencies, weights = 0, 0, []
@@ -131,9 +132,8 @@ def latent_space(collections: Sequence[Collection], rank: int) -> tuple[np.ndarr
     )
     shared.destroy()
     squares, rotation = np.linalg.eigh(products)
-    strong = np.flatnonzero(squares >= 1e-5 * squares[-1])[-rank:]
-    scales = np.sqrt(np.maximum(squares[strong], 1e-12))
-    return idf, basis @ (rotation[:, strong] / scales).astype(np.float32)
+    scales = np.sqrt(squares[-rank:] + squares.mean() + 1e-12)
+    return idf, basis @ (rotation[:, -rank:] / scales).astype(np.float32)
 
 
 def _sketch_rows(signs_each: int, rows: Rows, total: np.ndarray) -> None:
