@@ -69,13 +69,7 @@ class Passages:
 
 def passages(rows: Iterable[tuple]) -> Iterator[Passages]:
     """All passages of rows whose last value holds the bytes of their `fingerprints`."""
-    pieces = (
-        (row, start, words[start : start + _BATCH_WORDS + STRIDE])
-        for row in rows
-        if len(words := np.frombuffer(row[-1], np.uint16))
-        for start in range(0, max(len(words) - STRIDE, 1), _BATCH_WORDS)
-    )
-    for batch in bundles(pieces, lambda piece: len(piece[2]) + PASSAGE_WORDS, _BATCH_WORDS):
+    for batch in bundles(_pieces(rows), lambda piece: len(piece[2]) + PASSAGE_WORDS, _BATCH_WORDS):
         owning_rows, starts, texts = zip(*batch)
         counts = np.array([max(-(-len(words) // STRIDE), 2) for words in texts])
         heads = counts.cumsum() - counts
@@ -105,9 +99,9 @@ class Collection:
 def latent_space(collections: Sequence[Collection], rank: int) -> tuple[np.ndarray, np.ndarray]:
     """Decompose all passages of the collections. Returns the terms' IDF, and the space.
 
-    The space maps term counts to latent coordinates: it is the IDF times the singular vectors. Those
-    are divided by their singular values, so that common words don't dominate; adding the mean value
-    first keeps the weakest directions from being blown up.
+    The space maps term counts to latent coordinates: it is the IDF times the singular vectors.
+    Those are divided by their singular values, so that common words don't dominate; adding the mean
+    value first keeps the weakest directions from being blown up.
     """
     width = rank + _OVERSAMPLING
     sketch, frequencies, weights = 0, 0, []
@@ -136,6 +130,15 @@ def latent_space(collections: Sequence[Collection], rank: int) -> tuple[np.ndarr
     return idf, basis @ (rotation[:, -rank:] / scales).astype(np.float32)
 
 
+def _pieces(rows: Iterable[tuple]) -> Iterator[tuple[tuple, int, np.ndarray]]:
+    """Each row's words in pieces of bounded size, which overlap by half a passage."""
+    for row in rows:
+        words = np.frombuffer(row[-1], np.uint16)
+        if len(words):
+            for start in range(0, max(len(words) - STRIDE, 1), _BATCH_WORDS):
+                yield row, start, words[start : start + _BATCH_WORDS + STRIDE]
+
+
 def _sketch_rows(signs_each: int, rows: Rows, total: np.ndarray) -> None:
     """Add each passage, with random signs, to random rows of `total`.
 
