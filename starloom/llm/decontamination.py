@@ -2,7 +2,8 @@
 
 Every passage of the corpus is compared, by cosine in a latent semantic space, with the passages of
 the benchmark, which are the queries. Around each candidate the words themselves then decide: the
-longest common subsequence with the item must be long, or fairly long and come with its answer.
+longest common subsequence with the item must be long, or fairly long and come with its answer, or
+hold a long unbroken quotation.
 """
 
 import math
@@ -44,12 +45,14 @@ _LEAK_SCHEMA = "doc_id long, version int, item_id long, overlap double, answered
 class Thresholds:
     """The `cosine` of a candidate, and the share of an item's words that a leak has in order.
 
-    That share is `overlap` on its own, or `answered_overlap` if the answer is there too.
+    That share is `overlap` on its own, or `answered_overlap` if the answer is there too. So many
+    `quoted_words` in a row are a leak whatever their share.
     """
 
     cosine: float = 0.5
     overlap: float = 0.7
     answered_overlap: float = 0.5
+    quoted_words: int = 13
 
 
 @stored_result
@@ -99,7 +102,8 @@ def _fingerprinted(docs: DataFrame) -> DataFrame:
     def fingerprint(rows: Rows) -> Rows:
         return ((doc_id, version, fingerprints(text).tobytes()) for doc_id, version, text in rows)
 
-    return map_rows(keyed(docs, utf8("text")), fingerprint, "doc_id long, version int, words binary")
+    schema = "doc_id long, version int, words binary"
+    return map_rows(keyed(docs, utf8("text")), fingerprint, schema)
 
 
 def _sections(benchmark: DataFrame) -> DataFrame:
@@ -127,16 +131,14 @@ def _search(shared: Broadcast, thresholds: Thresholds, rows: Rows) -> Rows:
             answer, section, words = (np.frombuffer(each, np.uint16) for each in (*coded, text))
             offset, margin = batch.offsets[passage], len(section) + len(answer)
             region = words[max(offset - margin, 0) : offset + PASSAGE_WORDS + margin].tolist()
-            overlap = _overlap(section.tolist(), region, idf, thresholds.answered_overlap)
-            answered = common_subsequence(answer.tolist(), region) >= _ANSWER_SHARE * len(answer)
-            if overlap >= (thresholds.answered_overlap if answered else thresholds.overlap):
-                yield doc_id, version, item_id, overlap, answered
+            if evidence := _evidence(section.tolist(), answer.tolist(), region, idf, thresholds):
+                yield doc_id, version, item_id, *evidence
 
 
 def _queries(sections: list[tuple], space: np.ndarray) -> tuple[np.ndarray, list[int]]:
     """A vector for each passage of the sections, and the number of its section.
 
-    A section far shorter than a passage can be only a small part of one, so its cosine is scaled up.
+    A section far shorter than a passage is only a small part of one, so its cosine is scaled up.
     """
     vectors, numbers = [np.zeros((0, space.shape[1]), np.float32)], []
     for batch in passages((number, words) for number, (*_, words) in enumerate(sections)):
@@ -156,22 +158,39 @@ def _candidates(found: np.ndarray, queries: np.ndarray, least: float) -> Iterato
             yield passage, first + query
 
 
-def _overlap(section: list[int], region: list[int], idf: np.ndarray, least: float) -> float:
-    """The largest share of the section that a stretch half as long again has in order, or 0.
-
-    A stretch counts only if it reaches `least`, also by the IDF of the words it shares, so that
-    common words alone never make a match.
-    """
-    needed = max(least * len(section), min(_FEWEST_SHARED_WORDS, len(section)))
+def _evidence(
+    section: list[int], answer: list[int], region: list[int], idf: np.ndarray, least: Thresholds
+) -> tuple[float, bool] | None:
+    """The overlap and whether it is answered, if a region of a document leaks a section."""
+    fewest = min(_FEWEST_SHARED_WORDS, len(section))
     ceiling = common_subsequence(section, region)
-    if ceiling < needed:
-        return 0.0
+    if ceiling < max(fewest, min(least.answered_overlap * len(section), least.quoted_words)):
+        return None
+    answered = common_subsequence(answer, region) >= _ANSWER_SHARE * len(answer)
+    needed = max((least.answered_overlap if answered else least.overlap) * len(section), fewest)
+    if ceiling >= needed and (shared := _densest(section, region, idf, ceiling)) >= needed:
+        return shared / len(section), answered
+    quotes = _runs(section, least.quoted_words) & _runs(region, least.quoted_words)
+    if any(2 * len(set(quote)) > len(quote) for quote in quotes):
+        return ceiling / len(section), answered
+    return None
+
+
+def _densest(section: list[int], region: list[int], idf: np.ndarray, ceiling: int) -> int:
+    """The most words of the section that a stretch half as long again has in order.
+
+    A stretch counts only if its words carry half the section's IDF, so common ones never suffice.
+    """
     weights = dict(zip(section, idf[np.array(section) % TERMS].tolist()))
-    enough, longest = least * sum(weights.values()), 0
+    enough, longest = sum(weights.values()) / 2, 0
     for start in (place for place, word in enumerate(region) if word in weights):
         stretch = region[start : start + 3 * len(section) // 2]
         if sum(map(weights.get, weights.keys() & stretch)) >= enough:
             longest = max(longest, common_subsequence(section, stretch))
         if longest == ceiling:
             break
-    return longest / len(section) if longest >= needed else 0.0
+    return longest
+
+
+def _runs(words: list[int], size: int) -> set[tuple[int, ...]]:
+    return set(zip(*(words[start:] for start in range(size))))

@@ -36,8 +36,10 @@ def prose(seed: int, words: int) -> str:
 
 def reworded(text: str, places: Iterable[int], mark: str = "new") -> str:
     """The text with other words at the given places."""
-    changed = set(places)
-    return " ".join(f"{mark}{at}" if at in changed else word for at, word in enumerate(text.split()))
+    words = text.split()
+    for place in places:
+        words[place] = f"{mark}{place}"
+    return " ".join(words)
 
 
 def edit_distance(first: Sequence, second: Sequence, substitution: int = 1) -> int:
