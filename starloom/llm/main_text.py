@@ -38,10 +38,11 @@ _ENDED_BY |= {"td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "p": _BLOCKS}
 
 # Words in a class, id or role that say what an element is for.
 _FURNITURE_WORDS = _names(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog disqus footer gdpr header masthead "
-    "menu modal nav navbar navigation newsletter notice pager pagination popup promo related "
-    "replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget"
+    "ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment "
+    "comments complementary consent contentinfo cookie cookies copyright dialog disqus foot footer "
+    "gdpr header login masthead menu modal nav navbar navigation newsletter notice pager "
+    "pagination popup promo related replies reply share sharing side sidebar signup social sponsor "
+    "sponsored subscribe toolbar topbar widget"
 )
 _ARTICLE_WORDS = _names("article content entry main post story")
 _LAYOUT_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
@@ -52,7 +53,7 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 # What a paragraph's points are worth to its container and to each ancestor above that.
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _ARTICLE_BONUS = 25
-_SIBLING_SHARE = 0.2
+_SIBLING_SHARE, _SIBLING_POINTS, _SIBLING_CHARS = 0.2, 5, 80
 _PROSE_LINKS, _MENU_LINKS = 0.25, 0.7
 
 
@@ -83,13 +84,15 @@ def article_text(html: str) -> str:
     best = _best_container(page.elements)
     if not best.named_article and best.link_density > _MENU_LINKS:
         return ""
-    kept = {best}
-    for element in page.elements[1:]:
+    kept = set()
+    for element in page.elements:
         if element.parent in kept:
-            is_menu = element.tag not in _PARAGRAPHS and element.link_density > _MENU_LINKS
-            if not is_menu:
-                kept.add(element)
-        elif element.parent is best.parent and _continues(best, element):
+            belongs = element.tag in _PARAGRAPHS or element.link_density <= _MENU_LINKS
+        elif element.parent is best.parent:
+            belongs = element is best or _continues(best, element, precedes=best not in kept)
+        else:
+            belongs = False
+        if belongs:
             kept.add(element)
     return "\n".join(block.text for block in blocks if block.element in kept)
 
@@ -101,6 +104,7 @@ class _Element:
     labels: frozenset[str] = frozenset()
     unread: bool = False
     linked: bool = False
+    classes: str = ""
     chars: int = 0
     link_chars: int = 0
     points: float = 0.0
@@ -193,7 +197,8 @@ class _Page(HTMLParser):
             in_running_text = tag not in _BLOCKS and parent.block.tag != "pre"
             unread |= in_running_text and not labels.isdisjoint(_FURNITURE_WORDS)
         linked = parent.linked or (tag == "a" and "href" in attributes)
-        return _Element(tag, parent, labels, unread or parent.unread, linked)
+        classes = attributes.get("class", "")
+        return _Element(tag, parent, labels, unread or parent.unread, linked, classes)
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
@@ -216,7 +221,7 @@ def _measure(elements: list[_Element], blocks: list[_Block]) -> None:
 def _without_furniture(page: _Page) -> list[_Block]:
     """The blocks outside everything that calls itself a menu, advert, comment or the like.
 
-    Two things are spared: the headings in an article's own header, and a wrapper that holds the
+    Two things are spared: headings in an article's own header, and a wrapper that holds the
     main heading along with most of the page, such as a form around everything.
     """
     _measure(page.elements, page.blocks)
@@ -231,7 +236,8 @@ def _without_furniture(page: _Page) -> list[_Block]:
         may_wrap = tag == "form" or tag not in _SURROUNDINGS
         wraps_page = may_wrap and element in holds_title and 2 * element.chars > root.chars
         heads_article = roles == {"header"} and (element.article or parent.named_article)
-        if parent in furniture or (roles and not (wraps_page or heads_article or tag in _HEADINGS)):
+        is_heading = roles == {"header"} and tag in _HEADINGS
+        if parent in furniture or (roles and not (wraps_page or heads_article or is_heading)):
             furniture.add(element)
         elif heads_article or parent in title_area:
             title_area.add(element)
@@ -244,6 +250,7 @@ def _score(elements: list[_Element], blocks: list[_Block]) -> None:
     for block in blocks:
         commas = sum(map(block.text.count, ",，、،"))
         points = min(len(block.text) / 25, 1) + commas + min(len(block.text) // 100, 3)
+        points *= 1 - block.link_chars / len(block.text)
         container = block.element.container
         for share in _SHARES:
             container.points += points * share
@@ -258,7 +265,7 @@ def _best_container(elements: list[_Element]) -> _Element:
     def standing(element: _Element) -> float:
         return element.score + _ARTICLE_BONUS * element.named_article * (1 - element.link_density)
 
-    best = max((element for element in elements if element.points), key=standing)
+    best = max((each for each in elements if each.chars and each.container is each), key=standing)
     if best.article:
         return best.article
     while best.parent and best.parent.chars == best.chars and not best.named_article:
@@ -266,14 +273,17 @@ def _best_container(elements: list[_Element]) -> _Element:
     return best
 
 
-def _continues(best: _Element, sibling: _Element) -> bool:
+def _continues(best: _Element, sibling: _Element, precedes: bool) -> bool:
     """Whether a sibling of the best container is more of the same article."""
     if not sibling.chars or sibling.link_density > _PROSE_LINKS:
         return False
     if best.tag in ("article", "main"):
         is_part = sibling.named_article and sibling.score >= _SIBLING_SHARE * best.score
-        return is_part or sibling.tag == "h1"
-    alike = bool(best.labels or best.tag == "section")
-    alike &= (sibling.tag, sibling.labels) == (best.tag, best.labels)
-    is_prose = sibling.tag in _PARAGRAPHS or sibling.tag in _COMPOUNDS or sibling.tag == "header"
-    return alike or is_prose or sibling.score >= _SIBLING_SHARE * best.score
+        return is_part or (precedes and sibling.tag == "h1")
+    if sibling.tag in _HEADINGS or sibling.tag == "header" or "header" in sibling.labels:
+        return precedes
+    if sibling.tag in _PARAGRAPHS or sibling.tag in _COMPOUNDS:
+        return sibling.chars >= _SIBLING_CHARS
+    alike = bool(best.classes or best.tag == "section")
+    alike &= (sibling.tag, sibling.classes) == (best.tag, best.classes)
+    return alike or sibling.score >= max(_SIBLING_SHARE * best.score, _SIBLING_POINTS)
