@@ -3,7 +3,7 @@
 No step lists the pairs of a bucket, and none drops any:
 
 1. Equal texts are reduced to one before anything is compared.
-2. Texts that share a sketch make a bucket. A crowded bucket, as a common passage causes, is replaced
+2. Texts that share a sketch make a bucket. A crowded one, as a common passage causes, is replaced
    by the buckets of its members' rarest shingles, since near duplicates must share one of those.
 3. Each bucket joins the site of its most typical member, the hub, so that a family of texts travels
    to one place however many buckets it fills.
@@ -105,7 +105,8 @@ def _near_links(
 def _sketch(measure: OrderMinHash, rows: Rows) -> Rows:
     for doc_id, text in rows:
         shingles = measure.shingles(text)
-        yield doc_id, xxhash.xxh3_128_digest(shingles), measure.sketch(occurrence_labelled(shingles))
+        keys = measure.sketch(occurrence_labelled(shingles))
+        yield doc_id, xxhash.xxh3_128_digest(shingles), keys
 
 
 def _shared_keys(rows: DataFrame) -> DataFrame:

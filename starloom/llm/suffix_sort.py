@@ -86,7 +86,7 @@ def _hashed_extension(text: np.ndarray, depth: int, base: int) -> Extension:
     sums = prefix_hashes(text, weights)
 
     def extension(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        # Once the left side is scaled to the right one's powers, equal bytes leave the gap as it is.
+        # With the left side scaled to the right one's powers, equal bytes leave the gap as it is.
         scale = weights[right] * inverses[left]
         gap = sums[left] * scale - sums[right]
         lengths = np.full(len(left), depth)
