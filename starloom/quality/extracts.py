@@ -9,7 +9,7 @@ from starloom.operators.joins import having, lacking, lookup
 from starloom.operators.ordered import max_before, scan
 from starloom.operators.reshape import stack
 from starloom.plans import retail
-from starloom.sources.files import ROW_LABEL
+from starloom.sources.files import ROW_LABEL, SOURCE_FILE
 from starloom.sources.scratch import materialize
 
 _TRANSACTION_CONTENT = ("customerid", "productid", "timestamp", "quantity")
@@ -17,7 +17,7 @@ _SKETCH_GROUPS = 512
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table and column but the row label: rows, nulls, distinct values and length of text."""
+    """Per table and exported column: rows, nulls, distinct values and length of text."""
 
     def profile(table: str, rows: DataFrame) -> DataFrame:
         columns = ", ".join(
@@ -28,7 +28,7 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
                 count(DISTINCT `{name}`) AS distinct_count,
                 {_total_length(name) if kind == "string" else "bigint(NULL)"} AS total_length
             )"""
-            for name, kind in rows.drop(ROW_LABEL).dtypes
+            for name, kind in rows.drop(ROW_LABEL, SOURCE_FILE).dtypes
         )
         figures = rows.selectExpr(f"array({columns}) AS figures")
         return figures.select(F.lit(table).alias("table_name"), F.inline("figures"))

@@ -50,6 +50,7 @@ SCHEMAS = {
     "retail_customer_updates": _record(**_CHANGE, **_CUSTOMER),
     "retail_product_updates": _record(**_CHANGE, **_PRODUCT),
     "retail_drop_lines": _record(line_id=_LONG, file_name=_TEXT, line=_TEXT),
+    "retail_delivery_files": _record(file_id=_LONG, feed=_TEXT, file_name=_TEXT, content=_TEXT),
     "shop_products": _record(
         id=_LONG,
         title=_TEXT,
@@ -101,7 +102,7 @@ def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 class RetailFiles:
     """Paths of the retail CSV exports. See `read_csv` for `multiline` and `missing`.
 
-    An export's row labels are whole numbers that give its order and don't repeat across its files.
+    An export's row labels are whole numbers that give its order; equal ones go by file path.
     Timestamps are ISO text, unless `time_format` gives a Spark datetime pattern for times in UTC.
     """
 
@@ -115,11 +116,17 @@ class RetailFiles:
 
 @dataclass(frozen=True)
 class ShopFiles:
-    """Paths of the shop's newline-delimited JSON exports."""
+    """Paths of the shop's newline-delimited JSON exports.
+
+    With `detect_schema`, an extra pass finds the fields that the feeds have gained, and the nested
+    and clean tables keep them. Dates are ISO text, unless `time_format` gives a pattern for them.
+    """
 
     products: str
     carts: str
     users: str
+    detect_schema: bool = False
+    time_format: str | None = None
 
 
 @dataclass(frozen=True)

@@ -4,13 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructField, StructType
 
 from starloom.functions.numbers import nan_to_null
 from starloom.session import concurrently
-from starloom.sources.lines import has_quoted_line_breaks, read_csv_records
 
 ROW_LABEL = "row_label"
+SOURCE_FILE = "source_file"
 
 # Spark reads a quoted empty field as null unless its token for null is something else.
 # This one is no Unicode character, so no real field equals it.
@@ -25,7 +25,7 @@ def read_csv(
     *,
     missing: Sequence[str] = (),
     multiline: bool = True,
-    split_above: int = 2**30,
+    file_column: str | None = None,
 ) -> DataFrame:
     """Read a headed RFC 4180 file, or a folder of them, whose first column is a row label.
 
@@ -34,33 +34,28 @@ def read_csv(
     from its neighbours' all fail. Text survives unchanged: only an unquoted empty field, NaN and
     the tokens in `missing` become null.
 
-    Files of up to `split_above` bytes get one task each. Larger ones are split, after a pass that
-    looks for line breaks inside values; `multiline=False` promises that there are none.
+    Lines end in LF or CRLF, and the line end counts as part of the header. Values may hold line
+    breaks, for which Spark reads each file in one task; `multiline=False` promises that none do,
+    and lets it split files. `file_column` names a further column for the path of each row's file.
     """
-    header, has_large_file = concurrently(
-        spark,
-        lambda: _header(spark, path),
-        lambda: _largest_file(spark, path) > split_above,
+    header, options = concurrently(
+        spark, lambda: _header(spark, path), lambda: _options(spark, path, multiline)
     )
     names = [ROW_LABEL, *(name.lower() for name in header[1:])]
     absent = [field.name for field in schema if field.name.lower() not in names]
     if absent:
         raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
 
-    if multiline and has_large_file and has_quoted_line_breaks(spark, path):
-        fields = _fields_of_records(read_csv_records(spark, path), names)
-    else:
-        reader = spark.read.options(**_CSV_OPTIONS, multiLine=multiline and not has_large_file)
-        fields = reader.csv(path, _as_text(header), header=True, enforceSchema=False)
-    fields = fields.toDF(*_positions(names))
-    return fields.select(
-        *(_typed(fields[names.index(field.name.lower())], field, missing) for field in schema)
-    )
+    reader = spark.read.options(**options)
+    rows = reader.csv(path, _as_text(header), header=True, enforceSchema=False)
+    fields = rows.select("*", "_metadata.file_path").toDF(*_positions(names), "path")
+    columns = [_typed(fields[names.index(field.name.lower())], field, missing) for field in schema]
+    return fields.select(*columns, *([fields.path.alias(file_column)] if file_column else []))
 
 
 def infer_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an unfamiliar file with a header and a row label, inferring types in a first pass."""
-    reader = spark.read.options(**_CSV_OPTIONS, multiLine=True)
+    reader = spark.read.options(**_options(spark, path, multiline=True))
     rows = reader.csv(path, header=True, inferSchema=True)
     return rows.toDF(ROW_LABEL, *rows.columns[1:])
 
@@ -73,25 +68,32 @@ def read_ndjson(spark: SparkSession, path: str, schema: StructType | None = None
     return spark.read.json(path, schema, mode="FAILFAST")
 
 
-def _header(spark: SparkSession, path: str) -> list[str]:
-    first_record = spark.read.options(**_CSV_OPTIONS, multiLine=True).csv(path).first() or ()
-    return [_NULL_TOKEN if name is None else name for name in first_record]
+def widened(declared: DataType, detected: DataType) -> DataType:
+    """The declared type, with the fields that only the detected one has, at any depth."""
+    if isinstance(declared, ArrayType) and isinstance(detected, ArrayType):
+        return ArrayType(widened(declared.elementType, detected.elementType))
+    if not (isinstance(declared, StructType) and isinstance(detected, StructType)):
+        return declared
+    found = {field.name.lower(): field for field in detected}
+    known = [
+        StructField(own.name, widened(own.dataType, found.pop(own.name.lower(), own).dataType))
+        for own in declared
+    ]
+    return StructType([*known, *found.values()])
 
 
-def _largest_file(spark: SparkSession, path: str) -> int:
-    (length,) = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()
-    return length or 0
+def _options(spark: SparkSession, path: str, multiline: bool) -> dict:
+    """Spark rewrites quoted line ends as LF unless it is told which line end the files use."""
+    if not multiline:
+        return _CSV_OPTIONS
+    (first_line,) = spark.read.text(path, lineSep="\n").first() or ("",)
+    line_end = "\r\n" if first_line.endswith("\r") else "\n"
+    return {**_CSV_OPTIONS, "multiLine": True, "lineSep": line_end}
 
 
-def _fields_of_records(records: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The fields of the records after the headers, which must all list `names`."""
-    positions = _positions(names)
-    parsed = F.from_csv("record", _as_text(positions).simpleString(), _CSV_OPTIONS)
-    fields = records.select("*", F.inline(F.array(parsed)))
-    as_expected = F.array(*map(F.lower, positions[1:])) == F.lit(list(names[1:]))
-    differs = F.raise_error(F.concat(F.lit("A file has another header: "), "record"))
-    is_data = F.when(~fields.is_header, True).when(as_expected, False).otherwise(differs)
-    return fields.where(is_data).select(*positions)
+def _header(spark: SparkSession, path: str) -> list[str]:
+    first_record = spark.read.options(**_CSV_OPTIONS, multiLine=True).csv(path).first() or ()
+    return [_NULL_TOKEN if name is None else name for name in first_record]
 
 
 def _positions(names: Sequence[str]) -> list[str]:

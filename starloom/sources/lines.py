@@ -1,71 +1,48 @@
 """Read text files in parallel without losing the order of their lines."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.ordered import cut_blocks, max_before, scan, sum_before, with_running
-from starloom.sources.scratch import materialize
-
-# What orders the lines of one file: where their split begins, and their place in its task.
-_PLACE = ("file_block_start", "place_in_task")
+from starloom.operators.ordered import scan, sum_before
+from starloom.operators.reshape import stack
 
-_QUOTES = """length(line) - length(replace(line, '"'))"""
+# The order of the lines that `read_lines` gives.
+FILE_ORDER = ("file_name", "line_id")
 
 
-def read_lines(spark: SparkSession, path: str, first_line_id: int = 1) -> DataFrame:
-    """The `file_name` and `line` of all files under `path`, with a `line_id` in that order.
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each `line` under `path`, with its file's full path and a `line_id`, its place there from 1.
 
-    The ids don't depend on how Spark splits the files, so a delivery that is read again is
-    recognized. Give each delivery a `first_line_id` above the ids of those before it.
+    Neither depends on the other files or on how Spark splits them, so a file that is read again is
+    recognized, whatever its folder has gained since.
     """
-    lines = _placed(spark.read.text(path))
-    numbered = scan(lines, [], ["file_path", *_PLACE], before=sum_before(F.lit(1)))
-    return numbered.selectExpr(f"before + {int(first_line_id)} AS line_id", "file_name", "line")
+    lines = spark.read.text(path).selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start",
+        "monotonically_increasing_id() AS place_in_task",
+        "value AS line",
+    )
+    place = ["file_block_start", "place_in_task"]
+    numbered = scan(lines, ["file_name"], place, before=sum_before(F.lit(1)))
+    return numbered.selectExpr("before + 1 AS line_id", "file_name", "line")
 
 
-def read_feed_lines(spark: SparkSession, feed: str, path: str, first_line_id: int = 1) -> DataFrame:
+def read_feed_lines(spark: SparkSession, feed: str, path: str) -> DataFrame:
     """`read_lines` for the JSON objects of one feed."""
-    lines = read_lines(spark, path, first_line_id).withColumn("feed", F.lit(feed))
+    lines = read_lines(spark, path).withColumn("feed", F.lit(feed))
     return lines.selectExpr("line_id", "feed", "file_name AS object_name", "line")
 
 
-def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    """Whether any CSV record under `path` spans several lines."""
-    lines = spark.read.text(path).toDF("line")
-    return not lines.where(f"({_QUOTES}) % 2 = 1").isEmpty()
-
-
-def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """The text of each CSV `record`, and whether it `is_header`, however many lines it spans.
-
-    A line starts a record if an even number of quotes precedes it in its file. That is a running
-    sum, so a file can be cut anywhere, which Spark's own multi-line reader can't do.
-    """
-    along = (["file_path"], _PLACE)
-    lines = _placed(spark.read.text(path, lineSep="\n")).withColumn("quotes", F.expr(_QUOTES))
-    counts = dict(lines_before=sum_before(F.lit(1)), quotes_before=sum_before(F.col("quotes")))
-    lines = materialize(with_running(cut_blocks(lines, *along), *along, **counts))
-    starts, balanced = F.expr("quotes_before % 2 = 0"), F.expr("quotes % 2 = 0")
-
-    start = F.when(starts, F.col("lines_before"))
-    in_order = F.sort_array(F.collect_list(F.struct("lines_before", "line")))["line"]
-    rejoined = (
-        with_running(lines.where(~(starts & balanced)), *along, last_start=max_before(start))
-        .groupBy("file_path", F.coalesce(start, "last_start").alias("start"))
-        .agg(F.array_join(in_order, "\n").alias("line"))
-    )
-    single = lines.where(starts & balanced).select("file_path", start.alias("start"), "line")
-    records = single.unionByName(rejoined).select(
-        F.regexp_replace("line", r"\r\z", "").alias("record"), F.expr("start = 0 AS is_header")
-    )
-    return records.where("record != ''")
-
-
-def _placed(text: DataFrame) -> DataFrame:
-    return text.selectExpr(
-        "_metadata.file_name",
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        "monotonically_increasing_id() AS place_in_task",
-        "value AS line",
+def read_whole_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """The `content` of each file below the path of each `feed`, with a `file_id` in path order."""
+    reader = spark.read.option("recursiveFileLookup", True)
+    files = stack(
+        reader.text(path, wholetext=True).select(
+            F.lit(feed).alias("feed"), F.col("_metadata.file_path").alias("file_name"), "value"
+        )
+        for feed, path in paths.items()
     )
+    numbered = scan(files, [], ["file_name", "feed"], before=sum_before(F.lit(1)))
+    return numbered.selectExpr("before + 1 AS file_id", "feed", "file_name", "value AS content")
