@@ -29,20 +29,32 @@ class Precedence:
 def unseen(
     warehouse: Warehouse, name: str, rows: DataFrame, on: Sequence[str], rising: str
 ) -> DataFrame:
-    """The rows whose non-null identity `on` the table lacks. They should be cheap to read."""
+    """The rows whose identity `on` the table lacks. They should be cheap to read."""
     if not warehouse.exists(name):
         return rows
     stored = _within(warehouse.read(name), rising, rows.agg(*_bounds(rising)).first())
-    return lacking(rows, having(stored, rows, on), on)
+    return lacking(rows, having(stored, rows, on, match_nulls=True), on, match_nulls=True)
 
 
 def insert_missing(warehouse: Warehouse, table: Table, rows: DataFrame) -> int:
-    """Append the keyed rows that the table lacks, rewriting nothing. Returns their number."""
+    """Append the keyed rows whose identity the table lacks. Returns their number."""
     rows, batch = _examined(rows, table)
     if not batch.rows:
         return 0
-    known = having(_within(warehouse.read(table.name), table.rising, batch), rows, [table.key])
-    return warehouse.append(table.name, lacking(rows, known, [table.key]), batch.months)
+    stored = _within(warehouse.read(table.name), table.rising, batch)
+    known = having(stored, rows, table.identity, match_nulls=True)
+    new = lacking(rows, known, table.identity, match_nulls=True)
+    return warehouse.append(table.name, new, batch.months)
+
+
+def with_stored_keys(rows: DataFrame, parent: Table, members: DataFrame) -> DataFrame:
+    """Replace the derived keys to `parent` by those that the same stored `members` really have.
+
+    They differ only where another loader stored the member, so mostly nothing is left to join.
+    """
+    keys = members.select(parent.derive_key().alias(parent.key), F.col(parent.key).alias("_stored"))
+    adopted = lookup(rows, keys.where(f"{parent.key} != _stored"), [parent.key])
+    return adopted.withColumn(parent.key, F.coalesce("_stored", parent.key)).drop("_stored")
 
 
 def upsert(

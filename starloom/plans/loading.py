@@ -8,7 +8,7 @@ from enum import StrEnum
 
 from pyspark.sql import DataFrame
 
-from starloom.operators.merge import insert_missing
+from starloom.operators.merge import insert_missing, with_stored_keys
 from starloom.sources.folders import Folder
 from starloom.sources.tables import Table
 from starloom.sources.warehouse import TableExistsError, Warehouse
@@ -43,7 +43,8 @@ class StepFailed(RuntimeError):
 class Load:
     """One load of a warehouse. Each finished step leaves a small JSON file in `record`.
 
-    Steps take their rows as a function, so that a skipped step doesn't even open its input.
+    Steps take their rows as a function, so that a skipped step doesn't even open its input. Once a
+    step has failed, no other starts.
     """
 
     def __init__(self, warehouse: Warehouse, mode: Mode, record: Folder, resumed: bool) -> None:
@@ -51,6 +52,7 @@ class Load:
         self.mode = mode
         self._record = record
         self._resumed = resumed
+        self._failures: list[tuple[str, Exception]] = []
         self.finished = {name.removesuffix(".json") for name in record.names()}
 
     @classmethod
@@ -91,11 +93,13 @@ class Load:
         if name in self.finished:
             _log.info("%s is already complete", name)
             return
+        self._stop_if_failed()
         started = time.monotonic()
         try:
             count = write()
         except Exception as error:
-            raise StepFailed(name, error) from error
+            self._failures.append((name, error))
+            self._stop_if_failed()
         seconds = time.monotonic() - started
         entry = {"step": name, "audited": audited, "row_count": count, "seconds": seconds}
         self._record.write_text(f"{name}.json", json.dumps(entry))
@@ -109,13 +113,19 @@ class Load:
         self.step(name, lambda: store(name, rows()))
         return self.warehouse.read(name)
 
-    def fill(self, table: Table, rows: Callable[[], DataFrame]) -> DataFrame:
-        """Store keyed rows in a target, and return the target."""
+    def fill(self, table: Table, rows: Callable[[], DataFrame], *parents: Table) -> DataFrame:
+        """Store keyed rows in a target, and return the target.
+
+        Their keys to `parents` are derived. When appending, the stored keys take their place.
+        """
 
         def write() -> int:
-            if self.mode is Mode.APPEND:
-                return insert_missing(self.warehouse, table, rows())
-            return self.warehouse.replace(table.name, rows())
+            new = rows()
+            if self.mode is not Mode.APPEND:
+                return self.warehouse.replace(table.name, new)
+            for parent in parents:
+                new = with_stored_keys(new, parent, self.warehouse.read(parent.name))
+            return insert_missing(self.warehouse, table, new)
 
         self.step(table.name, write)
         return self.warehouse.read(table.name)
@@ -131,6 +141,12 @@ class Load:
 
         self.step(AUDIT, write, audited=False)
 
+    def _stop_if_failed(self) -> None:
+        """Raise the first failure; any later one is only a cancelled sibling's."""
+        if self._failures:
+            step, cause = self._failures[0]
+            raise StepFailed(step, cause) from cause
+
 
 def _refuse_loaded(warehouse: Warehouse, staging: Sequence[str], targets: Sequence[Table]) -> None:
     taken = [name for name in staging if warehouse.exists(name)]

@@ -1,9 +1,10 @@
 """Start a Spark session, and run independent jobs side by side in it."""
 
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextvars import copy_context
 from typing import Any
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -34,9 +35,20 @@ def build_session(
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent jobs at once, so that a small one doesn't leave the cluster idle.
 
-    Waits for all of them, then returns their results in order or raises the first failure.
+    Returns their results in order. The first failure cancels the Spark jobs of the others, and is
+    raised once they have ended.
     """
+    context, tag = spark.sparkContext, f"starloom-{uuid4().hex}"
+
+    def tagged(job: Callable[[], Any]) -> Any:
+        context.addJobTag(tag)
+        return job()
+
     with ThreadPoolExecutor(len(jobs)) as pool:
         inheriting = inheritable_thread_target(spark)
-        futures = [pool.submit(copy_context().run, inheriting(job)) for job in jobs]
-    return [future.result() for future in futures]
+        futures = [pool.submit(copy_context().run, inheriting(tagged), job) for job in jobs]
+        ended, running = wait(futures, return_when=FIRST_EXCEPTION)
+        while running:
+            context.cancelJobsWithTag(tag)
+            running = wait(running, timeout=0.1).not_done
+    return [future.result() for future in futures if future in ended]

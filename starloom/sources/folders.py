@@ -10,6 +10,7 @@ class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._gateway = spark.sparkContext._gateway
         self._to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         settings = spark.sparkContext._jsc.hadoopConfiguration()
         self._files = self._to_path(path).getFileSystem(settings)
@@ -48,15 +49,21 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
-        """Add the file `name`, which appears whole or not at all."""
+        """Add or replace the file `name`. Its new content appears whole or not at all."""
         draft = self._to_path(self.path, f".{uuid4().hex}")
         stream = self._files.create(draft)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._files.rename(draft, self._to_path(self.path, name)):
-            raise OSError(f"Could not write {self.path}/{name}")
+        target = self._to_path(self.path, name)
+        if not self._files.rename(draft, target):
+            # Most file systems rename onto an existing file only through this other interface.
+            hadoop = self._gateway.jvm.org.apache.hadoop.fs
+            options = self._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            files = hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+            files.rename(draft, target, options)
 
     def _entries(self) -> list:
         path = self._to_path(self.path)

@@ -5,8 +5,8 @@ import json
 import shutil
 import tempfile
 import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starloom.sources.folders import Folder
 
 _CHOOSING_ROOT = threading.Lock()
-_MADE_IN_SCOPE: ContextVar[list[str]] = ContextVar("made_in_scope")
+_SCOPE: ContextVar[ExitStack] = ContextVar("scratch_scope")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -47,22 +47,22 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "rows")
+    on_leaving_scope(lambda: Folder(spark, path).remove())
     rows.write.parquet(path)
-    _MADE_IN_SCOPE.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove, on leaving the block, the folders that `materialize` made inside it."""
-    made: list[str] = []
-    token = _MADE_IN_SCOPE.set(made)
-    try:
+def scratch_scope() -> Iterator[None]:
+    """Remove, on leaving the block, the scratch rows and warehouses that were made inside it."""
+    with ExitStack() as removals:
+        removals.callback(_SCOPE.reset, _SCOPE.set(removals))
         yield
-    finally:
-        _MADE_IN_SCOPE.reset(token)
-        for path in made:
-            Folder(spark, path).remove()
+
+
+def on_leaving_scope(remove: Callable[[], object]) -> None:
+    """Have `remove` called when the innermost `scratch_scope` ends; outside of one, never."""
+    _SCOPE.get(ExitStack()).callback(remove)
 
 
 def materialize_observed(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, Row]:

@@ -17,18 +17,26 @@ class Table:
 
     The grain lists the values that tell its rows apart, and from which the key is derived. If one
     of them is stored and tends to be `rising` as rows arrive, merges use it to skip old files.
+    A table that doesn't store its whole grain may name other columns that it is `unique_on`.
     """
 
     name: str
     columns: Mapping[str, str]
     grain: tuple[str, ...]
     rising: str | None = None
+    unique_on: tuple[str, ...] = ()
 
     @property
     def key(self) -> str:
         """The name of the surrogate key column."""
         return next(iter(self.columns))
 
+    @property
+    def identity(self) -> tuple[str, ...]:
+        """The stored columns by which a row is recognized; its key only if there are no others."""
+        stores_grain = self.grain and self.columns.keys() >= set(self.grain)
+        return self.unique_on or (self.grain if stores_grain else (self.key,))
+
     def derive_key(self, *columns: str) -> Column:
         """The key of the row whose grain is held in `columns`, by default the grain's own."""
         return surrogate_key(self.name, *(columns or self.grain))

@@ -1,16 +1,17 @@
 """A database of Parquet tables in Spark's catalog."""
 
+import json
 import re
-import threading
 from collections import defaultdict
 from collections.abc import Collection, Mapping
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.sources.folders import Folder
-from starloom.sources.scratch import scratch_path
+from starloom.sources.scratch import on_leaving_scope, scratch_path
 from starloom.sources.tables import MONTH, Table
 
 
@@ -26,8 +27,8 @@ class Warehouse:
     failed one changes nothing, and the new rows may be computed from the old ones. A table with a
     `MONTH` column is partitioned by it, and rewritten month by month.
 
-    Without a metastore, Spark forgets its tables when the session ends. The catalog statements are
-    then also kept under `location`, and run again when a later session opens the warehouse.
+    Without a metastore, Spark forgets its tables when the session ends. Each table's columns and
+    current folders are then noted under `location`, where a later session finds them.
     """
 
     def __init__(self, spark: SparkSession, database: str, location: str) -> None:
@@ -35,19 +36,21 @@ class Warehouse:
         self.database = _identifier(database)
         self.folder = Folder(spark, location)
         self._forgetful = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
-        self._statements = self.folder.child("_catalog")
-        self._altering = threading.Lock()
+        self._notes = self.folder.child("_tables")
         self._own_versions: dict[str, list[Folder]] = defaultdict(list)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {_location(self.folder)}")
-        kept = self._statements.names() if self._forgetful else []
-        if kept and spark.sql(f"SHOW TABLES IN {database}").isEmpty():
-            for name in kept:
-                self._run(self._statements.read_text(name))
+        noted = self._notes.names() if self._forgetful else []
+        if noted and spark.sql(f"SHOW TABLES IN {database}").isEmpty():
+            for file in noted:
+                self._restore(_identifier(file.removesuffix(".json")))
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse in the shared scratch folder."""
-        return cls(spark, f"scratch_{uuid4().hex}", scratch_path(spark, "warehouse"))
+        """A new, empty warehouse in the shared scratch folder. It goes with its `scratch_scope`."""
+        warehouse = cls(spark, f"scratch_{uuid4().hex}", scratch_path(spark, "warehouse"))
+        on_leaving_scope(warehouse.folder.remove)
+        on_leaving_scope(lambda: spark.sql(f"DROP DATABASE {warehouse.database} CASCADE"))
+        return warehouse
 
     def exists(self, name: str) -> bool:
         """Whether the table is defined, with or without rows."""
@@ -69,9 +72,8 @@ class Warehouse:
     def define(self, table: Table) -> None:
         """Create the typed, empty table unless it exists."""
         if not self.exists(table.name):
-            layout = f"PARTITIONED BY ({MONTH})" if MONTH in table.columns else ""
-            folder = self._new_folder(table.name).make()
-            self._register(table.name, _column_list(table.columns), folder, layout)
+            schema = StructType.fromDDL(_column_list(table.columns))
+            self._add_table(table.name, schema, self._new_folder(table.name).make())
 
     def create(self, name: str, rows: DataFrame) -> int:
         """Create a table from `rows`, failing if it exists. Returns their number."""
@@ -81,7 +83,7 @@ class Warehouse:
             self.define(Table(name, dict(rows.dtypes), grain=()))
             return self.replace(name, rows)
         folder, count = self._write_version(name, rows)
-        self._register(name, rows.schema.toNullable().toDDL(), folder)
+        self._add_table(name, rows.schema.toNullable(), folder)
         return count
 
     def append(self, name: str, rows: DataFrame, months: Collection[str] | None = None) -> int:
@@ -96,7 +98,7 @@ class Warehouse:
             if months is None:
                 months = [month for (month,) in rows.select(MONTH).distinct().collect()]
             # Registered first, so that files left by a stopped append can't stay out of sight.
-            self._add_months(name, dict.fromkeys(set(months) - self._months(name), ""))
+            self._add_months(name, dict.fromkeys(set(months) - self._months(name)))
             rows = rows.hint("rebalance", MONTH)
         observed, observation = _counting(rows)
         observed.write.insertInto(f"{self.database}.{name}")
@@ -110,6 +112,7 @@ class Warehouse:
         if MONTH not in rows.columns:
             folder, count = self._write_version(name, rows)
             self._point(name, folder)
+            self._note(name, folder=self._relative(folder))
             return count
 
         folder, count = self._write_version(name, rows.hint("rebalance", MONTH))
@@ -117,11 +120,12 @@ class Warehouse:
         written = {entry.partition("=")[2] for entry in folder.names() if entry.startswith(MONTH)}
         if months is not None and not written.issubset(months):
             raise ValueError(f"The rows for {name} reach beyond the months to be replaced")
-        self._add_months(
-            name, {month: _location(folder.child(f"{MONTH}={month}")) for month in written - stored}
-        )
-        for month in sorted(stored if months is None else stored.intersection(months)):
-            self._point(f"{name} {_partition(month)}", folder.child(f"{MONTH}={month}").make())
+        places = {month: folder.child(f"{MONTH}={month}") for month in written | stored}
+        self._add_months(name, {month: places[month] for month in written - stored})
+        replaced = sorted(stored if months is None else stored.intersection(months))
+        for month in replaced:
+            self._point(f"{name} {_partition(month)}", places[month].make())
+        self._note(name, months={month: self._relative(places[month]) for month in replaced})
         return count
 
     def add_columns(self, name: str, columns: Mapping[str, str]) -> None:
@@ -129,14 +133,22 @@ class Warehouse:
         present = self.read(name).columns
         new = {column: kind for column, kind in columns.items() if column not in present}
         if new:
-            self._alter(f"ALTER TABLE {name} ADD COLUMNS ({_column_list(new)})")
+            self._alter(name, f"ADD COLUMNS ({_column_list(new)})")
+            self._note(name, schema=self.read(name).schema.jsonValue())
 
     def remove_superseded(self) -> None:
-        """Delete the folders that this object wrote in `replace` and has replaced again since."""
+        """Delete the folders that this object wrote itself and has replaced again since."""
         for versions in self._own_versions.values():
             while len(versions) > 1:
                 versions.pop(0).remove()
 
+    def superseded(self, name: str) -> list[str]:
+        """The folders that still hold earlier content of a table that isn't stored by month."""
+        versions = self.folder.child(name)
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.database}.{name} AS JSON").first()[0]
+        current = json.loads(described)["location"].rpartition("/")[2]
+        return [versions.child(version).path for version in versions.names() if version != current]
+
     def write_files(self, name: str, rows: DataFrame, folder: Folder) -> int:
         """Write rows of the table `name` to a folder not yet in use. Returns their number."""
         observed, observation = _counting(rows)
@@ -169,26 +181,51 @@ class Warehouse:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.database}.{name}").collect()
         return {spec.partition("=")[2] for (spec,) in listed}
 
-    def _add_months(self, name: str, locations: Mapping[str, str]) -> None:
-        if locations:
-            added = (f"{_partition(month)} {locations[month]}" for month in sorted(locations))
-            self._alter(f"ALTER TABLE {name} ADD {' '.join(added)}")
-
-    def _register(self, name: str, columns: str, folder: Folder, layout: str = "") -> None:
-        self._alter(f"CREATE TABLE {name} ({columns}) USING parquet {layout} {_location(folder)}")
+    def _add_table(self, name: str, schema: StructType, folder: Folder) -> None:
+        self._register(name, schema, folder)
+        self._own_versions[name].append(folder)
+        if self._forgetful:
+            note = dict(schema=schema.jsonValue(), folder=self._relative(folder), months={})
+            self._notes.write_text(f"{name}.json", json.dumps(note))
+
+    def _add_months(self, name: str, places: Mapping[str, Folder | None]) -> None:
+        """Add months in the given folders, or for None in the table's own."""
+        if places:
+            self._register_months(name, places)
+            noted = {month: folder and self._relative(folder) for month, folder in places.items()}
+            self._note(name, months=noted)
+
+    def _register(self, name: str, schema: StructType, folder: Folder) -> None:
+        layout = f"PARTITIONED BY ({MONTH})" if MONTH in schema.names else ""
+        table = f"{self.database}.{name} ({schema.toDDL()})"
+        self.spark.sql(f"CREATE TABLE {table} USING parquet {layout} {_location(folder)}")
+
+    def _register_months(self, name: str, places: Mapping[str, Folder | None]) -> None:
+        added = (f"{_partition(month)} {_location(folder)}" for month, folder in places.items())
+        self._alter(name, f"ADD {' '.join(added)}")
 
     def _point(self, table_or_partition: str, folder: Folder) -> None:
-        self._alter(f"ALTER TABLE {table_or_partition} SET {_location(folder)}")
+        self._alter(table_or_partition, f"SET {_location(folder)}")
         self._own_versions[table_or_partition].append(folder)
 
-    def _alter(self, statement: str) -> None:
-        with self._altering:
-            self._run(statement)
-            if self._forgetful:
-                self._statements.write_text(f"{self._statements.size():09d}.sql", statement)
+    def _alter(self, table_or_partition: str, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.database}.{table_or_partition} {change}")
+
+    def _relative(self, folder: Folder) -> str:
+        return folder.path.removeprefix(f"{self.folder.path}/")
+
+    def _note(self, name: str, months: Mapping[str, str | None] | None = None, **changes) -> None:
+        if self._forgetful:
+            note = json.loads(self._notes.read_text(f"{name}.json")) | changes
+            note["months"].update(months or {})
+            self._notes.write_text(f"{name}.json", json.dumps(note))
 
-    def _run(self, statement: str) -> None:
-        self.spark.sql(statement.replace("TABLE ", f"TABLE {self.database}.", 1))
+    def _restore(self, name: str) -> None:
+        note = json.loads(self._notes.read_text(f"{name}.json"))
+        self._register(name, StructType.fromJson(note["schema"]), self.folder.child(note["folder"]))
+        if months := note["months"]:
+            places = {month: path and self.folder.child(path) for month, path in months.items()}
+            self._register_months(name, places)
 
 
 def _counting(rows: DataFrame) -> tuple[DataFrame, Observation]:
@@ -205,8 +242,8 @@ def _partition(month: str) -> str:
     return f"PARTITION ({MONTH} = {_literal(month)})"
 
 
-def _location(folder: Folder) -> str:
-    return f"LOCATION {_literal(folder.path)}"
+def _location(folder: Folder | None) -> str:
+    return f"LOCATION {_literal(folder.path)}" if folder else ""
 
 
 def _literal(text: str) -> str:

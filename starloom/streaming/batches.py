@@ -33,7 +33,7 @@ def start(
 
     def on_batch(batch: DataFrame, number: int) -> None:
         warehouse.remove_superseded()
-        with scratch_scope(warehouse.spark):
+        with scratch_scope():
             # The batch moves into the warehouse's session, which sees the tables as they are now.
             apply(materialize(batch, warehouse.spark), number)
 

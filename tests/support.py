@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starloom.sources.extracts import SCHEMAS
+from starloom.sources.tables import Table
 from starloom.sources.warehouse import Warehouse
 
 # Keeps Spark from merging a small shuffle into one task.
@@ -63,10 +64,10 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
 
 
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows that DuckDB returns over the extracts in `data_dir`."""
+    """The column names and rows that DuckDB returns over the tables in `data_dir`."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 
@@ -111,6 +112,14 @@ def reopened(warehouse: Warehouse) -> Warehouse:
     return Warehouse(spark, database, warehouse.folder.path)
 
 
+def with_foreign_keys(warehouse: Warehouse, tables: Iterable[Table]) -> None:
+    """Store the tables as another loader might have: with other keys, and without our own marks."""
+    for table in tables:
+        rows = warehouse.read(table.name).drop("is_primary")
+        keys = {name: F.reverse(name) for name in rows.columns if name.endswith("_key")}
+        warehouse.replace(table.name, rows.withColumns(keys))
+
+
 def stopping(warehouse: Warehouse, table: str, after_writes: int = 0) -> Warehouse:
     """The same warehouse, but its writes to `table` break off, leaving some files behind."""
     writes = count()

@@ -13,7 +13,7 @@ from starloom.sources.files import infer_csv, read_csv, read_ndjson
 from starloom.sources.lines import read_lines
 from starloom.sources.scratch import materialize, scratch_path, scratch_scope
 from starloom.sources.tables import Table
-from starloom.sources.warehouse import TableExistsError
+from starloom.sources.warehouse import TableExistsError, Warehouse
 from tests.support import MANY_TASKS, files_of, frame, reopened, rows_of, settings
 
 PRODUCTS = SCHEMAS["retail_products"]
@@ -41,9 +41,10 @@ def test_csv_binds_by_name_and_keeps_text_as_it_is(spark, tmp_path):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-@pytest.mark.parametrize("alphabet", ['a ,"\\é', 'a ,"\\é\n\r'])
-def test_a_large_csv_is_split_wherever_its_records_end(spark, tmp_path, line_end, alphabet):
+@pytest.mark.parametrize("multiline", [False, True])
+def test_csv_values_survive_either_line_end(spark, tmp_path, line_end, multiline):
     draw = random.Random(4)
+    alphabet = 'a ,"\\é' + "\n\r" * multiline
 
     def text() -> str | None:
         return draw.choice([None, "".join(draw.choices(alphabet, k=draw.randrange(12)))])
@@ -57,7 +58,18 @@ def test_a_large_csv_is_split_wherever_its_records_end(spark, tmp_path, line_end
         lines = [HEADER.strip(), *map(",".join, fields), ""]
         (tmp_path / name).write_bytes(line_end.join(lines).encode())
     with settings(spark, MANY_TASKS | {"spark.sql.files.maxPartitionBytes": "500"}):
-        assert rows_of(read_csv(spark, str(tmp_path), PRODUCTS, split_above=0)) == rows
+        assert rows_of(read_csv(spark, str(tmp_path), PRODUCTS, multiline=multiline)) == rows
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_a_quote_within_an_unquoted_value_is_text(spark, tmp_path, multiline):
+    lines = [",Price,ProductID,Category,ProductName", '0,1,P1,TV 32",x', "1,2,P2,t,", '2,3,P3,,"y"']
+    (tmp_path / "a.csv").write_bytes("\r\n".join([*lines, ""]).encode())
+    assert rows_of(read_csv(spark, str(tmp_path), PRODUCTS, multiline=multiline)) == [
+        (0, "P1", "x", 'TV 32"', 1.0),
+        (1, "P2", None, "t", 2.0),
+        (2, "P3", "y", None, 3.0),
+    ]
 
 
 def test_csv_types_can_be_inferred(spark, tmp_path):
@@ -75,12 +87,13 @@ def test_csv_types_can_be_inferred(spark, tmp_path):
         ([HEADER + "0,a,b,c,1\n", ",ProductName,ProductID,Category,Price\n1,b,a,c,1\n"], "header"),
     ],
 )
-@pytest.mark.parametrize("split_above", [0, 10**6])
-def test_csv_that_does_not_fit_fails(spark, tmp_path, texts, message, split_above):
+@pytest.mark.parametrize("multiline", [False, True])
+def test_csv_that_does_not_fit_fails(spark, tmp_path, texts, message, multiline):
+    name = "two\nlines" if multiline else "one line"
     for number, text in enumerate(texts):
-        written(tmp_path / f"{number}.csv", text + '9,"two\nlines",b,c,1\n')
+        written(tmp_path / f"{number}.csv", f'{text}9,"{name}",b,c,1\n')
     with pytest.raises(Exception, match=message):
-        read_csv(spark, str(tmp_path), PRODUCTS, split_above=split_above).collect()
+        read_csv(spark, str(tmp_path), PRODUCTS, multiline=multiline).collect()
 
 
 def test_ndjson_is_detected_or_checked(spark, tmp_path):
@@ -94,9 +107,10 @@ def test_lines_are_numbered_alike_however_files_are_split(spark, tmp_path):
     lines = [f"line {number}" if number % 7 else "" for number in range(200)]
     written(tmp_path / "a.txt", "\n".join(lines) + "\n")
     written(tmp_path / "b.txt", "last")
-    expected = [(10 + place, "a.txt", line) for place, line in enumerate(lines)]
+    expected = [(place, f"file:{tmp_path}/a.txt", line) for place, line in enumerate(lines, 1)]
+    expected.insert(1, (1, f"file:{tmp_path}/b.txt", "last"))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        assert rows_of(read_lines(spark, str(tmp_path), 10)) == [*expected, (210, "b.txt", "last")]
+        assert rows_of(read_lines(spark, str(tmp_path))) == expected
 
 
 def test_create_only_refuses_an_existing_table(spark, warehouse):
@@ -163,13 +177,36 @@ def test_only_versions_written_in_this_run_are_removed(spark, warehouse):
 
 def test_scratch_lies_in_the_checkpoint_folder_and_goes_with_its_scope(spark):
     kept = materialize(spark.range(1))
-    with scratch_scope(spark):
+    with scratch_scope():
         (scoped,) = concurrently(spark, lambda: materialize(spark.range(1)))
     paths = [Path(urlparse(rows.inputFiles()[0]).path) for rows in (kept, scoped)]
     assert all(path.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for path in paths)
     assert [path.exists() for path in paths] == [True, False]
 
 
+def test_a_scratch_warehouse_goes_with_its_scope(spark):
+    with scratch_scope():
+        warehouse = Warehouse.scratch(spark)
+        warehouse.create("numbers", spark.range(3))
+    assert not Path(urlparse(warehouse.folder.path).path).exists()
+    assert not spark.catalog.databaseExists(warehouse.database)
+
+
+def test_one_note_per_table_is_all_that_a_later_session_needs(spark, warehouse):
+    for size in (1, 2, 3):
+        warehouse.replace("numbers", spark.range(size))
+    warehouse.add_columns("numbers", {"note": "string"})
+    assert warehouse.folder.names() == ["_tables", "numbers"]
+    assert warehouse.folder.child("_tables").names() == ["numbers.json"]
+    assert rows_of(reopened(warehouse).read("numbers")) == [(0, None), (1, None), (2, None)]
+
+
+def test_a_failure_cancels_the_jobs_beside_it(spark):
+    endless = spark.range(10**15, numPartitions=1).where("hash(id) = 0 AND id % 7 = 9")
+    with pytest.raises(ZeroDivisionError):
+        concurrently(spark, endless.count, lambda: 1 / 0)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
