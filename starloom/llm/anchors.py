@@ -107,8 +107,11 @@ def remove_spans(docs: DataFrame, spans: DataFrame, units: Units) -> DataFrame:
             yield doc_id, len(parts), sum(end - start for start, end in merged), merged, kept
 
     marked = lookup(keyed(docs, utf8("text")), spans, KEY, match_nulls=True)
-    schema = "doc_id long, n_units long, n_removed long, spans array<struct<start: long, end: long>>"
-    return map_rows(marked.select("doc_id", "text", "spans"), cut_out, f"{schema}, kept binary")
+    schema = (
+        "doc_id long, n_units long, n_removed long, spans array<struct<start: long, end: long>>, "
+        "kept binary"
+    )
+    return map_rows(marked.select("doc_id", "text", "spans"), cut_out, schema)
 
 
 def anchor_runs(numbers: np.ndarray, width: int, reach: int, base: int) -> tuple[np.ndarray, ...]:
