@@ -6,17 +6,20 @@ A missing sale is numbered 0, so only sales with an id above 0 become facts.
 """
 
 from collections.abc import Callable, Sequence
-from functools import partial
+from dataclasses import replace
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.times import earliest, month_label
 from starloom.operators.dedup import keep_first
-from starloom.operators.joins import having, lookup, update_from
+from starloom.operators.joins import having, lacking, lookup, update_from
+from starloom.operators.merge import with_stored_keys
+from starloom.operators.reshape import stack
 from starloom.plans import shop
 from starloom.plans.loading import Load, Mode
-from starloom.plans.shop import FINAL, FINAL_COLUMNS, Sides
+from starloom.plans.shop import DESCRIPTION_HASH, FINAL, FINAL_COLUMNS, Sides
 from starloom.session import concurrently
 from starloom.sources.extracts import ShopExtracts, ShopFiles
 from starloom.sources.scratch import materialize
@@ -71,6 +74,7 @@ FACT_SALE = Table(
     dict(sale_key="string", sales_id="bigint", customer_key="string", date_key="string"),
     grain=SALE_GRAIN,
     rising="sales_id",
+    unique_on=("sales_id", "customer_key"),
 )
 FACT_SALE_PRODUCT = Table(
     "fact_sale_product",
@@ -103,6 +107,11 @@ LINE_COLUMNS = ("sales_id", "sale_date", *CUSTOMER_GRAIN, *PRODUCT_GRAIN, *LINE_
 
 IS_SALE = "sales_id > 0"
 
+# The cart lines that have given a junction row, as they came, and those of the current load. By
+# them a line that is sent again is recognized, however its product or user has changed since.
+LOADED_LINES, NEW_LINES = "loaded_cart_lines", "stg_new_cart_lines"
+SOURCE_LINE = ("sales_id", "userid", "productid", "quantity", "date")
+
 
 def members(staging: DataFrame, table: Table) -> DataFrame:
     """For each member, the staged variant that is least in the order of the table's columns."""
@@ -121,13 +130,16 @@ def dim_city(staging: DataFrame) -> DataFrame:
     return DIM_CITY.keyed(staging.select("city").distinct())
 
 
-def dim_customer(staging: DataFrame) -> DataFrame:
-    """One keyed member per customer id and name, in the city of the id's earliest staged row."""
+def residents(staging: DataFrame) -> DataFrame:
+    """One row per customer id and name, with the `city` of the id's earliest staged row."""
     stays = staging.groupBy("customer_id", "city").agg(earliest("sale_date"))
     homes = keep_first(stays, ["customer_id"], ["sale_date", "city"])
-    city_key = DIM_CITY.derive_key().alias("city_key")
-    people = members(staging, DIM_CUSTOMER)
-    return DIM_CUSTOMER.keyed(lookup(people, homes, ["customer_id"], [city_key]))
+    return lookup(members(staging, DIM_CUSTOMER), homes, ["customer_id"], ["city"])
+
+
+def dim_customer(staging: DataFrame) -> DataFrame:
+    """The `residents` as keyed members, linked to their city."""
+    return DIM_CUSTOMER.keyed(residents(staging).withColumn("city_key", DIM_CITY.derive_key()))
 
 
 def dim_date(staging: DataFrame) -> DataFrame:
@@ -156,20 +168,47 @@ def fact_sale(headers: DataFrame, table: Table = FACT_SALE) -> DataFrame:
     return table.keyed(headers.withColumns(links))
 
 
-def fact_sale_product(staging: DataFrame, table: Table = FACT_SALE_PRODUCT) -> DataFrame:
+def fact_sale_product(
+    staging: DataFrame, table: Table = FACT_SALE_PRODUCT, salt: int = 0
+) -> DataFrame:
     """One keyed junction row per staged row of a sale.
 
-    A sale may hold one product twice, so the key includes a digest of the whole staged row. The
-    same line therefore gets the same key in whichever batch it arrives.
+    A sale may hold one product twice, so the key includes a digest of the whole staged row. Equal
+    rows therefore get the same key in whichever batch they arrive, unless their `salt` differs.
     """
+    values = (DESCRIPTION_HASH if name == "description" else name for name in FINAL_COLUMNS)
     derived = {
         "sale_key": FACT_SALE.derive_key(),
         "product_key": DIM_PRODUCT.derive_key(),
-        "row_digest": F.xxhash64(*FINAL_COLUMNS),
+        "row_digest": F.xxhash64(F.lit(salt), *values),
     }
     return table.keyed(staged_sales(staging).withColumns(derived))
 
 
+def as_stored(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
+    """New rows of a table, linked by the keys that its stored parents have, whoever made those."""
+    for parent in (parent for child, parent in LINKS if child.name == table.name):
+        members = warehouse.read(parent.name)
+        if parent is FACT_SALE:
+            customers = warehouse.read(DIM_CUSTOMER.name)
+            members = lookup(members, customers, [DIM_CUSTOMER.key], CUSTOMER_GRAIN)
+        rows = with_stored_keys(rows, parent, members)
+    return rows
+
+
+def unloaded_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """The cart lines that haven't given a junction row yet. They should be cheap to read."""
+    if not warehouse.exists(LOADED_LINES):
+        return lines
+    loaded = having(warehouse.read(LOADED_LINES), lines.select("sales_id").distinct(), ["sales_id"])
+    return lacking(lines, loaded, SOURCE_LINE, match_nulls=True)
+
+
+def loadable_lines(sides: Sides) -> DataFrame:
+    """The rows for `LOADED_LINES`: the lines of a sale that name a product."""
+    return sides.known_lines().where(IS_SALE).select(*SOURCE_LINE).distinct()
+
+
 DIMENSION_BUILDERS = {
     DIM_PRODUCT.name: dim_product,
     DIM_CITY.name: dim_city,
@@ -187,14 +226,15 @@ def migrate(
 ) -> None:
     """Migrate the shop's three JSON exports into the warehouse, and store the load's audit.
 
-    The raw, clean and combined layers hold passwords and phones in clear, so they are stored only
-    with `keep_unmasked`. Raises `StepFailed` at the first error. `Mode.RESUME` carries on from
-    there, and no longer needs the files once final staging is stored.
+    The nested, clean and combined layers hold passwords and phones in clear, so they are stored
+    only with `keep_unmasked`. Raises `StepFailed` at the first error. `Mode.RESUME` carries on from
+    there, and no longer needs the files once final staging is stored. `Mode.APPEND` skips the cart
+    lines that are loaded already.
     """
-    unmasked = (*shop.RAW.values(), *shop.CLEAN.values(), shop.COMBINED) if keep_unmasked else ()
+    unmasked = (*shop.NESTED.values(), *shop.CLEAN.values(), shop.COMBINED) if keep_unmasked else ()
     load = Load.begin(warehouse, mode, staging=(*unmasked, FINAL), targets=TARGETS)
     if keep_unmasked:
-        clean = (shop.land_feed(load, feed, getattr(files, feed)) for feed in shop.RAW)
+        clean = (shop.land_feed(load, feed, files) for feed in shop.NESTED)
         sides = Sides.of_clean(*clean)
         load.stage(shop.COMBINED, lambda: shop.combined_staging(sides))
         load_tables(load, lambda: sides)
@@ -208,48 +248,60 @@ def load_extracts(extracts: ShopExtracts, warehouse: Warehouse) -> None:
     load_tables(load, lambda: Sides.of(extracts))
 
 
+def append_delivery(sides: Sides, warehouse: Warehouse) -> None:
+    """Migrate a later delivery whose products, lines and users are tables already."""
+    load_tables(Load.begin(warehouse, Mode.APPEND, targets=TARGETS), lambda: sides)
+
+
 def load_tables(load: Load, sides: Callable[[], Sides]) -> None:
     """Store final staging, the dimensions, the headers and the junction rows, in that order."""
-    staging = stage_final(load, sides)
-    load_dimensions(load, staging)
-    load_headers(load, staging)
+    spark, resuming = load.warehouse.spark, FINAL in load.finished
+    tidy_sides = cache(lambda: _stage_sides(load, sides()))
+    staging = stage_final(load, tidy_sides)
+    # Staging repeats a product's description on each of its lines; the product's side has it once.
+    placeholders = staging.where("product_id = 0")
+    products = staging if resuming else stack([tidy_sides().products, placeholders])
     concurrently(
-        load.warehouse.spark,
-        lambda: load.fill(FACT_SALE_PRODUCT, lambda: fact_sale_product(staging)),
-        lambda: fill_staging_keys(load),
+        spark,
+        lambda: load_dimensions(load, products, DIM_PRODUCT),
+        lambda: load_dimensions(load, staging, DIM_CITY, DIM_CUSTOMER, DIM_DATE),
     )
+    load_headers(load, staging)
+    concurrently(spark, lambda: _load_lines(load, staging), lambda: fill_staging_keys(load))
     load.store_audit()
 
 
-def stage_final(load: Load, sides: Callable[[], Sides]) -> DataFrame:
+def stage_final(load: Load, tidy_sides: Callable[[], Sides]) -> DataFrame:
     """Store final staging with room for its keys, and return it without them."""
-    staging = load.stage(FINAL, lambda: shop.final_staging(sides()))
+    staging = load.stage(FINAL, lambda: shop.final_staging(tidy_sides()))
     load.warehouse.add_columns(FINAL, dict.fromkeys(STAGING_KEYS, "string"))
     return staging.drop(*STAGING_KEYS)
 
 
 def load_dimensions(load: Load, staging: DataFrame, *tables: Table) -> None:
     """Store the given dimensions, by default all four, from the staged values that they need."""
-
-    def fill(table: Table) -> None:
-        load.fill(table, lambda: DIMENSION_BUILDERS[table.name](staging))
-
-    concurrently(load.warehouse.spark, *(partial(fill, table) for table in tables or DIMENSIONS))
+    fills = (
+        partial(_fill, load, table, partial(DIMENSION_BUILDERS[table.name], staging))
+        for table in tables or DIMENSIONS
+    )
+    concurrently(load.warehouse.spark, *fills)
 
 
 def load_headers(load: Load, staging: DataFrame) -> None:
     """Store the sale header fact."""
     table = load.warehouse.layout(FACT_SALE)
-    load.fill(table, lambda: fact_sale(sale_headers(staging), table))
+    _fill(load, table, lambda: fact_sale(sale_headers(staging), table))
 
 
 def fill_staging_keys(load: Load) -> None:
     """Write all four keys onto stored staging, once the rows that they name are stored.
 
-    This load made those rows from this staging, so the keys are derived and nothing is shuffled.
+    Unless it appends, this load made those rows, so the keys are derived and nothing is shuffled.
     """
 
     def write() -> int:
+        if load.mode is Mode.APPEND:
+            return backfill_staging_keys(load.warehouse)
         keys = {
             "product_key": DIM_PRODUCT.derive_key(),
             "customer_key": DIM_CUSTOMER.derive_key(),
@@ -261,15 +313,16 @@ def fill_staging_keys(load: Load) -> None:
     load.step("staging_keys", write, audited=False)
 
 
-def backfill_staging_keys(warehouse: Warehouse) -> None:
-    """Copy the stored dimensions' keys onto stored staging, whoever handed those keys out.
+def backfill_staging_keys(warehouse: Warehouse) -> int:
+    """Copy the keys of the stored members and headers onto staging, whoever handed them out.
 
     Unmatched rows keep their key, and a row that matches several members fails the job.
     """
     staging = warehouse.read(FINAL)
-    for table in (DIM_PRODUCT, DIM_CUSTOMER, DIM_DATE):
-        staging = update_from(staging, warehouse.read(table.name), table.grain, [table.key])
-    warehouse.replace(FINAL, staging)
+    for table in (DIM_PRODUCT, DIM_CUSTOMER, DIM_DATE, FACT_SALE):
+        if warehouse.exists(table.name):
+            staging = update_from(staging, warehouse.read(table.name), table.identity, [table.key])
+    return warehouse.replace(FINAL, staging)
 
 
 def read_customers(warehouse: Warehouse) -> DataFrame:
@@ -316,6 +369,37 @@ def preview_purchases(extracts: ShopExtracts) -> DataFrame:
     return _with_header_dates(bought, ["sales_id", "customer_id"])
 
 
+def _stage_sides(load: Load, sides: Sides) -> Sides:
+    """The tidied sides of what is new in a delivery, whose lines are noted in `NEW_LINES`."""
+    warehouse = load.warehouse
+    masters = {name: shop.tidy(getattr(sides, name)).distinct() for name in ("products", "users")}
+    sides = replace(sides, **masters).materialized()
+    if load.mode is Mode.APPEND:
+        sides = replace(sides, lines=materialize(unloaded_lines(warehouse, sides.lines)))
+    lines, _ = concurrently(
+        warehouse.spark,
+        lambda: materialize(shop.tidy(sides.lines).distinct()),
+        lambda: warehouse.replace(NEW_LINES, loadable_lines(sides)),
+    )
+    return replace(sides, lines=lines)
+
+
+def _fill(load: Load, table: Table, rows: Callable[[], DataFrame]) -> None:
+    appending = load.mode is Mode.APPEND
+    load.fill(table, lambda: as_stored(load.warehouse, table, rows()) if appending else rows())
+
+
+def _load_lines(load: Load, staging: DataFrame) -> None:
+    """Store the junction rows, and then count their cart lines as loaded."""
+    warehouse = load.warehouse
+    adding = load.mode is Mode.APPEND and warehouse.exists(LOADED_LINES)
+    # A new line may be staged just like a loaded one, as when its quantity is null instead of 0.
+    salt = warehouse.read(LOADED_LINES).count() if adding else 0
+    _fill(load, FACT_SALE_PRODUCT, lambda: fact_sale_product(staging, salt=salt))
+    store = warehouse.append if adding else warehouse.replace
+    load.step(LOADED_LINES, lambda: store(LOADED_LINES, warehouse.read(NEW_LINES)), audited=False)
+
+
 def _with_header_dates(lines: DataFrame, sale: Sequence[str]) -> DataFrame:
     """Give all lines of a `sale` its earliest date. Only the few sales with several are joined."""
     lines = materialize(lines)

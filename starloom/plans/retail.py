@@ -11,8 +11,9 @@ from starloom.operators.dedup import keep_first, latest_change
 from starloom.operators.joins import lookup
 from starloom.plans.loading import Load, Mode
 from starloom.sources.extracts import SCHEMAS, RetailExtracts, RetailFiles
-from starloom.sources.files import ROW_LABEL, read_csv
+from starloom.sources.files import ROW_LABEL, SOURCE_FILE, read_csv
 from starloom.sources.tables import Table
+from starloom.sources.warehouse import Warehouse
 
 RAW_CUSTOMERS = "raw_stg_dim_customer"
 RAW_PRODUCTS = "raw_stg_dim_product"
@@ -54,7 +55,7 @@ def stage_files(load: Load, files: RetailFiles) -> RetailExtracts:
     """Store the CSV files unchanged as raw staging: customers, products, then transactions."""
 
     def read(path: str, extract: str) -> DataFrame:
-        options = dict(multiline=files.multiline, missing=files.missing)
+        options = dict(multiline=files.multiline, missing=files.missing, file_column=SOURCE_FILE)
         return read_csv(load.warehouse.spark, path, SCHEMAS[extract], **options)
 
     customers = load.stage(RAW_CUSTOMERS, lambda: read(files.customers, "retail_customers"))
@@ -82,9 +83,14 @@ def transaction_rows(transactions: DataFrame) -> DataFrame:
     return timed.drop("timestamp").withColumnsRenamed(_WAREHOUSE_NAMES)
 
 
+def arrival(rows: DataFrame) -> list[str]:
+    """The columns that order exported rows: their label, then their file if they name one."""
+    return [name for name in (ROW_LABEL, SOURCE_FILE) if name in rows.columns]
+
+
 def first_per(rows: DataFrame, *keys: str) -> DataFrame:
     """The row that arrived first for each key."""
-    return keep_first(rows, keys, [ROW_LABEL])
+    return keep_first(rows, keys, arrival(rows))
 
 
 def first_transactions(transactions: DataFrame, *, check_all: bool = False) -> DataFrame:
@@ -112,7 +118,7 @@ def members(rows: DataFrame, table: Table) -> DataFrame:
 
 def after_stored(keyed: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
     """Keyed members of a later delivery, leaving the primary `stored` member of each id primary."""
-    incumbent = F.col(table.key).alias("_primary_key")
+    incumbent = table.derive_key().alias("_primary_key")
     rows = lookup(keyed, stored.where(IS_PRIMARY), table.grain[:1], [incumbent], match_nulls=True)
     is_primary = F.expr(f"coalesce({table.key} = _primary_key, {IS_PRIMARY})")
     return rows.withColumn(IS_PRIMARY, is_primary).drop("_primary_key")
@@ -128,7 +134,7 @@ def load_members(load: Load, table: Table, rows: Callable[[], DataFrame]) -> Dat
     """Fill the customer or product dimension; an appending load never moves an id's sales."""
     if load.mode is not Mode.APPEND:
         return load.fill(table, rows)
-    return load.fill(table, lambda: after_stored(rows(), load.warehouse.read(table.name), table))
+    return load.fill(table, lambda: after_stored(rows(), _marked(load.warehouse, table), table))
 
 
 def dim_product(products: DataFrame) -> DataFrame:
@@ -188,8 +194,18 @@ def priced_facts(extracts: RetailExtracts) -> DataFrame:
 
 
 def _with_primary(chosen: DataFrame, rows: DataFrame, table: Table) -> DataFrame:
-    """Mark those `chosen` from `rows` that are the first row of their id."""
-    natural_id, flag = table.grain[0], F.lit(True).alias(IS_PRIMARY)
-    firsts = rows.groupBy(natural_id).agg(F.min(ROW_LABEL).alias(ROW_LABEL))
-    marked = lookup(chosen, firsts, [ROW_LABEL, natural_id], [flag], match_nulls=True)
+    """Mark the one of those `chosen` from `rows` that has the grain of its id's first row."""
+    firsts = keep_first(rows, table.grain[:1], [*arrival(rows), *table.grain[1:]])
+    marked = lookup(chosen, firsts, table.grain, [F.lit(True).alias(IS_PRIMARY)], match_nulls=True)
     return marked.fillna({IS_PRIMARY: False})
+
+
+def _marked(warehouse: Warehouse, table: Table) -> DataFrame:
+    """The stored members. If another loader left them unmarked, each id's least key is primary."""
+    warehouse.add_columns(table.name, {IS_PRIMARY: "boolean"})
+    stored = warehouse.read(table.name)
+    if not stored.where(F.isnull(IS_PRIMARY)).isEmpty():
+        order = F.struct(~F.col(IS_PRIMARY).eqNullSafe(True), table.key)
+        ranked = stored.withColumn(ROW_LABEL, order).drop(IS_PRIMARY)
+        warehouse.replace(table.name, _with_primary(ranked, ranked, table).drop(ROW_LABEL))
+    return warehouse.read(table.name)

@@ -1,4 +1,4 @@
-"""The shop's staging layers: raw, clean, combined and final.
+"""The shop's staging layers: nested, clean, combined and final.
 
 Combined staging sets each product beside its cart lines and their users, and keeps unsold products
 and users who bought nothing. Final staging is the same, typed, filled, masked and without repeats.
@@ -18,10 +18,10 @@ from starloom.operators.reshape import explode_records, flatten, stack, with_bla
 from starloom.plans.loading import Load
 from starloom.session import concurrently
 from starloom.sources.extracts import CART_JSON, SCHEMAS, ShopExtracts, ShopFiles
-from starloom.sources.files import read_ndjson
+from starloom.sources.files import read_ndjson, widened
 from starloom.sources.scratch import materialize, spread
 
-RAW = {"products": "prod_data_raw", "carts": "sales_data_raw", "users": "user_data_raw"}
+NESTED = {"products": "prod_data_nested", "carts": "sales_data_nested", "users": "user_data_nested"}
 CLEAN = {"products": "prod_data_clean", "carts": "sales_data_clean", "users": "user_data_clean"}
 COMBINED = "stg_table_initial"
 SOLD_ONLY = "stg_table_sold"
@@ -71,22 +71,29 @@ CAPITALIZED = ("first_name", "last_name", "street")
 SECRETS = ("password", "phone")
 FINAL_COLUMNS = tuple(FINAL_NAMES.get(name, name) for name in COMBINED_COLUMNS)
 
+# Stands for a product's description, which may be very long, wherever rows are only told apart.
+DESCRIPTION_HASH = "description_hash"
+
 # The ids on which the sides meet. They are never filled, so a null id keeps matching nothing.
 JOIN_IDS = ("productid", "userid")
 
 
-def read_feed(spark: SparkSession, feed: str, path: str) -> DataFrame:
-    """Read the JSON export of one feed: products, carts or users. Names become lower case."""
-    schema = SCHEMAS[f"shop_{feed}"]
-    records = read_ndjson(spark, path, CART_JSON if feed == "carts" else schema)
-    return records.toDF(*schema.names).withColumns(
-        {field.name: F.col(field.name).cast(field.dataType) for field in schema}
-    )
+def read_feed(spark: SparkSession, feed: str, files: ShopFiles) -> DataFrame:
+    """Read the JSON export of one feed: products, carts or users. Known names become lower case."""
+    path, declared = getattr(files, feed), SCHEMAS[f"shop_{feed}"]
+    schema, spelled = declared, CART_JSON if feed == "carts" else declared
+    if files.detect_schema:
+        detected = read_ndjson(spark, path).schema
+        schema, spelled = widened(schema, detected), widened(spelled, detected)
+    records = read_ndjson(spark, path, spelled)
+    retyped = {name: F.col(name).cast(schema[name].dataType) for name in declared.names}
+    return records.toDF(*schema.names).withColumns(retyped)
 
 
 def read_files(spark: SparkSession, files: ShopFiles) -> ShopExtracts:
-    """Read the JSON exports of all three feeds."""
-    return ShopExtracts(**{feed: read_feed(spark, feed, getattr(files, feed)) for feed in RAW})
+    """Read the JSON exports of all three feeds, with the carts' dates as ISO text."""
+    feeds = {feed: _with_iso_dates(read_feed(spark, feed, files), feed, files) for feed in NESTED}
+    return ShopExtracts(**feeds)
 
 
 def clean_products(products: DataFrame) -> DataFrame:
@@ -108,10 +115,10 @@ def clean_users(users: DataFrame) -> DataFrame:
 _CLEANERS = {"products": clean_products, "carts": clean_cart_lines, "users": clean_users}
 
 
-def land_feed(load: Load, feed: str, path: str) -> DataFrame:
-    """Store one feed's export as its nested raw table and its flat clean one; return the latter."""
-    raw = load.stage(RAW[feed], lambda: read_feed(load.warehouse.spark, feed, path))
-    return load.stage(CLEAN[feed], lambda: _CLEANERS[feed](raw))
+def land_feed(load: Load, feed: str, files: ShopFiles) -> DataFrame:
+    """Store one feed's export as its nested table and its flat clean one; return the latter."""
+    nested = load.stage(NESTED[feed], lambda: read_feed(load.warehouse.spark, feed, files))
+    return load.stage(CLEAN[feed], lambda: _CLEANERS[feed](_with_iso_dates(nested, feed, files)))
 
 
 def tidy(rows: DataFrame) -> DataFrame:
@@ -124,7 +131,7 @@ def tidy(rows: DataFrame) -> DataFrame:
 
 def product_side(clean: DataFrame) -> DataFrame:
     """Clean products as a side of the staging join."""
-    return clean.selectExpr("*", "id AS productid").withColumnRenamed("id", "product_id")
+    return clean.selectExpr("id AS product_id", *PRODUCT_COLUMNS[1:], "id AS productid")
 
 
 def line_side(clean: DataFrame) -> DataFrame:
@@ -134,7 +141,7 @@ def line_side(clean: DataFrame) -> DataFrame:
 
 def user_side(clean: DataFrame) -> DataFrame:
     """Clean users as a side of the staging join."""
-    return clean.selectExpr("*", "id AS userid").withColumnRenamed("id", "customer_id")
+    return clean.selectExpr("id AS customer_id", *USER_COLUMNS[1:], "id AS userid")
 
 
 @dataclass(frozen=True)
@@ -205,20 +212,20 @@ def sold_only_staging(sides: Sides) -> DataFrame:
     return sides.sold(known_users_only=True).select(*COMBINED_COLUMNS)
 
 
-def final_staging(sides: Sides) -> DataFrame:
-    """The distinct rows of `tidy(combined_staging(sides))`, without shuffling that wide table.
+def final_staging(tidy_sides: Sides) -> DataFrame:
+    """The distinct rows of tidied combined staging, without shuffling that wide table.
 
-    Each side is tidied on its own: a user is capitalized and masked once instead of once per
+    Each side was tidied on its own: a user is capitalized and masked once instead of once per
     purchase, and copies of a product, line or user merge before they can multiply.
+    The `FINAL_COLUMNS` are followed by `DESCRIPTION_HASH`.
     """
-    tidy_sides = sides.tidy().materialized()
-    sold = replace(tidy_sides, lines=spread(tidy_sides.lines)).sold()
-    return _merged(sold, tidy_sides.left_over())
+    sides = _with_description_hash(tidy_sides)
+    return _merged(replace(sides, lines=spread(sides.lines)).sold(), sides.left_over())
 
 
 def final_sales(tidy_sides: Sides) -> DataFrame:
     """Just the rows of final staging that stem from a cart line."""
-    return _merged(tidy_sides.sold())
+    return _merged(_with_description_hash(tidy_sides).sold())
 
 
 def staged_products(tidy_sides: Sides) -> DataFrame:
@@ -245,11 +252,24 @@ def possible_buyers(tidy_users: DataFrame) -> DataFrame:
     return buyers.withColumn("sale_date", F.lit(None).cast("date"))
 
 
+def _with_iso_dates(records: DataFrame, feed: str, files: ShopFiles) -> DataFrame:
+    if feed != "carts" or not files.time_format:
+        return records
+    return records.withColumn("date", parse_time(F.col("date"), files.time_format).cast("string"))
+
+
+def _with_description_hash(sides: Sides) -> Sides:
+    # A filled description gets the same 0 as the absent product of an idle user.
+    hashed = F.when(F.col("description") != MISSING_TEXT, F.xxhash64("description")).otherwise(0)
+    return replace(sides, products=sides.products.withColumn(DESCRIPTION_HASH, hashed))
+
+
 def _merged(sold: DataFrame, *left_over: DataFrame) -> DataFrame:
     # Distinct sides give distinct rows, except where an id of 0 may also be a filled null.
     certain = F.expr("productid != 0 AND coalesce(customer_id, 0) != 0")
-    doubtful = _fill_absent(stack([sold.where(~certain), *left_over])).select(*FINAL_COLUMNS)
-    return sold.where(certain).select(*FINAL_COLUMNS).unionByName(doubtful.distinct())
+    columns = (*FINAL_COLUMNS, DESCRIPTION_HASH)
+    doubtful = _fill_absent(stack([sold.where(~certain), *left_over])).select(*columns)
+    return sold.where(certain).select(*columns).unionByName(doubtful.distinct())
 
 
 def _blank_if_any(rows: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.times import calendar_attributes, month_label
-from starloom.operators.joins import lookup, update_from
+from starloom.operators.joins import having, lookup, update_from
+from starloom.operators.merge import with_stored_keys
 from starloom.plans import retail
 from starloom.plans.loading import Load, Mode
 from starloom.plans.retail import CUSTOMER_GRAIN, DIM_PRODUCT, RAW_TABLES
@@ -126,6 +127,13 @@ def fact_rows(warehouse: Warehouse, transactions: DataFrame, fact: Table = FACT)
     return fact.keyed(linked.withColumns(dates))
 
 
+def later_fact_rows(warehouse: Warehouse, transactions: DataFrame, fact: Table) -> DataFrame:
+    """`fact_rows` for a batch whose times the calendar may hold under another loader's keys."""
+    times = transactions.selectExpr("transaction_time AS transaction_date").distinct()
+    calendar = having(warehouse.read(DIM_DATE.name), times, DIM_DATE.grain, match_nulls=True)
+    return with_stored_keys(fact_rows(warehouse, transactions, fact), DIM_DATE, calendar)
+
+
 def migrate(
     files: RetailFiles,
     warehouse: Warehouse,
@@ -158,14 +166,24 @@ def load_geography(load: Load, customers: DataFrame) -> None:
     concurrently(
         load.warehouse.spark,
         lambda: load.fill(DIM_COUNTRY, lambda: dim_country(customers)),
-        lambda: load.fill(DIM_CITY, lambda: dim_city(customers)),
+        lambda: load.fill(DIM_CITY, lambda: dim_city(customers), DIM_COUNTRY),
     )
 
 
 def load_customers(load: Load, customers: DataFrame) -> None:
-    """Store the geography, then the customers who live there."""
+    """Store the geography, then the customers who live there. A stored id keeps its home."""
+
+    def members() -> DataFrame:
+        rows = dim_customer(customers)
+        if load.mode is not Mode.APPEND:
+            return rows
+        rows = with_stored_keys(rows, DIM_CITY, load.warehouse.read(DIM_CITY.name))
+        homes = load.warehouse.read(DIM_CUSTOMER.name).groupBy("customer_id")
+        homes = homes.agg(F.min(DIM_CITY.key).alias(DIM_CITY.key))
+        return update_from(rows, homes, ["customer_id"], [DIM_CITY.key])
+
     load_geography(load, customers)
-    retail.load_members(load, DIM_CUSTOMER, lambda: dim_customer(customers))
+    retail.load_members(load, DIM_CUSTOMER, members)
 
 
 def load_tables(load: Load, staged: RetailExtracts) -> None:
@@ -179,7 +197,7 @@ def load_tables(load: Load, staged: RetailExtracts) -> None:
     )
     first = retail.first_per(transactions, "transaction_id")
     fact = load.warehouse.layout(FACT)
-    load.fill(fact, lambda: fact_rows(load.warehouse, first, fact))
+    load.fill(fact, lambda: fact_rows(load.warehouse, first, fact), DIM_DATE)
 
 
 def link_cities_by_name(warehouse: Warehouse, customers: DataFrame) -> DataFrame:

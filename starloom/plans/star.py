@@ -64,6 +64,7 @@ LINKS = ((FACT, DIM_CUSTOMER), (FACT, DIM_PRODUCT))
 MEASURES = ("transaction_id", "transaction_date", "quantity", "transaction_price", "sales")
 _OF_CUSTOMER = (*retail.CUSTOMER_GRAIN, "city", "country", "age", "gender")
 _OF_PRODUCT = ("product_id", "product_name", "category")
+SALES_COLUMNS = (FACT.key, *MEASURES, *_OF_CUSTOMER, *_OF_PRODUCT)
 
 
 def dim_customer(customers: DataFrame) -> DataFrame:
@@ -129,7 +130,7 @@ def load_tables(load: Load, staged: RetailExtracts, trial_rows: int | None = Non
     customers, products = load_dimensions(load, staged)
     transactions = staged.transactions
     if trial_rows is not None:
-        transactions = transactions.orderBy(ROW_LABEL).limit(trial_rows)
+        transactions = transactions.orderBy(retail.arrival(transactions)).limit(trial_rows)
     fact = load.warehouse.layout(FACT)
     first = retail.first_transactions(transactions, check_all=True)
     load.fill(fact, lambda: fact_rows(retail.link(first, customers, products), fact))
@@ -189,8 +190,7 @@ def with_members(warehouse: Warehouse, keyed: DataFrame) -> DataFrame:
 
 def read_sales(warehouse: Warehouse) -> DataFrame:
     """One row per stored fact, beside the members that its keys name."""
-    sales = with_members(warehouse, warehouse.read(FACT.name))
-    return sales.select(FACT.key, *MEASURES, *_OF_CUSTOMER, *_OF_PRODUCT)
+    return with_members(warehouse, warehouse.read(FACT.name)).select(*SALES_COLUMNS)
 
 
 def preview_sales(extracts: RetailExtracts) -> DataFrame:
@@ -205,6 +205,18 @@ def preview_product_sales(extracts: RetailExtracts) -> DataFrame:
     return _dated_facts(extracts).select(*MEASURES, *_OF_PRODUCT)
 
 
+def preview_links(extracts: RetailExtracts) -> DataFrame:
+    """The measures of the fact after a migration, with `true` for each key that it would have."""
+    customers = retail.customer_rows(extracts.customers).select("customer_id").distinct()
+    products = retail.first_per(retail.product_rows(extracts.products), "product_id")
+    linked = retail.link(
+        retail.first_transactions(extracts.transactions),
+        customers.withColumns(dict.fromkeys(("customer_key", IS_PRIMARY), F.lit(True))),
+        products.withColumns(dict.fromkeys(("product_key", IS_PRIMARY), F.lit(True))),
+    )
+    return fact_rows(linked).drop(FACT.key)
+
+
 def _dated_facts(extracts: RetailExtracts) -> DataFrame:
     day = F.col("transaction_time").cast("date")
     return retail.priced_facts(extracts).withColumn("transaction_date", day)

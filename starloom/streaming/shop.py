@@ -52,17 +52,19 @@ def follow_carts(
 ) -> StreamingQuery:
     """Keep the dates, the headers and the junction rows loaded, in that order.
 
-    A line that is already stored is recognized by its key. A later cart with a used id and
-    customer adds its lines to the stored header, which takes the earlier of the two dates.
+    A line that is already loaded is skipped, also after its product or user has changed. A later
+    cart with a used id and customer adds its lines to the stored header, which takes the earlier of
+    the two dates.
     """
     table = warehouse.layout(FACT_SALE)
     junction_rows = replace(FACT_SALE_PRODUCT.with_columns(**_SALE_ID), rising="sales_id")
     warehouse.add_columns(junction_rows.name, _SALE_ID)
 
     def apply(batch: DataFrame, _: int) -> None:
-        lines = shop.tidy(shop.line_side(shop.clean_cart_lines(batch))).distinct()
-        sides = Sides(warehouse.read(PRODUCTS), lines, warehouse.read(USERS))
-        staged = materialize(shop.final_sales(sides))
+        lines = junction.unloaded_lines(warehouse, shop.line_side(shop.clean_cart_lines(batch)))
+        sides = Sides(warehouse.read(PRODUCTS), materialize(lines), warehouse.read(USERS))
+        tidy_sides = replace(sides, lines=shop.tidy(sides.lines).distinct())
+        staged = materialize(shop.final_sales(tidy_sides))
         insert_missing(warehouse, DIM_DATE, junction.dim_date(staged))
 
         dated = table.with_columns(sale_date="date")
@@ -71,6 +73,7 @@ def follow_carts(
         stored = lookup(warehouse.read(table.name), dates, ["date_key"], ["sale_date"])
         upsert(warehouse, table, headers, Precedence(("sale_date",), lowest_wins=True), stored)
         insert_missing(warehouse, junction_rows, junction.fact_sale_product(staged, junction_rows))
+        warehouse.append(junction.LOADED_LINES, junction.loadable_lines(sides))
 
     return start(warehouse, table.name, carts, apply, every)
 

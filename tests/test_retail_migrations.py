@@ -7,9 +7,9 @@ from starloom.definitions import definition
 from starloom.plans import previews, retail, snowflake, star
 from starloom.plans.loading import Load, StepFailed
 from starloom.quality.integrity import key_census, verify
-from starloom.sources.extracts import RetailExtracts
+from starloom.sources.extracts import RetailExtracts, RetailFiles
 from starloom.sources.warehouse import TableExistsError
-from tests.samples import CUSTOMERS, TRANSACTION_HEADER, TRANSACTIONS, retail_files
+from tests.samples import CUSTOMERS, PRODUCTS, TRANSACTION_HEADER, TRANSACTIONS, retail_files
 from tests.support import assert_matches_sql, files_of, reopened, rows_of, stopping
 
 
@@ -98,6 +98,26 @@ def test_a_second_load_needs_a_mode(warehouse, tmp_path, by_month):
     assert rows_of(sales, "transaction_id", "last_name") == [("X1", "Hale"), ("X5", "Lima")]
 
 
+def test_files_whose_labels_all_start_at_zero_give_one_primary_member(warehouse, tmp_path):
+    retail_files(tmp_path / "a")
+    retail_files(
+        tmp_path / "b",
+        products=PRODUCTS.replace("Kettle,Home,20", "Boiler,Home,99"),
+        transactions=TRANSACTIONS.replace(":00,2", ":00,7"),
+    )
+    paths = (f"{tmp_path}/*/{name}.csv" for name in ("customers", "products", "sales"))
+    star.migrate(RetailFiles(*paths), warehouse)
+    sales = rows_of(star.read_sales(warehouse), "transaction_id", "sales")
+    assert sales == [("X1", 40.0), ("X2", 30.0), ("X3", None), ("X4", 60.0)]
+
+
+def test_no_step_starts_after_one_has_failed(warehouse):
+    load = Load.begin(warehouse)
+    for name, write in (("first", lambda: 1 // 0), ("second", lambda: pytest.fail("started"))):
+        with pytest.raises(StepFailed, match="Step first failed"):
+            load.step(name, write)
+
+
 def test_staging_stops_at_the_first_missing_file(warehouse, tmp_path):
     files = replace(retail_files(tmp_path), products=str(tmp_path / "absent.csv"))
     with pytest.raises(StepFailed) as failure:

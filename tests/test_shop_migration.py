@@ -1,9 +1,11 @@
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.definitions import definition
 from starloom.plans import junction, previews, queries, shop
@@ -16,10 +18,12 @@ from tests.samples import shop_files
 from tests.support import (
     assert_matches_sql,
     files_of,
+    frame,
     reopened,
     rows_of,
     run_sql,
     stopping,
+    with_foreign_keys,
 )
 
 
@@ -57,23 +61,63 @@ def test_warehouse_from_json(warehouse, tmp_path):
     assert rows_of(added, "table_name") == [(shop.FINAL,)]
 
 
+def test_an_append_skips_resent_lines_and_links_by_stored_keys(spark, warehouse, tmp_path):
+    files = shop_files(tmp_path)
+    junction.migrate(files, warehouse)
+    with_foreign_keys(warehouse, junction.TARGETS)
+    before = rows_of(junction.read_sale_lines(warehouse))
+
+    first = shop.read_files(spark, files)
+    products = first.products.withColumn("rating", F.expr("struct(1d AS rate, 5L AS count)"))
+    later = [(1, 1, "2020-03-02", [(3, 0)]), (8, 2, "2020-01-02", [(1, 1)])]
+    carts = first.carts.union(frame(spark, "shop_carts", later))
+    sides = Sides.of(ShopExtracts(products, carts, first.users.withColumn("email", F.lit("new"))))
+    junction.append_delivery(sides, warehouse)
+    lines = junction.read_sale_lines(warehouse)
+    assert rows_of(lines.where("stock != 5")) == before
+    assert rows_of(lines.where("stock = 5"), "sales_id", "first_name", "product_name") == [
+        (1, "Mary-Jane", "Rug"),
+        (8, "Bo", "Kettle"),
+    ]
+    assert [warehouse.read(table.name).count() for table in junction.TARGETS] == [4, 3, 3, 4, 3, 6]
+    staged = warehouse.read(shop.FINAL).where(junction.IS_SALE)
+    assert set(rows_of(staged, "sale_key")) < set(rows_of(warehouse.read("fact_sale"), "sale_key"))
+
+    # A missing quantity is staged as 0, but it makes another line than the 0 that is loaded.
+    lines = sides.lines.withColumn("quantity", F.nullif("quantity", F.lit(0)))
+    junction.append_delivery(replace(sides, lines=lines), warehouse)
+    assert warehouse.read("fact_sale_product").select("product_sale_key").distinct().count() == 7
+    verify(warehouse, junction.LINKS)
+
+
+def test_new_fields_and_another_time_format_reach_the_clean_table(warehouse, tmp_path):
+    files = replace(shop_files(tmp_path), detect_schema=True, time_format="yyyy-MM-dd HH:mm")
+    cart = '{"date":"2024-01-06 10:00","coupon":"A","products":[{"productId":2,"gift":true}]}'
+    Path(files.carts).write_text(cart)
+    clean = shop.land_feed(Load.begin(warehouse), "carts", files)
+    shown = rows_of(clean, "userid", "productid", "date", "coupon", "gift")
+    assert shown == [(None, 2, date(2024, 1, 6), "A", True)]
+    assert rows_of(warehouse.read("sales_data_nested"), "date") == [("2024-01-06 10:00",)]
+
+
 def test_unmasked_layers_are_stored_on_request(warehouse, tmp_path):
     junction.migrate(shop_files(tmp_path), warehouse, keep_unmasked=True)
-    sizes = {"sales_data_raw": 5, "sales_data_clean": 8, shop.COMBINED: 8, shop.FINAL: 7}
+    sizes = {"sales_data_nested": 5, "sales_data_clean": 8, shop.COMBINED: 8, shop.FINAL: 7}
     assert {name: warehouse.read(name).count() for name in sizes} == sizes
 
 
 def test_a_feed_is_not_landed_twice(warehouse, tmp_path):
-    path = shop_files(tmp_path).products
-    assert shop.land_feed(Load.begin(warehouse), "products", path).count() == 3
-    with pytest.raises(StepFailed, match="prod_data_raw already exists"):
-        shop.land_feed(Load.begin(warehouse), "products", path)
+    files = shop_files(tmp_path)
+    assert shop.land_feed(Load.begin(warehouse), "products", files).count() == 3
+    with pytest.raises(StepFailed, match="prod_data_nested already exists"):
+        shop.land_feed(Load.begin(warehouse), "products", files)
 
 
 def test_an_unreadable_date_fails_the_clean_table(warehouse, tmp_path):
-    (tmp_path / "carts.json").write_text('{"id":1,"date":"soon"}')
+    files = shop_files(tmp_path)
+    Path(files.carts).write_text('{"id":1,"date":"soon"}')
     with pytest.raises(StepFailed, match="(?s)sales_data_clean.*Unreadable timestamp: soon"):
-        shop.land_feed(Load.begin(warehouse), "carts", str(tmp_path / "carts.json"))
+        shop.land_feed(Load.begin(warehouse), "carts", files)
 
 
 def test_clean_tables_match_their_definitions(spark, awkward_dir):
@@ -96,7 +140,7 @@ def test_combined_staging_equals_the_plain_outer_joins(spark, awkward_dir):
 def test_final_staging_equals_tidying_the_combined_table(spark, awkward_dir):
     sides = Sides.of(ShopExtracts.read(spark, awkward_dir))
     plainly = shop.tidy(shop.combined_staging(sides)).distinct()
-    assert rows_of(shop.final_staging(sides)) == rows_of(plainly)
+    assert rows_of(shop.final_staging(sides.tidy()), *shop.FINAL_COLUMNS) == rows_of(plainly)
 
 
 def test_stored_lines_and_keys_are_sound(spark, warehouse, awkward_dir):
@@ -115,7 +159,7 @@ def test_stored_lines_and_keys_are_sound(spark, warehouse, awkward_dir):
     named_headers = staging.where("sale_key IS NOT NULL").select("sale_key", "sales_id").distinct()
     assert rows_of(named_headers) == rows_of(warehouse.read("fact_sale"), "sale_key", "sales_id")
     derived = rows_of(staging)
-    warehouse.replace(shop.FINAL, staging.drop("product_key", "customer_key", "date_key"))
+    warehouse.replace(shop.FINAL, staging.drop(*junction.STAGING_KEYS))
     junction.backfill_staging_keys(warehouse)
     assert rows_of(warehouse.read(shop.FINAL)) == derived
 

@@ -7,6 +7,7 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from starloom.definitions import definition
 from starloom.ingest import json_landing
@@ -88,11 +89,12 @@ def test_a_stream_continues_a_migrated_snowflake(spark, warehouse, tmp_path):
     verify(warehouse, snowflake.LINKS)
 
 
-def test_a_stream_continues_the_migrated_shop(spark, warehouse, tmp_path):
+def test_a_stream_continues_the_migrated_shop_after_its_masters_changed(spark, warehouse, tmp_path):
     files = shop_files(tmp_path)
     junction.migrate(files, warehouse)
     exports = shop.read_files(spark, files)
-    shop_streams.load_masters(warehouse, exports.products, exports.users)
+    products = exports.products.withColumn("rating", F.expr("struct(1d AS rate, 5L AS count)"))
+    shop_streams.load_masters(warehouse, products, exports.users.withColumn("email", F.lit("new")))
     carts = [(1, 1, "2020-03-02", [(1, 2)]), (1, 1, "2020-02-02", [(3, 1)])]
     frame(spark, "shop_carts", carts).write.parquet(str(tmp_path / "inbox"))
     source = read_stream(spark, "shop_carts", str(tmp_path / "inbox"))
