@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.dedup import latest_change
-from starloom.operators.joins import lacking, lookup, update_from
-from starloom.operators.merge import insert_missing, upsert
+from starloom.operators.joins import having, lacking, lookup, update_from
+from starloom.operators.merge import Precedence, insert_missing, upsert
 from starloom.operators.ordered import cut_blocks, max_before, min_after, sum_before, with_running
 from starloom.operators.reshape import stack
 from starloom.plans import retail, snowflake, star
@@ -36,15 +36,28 @@ CUSTOMER_HISTORY = Table(
     grain=("customer_id", "valid_from"),
 )
 
+# The latest change of each member, and the latest move of each id, among all that were ever merged.
+# Against these a change that arrives late loses, just as it would within one delivery.
+_LATEST = Precedence(("changed_at", "update_id"), lowest_wins=False)
+_CHANGE_COLUMNS = dict(
+    change_key="string",
+    changed_at="timestamp_ntz",
+    update_id="bigint",
+    **{name: star.DIM_CUSTOMER.columns[name] for name in ("customer_id", *_STATE)},
+)
+LATEST_CHANGES = Table("customer_latest_changes", _CHANGE_COLUMNS, grain=CUSTOMER_GRAIN)
+LATEST_MOVES = Table("customer_latest_moves", _CHANGE_COLUMNS, grain=("customer_id",))
+
 
 def merge_changes(warehouse: Warehouse, updates: DataFrame) -> None:
     """Overwrite the star's customers with their latest change; a new id or name adds a member.
 
-    Keys stay and nothing is deleted. If no member differs, nothing is written.
+    Keys stay and nothing is deleted. If no member differs, the dimension isn't written.
     """
     table = star.DIM_CUSTOMER
     stored = warehouse.read(table.name)
-    members = retail.changed_members(retail.customer_rows(updates), stored, table)
+    changes = _in_force(warehouse, LATEST_CHANGES, updates)
+    members = retail.changed_members(changes, stored, table)
     upsert(warehouse, table, lacking(members, stored, [table.key, *ATTRIBUTES], match_nulls=True))
 
 
@@ -75,7 +88,7 @@ def merge_geography(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     added = materialize(lacking(named, warehouse.read(cities.name), [cities.key]))
     warehouse.append(cities.name, added)
 
-    moves = latest_change(retail.customer_rows(updates).where("city IS NOT NULL"), ["customer_id"])
+    moves = _in_force(warehouse, LATEST_MOVES, updates.where("city IS NOT NULL"))
     moves = moves.withColumn(cities.key, cities.derive_key())
     moved = update_from(warehouse.read(customers.name), moves, ["customer_id"], [cities.key])
     warehouse.replace(customers.name, moved)
@@ -113,3 +126,11 @@ def store_history(warehouse: Warehouse, customers: DataFrame, updates: DataFrame
     """Rebuild `CUSTOMER_HISTORY` from the export and the whole change log."""
     warehouse.define(CUSTOMER_HISTORY)
     warehouse.replace(CUSTOMER_HISTORY.name, history(customers, updates))
+
+
+def _in_force(warehouse: Warehouse, log: Table, updates: DataFrame) -> DataFrame:
+    """Merge updates into a log of latest changes, and return its rows for their grains."""
+    warehouse.define(log)
+    latest = materialize(log.keyed(latest_change(retail.customer_rows(updates), log.grain)))
+    upsert(warehouse, log, latest, _LATEST)
+    return having(warehouse.read(log.name), latest, [log.key])

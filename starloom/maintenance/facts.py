@@ -1,5 +1,6 @@
 """Correct the star's facts: restate months, link late members, and see sales as of their time."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -21,15 +22,17 @@ from starloom.sources.tables import Table
 from starloom.sources.warehouse import Warehouse
 
 
-def restate(warehouse: Warehouse, accepted: DataFrame) -> DataFrame:
-    """Upsert the last `accepted` line of each transaction id into the fact, keeping its key.
+def restate(
+    warehouse: Warehouse, accepted: DataFrame, order: Sequence[str] = ("line_id",)
+) -> DataFrame:
+    """Upsert the last `accepted` line, by `order`, of each id into the fact, keeping its key.
 
     In a fact stored by month, untouched months aren't rewritten. Returns per month the facts
     before, the rows that went out and in, and the facts, quantity and sales afterwards.
     """
     fact = warehouse.layout(star.FACT)
     named = accepted.where("transaction_id IS NOT NULL")
-    latest = keep_first(named, ["transaction_id"], [F.desc("line_id")])
+    latest = keep_first(named, ["transaction_id"], list(map(F.desc, order)))
     members = (warehouse.read(table.name) for table in (DIM_CUSTOMER, DIM_PRODUCT))
     winners = materialize(star.fact_rows(retail.link(latest, *members), fact))
 
@@ -107,22 +110,21 @@ def price_as_of(transactions: DataFrame, products: DataFrame, updates: DataFrame
     """
     facts = retail.first_transactions(transactions)
     facts = facts.select("transaction_id", "product_id", "transaction_time", "quantity")
-    facts = as_of(
+    listed = retail.first_per(retail.product_rows(products), "product_id")
+    listed = listed.selectExpr("product_id", "price", "price AS listed_price")
+    # Every state carries the listed price, so the facts need no join of their own for it.
+    changes = retail.product_rows(updates).where("product_id IS NOT NULL")
+    states = stack([listed, lookup(changes, listed, ["product_id"], ["listed_price"])])
+    priced = as_of(
         facts,
-        retail.product_rows(updates),
+        states.withColumnRenamed("price", "price_as_of"),
         "product_id",
         "transaction_time",
         since=["changed_at", "update_id"],
-        take=["update_id", "price"],
-    )
-    listed = retail.first_per(retail.product_rows(products), "product_id")
-    listed_price = F.col("price").alias("listed_price")
-    return lookup(facts, listed, ["product_id"], [listed_price], match_nulls=True).selectExpr(
-        "* EXCEPT (update_id, price)",
-        "if(update_id IS NULL, listed_price, price) AS price_as_of",
-        "update_id",
-        "quantity * price_as_of AS sales",
+        take=["listed_price", "price_as_of", "update_id"],
+        match_nulls=True,
     )
+    return priced.withColumn("sales", F.expr("quantity * price_as_of"))
 
 
 def customer_as_of(transactions: DataFrame, history: DataFrame) -> DataFrame:

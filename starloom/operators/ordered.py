@@ -101,15 +101,17 @@ def as_of(
     time: str,
     since: Sequence[str],
     take: Sequence[str],
+    *,
+    match_nulls: bool = False,
 ) -> DataFrame:
-    """Add the columns `take` of the state in force for each row's non-null `key` at its `time`.
+    """Add the columns `take` of the state in force for each row's `key` at its `time`.
 
     `since` names the time from which a state holds, then any tie-breakers; the greatest that isn't
     after `time` wins. A null time lies before all others. Rows and states are merged along one
     timeline instead of being paired, so a key with many of both costs their sum, not their product.
     """
     state = F.struct(F.struct(*since).alias("_since"), *take)
-    events = states.where(F.col(key).isNotNull()).select(
+    events = states.where(F.col(key).isNotNull() | F.lit(match_nulls)).select(
         key, F.col(since[0]).alias(time), state.alias("_state")
     )
     # Within an instant, states sort before rows. The hash lets a cut fall among equal times.

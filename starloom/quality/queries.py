@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.reshape import flatten, stack
-from starloom.plans import junction, previews, retail, shop, snowflake, star
+from starloom.plans import junction, previews, shop, snowflake, star
 from starloom.plans.shop import Sides
 from starloom.quality import cleaning, extracts, integrity, reconciliation
 from starloom.sources.extracts import RetailExtracts, ShopExtracts, read_extract
@@ -66,12 +66,7 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The star's fact against its source, month by month."""
     source = RetailExtracts.read(spark, data_dir)
-    linked = retail.link(
-        retail.first_transactions(source.transactions),
-        star.dim_customer(source.customers),
-        retail.dim_product(source.products),
-    )
-    return reconciliation.reconcile_months(source.transactions, star.fact_rows(linked))
+    return reconciliation.reconcile_months(source.transactions, star.preview_links(source))
 
 
 def cart_line_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
