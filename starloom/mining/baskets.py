@@ -1,19 +1,22 @@
 """Exact co-occurrence of products. A basket is the distinct `product_id`s of one `sales_id`.
 
-Pairing a basket's products costs the square of its size. Both jobs therefore set the outsized
-baskets aside and add their share by other, equally exact means.
+Pairing a basket's products costs the square of its size. Both jobs therefore pair only those
+products of a wide basket that can affect the result, and deal these out over many tasks in tiles.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.dedup import top_per_key
 from starloom.operators.joins import having, lacking, lookup
 from starloom.operators.reshape import stack
-from starloom.sources.scratch import materialize, materialize_counted
+from starloom.sources.scratch import materialize, materialize_counted, materialize_observed
 
 _PAIR = ("product_id", "partner_id")
-_MASK_BITS = 63
+_SET = ("prefix", "product_id")
+_TILES_PER_TASK = 4
 
 
 def top_partners(lines: DataFrame, count: int = 5, wide_above: int = 256) -> DataFrame:
@@ -21,7 +24,7 @@ def top_partners(lines: DataFrame, count: int = 5, wide_above: int = 256) -> Dat
 
     Ties go to the lowest id. `confidence` is the share of the product's baskets that hold the
     partner, and `lift` compares that with the partner's share of all baskets. Only baskets of up
-    to `wide_above` products are paired; the setting affects speed, never the result.
+    to `wide_above` products are paired whole; the setting affects speed, never the result.
     """
     items = _items(lines)
     sizes = items.groupBy("sales_id").count()
@@ -48,39 +51,44 @@ def top_partners(lines: DataFrame, count: int = 5, wide_above: int = 256) -> Dat
     )
 
 
-def frequent_sets(lines: DataFrame, min_baskets: int = 10) -> DataFrame:
+def frequent_sets(lines: DataFrame, min_baskets: int = 10, wide_above: int = 256) -> DataFrame:
     """Every set of two or more products that at least `min_baskets` baskets contain.
 
     Sets grow by one product per pass: within a basket, two frequent sets that differ only in their
-    last product make a candidate. A frequent set must occur outside the `min_baskets` - 1 widest
-    baskets, so those make no candidates. They are counted through a bit mask on each product.
+    last product make a candidate. A set with a product that lies in fewer than `min_baskets` wide
+    baskets must also occur in a narrow one. So in wide baskets such products make no candidates,
+    and are only looked up. `wide_above` affects speed, never the result.
     """
-    if min_baskets < 1:
-        raise ValueError("min_baskets must be at least 1")
+    if min(min_baskets, wide_above) < 1:
+        raise ValueError("min_baskets and wide_above must be at least 1")
     items = _items(lines)
-    sizes, baskets = materialize_counted(items.groupBy("sales_id").count())
-    widest = sizes.orderBy(F.desc("count"), "sales_id").take(min(min_baskets - 1, _MASK_BITS))
-    bits = "".join(f", {row.sales_id}, {1 << place}" for place, row in enumerate(widest))
-    items = items.withColumn("bit", F.expr(f"bigint(decode(sales_id, NULL, 0{bits}, 0))"))
-
-    products = items.groupBy("product_id").agg(
-        F.count("*").alias("baskets"), F.bit_or("bit").alias("mask")
+    blocks = F.expr(f"int(ceil(count(*) / {wide_above})) AS blocks")
+    sizes, (baskets, any_wide) = materialize_observed(
+        items.groupBy("sales_id").agg(blocks),
+        F.count("*").alias("baskets"),
+        F.expr("count_if(blocks > 1) AS wide"),
+    )
+    sized = lookup(items, sizes.where("blocks > 1"), ["sales_id"]).fillna({"blocks": 1})
+    products = sized.groupBy("product_id").agg(
+        F.count("*").alias("baskets"), F.expr("count_if(blocks > 1) AS wide_baskets")
     )
-    products = products.where(f"baskets >= {min_baskets}")
-    occurrences = lookup(items.where("bit = 0"), products, ["product_id"], ["mask"], how="inner")
-    occurrences = occurrences.withColumn("prefix", F.array().cast("array<bigint>"))
+    sized = lookup(sized, products.where(f"baskets >= {min_baskets}"), ["product_id"], how="inner")
+    sized = materialize(sized) if any_wide else sized
+    paired = F.expr(f"blocks = 1 OR wide_baskets >= {min_baskets}")
+    occurrences = sized.where(paired).withColumn("prefix", F.array().cast("array<bigint>"))
 
     found = []
     while True:
-        candidates = _extended(materialize(_siblings(occurrences)))
-        support = F.expr("count(*) + bit_count(max(mask)) AS baskets")
-        counted = candidates.groupBy("prefix", "product_id").agg(support)
+        candidates = _extended(materialize(sibling_tiles(occurrences)))
+        counted = candidates.groupBy(*_SET).agg(F.count("*").alias("baskets"))
+        if any_wide:
+            counted = _with_unpaired(counted, sized.where(~paired), sized.where("blocks > 1"))
         frequent, sets = materialize_counted(counted.where(f"baskets >= {min_baskets}"))
         found.append(frequent)
         # A set one product larger would need all its subsets of this size to be frequent.
         if sets < len(found) + 2:
             break
-        occurrences = having(candidates, frequent, ["prefix", "product_id"])
+        occurrences = having(candidates, frequent, _SET)
 
     return stack(found).selectExpr(
         "array_join(CAST(array_append(prefix, product_id) AS ARRAY<STRING>), ',') AS product_ids",
@@ -90,6 +98,45 @@ def frequent_sets(lines: DataFrame, min_baskets: int = 10) -> DataFrame:
     )
 
 
+def sibling_tiles(occurrences: DataFrame) -> DataFrame:
+    """The `lasts` products of a basket's sets with one prefix, for each two of its `blocks`."""
+    own = _block(F.col("product_id"), F.col("blocks"))
+    placed = occurrences.withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
+    placed = placed.withColumns({"near": F.least(own, "other"), "far": F.greatest(own, "other")})
+    tile = ["sales_id", "prefix", "blocks", "near", "far"]
+    lasts = F.sort_array(F.collect_list("product_id")).alias("lasts")
+    dealt = placed.withColumn("tile", F.xxhash64(*tile)).repartition(_tasks(placed), "tile")
+    return dealt.groupBy("tile", *tile).agg(lasts).drop("tile").where("size(lasts) > 1")
+
+
+def meeting_tiles(seats: DataFrame) -> DataFrame:
+    """Per basket, each block of its `profiles` beside each block of its `partners`.
+
+    A `tile` is such a pair of blocks. All baskets send it to one task, which can therefore count
+    the meetings and choose the best without shuffling them.
+    """
+    tasks = _tasks(seats)
+    side = math.ceil(math.sqrt(_TILES_PER_TASK * tasks))
+    seats = seats.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(side - 1))))
+    row = _block(F.col("profile"), F.lit(side)) * side + F.col("other")
+    column = F.col("other") * side + _block(F.col("product_id"), F.lit(side))
+    profiles = seats.where("rank = 1").select("sales_id", row.alias("tile"), "profile")
+    partners = seats.select("sales_id", column.alias("tile"), "product_id")
+    tiles = stack([profiles, partners]).repartition(tasks, "tile").groupBy("tile", "sales_id")
+    return tiles.agg(
+        F.collect_list("profile").alias("profiles"), F.collect_list("product_id").alias("partners")
+    )
+
+
+def _tasks(rows: DataFrame) -> int:
+    """An explicit count, or Spark would merge the small input of costly work into one task."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _block(value: Column, blocks: Column) -> Column:
+    return F.pmod(F.xxhash64(value), blocks)
+
+
 def _items(lines: DataFrame) -> DataFrame:
     return materialize(lines.select("sales_id", "product_id").distinct())
 
@@ -120,8 +167,9 @@ def _with_wide(narrow_pairs: DataFrame, wide_items: DataFrame, count: int) -> Da
     delegates = top_per_key(profiles, ["profile"], ["product_id"], count + 1, "rank")
     seats = lookup(wide_items, delegates, ["product_id"], how="inner")
     partner = F.col("product_id").alias("partner_id")
-    meetings = lookup(seats.where("rank = 1"), seats, ["sales_id"], [partner], how="inner")
-    overlaps = meetings.groupBy("profile", "partner_id").count()
+    meetings = meeting_tiles(seats).selectExpr("tile", "explode(profiles) AS profile", "partners")
+    meetings = meetings.selectExpr("tile", "profile", "explode(partners) AS partner_id")
+    overlaps = meetings.groupBy("tile", "profile", "partner_id").count()
     best = top_per_key(overlaps, ["profile"], [F.desc("count"), "partner_id"], count + 1, "rank")
     nominated = lookup(profiles, best, ["profile"], ["partner_id"], how="inner")
 
@@ -133,21 +181,26 @@ def _with_wide(narrow_pairs: DataFrame, wide_items: DataFrame, count: int) -> Da
     return both.groupBy(*_PAIR).agg(F.sum("shared_baskets").alias("shared_baskets"))
 
 
-def _siblings(occurrences: DataFrame) -> DataFrame:
-    """Per basket and prefix, the last products of its frequent sets, where there are several."""
-    lasts = F.sort_array(F.collect_list(F.struct("product_id", "mask"))).alias("lasts")
-    return occurrences.groupBy("sales_id", "prefix").agg(lasts).where("size(lasts) > 1")
+def _extended(tiles: DataFrame) -> DataFrame:
+    """The occurrences of the candidate sets that are one product larger, each from one tile."""
+    low, high = (_block(F.col(name), F.col("blocks")) for name in ("low", "product_id"))
+    return (
+        tiles.selectExpr("*", "posexplode(lasts) AS (position, low)")
+        .selectExpr("*", "explode(slice(lasts, position + 2, size(lasts))) AS product_id")
+        .where((F.col("near") == F.col("far")) | (low != high))
+        .selectExpr("sales_id", "blocks", "array_append(prefix, low) AS prefix", "product_id")
+    )
 
 
-def _extended(siblings: DataFrame) -> DataFrame:
-    """The occurrences of the candidate sets that are one product larger."""
-    return (
-        siblings.selectExpr("*", "posexplode(lasts) AS (position, low)")
-        .selectExpr("*", "explode(slice(lasts, position + 2, size(lasts))) AS high")
-        .selectExpr(
-            "sales_id",
-            "array_append(prefix, low.product_id) AS prefix",
-            "high.product_id",
-            "low.mask & high.mask AS mask",
-        )
+def _with_unpaired(counted: DataFrame, unpaired: DataFrame, wide_items: DataFrame) -> DataFrame:
+    """Add to each set's `baskets` the wide ones that hold it, but left a product of it unpaired."""
+    counted = materialize(counted)
+    member = F.expr("explode(array_append(prefix, product_id))")
+    unpaired, wide_items = (
+        rows.selectExpr("sales_id", "product_id AS member") for rows in (unpaired, wide_items)
     )
+    chances = lookup(counted.withColumn("member", member), unpaired, ["member"], how="inner")
+    chances = chances.select(*_SET, "sales_id").distinct().withColumn("member", member)
+    present = having(chances, wide_items, ["sales_id", "member"]).groupBy(*_SET, "sales_id").count()
+    held = present.where("count > size(prefix)").select(*_SET, F.lit(1).alias("baskets"))
+    return stack([counted, held]).groupBy(*_SET).agg(F.sum("baskets").alias("baskets"))

@@ -2,7 +2,9 @@ import random
 from collections import Counter
 from itertools import combinations, permutations
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.mining import baskets, identity, queries
 from starloom.sources.extracts import read_extract
@@ -29,8 +31,8 @@ def test_top_partners_are_exact_whichever_baskets_count_as_wide(spark, wide_abov
     assert rows_of(found.drop("confidence", "lift")) == expected
 
 
-@pytest.mark.parametrize("min_baskets", [1, 4, 100])
-def test_frequent_sets_agree_with_counting_every_subset(spark, min_baskets):
+@pytest.mark.parametrize("min_baskets, wide_above", [(1, 256), (4, 256), (4, 2), (6, 4), (100, 9)])
+def test_frequent_sets_agree_with_counting_every_subset(spark, min_baskets, wide_above):
     draw = random.Random(3)
     contents = [set(draw.sample(range(-1, 11), draw.randint(1, 5))) for _ in range(40)]
     contents += [{-1, 2, 3, 5, 9, 10}] * 4
@@ -45,7 +47,7 @@ def test_frequent_sets_agree_with_counting_every_subset(spark, min_baskets):
         for subset, count in counts.items()
         if count >= min_baskets
     ]
-    found = baskets.frequent_sets(lines_of(spark, contents), min_baskets)
+    found = baskets.frequent_sets(lines_of(spark, contents), min_baskets, wide_above)
     assert rows_of(found) == sorted(expected)
 
 
@@ -61,6 +63,36 @@ def test_a_giant_basket_is_counted_without_being_paired(spark):
     ]
 
 
+def test_no_task_pairs_a_whole_one_of_many_wide_baskets(spark, monkeypatch):
+    # Sixteen baskets of over 2,000 products, which overlap at random in the first 1,500.
+    holds = np.arange(32_000) % 16 == np.arange(16)[:, None]
+    holds[:, :1_500] |= np.random.default_rng(1).random((16, 1_500)) < 0.2
+    holds[:, :2] = True
+    lines = lines_of(spark, [set(np.flatnonzero(basket).tolist()) for basket in holds])
+    tiles, cut = [], baskets.meeting_tiles
+    monkeypatch.setattr(baskets, "meeting_tiles", lambda rows: tiles.append(cut(rows)) or tiles[0])
+
+    found = baskets.top_partners(lines, 2).where("product_id < 1600")
+    shared = holds.T[:1_600].astype(np.float32) @ holds
+    np.fill_diagonal(shared, 0)
+    best = np.argsort(-shared.astype(np.int8), axis=1, kind="stable")[:, :2]
+    expected = [(own, at + 1, best[own, at]) for own in range(1_600) for at in range(2)]
+    assert rows_of(found, "product_id", "place", "partner_id") == expected
+
+    work = tiles[0].withColumn("task", F.spark_partition_id()).groupBy("sales_id", "task")
+    by_task = work.agg(F.expr("sum(size(profiles) * size(partners)) AS n"))
+    assert max(rows_of(by_task.groupBy("sales_id").agg(F.expr("max(n) / sum(n) s")), "s"))[0] < 0.3
+    assert rows_of(baskets.frequent_sets(lines, 14)) == [("0,1", 2, 16, 1.0)]
+
+
+def test_the_sets_of_a_wide_basket_are_extended_in_small_tiles(spark):
+    columns = "id % 16 AS sales_id", "id DIV 16 AS product_id", "16 AS blocks", "array(0) AS prefix"
+    tiles = baskets.sibling_tiles(spark.range(16 * 4_000).selectExpr(*columns))
+    tiles = tiles.selectExpr("sales_id", "size(lasts) AS size", "spark_partition_id() AS task")
+    spread = tiles.groupBy("sales_id").agg(F.max("size"), F.count_distinct("task"))
+    assert all(size < 700 and tasks == 8 for _, size, tasks in rows_of(spread))
+
+
 def test_each_fuzzy_rule_finds_its_case_and_leaves_others_apart(spark):
     # All these people are made up.
     people = {
