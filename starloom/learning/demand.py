@@ -1,6 +1,6 @@
 """Forecast the daily units sold per category."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import total
@@ -8,13 +8,14 @@ from starloom.operators.joins import lookup
 from starloom.sources.scratch import materialize
 
 
-def backtest_forecast(sales: DataFrame, test_days: int = 28, level_days: int = 56) -> DataFrame:
+def backtest_forecast(sales: DataFrame, test_days: int = 28, half_life: float = 28) -> DataFrame:
     """Forecast the last `test_days` from the days before, beside the truth and a baseline.
 
     The baseline repeats the last week before the test. The forecast is a category's level times a
     weekday factor. The factors come from the transaction counts of all categories and all earlier
-    days. The level is the median of the last `level_days` with that rhythm taken out; unlike a
-    mean, it isn't thrown off by a bulk order.
+    days. The level is the median of all earlier days with that rhythm taken out, in which a day
+    weighs half as much for every `half_life` days of its age. Unlike a mean, it isn't thrown off by
+    a bulk order.
     """
     known = sales.dropna(subset=["category", "transaction_date"])
     days = materialize(
@@ -32,14 +33,13 @@ def backtest_forecast(sales: DataFrame, test_days: int = 28, level_days: int = 5
     factors = earlier.groupBy(weekday.alias("weekday")).agg(F.sum("transactions").alias("seen"))
     factors = factors.select("weekday", (F.col("seen") / weekly).alias("factor"))
 
-    every_day = F.explode(F.sequence(F.lit(-max(level_days, 7)), F.lit(test_days - 1)))
+    every_day = F.explode(F.sequence(F.least("first_sold", F.lit(-7)), F.lit(test_days - 1)))
     calendar = earlier.groupBy("category").agg(F.min("day").alias("first_sold"))
     calendar = calendar.withColumn("day", every_day).withColumn("weekday", weekday)
     calendar = lookup(calendar, days, ["category", "day"], ["quantity"])
     calendar = materialize(lookup(calendar, factors, ["weekday"]).fillna(0))
 
-    levels = calendar.where(f"day BETWEEN greatest(first_sold, -{level_days}) AND -1")
-    levels = levels.groupBy("category").agg(F.expr("median(try_divide(quantity, factor)) AS level"))
+    levels = _levels(calendar.where("day BETWEEN first_sold AND -1 AND factor > 0"), half_life)
     baseline = F.col("quantity").alias("baseline_quantity")
     last_week = calendar.where("day BETWEEN -7 AND -1")
     test = lookup(calendar.where("day >= 0"), last_week, ["category", "weekday"], [baseline])
@@ -50,3 +50,14 @@ def backtest_forecast(sales: DataFrame, test_days: int = 28, level_days: int = 5
         "baseline_quantity",
         F.expr("greatest(level * factor, 0) AS forecast_quantity"),
     )
+
+
+def _levels(past: DataFrame, half_life: float) -> DataFrame:
+    """Each category's weighted median `level`. A window holds one row per day of the calendar."""
+    days = past.selectExpr(
+        "category", "day", "quantity / factor AS level", f"pow(2, day / {half_life}) AS weight"
+    )
+    category = Window.partitionBy("category")
+    up_to_here = F.sum("weight").over(category.orderBy("level", "day"))
+    days = days.withColumn("past_half", 2 * up_to_here >= F.sum("weight").over(category))
+    return days.where("past_half").groupBy("category").agg(F.min("level").alias("level"))

@@ -4,18 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import total
-from starloom.mining.baskets import top_partners
-from starloom.operators.dedup import top_per_key
-from starloom.operators.joins import lookup
+from starloom.operators.dedup import keep_first, top_per_key
+from starloom.operators.joins import lacking, lookup
 from starloom.operators.ordered import scan, sum_before
 from starloom.operators.reshape import stack
-from starloom.session import concurrently
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import materialize, materialize_observed
 
 _OFFER = ("customer_id", "product_id")
 
-# A pair seen in this many baskets counts half; one seen only once is taken for chance.
-_HALF_TRUST_BASKETS = 3
+# Votes for a community count only beyond this many times what its size alone would bring. That
+# keeps the best sellers, which lie in all kinds of baskets, from drawing everything together.
+_RESOLUTION = 3
+
+# Every customer is credited with so many purchases of the general taste, beside their own.
+_GENERAL_PURCHASES = 20
 
 
 def before_holdout(lines: DataFrame, holdout_days: int = 90) -> DataFrame:
@@ -25,52 +27,86 @@ def before_holdout(lines: DataFrame, holdout_days: int = 90) -> DataFrame:
     return usable.where(F.col("sale_date") <= F.lit(cutoff))
 
 
-def recommend(lines: DataFrame, count: int = 10, neighbours: int = 20) -> DataFrame:
+def recommend(lines: DataFrame, count: int = 10) -> DataFrame:
     """Each customer's `count` best new products, or all that are left, with `place` and `score`.
 
-    The model is item-based nearest neighbours. A product scores its share of all purchases, plus
-    the confidence of each rule "who buys X also buys it" whose X the customer has bought and among
-    whose `neighbours` it is. The best are found exactly: a product that no rule suggests can only
-    win by being among the most popular that the customer lacks.
+    The model is a mixture over `product_communities`: a customer turns to a community as often as
+    they did before, and within it to each product by its popularity. The best are found exactly
+    without scoring every product, since only the most popular ones that a customer lacks, overall
+    or in one of their communities, can win.
     """
-    owned = materialize(lines.select(*_OFFER).distinct())
-    rules, chart = concurrently(
-        lines.sparkSession,
-        lambda: materialize(top_partners(lines, neighbours).where("shared_baskets > 1")),
-        lambda: materialize(_chart(owned)),
-    )
-    trust = f"shared_baskets / (shared_baskets + {_HALF_TRUST_BASKETS})"
-    suggested = lookup(owned, rules, ["product_id"], how="inner").selectExpr(
-        "customer_id", "partner_id AS product_id", f"confidence * {trust} AS weight"
-    )
-    popular = _most_popular(owned, chart, count)
-    offers = stack([suggested, popular, owned.withColumn("own", F.lit(1))])
-    offers = offers.groupBy(*_OFFER).agg(total("weight").alias("weight"), F.max("own").alias("own"))
-    scored = lookup(offers.where("own IS NULL"), chart, ["product_id"], ["share"])
-    scored = scored.withColumn("score", F.expr("round(weight + share, 12)"))
+    owned = lookup(lines.select(*_OFFER).distinct(), product_communities(lines), ["product_id"])
+    owned = materialize(owned)
+    purchases = owned.agg(F.count("*")).scalar()
+    products = materialize(owned.groupBy("community", "product_id").count())
+    sizes = products.groupBy("community").agg(F.sum("count").alias("size"))
+    tastes = owned.groupBy("customer_id", "community").agg(F.count("*").alias("taste"))
+
+    offers = lacking(_most_popular(owned, products, count), owned, _OFFER)
+    offers = lookup(offers, lookup(products, sizes, ["community"]), ["product_id"])
+    offers = lookup(offers, tastes, ["customer_id", "community"])
+    per_buyer = F.zeroifnull("taste") / F.col("size") + _GENERAL_PURCHASES / purchases
+    scored = offers.withColumn("score", F.col("count") * per_buyer)
     best = top_per_key(scored, ["customer_id"], [F.desc("score"), "product_id"], count, "place")
     return best.selectExpr("customer_id", "bigint(place)", "product_id", "score")
 
 
-def _chart(owned: DataFrame) -> DataFrame:
-    """Every product's `rank` by buyers, from 1, and its `share` of all purchases."""
-    buyers = owned.groupBy("product_id").count().withColumn("order", -F.col("count"))
-    ranked = scan(buyers, [], ["order", "product_id"], above=sum_before(F.lit(1)))
-    purchases = owned.agg(F.count("*")).scalar()
-    return ranked.select(
-        "product_id", F.expr("above + 1 AS rank"), (F.col("count") / purchases).alias("share")
+def product_communities(lines: DataFrame, passes: int = 4) -> DataFrame:
+    """The `community` of each product: those with which it tends to share baskets.
+
+    Labels are propagated between baskets and products (Barber and Clark, 2009). Every basket of
+    several products votes, wide ones less, and none is ever paired.
+    """
+    items = materialize(lines.select("sales_id", "product_id").distinct())
+    sizes = items.groupBy("sales_id").count().where("count > 1")
+    weight = F.expr("ceil(1000 / sqrt(count)) AS weight")
+    links = materialize(lookup(items, sizes, ["sales_id"], [weight], how="inner"))
+    labelled = links.withColumn("community", F.col("product_id"))
+    for _ in range(passes):
+        baskets = _elected(labelled, "sales_id", leeway=0.9)
+        products = _elected(lookup(links, baskets, ["sales_id"]), "product_id", leeway=0)
+        labelled = lookup(links, products, ["product_id"])
+    everyone = lookup(items.select("product_id").distinct(), products, ["product_id"])
+    return everyone.withColumn("community", F.coalesce("community", "product_id"))
+
+
+def _elected(links: DataFrame, voter: str, leeway: float) -> DataFrame:
+    """The community to which each `voter` is linked most in excess of chance.
+
+    Up to `leeway` of a link is added by a hash of the community, so that close calls fall alike.
+    """
+    votes, figures = materialize_observed(
+        links.groupBy(voter, "community").agg(
+            total("weight").alias("votes"), F.min("weight").alias("link")
+        ),
+        total("votes").alias("votes"),
     )
+    given = votes.groupBy(voter).agg(total("votes").alias("given"))
+    received = votes.groupBy("community").agg(total("votes").alias("received"))
+    votes = lookup(lookup(votes, given, [voter]), received, ["community"])
+    excess = F.expr(f"votes - {_RESOLUTION} * given * (received / {figures.votes})")
+    nudge = leeway * F.expr("link * pmod(xxhash64(community), 1000000) / 1e6")
+    chosen = keep_first(votes, [voter], [(excess + nudge).desc(), "community"])
+    return chosen.select(voter, "community")
 
 
-def _most_popular(owned: DataFrame, chart: DataFrame, count: int) -> DataFrame:
-    """Offers that include each customer's `count` most popular unowned products.
+def _most_popular(owned: DataFrame, products: DataFrame, count: int) -> DataFrame:
+    """Offers that include the `count` most popular unowned products of each chart of a customer.
 
-    Each of those lies at most `count` ranks after the top of the chart or after an owned product,
-    and that product's rank is at most `count` beyond the number that the customer owns.
+    There is a chart per community, and one of all products under the null community. Each such
+    product lies at most `count` ranks after the top of its chart or after an owned product, and
+    that product's rank is at most `count` beyond the number that the customer owns there.
     """
-    sizes = owned.groupBy("customer_id").count()
-    ranks = lookup(lookup(owned, chart, ["product_id"], ["rank"]), sizes, ["customer_id"])
+    charts = F.explode(F.array("community", F.lit(None)))
+    listed = products.withColumn("order", -F.col("count")).withColumn("community", charts)
+    ranked = scan(listed, ["community"], ["order", "product_id"], above=sum_before(F.lit(1)))
+    chart = materialize(ranked.selectExpr("community", "product_id", "above + 1 AS rank"))
+
+    owned, reader = owned.withColumn("community", charts), ["customer_id", "community"]
+    sizes = owned.groupBy(*reader).count()
+    ranks = lookup(owned, chart, ["community", "product_id"], match_nulls=True)
+    ranks = lookup(ranks, sizes, reader, match_nulls=True)
     starts = stack([ranks.where(f"rank < count + {count}"), sizes.withColumn("rank", F.lit(0))])
-    next_ranks = f"explode(sequence(rank + 1, rank + {count})) AS rank"
-    wanted = starts.selectExpr("customer_id", next_ranks)
-    return lookup(wanted, chart, ["rank"], ["product_id"], how="inner").select(*_OFFER)
+    wanted = starts.selectExpr(*reader, f"explode(sequence(rank + 1, rank + {count})) AS rank")
+    found = lookup(wanted, chart, ["community", "rank"], how="inner", match_nulls=True)
+    return found.select(*_OFFER).distinct()

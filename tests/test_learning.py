@@ -91,6 +91,15 @@ def test_the_forecast_beats_last_week(spark, medium_dir):
     assert errors.forecast_quantity.abs().sum() < errors.baseline_quantity.abs().sum()
 
 
+def test_the_forecast_weighs_all_earlier_days(spark):
+    days = [(date(2024, 1, 1) + timedelta(days=day), 1 if day >= 140 else 9) for day in range(238)]
+    sales = frame(spark, "transaction_date date, quantity bigint", days)
+    sales = sales.withColumn("category", F.lit("a"))
+    for half_life, level in ((28, 1.0), (1_000, 9.0)):
+        forecast = backtest_forecast(sales, half_life=half_life)
+        assert set(rows_of(forecast, "forecast_quantity")) == {(level,)}
+
+
 def test_predicted_categories_beat_the_commonest(spark, medium_dir):
     found = as_pandas(queries.missing_category_prediction(spark, medium_dir))
     members = defined("junction_dim_product", medium_dir).query("product_id != 0")
@@ -144,3 +153,12 @@ def test_a_customer_who_has_nearly_everything_gets_what_is_left(spark):
     offers = recommend(frame(spark, "sales_id bigint, customer_id bigint, product_id bigint", rows))
     expected = [(1, 29), (1, 30)] + [(2, product) for product in range(1, 11)]
     assert rows_of(offers, "customer_id", "product_id") == expected
+
+
+def test_all_companions_of_a_product_are_offered_however_many(spark):
+    family = [(sale, sale, product) for sale in range(10, 30) for product in range(100, 140)]
+    others = [(line // 2, line // 2, line % 100) for line in range(100, 2_100)]
+    schema = "sales_id bigint, customer_id bigint, product_id bigint"
+    offers = recommend(frame(spark, schema, [*family, *others, (7, 7, 100), (7, 7, 101)]), count=38)
+    offered = rows_of(offers.where("customer_id = 7"), "product_id")
+    assert offered == [(product,) for product in range(102, 140)]
