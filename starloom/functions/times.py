@@ -1,5 +1,7 @@
 """Read ISO text as UTC time, whatever the session's zone, and derive calendar attributes."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,16 @@ _CLOCK = r"\d\d:\d\d:\d\d"
 _ISO = rf"\A{_DAY}(?:[ T]{_CLOCK}(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?)?\z"
 _SATURDAY = 5
 
+# The parts of a fixed-width time format, from year to second, and the digits that each takes.
+_PARTS = {
+    "yyyy": r"(?!0000)\d{4}",
+    "MM": r"\d\d",
+    "dd": r"\d\d",
+    "HH": r"\d\d",
+    "mm": r"\d\d",
+    "ss": r"[0-5]\d",
+}
+
 
 def try_parse_time(text: Column) -> Column:
     """The UTC time that ISO text names, or null. No offset means UTC; no clock means midnight."""
@@ -31,6 +43,24 @@ def try_parse_plain_time(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{_DAY} {_CLOCK}\z"), text.try_cast("timestamp_ntz"))
 
 
+def try_parse_exactly(text: Column, time_format: str) -> Column:
+    """The real time that the whole text spells in a format of yyyy, MM, dd, HH, mm and ss, or null.
+
+    Unlike with Spark's patterns, widths are exact and an impossible date never fails the job.
+    """
+    pieces = re.findall(r"|".join(_PARTS) + r"|.", time_format)
+    parts = [piece for piece in pieces if piece in _PARTS]
+    if not {"yyyy", "MM", "dd"}.issubset(parts):
+        raise ValueError(f"The format {time_format!r} doesn't name a day")
+    pattern = "".join(f"({_PARTS[each]})" if each in _PARTS else re.escape(each) for each in pieces)
+    pattern = rf"\A{pattern}\z"
+    numbers = (
+        F.regexp_extract(text, pattern, parts.index(part) + 1) if part in parts else F.lit("0")
+        for part in _PARTS
+    )
+    return F.try_make_timestamp_ntz(*(number.try_cast("int") for number in numbers))
+
+
 def month_and_year(time: Column | str) -> dict[str, Column]:
     """The columns `month` (1 to 12) and `year`."""
     return {"month": F.month(time).cast("long"), "year": F.year(time).cast("long")}

@@ -3,11 +3,15 @@
 Every function takes a session and the folder that holds the Parquet copies of the extracts.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.ingest import csv_drops, json_feeds, json_landing
+from starloom.ingest import csv_drops, json_detected, json_feeds, json_landing, time_recovery
 from starloom.ingest.json_schema import detect_schema
+from starloom.operators.reshape import stack
 from starloom.plans import shop
+from starloom.session import concurrently
 from starloom.sources.extracts import read_extract
 from starloom.sources.scratch import spread
 from starloom.sources.warehouse import Warehouse
@@ -43,7 +47,7 @@ def json_cart_coercion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The later carts as typed lines, with nulls for the values that don't fit."""
     warehouse = Warehouse.scratch(spark)
     json_feeds.append_carts(warehouse, _json_lines(spark, data_dir))
-    return warehouse.read(json_feeds.CART_LINES)
+    return warehouse.read(json_feeds.CART_LINES).drop("object_name")
 
 
 def json_product_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +56,7 @@ def json_product_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     catalogue = read_extract(spark, data_dir, "shop_products")
     warehouse.create(json_feeds.PRODUCTS, shop.clean_products(catalogue))
     json_feeds.append_products(warehouse, _json_lines(spark, data_dir))
-    return warehouse.read(json_feeds.PRODUCTS)
+    return warehouse.read(json_feeds.PRODUCTS).drop("object_name")
 
 
 def json_user_masked_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +66,31 @@ def json_user_masked_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(json_feeds.MASKED_USERS).drop("feed", "object_name")
 
 
+def json_detected_raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each path holds after the feeds were stored under schemas that nobody declared."""
+    warehouse = Warehouse.scratch(spark)
+    json_detected.load(warehouse, _json_lines(spark, data_dir))
+    return json_detected.profile(warehouse)
+
+
+def sale_time_recovery(
+    spark: SparkSession, data_dir: str, formats: Sequence[str] = time_recovery.COMMON_FORMATS
+) -> DataFrame:
+    """The unreadable times of transactions and carts, and which of `formats` recovered each."""
+    warehouse = Warehouse.scratch(spark)
+    csv_lines, json_lines = _csv_lines(spark, data_dir), _json_lines(spark, data_dir)
+
+    def of_retail() -> DataFrame:
+        csv_drops.ingest(warehouse, csv_lines)
+        return time_recovery.recover_transactions(warehouse, csv_lines, formats)
+
+    def of_shop() -> DataFrame:
+        json_feeds.append_carts(warehouse, json_lines)
+        return time_recovery.recover_carts(warehouse, json_lines, formats)
+
+    return stack(concurrently(spark, of_retail, of_shop))
+
+
 def _ingested_drops(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
     csv_drops.ingest(warehouse, _csv_lines(spark, data_dir))
