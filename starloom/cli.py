@@ -9,18 +9,19 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.ingest import csv_drops, json_landing
-from starloom.maintenance import facts, incremental
-from starloom.plans import junction, shop, snowflake, star
+from starloom.maintenance import erasure, facts, incremental
+from starloom.plans import deliveries, junction, snowflake, star
 from starloom.plans.loading import Mode
 from starloom.quality import integrity
 from starloom.session import build_session
 from starloom.sources.extracts import RetailFiles, ShopFiles
-from starloom.sources.lines import read_feed_lines, read_lines
+from starloom.sources.lines import FILE_ORDER, read_feed_lines, read_lines, read_whole_files
 from starloom.sources.scratch import scratch_scope
 from starloom.sources.warehouse import Warehouse
 
 _QUERY_PACKAGES = ("plans", "ingest", "maintenance", "quality", "reports", "mining", "learning")
 _LINKS = {"star": star.LINKS, "snowflake": snowflake.LINKS, "junction": junction.LINKS}
+_APPENDS = {"star": deliveries.append_to_star, "snowflake": deliveries.append_to_snowflake}
 
 
 def queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -40,7 +41,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("starloom").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(settings=dict(options.conf))
-    with scratch_scope(spark):
+    with scratch_scope():
         options.run(spark, options)
 
 
@@ -63,28 +64,44 @@ def _migrate_snowflake(spark: SparkSession, options: argparse.Namespace) -> None
 
 def _migrate_junction(spark: SparkSession, options: argparse.Namespace) -> None:
     """Migrate the shop's JSON exports into header and junction facts."""
-    files = ShopFiles(options.products, options.carts, options.users)
+    paths = options.products, options.carts, options.users
+    files = ShopFiles(*paths, options.detect_schema, options.time_format)
     warehouse = _warehouse(spark, options)
     junction.migrate(files, warehouse, options.mode, keep_unmasked=options.keep_unmasked)
 
 
+def _append_delivery(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Append whole CSV files of any labels and column order, refusing unfit ones."""
+    warehouse = _warehouse(spark, options)
+    files = read_whole_files(spark, {feed: getattr(options, feed) for feed in deliveries.STAGING})
+    _APPENDS[options.model](files, warehouse)
+    warehouse.read(deliveries.REFUSED).show(truncate=False)
+
+
+def _erase_inactive(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Mask the personal data of a star's customers who stopped buying."""
+    for folder in erasure.erase_inactive(_warehouse(spark, options), options.days).earlier_copies:
+        print(f"Delete this folder, which still holds erased values: {folder}")
+
+
 def _append_transactions(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append later transaction CSV files to a snowflake, setting bad lines aside."""
     warehouse = _warehouse(spark, options)
-    lines = read_lines(spark, options.files, options.first_line_id)
-    incremental.append_transactions(warehouse, csv_drops.ingest(warehouse, lines))
+    lines = read_lines(spark, options.files)
+    incremental.append_transactions(warehouse, csv_drops.ingest(warehouse, lines), FILE_ORDER)
 
 
 def _restate_transactions(spark: SparkSession, options: argparse.Namespace) -> None:
     """Upsert corrected transaction CSV files into a star, setting bad lines aside."""
     warehouse = _warehouse(spark, options)
-    lines = read_lines(spark, options.files, options.first_line_id)
-    facts.restate(warehouse, csv_drops.ingest(warehouse, lines)).orderBy("month_start").show(100)
+    lines = read_lines(spark, options.files)
+    months = facts.restate(warehouse, csv_drops.ingest(warehouse, lines), FILE_ORDER)
+    months.orderBy("month_start").show(100)
 
 
 def _land_json(spark: SparkSession, options: argparse.Namespace) -> None:
     """Land a feed's JSON objects in its raw table, setting bad lines aside."""
-    lines = read_feed_lines(spark, options.feed, options.files, options.first_line_id)
+    lines = read_feed_lines(spark, options.feed, options.files)
     json_landing.account(json_landing.land(_warehouse(spark, options), lines)).show()
 
 
@@ -133,14 +150,11 @@ def _parser() -> argparse.ArgumentParser:
     retail.add_argument("--time-format", help="a Spark datetime pattern, if times aren't ISO text")
     retail.add_argument("--missing", nargs="*", default=(), help="values that stand for null")
     retail.add_argument(
-        "--single-line", action="store_true", help="skip the search for quoted line breaks"
+        "--single-line", action="store_true", help="split files; no value holds a line break"
     )
 
     delivery = argparse.ArgumentParser(add_help=False, parents=[target])
     delivery.add_argument("--files", required=True)
-    delivery.add_argument(
-        "--first-line-id", type=int, required=True, help="above the ids of earlier deliveries"
-    )
 
     parser = argparse.ArgumentParser(prog="starloom")
     parser.add_argument(
@@ -165,10 +179,17 @@ def _parser() -> argparse.ArgumentParser:
     to_junction.add_argument("--carts", required=True)
     to_junction.add_argument("--users", required=True)
     to_junction.add_argument("--keep-unmasked", action="store_true")
+    to_junction.add_argument("--detect-schema", action="store_true", help="keep undeclared fields")
+    to_junction.add_argument("--time-format", help="a Spark datetime pattern for the carts' dates")
+    whole_files = command("append-delivery", _append_delivery, target)
+    whole_files.add_argument("model", choices=list(_APPENDS))
+    for feed in deliveries.STAGING:
+        whole_files.add_argument(f"--{feed}", required=True)
+    command("erase-inactive", _erase_inactive, target).add_argument("--days", type=int, default=365)
     command("append-transactions", _append_transactions, delivery)
     command("restate-transactions", _restate_transactions, delivery)
     landing = command("land-json", _land_json, delivery)
-    landing.add_argument("--feed", required=True, choices=list(shop.RAW))
+    landing.add_argument("--feed", required=True, choices=list(json_landing.RAW))
     command("verify", _verify, target).add_argument("model", choices=list(_LINKS))
     query = command("query", _query)
     names = sorted(queries())

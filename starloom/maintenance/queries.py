@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.ingest import csv_drops, json_feeds
-from starloom.maintenance import customers, facts, incremental
+from starloom.maintenance import customers, erasure, facts, incremental
 from starloom.operators.joins import having, lookup
-from starloom.plans import junction, shop, snowflake, star
+from starloom.plans import junction, retail, shop, snowflake, star
 from starloom.plans.loading import Load
 from starloom.plans.shop import Sides
 from starloom.session import concurrently
@@ -144,3 +144,14 @@ def fact_month_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: csv_drops.ingest(warehouse, read_extract(spark, data_dir, "retail_drop_lines")),
     )
     return facts.restate(warehouse, accepted)
+
+
+def inactive_customer_erasure(
+    spark: SparkSession, data_dir: str, inactive_days: int = 365
+) -> DataFrame:
+    """The star's customers after the personal data of those who stopped buying were masked."""
+    warehouse = Warehouse.scratch(spark)
+    extracts = RetailExtracts.read(spark, data_dir)
+    warehouse.create(retail.RAW_CUSTOMERS, extracts.customers)
+    star.load_extracts(extracts, warehouse)
+    return erasure.census(warehouse, erasure.erase_inactive(warehouse, inactive_days).active_ids)

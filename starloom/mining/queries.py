@@ -5,9 +5,11 @@ Every function takes a session and the folder that holds the Parquet copies of t
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.mining import baskets, identity
+from starloom.mining import baskets, identity, people
+from starloom.plans import junction, previews, shop
 from starloom.plans.junction import preview_sold_products
 from starloom.sources.extracts import ShopExtracts, read_extract
+from starloom.sources.warehouse import Warehouse
 
 
 def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +33,19 @@ def customer_fuzzy_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.fuzzy_matches(_accounts(spark, data_dir))
 
 
+def cross_channel_customer_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One member per person over the retail and the shop warehouse, with their sales in both."""
+    warehouse, sides = Warehouse.scratch(spark), previews.tidy_shop(spark, data_dir)
+    people.store_people(
+        warehouse,
+        customer_identity_clusters(spark, data_dir),
+        read_extract(spark, data_dir, "retail_customers"),
+        junction.residents(shop.staged_customers(sides)),
+    )
+    shop_sales = junction.preview_sale_lines(shop.final_sales(sides))
+    return people.sales_by_person(warehouse, previews.star_sales(spark, data_dir), shop_sales)
+
+
 def _accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     customers = read_extract(spark, data_dir, "retail_customers")
     return identity.account_rows(customers, read_extract(spark, data_dir, "shop_users"))

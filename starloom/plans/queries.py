@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
-from starloom.plans import junction, previews, retail, shop, snowflake, star
+from starloom.plans import deliveries, junction, previews, retail, shop, snowflake, star
 from starloom.plans.loading import AUDIT, Load
 from starloom.plans.retail import CUSTOMER_GRAIN, IS_PRIMARY
 from starloom.plans.shop import Sides
@@ -134,7 +134,7 @@ def shop_sold_only_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shop_final_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed, filled, masked and distinct rows that feed every shop dimension and fact."""
-    return junction.stage_final(_scratch_load(spark), lambda: _sides(spark, data_dir))
+    return _final_staging(_scratch_load(spark), data_dir).select(*shop.FINAL_COLUMNS)
 
 
 def junction_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +171,7 @@ def junction_key_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
         (junction.DIM_DATE, "sale_date AS linked_date"),
     )
     load = _scratch_load(spark, *junction.DIMENSIONS)
-    junction.load_dimensions(load, junction.stage_final(load, lambda: _sides(spark, data_dir)))
+    junction.load_dimensions(load, _final_staging(load, data_dir))
     junction.backfill_staging_keys(load.warehouse)
     rows = load.warehouse.read(shop.FINAL).select(
         *(name for table, _ in shown for name in table.grain),
@@ -187,7 +187,7 @@ def junction_key_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def junction_fact_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sale headers, one per sale and customer, read through their keys."""
     load = _scratch_load(spark, *junction.DIMENSIONS, junction.FACT_SALE)
-    staging = junction.stage_final(load, lambda: _sides(spark, data_dir))
+    staging = _final_staging(load, data_dir)
     junction.load_dimensions(load, staging)
     junction.load_headers(load, staging)
     junction.fill_staging_keys(load)
@@ -202,6 +202,36 @@ def junction_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(AUDIT)
 
 
+def retail_delivery_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each staged record of a delivery of whole CSV files, and why each other file was refused."""
+    load = _scratch_load(spark)
+    deliveries.stage(load, read_extract(spark, data_dir, "retail_delivery_files"))
+    return deliveries.read_staged(load.warehouse)
+
+
+def star_append_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The star's facts after a second delivery: which are new, and the members of their ids."""
+    warehouse = Warehouse.scratch(spark)
+    star.load_extracts(_spread_retail(spark, data_dir), warehouse)
+    stored = warehouse.read(star.FACT.name)
+    before = materialize(stored.selectExpr("transaction_id", "transaction_key AS old_key"))
+    deliveries.append_to_star(read_extract(spark, data_dir, "retail_delivery_files"), warehouse)
+
+    facts = lookup(warehouse.read(star.FACT.name), before, ["transaction_id"], match_nulls=True)
+    for side in ("customer", "product"):
+        members = warehouse.read(f"dim_{side}")
+        sizes = members.groupBy(f"{side}_id").agg(F.count("*").alias(f"{side}_members"))
+        members = lookup(members, sizes, [f"{side}_id"], match_nulls=True)
+        facts = lookup(facts, members, [f"{side}_key"], [f"{side}_members"])
+    return star.with_members(warehouse, facts).selectExpr(
+        *star.SALES_COLUMNS,
+        "old_key IS NULL AS appended",
+        "old_key <=> transaction_key AS key_kept",
+        "zeroifnull(customer_members) AS customer_members",
+        "zeroifnull(product_members) AS product_members",
+    )
+
+
 def _scratch_load(spark: SparkSession, *targets: Table) -> Load:
     return Load.begin(Warehouse.scratch(spark), targets=targets)
 
@@ -212,8 +242,8 @@ def _customers_with_places(warehouse: Warehouse) -> DataFrame:
     return lookup(customers, cities, ["city_key"], ["city", "country"])
 
 
-def _sides(spark: SparkSession, data_dir: str) -> Sides:
-    return Sides.of(ShopExtracts.read(spark, data_dir))
+def _final_staging(load: Load, data_dir: str) -> DataFrame:
+    return junction.stage_final(load, lambda: previews.tidy_shop(load.warehouse.spark, data_dir))
 
 
 def _spread_sides(spark: SparkSession, data_dir: str) -> Sides:

@@ -59,9 +59,35 @@ _JSON_TEXTS = ('"ann"', '"o\'neil"', '"\\u00e9"', '""', "null", "12", "3.0", "fa
 _JSON_DATES = ('"2025-01-01"', '"2025-01-31T23:00:00-02:00"', '"2025-02-30"', '"soon"', "5", "null")
 _JSON_JUNK = (None, "", " \t", "null", "[1]", '"x"', "{", "{} {}", '{"a":1,"a":2}', "{}", "oops")
 
+_SALES = _CSV_HEADERS[0]
+_GOODS = ",ProductID,ProductName,Category,Price"
+DELIVERED = (
+    ("products", f'{_GOODS}\n0,A,TV 32",N/A,2\n\n0,late,"",a\rb,.5\n,late,"x""y\\",,1e1'),
+    ("products", '\ufeff"price",PRICE,category,productname,productid\r\nz,3,"a\r\n,",B,late\r\n'),
+    (
+        "customers",
+        "\n,CustomerID,FirstName,LastName,Email,Phone,Address,City,Country,Age,Gender\n"
+        '0,A,New,Name,,01,"1 Elm\n\nSt",Leeds,UK,2.0,\n'
+        "1,late,,,,,,Oslo,Norway,NA,F\n2,,New,,,,,York,,,\n",
+    ),
+    ("transactions", f"{_SALES}\n0,T1,A,A,,9\n1,N1,late,late,2025-01-01T00:30:00+01:00,2"),
+    ("transactions", f"{_SALES}\n0,N1,A,A,,1\n1,N2,A,A,2023-01-31,\n2,,,,,\n3,N3,never,,,1\n"),
+    ("transactions", _SALES),
+    ("transactions", None),
+    ("transactions", ""),
+    ("Products", _GOODS),
+    ("products", f"{_GOODS},price\n0,A"),
+    ("products", ",ProductID,Price\n0,A,1"),
+    ("products", f'{_GOODS}\n0,A,a,b,cheap\n1,A,"open,b,1\n'),
+    ("products", f'{_GOODS}\n0,A,"a"b,c,1\n'),
+    ("transactions", f"{_SALES}\n0,N4,A,A,,1,\n"),
+    ("transactions", f"{_SALES}\n0,N5,A,A,2025-02-30,1\n"),
+    ("transactions", f"{_SALES}\n0,N6,A,A,,1\n1,N7,A,A,,2.5\n"),
+)
+
 
 def awkward_extracts(seed: int = 1) -> dict[str, list[tuple]]:
-    """Rows for all ten extracts."""
+    """Rows for all extracts."""
     draw = random.Random(seed)
     pick = draw.choice
 
@@ -158,4 +184,5 @@ def awkward_extracts(seed: int = 1) -> dict[str, list[tuple]]:
         "shop_users": with_copies([shop_user() for _ in range(16)] + [(0,), (None,)]),
         "shop_carts": with_copies([cart() for _ in range(220)] + [(None, None, None, [(0, None)])]),
         "shop_json_lines": labelled([(feed, pick("ab"), json_line(feed)) for feed in feeds]),
+        "retail_delivery_files": labelled([(feed, "a.csv", text) for feed, text in DELIVERED]),
     }

@@ -27,7 +27,7 @@ def retail_options(folder: Path) -> list[str]:
 
 def delivery_options(path: Path, text: str) -> list[str]:
     path.write_text(text)
-    return options(files=path, first_line_id=1)
+    return options(files=path)
 
 
 def target_options(warehouse: Warehouse) -> list[str]:
@@ -59,12 +59,28 @@ def test_a_snowflake_takes_later_files(warehouse, tmp_path):
     assert rows_of(warehouse.read("csv_quarantine"), "line_number", "reason") == [(4, "shape")]
 
 
-def test_the_shop_is_migrated_and_takes_later_objects(warehouse, tmp_path):
+def test_a_star_takes_a_delivery_of_whole_files_and_an_erasure(warehouse, tmp_path, capsys):
     target = target_options(warehouse)
-    main(["migrate-junction", *target, *options(**vars(shop_files(tmp_path)))])
-    main(["land-json", "--feed=carts", *target, *delivery_options(tmp_path / "b.json", "{}\n{")])
+    main(["append-delivery", "star", *target, *retail_options(tmp_path)])
+    main(["erase-inactive", "--days=30", *target])
+    assert dict(rows_of(star.read_sales(warehouse), "transaction_id", "first_name")) == dict(
+        X1="***Masked***", X2="***Masked***", X3="Cy", X4=None
+    )
+    assert f"{warehouse.folder.path}/dim_customer/" in capsys.readouterr().out
+
+
+def test_the_shop_is_migrated_and_lands_each_later_object_once(warehouse, tmp_path):
+    target, files = target_options(warehouse), shop_files(tmp_path)
+    feeds = options(products=files.products, carts=files.carts, users=files.users)
+    main(["migrate-junction", "--keep-unmasked", *target, *feeds])
+    objects = ["monday/b.json", "monday/a.json", "tuesday/b.json"]
+    for path in (tmp_path / name for name in objects):
+        path.parent.mkdir(exist_ok=True)
+        path.write_text("{}\n{")
+        main(["land-json", "--feed=carts", *target, *options(files=path.parent)])
+    landed = [(1, "carts", f"file:{tmp_path}/{name}", "{}") for name in sorted(objects)]
+    assert rows_of(warehouse.read("sales_data_raw")) == landed
     assert junction.read_sale_lines(warehouse).count() == 4
-    assert rows_of(warehouse.read("sales_data_raw")) == [(1, "carts", "b.json", "{}")]
 
 
 def test_a_query_is_written_to_parquet(spark, small_dir, tmp_path):

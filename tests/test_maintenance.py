@@ -1,17 +1,21 @@
 """Each job can be repeated, also after a stop, and leaves alone what it has no business with."""
 
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from starloom.definitions import definition
 from starloom.ingest import csv_drops
-from starloom.maintenance import customers, facts, incremental, queries
+from starloom.maintenance import customers, erasure, facts, incremental, queries
 from starloom.plans import junction, shop, snowflake, star
 from starloom.plans.loading import Load
 from starloom.plans.shop import Sides
 from starloom.quality.integrity import verify
 from starloom.sources.extracts import RetailExtracts, read_extract
+from starloom.sources.warehouse import Warehouse
 from tests.awkward import awkward_extracts
 from tests.samples import TRANSACTION_HEADER, retail_files, shop_files
 from tests.support import (
@@ -109,6 +113,34 @@ def test_merging_geography_again_alters_nothing(spark, warehouse, awkward_dir):
     verify(warehouse, snowflake.LINKS[-2:])
 
 
+@pytest.mark.parametrize("model", [star, snowflake])
+def test_changes_in_shuffled_deliveries_equal_all_at_once(spark, warehouse, awkward_dir, model):
+    updates = read_extract(spark, awkward_dir, "retail_customer_updates")
+    merge = customers.merge_changes if model is star else customers.merge_geography
+    states = []
+    for target, parts in ((warehouse, 1), (Warehouse.scratch(spark), 3)):
+        load = Load.begin(target, targets=model.DIMENSIONS)
+        fill = star.load_dim_customer if model is star else snowflake.load_customers
+        fill(load, read_extract(spark, awkward_dir, "retail_customers"))
+        for part in range(parts):
+            merge(target, updates.where(f"pmod(hash(update_id), {parts}) = {part}"))
+        states.append(rows_of(target.read("dim_customer").drop("is_primary")))
+    assert states[0] == states[1]
+
+
+def test_an_erasure_leaves_no_copy_and_can_be_repeated(warehouse, tmp_path):
+    star.migrate(retail_files(tmp_path), warehouse)
+    assert erasure.erase_inactive(warehouse, inactive_days=30).earlier_copies == []
+    stored = Path(urlparse(warehouse.folder.path).path).rglob("*.parquet")
+    everything = "".join(str(pq.read_table(path).to_pylist()) for path in stored)
+    assert "cy@example.com" in everything and "ana" not in everything.lower().replace("canada", "")
+
+    masked = files_of(warehouse, "dim_customer")
+    erasure.erase_inactive(warehouse, inactive_days=30)
+    assert files_of(warehouse, "dim_customer") == masked
+    verify(warehouse, star.LINKS)
+
+
 def test_repairing_links_keeps_keys_and_sound_facts(spark, warehouse, awkward_dir):
     extracts = RetailExtracts.read(spark, awkward_dir)
     star.load_extracts(extracts, warehouse)
