@@ -27,7 +27,7 @@ _ASCII_SIGNS = bytes(code for code in range(128) if not chr(code).isalnum())
 _SIGNS_TO_SPACES = bytes.maketrans(_ASCII_SIGNS, b" " * len(_ASCII_SIGNS))
 # Punctuation of Latin-1, of Unicode at large and of Chinese and Japanese; and their characters,
 # each of which counts as a word.
-_OTHER_SIGNS = re.compile(r"[\x80-\xbf -⁯　-〿！-／]|([぀-鿿])")
+_OTHER_SIGNS = re.compile(r"[\x80-\xbf\u2000-\u206f\u3000-\u303f\uff01-\uff0f]|([\u3040-\u9fff])")
 _ALL_BUT_THEIR_LEADS = bytes(code for code in range(0xE2) if code != 0xC2)
 
 

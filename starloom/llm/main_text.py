@@ -50,6 +50,9 @@ _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
+# The Latin, full-width, ideographic and Arabic comma.
+_COMMAS = ",\uff0c\u3001\u060c"
+
 # What a paragraph's points are worth to its container and to each ancestor above that.
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _ARTICLE_BONUS = 25
@@ -248,7 +251,7 @@ def _without_furniture(page: _Page) -> list[_Block]:
 def _score(elements: list[_Element], blocks: list[_Block]) -> None:
     _measure(elements, blocks)
     for block in blocks:
-        commas = sum(map(block.text.count, ",，、،"))
+        commas = sum(map(block.text.count, _COMMAS))
         points = min(len(block.text) / 25, 1) + commas + min(len(block.text) // 100, 3)
         points *= 1 - block.link_chars / len(block.text)
         container = block.element.container

@@ -38,7 +38,7 @@ MARKUP = (
         f"<body class=menu><form><main class='has-sidebar'>{BODY}</main><button>Go</button></form>",
         f"<div class=cookie-notice>{CHATTER}</div><div>{BODY}<form>{CHATTER}</form></div>",
         f"<article>{BODY}<p hidden>x<p style='display: none'>y</article><div>{CHATTER * 3}</div>",
-        f"﻿<head><title>T</title><script>a = '<p>'</script><body><!-- <p>x --><![x]>{BODY}",
+        f"\ufeff<head><title>T</title><script>a = '<p>'</script><body><!-- <p>x --><![x]>{BODY}",
     ],
 )
 def test_only_the_article_is_kept(page):
@@ -72,7 +72,7 @@ def test_odd_rows(spark):
         *[(2, "b", f"{FIRST}\n{SECOND}")] * 2,
         (3, "c", "\n".join([FIRST] * 20_000)),
         (4, "d", ""),
-        (5, "e", "�"),
+        (5, "e", "\ufffd"),
     ]
     assert extract_articles(pages.limit(0)).isEmpty()
 
