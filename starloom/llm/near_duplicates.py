@@ -24,13 +24,14 @@ from pyspark.sql import functions as F
 
 from starloom.llm.corpus import stored_result, utf8
 from starloom.llm.order_minhash import OrderMinHash, occurrence_labelled
-from starloom.llm.tasks import Rows, map_rows
+from starloom.llm.tasks import Rows, accumulate, map_rows
 from starloom.operators.components import connected_components
 from starloom.operators.joins import lookup
 from starloom.operators.reshape import stack
 from starloom.sources.scratch import materialize, materialize_observed
 
 _TILE_BYTES = 4 << 20
+_COUNTERS = 1 << 20
 
 
 @stored_result
@@ -87,7 +88,7 @@ def _near_links(
     )
     buckets = suspects.drop("text", "crowded")
     if figures.crowded:
-        buckets = buckets.unionByName(_rarest_shingles(suspects.where("crowded"), measure))
+        buckets = buckets.unionByName(_rarest_shingles(suspects.where("crowded"), measure, crowd))
 
     def linked(cells: DataFrame) -> DataFrame:
         cell = ["site", "tile", "other_tile"]
@@ -97,9 +98,11 @@ def _near_links(
         return map_rows(given, partial(_link_cells, measure), schema)
 
     within, figures = materialize_observed(
-        linked(_tiles_with_hub(_sites(buckets))), F.max("tile").alias("last_tile")
+        linked(_tiles_with_hub(_sites(buckets, crowd))), F.max("tile").alias("last_tile")
     )
-    return [within, linked(_tiles_with_outsiders(within))] if figures.last_tile else [within]
+    if not figures.last_tile:
+        return [within]
+    return [within, materialize(linked(_tiles_with_outsiders(within)))]
 
 
 def _sketch(measure: OrderMinHash, rows: Rows) -> Rows:
@@ -117,33 +120,67 @@ def _shared_keys(rows: DataFrame) -> DataFrame:
     return lookup(held, holders, ["key"], how="inner").groupBy("doc_id").agg(shared)
 
 
-def _rarest_shingles(crowded: DataFrame, measure: OrderMinHash) -> DataFrame:
+def _rarest_shingles(crowded: DataFrame, measure: OrderMinHash, crowd: int) -> DataFrame:
     """As `keys`, the shingles among which a text must have one in common with any near duplicate.
 
     If two texts share at least n shingles, the rarest of these isn't among the n - 1 commonest of
-    either. Shingles that no other text has are of no use, so most texts are left with none.
+    either. Shingles that no other text has are of no use, so most texts are left with none. The
+    commonest stand out in a small table of hashed counts, and only the others are counted exactly.
     """
 
-    def shingle(rows: Rows) -> Rows:
-        for doc_id, weight, typicality, text in rows:
-            keys = occurrence_labelled(measure.shingles(text)).view(np.int64)
-            yield doc_id, weight, typicality, len(keys) - measure.edits_allowed(len(keys)), keys
+    def shingles(text: bytes) -> np.ndarray:
+        return occurrence_labelled(measure.shingles(text)).view(np.int64)
+
+    def tally(rows: Rows, counters: np.ndarray) -> None:
+        for (text,) in rows:
+            np.add.at(counters, shingles(text) % _COUNTERS, 1.0)
+
+    counters = accumulate(crowded.select("text"), tally, (_COUNTERS,))
+    counters[counters <= 2 * np.median(counters) + crowd] = 0
+    outstanding = crowded.sparkSession.sparkContext.broadcast(counters)
+
+    def part_shingles(rows: Rows) -> Rows:
+        for *member, text in rows:
+            keys = shingles(text)
+            counts = outstanding.value[keys % _COUNTERS]
+            keys, uncommon = keys[np.lexsort((keys, counts))], int((counts == 0).sum())
+            wanted = measure.edits_allowed(len(keys)) + 1
+            yield *member, max(uncommon - wanted, 0), keys[:uncommon], keys[uncommon:wanted]
 
     member = ["doc_id", "weight", "typicality"]
-    schema = "doc_id long, weight long, typicality long, needed int, keys array<long>"
-    shingled = materialize(map_rows(crowded.select(*member, "text"), shingle, schema))
-    counted = lookup(shingled.drop("keys"), _shared_keys(shingled), ["doc_id"], how="inner")
-    rarest = "slice(shared.key, 1, size(shared) - needed + 1) AS keys"
-    return materialize(counted.where("size(shared) >= needed").selectExpr(*member, rarest))
+    schema = (
+        "doc_id long, weight long, typicality long, surplus int, keys array<long>, "
+        "common array<long>"
+    )
+    parted = materialize(map_rows(crowded.select(*member, "text"), part_shingles, schema))
+    outstanding.destroy()
+    counted = lookup(parted.drop("keys"), _shared_keys(parted), ["doc_id"])
+    rare = "slice(shared.key, 1, greatest(array_size(shared) - surplus, 0))"
+    rarest = counted.selectExpr(*member, f"concat(coalesce({rare}, array()), common) AS keys")
+    return materialize(rarest.where("size(keys) > 0"))
 
 
-def _sites(buckets: DataFrame) -> DataFrame:
-    """The doc_id and weight of the members of each `site`, which is the id of their hub."""
+def _sites(buckets: DataFrame, crowd: int) -> DataFrame:
+    """The doc_id and weight of the members of each `site`, which is the id of their hub.
+
+    The large buckets of one family each lack some of its hubs, so they follow their hub to its own.
+    """
     members = buckets.select("doc_id", "weight", "typicality", F.explode("keys").alias("key"))
-    hub = F.expr("min(struct(-typicality, doc_id)).doc_id AS site")
-    hubs = members.groupBy("key").agg(hub, F.count("*").alias("holders")).where("holders > 1")
-    placed = lookup(members, hubs, ["key"], ["site"], how="inner")
-    return materialize(placed.select("site", "doc_id", "weight").distinct())
+    hubs = members.groupBy("key").agg(
+        F.expr("min(struct(-typicality, doc_id)) AS hub"), F.count("*").alias("holders")
+    )
+    bucket = ["hub", F.expr("hub.doc_id AS site"), F.expr(f"holders > {crowd} AS large")]
+    placed = lookup(members, hubs.where("holders > 1"), ["key"], bucket, how="inner")
+    placed, figures = materialize_observed(
+        placed.drop("key").distinct(), F.count_if("large").alias("large")
+    )
+    member = ["site", "doc_id", "weight"]
+    if not figures.large:
+        return placed.select(*member)
+    leaders = placed.where("large").groupBy(F.col("doc_id").alias("site"))
+    led = lookup(placed, leaders.agg(F.min("hub").doc_id.alias("leader")), ["site"])
+    led = led.withColumn("site", F.expr("if(large, leader, site)"))
+    return materialize(led.select(*member).distinct())
 
 
 def _tile_count(weight: Column) -> Column:
