@@ -9,6 +9,8 @@ from starloom.functions.keys import sort_prefix
 from starloom.operators.joins import lookup
 from starloom.sources.scratch import materialize, materialize_counted
 
+_EDGES_PER_TASK = 1_000_000
+
 
 def star_edges(members: DataFrame, node: str, shared: list[str]) -> DataFrame:
     """Link each node to the least node, its `hub`, among those with the same `shared` values.
@@ -30,14 +32,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     takes the name of its lowest neighbour in a fresh hashed order, and edges within one name drop
     out. The graph shrinks by a constant factor per pass, however long its chains are.
     """
-    renamings = []
+    renamings, cores = [], nodes.sparkSession.sparkContext.defaultParallelism
     edges, remaining = materialize_counted(_simple(edges.toDF("a", "b")))
     for seed in count():
         if not remaining:
             break
-        renamings.append(materialize(_renaming(edges, seed)))
+        # The tasks and files shrink along with the graph.
+        tasks = max(remaining // _EDGES_PER_TASK, cores)
+        renamings.append(materialize(_renaming(edges, seed, tasks)))
         contracted = _renamed(_renamed(edges, "a", renamings[-1]), "b", renamings[-1])
-        edges, remaining = materialize_counted(_simple(contracted))
+        edges, remaining = materialize_counted(_simple(contracted).coalesce(tasks))
 
     (node,) = nodes.columns
     labelled = nodes.withColumn("label", F.col(node))
@@ -57,12 +61,13 @@ def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _renaming(edges: DataFrame, seed: int) -> DataFrame:
+def _renaming(edges: DataFrame, seed: int, tasks: int) -> DataFrame:
     """Each `node` with its new `name`: two steps down the hashed order, or itself at a low."""
     lower = f"if(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b) AS lower"
     lowest = F.expr(f"min(struct(xxhash64({seed}, lower), lower)).lower AS name")
     steps = edges.selectExpr("explode(array(a, b)) AS node", lower).groupBy("node").agg(lowest)
-    return _renamed(steps, "name", steps)
+    steps = materialize(steps.coalesce(tasks))
+    return _renamed(steps, "name", steps).coalesce(tasks)
 
 
 def _renamed(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
