@@ -163,24 +163,24 @@ def _rarest_shingles(crowded: DataFrame, measure: OrderMinHash, crowd: int) -> D
 def _sites(buckets: DataFrame, crowd: int) -> DataFrame:
     """The doc_id and weight of the members of each `site`, which is the id of their hub.
 
-    The large buckets of one family each lack some of its hubs, so they follow their hub to its own.
+    A large bucket goes on to the best hub that its own hub has, so a large family is one site.
     """
     members = buckets.select("doc_id", "weight", "typicality", F.explode("keys").alias("key"))
     hubs = members.groupBy("key").agg(
-        F.expr("min(struct(-typicality, doc_id)) AS hub"), F.count("*").alias("holders")
+        F.expr("min(struct(-typicality, doc_id, weight)) AS hub"), F.count("*").alias("holders")
     )
     bucket = ["hub", F.expr("hub.doc_id AS site"), F.expr(f"holders > {crowd} AS large")]
     placed = lookup(members, hubs.where("holders > 1"), ["key"], bucket, how="inner")
     placed, figures = materialize_observed(
         placed.drop("key").distinct(), F.count_if("large").alias("large")
     )
-    member = ["site", "doc_id", "weight"]
     if not figures.large:
-        return placed.select(*member)
+        return placed.select("site", "doc_id", "weight")
     leaders = placed.where("large").groupBy(F.col("doc_id").alias("site"))
-    led = lookup(placed, leaders.agg(F.min("hub").doc_id.alias("leader")), ["site"])
-    led = led.withColumn("site", F.expr("if(large, leader, site)"))
-    return materialize(led.select(*member).distinct())
+    led = lookup(placed, leaders.agg(F.min("hub").alias("leader")), ["site"])
+    led = led.withColumn("hub", F.expr("if(large, leader, hub)"))
+    with_hub = "stack(2, doc_id, weight, hub.doc_id, hub.weight) AS (doc_id, weight)"
+    return materialize(led.selectExpr("hub.doc_id AS site", with_hub).distinct())
 
 
 def _tile_count(weight: Column) -> Column:
