@@ -7,7 +7,7 @@ A missing sale is numbered 0, so only sales with an id above 0 become facts.
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from functools import cache, partial
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -206,7 +206,7 @@ def unloaded_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 
 def loadable_lines(sides: Sides) -> DataFrame:
     """The rows for `LOADED_LINES`: the lines of a sale that name a product."""
-    return sides.known_lines().where(IS_SALE).select(*SOURCE_LINE).distinct()
+    return sides.known_lines().where(IS_SALE).select(*SOURCE_LINE)
 
 
 DIMENSION_BUILDERS = {
@@ -228,8 +228,8 @@ def migrate(
 
     The nested, clean and combined layers hold passwords and phones in clear, so they are stored
     only with `keep_unmasked`. Raises `StepFailed` at the first error. `Mode.RESUME` carries on from
-    there, and no longer needs the files once final staging is stored. `Mode.APPEND` skips the cart
-    lines that are loaded already.
+    there, and no longer needs the files once staging is stored. `Mode.APPEND` skips the cart lines
+    that are loaded already.
     """
     unmasked = (*shop.NESTED.values(), *shop.CLEAN.values(), shop.COMBINED) if keep_unmasked else ()
     load = Load.begin(warehouse, mode, staging=(*unmasked, FINAL), targets=TARGETS)
@@ -255,12 +255,20 @@ def append_delivery(sides: Sides, warehouse: Warehouse) -> None:
 
 def load_tables(load: Load, sides: Callable[[], Sides]) -> None:
     """Store final staging, the dimensions, the headers and the junction rows, in that order."""
-    spark, resuming = load.warehouse.spark, FINAL in load.finished
-    tidy_sides = cache(lambda: _stage_sides(load, sides()))
-    staging = stage_final(load, tidy_sides)
+    warehouse, spark = load.warehouse, load.warehouse.spark
+    tidy_sides = None if load.finished >= {FINAL, NEW_LINES} else _new_sides(load, sides())
+
+    def note_lines() -> int:
+        return warehouse.replace(NEW_LINES, loadable_lines(_with_source_lines(tidy_sides)))
+
+    staging, _ = concurrently(
+        spark,
+        lambda: stage_final(load, lambda: tidy_sides),
+        lambda: load.step(NEW_LINES, note_lines, audited=False),
+    )
     # Staging repeats a product's description on each of its lines; the product's side has it once.
     placeholders = staging.where("product_id = 0")
-    products = staging if resuming else stack([tidy_sides().products, placeholders])
+    products = stack([tidy_sides.products, placeholders]) if tidy_sides else staging
     concurrently(
         spark,
         lambda: load_dimensions(load, products, DIM_PRODUCT),
@@ -369,19 +377,23 @@ def preview_purchases(extracts: ShopExtracts) -> DataFrame:
     return _with_header_dates(bought, ["sales_id", "customer_id"])
 
 
-def _stage_sides(load: Load, sides: Sides) -> Sides:
-    """The tidied sides of what is new in a delivery, whose lines are noted in `NEW_LINES`."""
-    warehouse = load.warehouse
-    masters = {name: shop.tidy(getattr(sides, name)).distinct() for name in ("products", "users")}
-    sides = replace(sides, **masters).materialized()
+def _new_sides(load: Load, sides: Sides) -> Sides:
+    """The tidied sides of a delivery, without the lines that are loaded already.
+
+    Tidying merges a missing quantity with 0, so each line notes whether its quantity `was_null`.
+    """
     if load.mode is Mode.APPEND:
-        sides = replace(sides, lines=materialize(unloaded_lines(warehouse, sides.lines)))
-    lines, _ = concurrently(
-        warehouse.spark,
-        lambda: materialize(shop.tidy(sides.lines).distinct()),
-        lambda: warehouse.replace(NEW_LINES, loadable_lines(sides)),
-    )
-    return replace(sides, lines=lines)
+        sides = replace(sides, lines=unloaded_lines(load.warehouse, materialize(sides.lines)))
+    lines = shop.tidy(sides.lines.withColumn("was_null", F.isnull("quantity")))
+    either = F.expr("array_distinct(array(min(was_null), max(was_null))) AS was_null")
+    merged = lines.groupBy(*lines.drop("was_null").columns).agg(either)
+    return replace(sides.tidy(), lines=merged).materialized()
+
+
+def _with_source_lines(new_sides: Sides) -> Sides:
+    lines = new_sides.lines.withColumn("was_null", F.explode("was_null"))
+    restored = {"quantity": F.expr("if(was_null, NULL, quantity)"), "date": F.col("sale_date")}
+    return replace(new_sides, lines=lines.withColumns(restored))
 
 
 def _fill(load: Load, table: Table, rows: Callable[[], DataFrame]) -> None:

@@ -27,19 +27,21 @@ class Warehouse:
     failed one changes nothing, and the new rows may be computed from the old ones. A table with a
     `MONTH` column is partitioned by it, and rewritten month by month.
 
-    Without a metastore, Spark forgets its tables when the session ends. Each table's columns and
-    current folders are then noted under `location`, where a later session finds them.
+    Without a metastore, Spark forgets its tables when the session ends. A `lasting` warehouse then
+    notes each table's columns and current folders under `location`, for a later session to find.
     """
 
-    def __init__(self, spark: SparkSession, database: str, location: str) -> None:
+    def __init__(
+        self, spark: SparkSession, database: str, location: str, *, lasting: bool = True
+    ) -> None:
         self.spark = spark
         self.database = _identifier(database)
         self.folder = Folder(spark, location)
-        self._forgetful = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+        self._noting = lasting and spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
         self._notes = self.folder.child("_tables")
         self._own_versions: dict[str, list[Folder]] = defaultdict(list)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {_location(self.folder)}")
-        noted = self._notes.names() if self._forgetful else []
+        noted = self._notes.names() if self._noting else []
         if noted and spark.sql(f"SHOW TABLES IN {database}").isEmpty():
             for file in noted:
                 self._restore(_identifier(file.removesuffix(".json")))
@@ -47,9 +49,10 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty warehouse in the shared scratch folder. It goes with its `scratch_scope`."""
-        warehouse = cls(spark, f"scratch_{uuid4().hex}", scratch_path(spark, "warehouse"))
+        database = f"scratch_{uuid4().hex}"
+        warehouse = cls(spark, database, scratch_path(spark, "warehouse"), lasting=False)
         on_leaving_scope(warehouse.folder.remove)
-        on_leaving_scope(lambda: spark.sql(f"DROP DATABASE {warehouse.database} CASCADE"))
+        on_leaving_scope(lambda: spark.sql(f"DROP DATABASE {database} CASCADE"))
         return warehouse
 
     def exists(self, name: str) -> bool:
@@ -184,7 +187,7 @@ class Warehouse:
     def _add_table(self, name: str, schema: StructType, folder: Folder) -> None:
         self._register(name, schema, folder)
         self._own_versions[name].append(folder)
-        if self._forgetful:
+        if self._noting:
             note = dict(schema=schema.jsonValue(), folder=self._relative(folder), months={})
             self._notes.write_text(f"{name}.json", json.dumps(note))
 
@@ -215,7 +218,7 @@ class Warehouse:
         return folder.path.removeprefix(f"{self.folder.path}/")
 
     def _note(self, name: str, months: Mapping[str, str | None] | None = None, **changes) -> None:
-        if self._forgetful:
+        if self._noting and f"{name}.json" in self._notes.names():
             note = json.loads(self._notes.read_text(f"{name}.json")) | changes
             note["months"].update(months or {})
             self._notes.write_text(f"{name}.json", json.dumps(note))

@@ -1,10 +1,12 @@
 import os
 from collections.abc import Iterator
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import SparkSession
 
 from starloom.session import build_session
+from starloom.sources.scratch import scratch_path
 from starloom.sources.warehouse import Warehouse
 from tests.awkward import awkward_extracts
 from tests.support import write_extracts
@@ -32,7 +34,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
-    return Warehouse.scratch(spark)
+    return Warehouse(spark, f"test_{uuid4().hex}", scratch_path(spark, "warehouse"))
 
 
 @pytest.fixture(scope="session")
