@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.numbers import nan_to_null
 from starloom.functions.times import parse_time
 from starloom.operators.dedup import keep_first, latest_change
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lacking, lookup
 from starloom.plans.loading import Load, Mode
 from starloom.sources.extracts import SCHEMAS, RetailExtracts, RetailFiles
 from starloom.sources.files import ROW_LABEL, SOURCE_FILE, read_csv
@@ -118,10 +118,10 @@ def members(rows: DataFrame, table: Table) -> DataFrame:
 
 def after_stored(keyed: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
     """Keyed members of a later delivery, leaving the primary `stored` member of each id primary."""
-    incumbent = table.derive_key().alias("_primary_key")
+    incumbent = F.array(table.key, table.derive_key()).alias("_primary_keys")
     rows = lookup(keyed, stored.where(IS_PRIMARY), table.grain[:1], [incumbent], match_nulls=True)
-    is_primary = F.expr(f"coalesce({table.key} = _primary_key, {IS_PRIMARY})")
-    return rows.withColumn(IS_PRIMARY, is_primary).drop("_primary_key")
+    is_primary = F.expr(f"coalesce(array_contains(_primary_keys, {table.key}), {IS_PRIMARY})")
+    return rows.withColumn(IS_PRIMARY, is_primary).drop("_primary_keys")
 
 
 def changed_members(changes: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
@@ -132,9 +132,13 @@ def changed_members(changes: DataFrame, stored: DataFrame, table: Table) -> Data
 
 def load_members(load: Load, table: Table, rows: Callable[[], DataFrame]) -> DataFrame:
     """Fill the customer or product dimension; an appending load never moves an id's sales."""
-    if load.mode is not Mode.APPEND:
-        return load.fill(table, rows)
-    return load.fill(table, lambda: after_stored(rows(), _marked(load.warehouse, table), table))
+
+    def later_members() -> DataFrame:
+        stored = _marked(load.warehouse, table)
+        # An erased member has lost its names, and is known only by its key.
+        return after_stored(lacking(rows(), stored, [table.key]), stored, table)
+
+    return load.fill(table, later_members if load.mode is Mode.APPEND else rows)
 
 
 def dim_product(products: DataFrame) -> DataFrame:

@@ -137,6 +137,7 @@ def test_an_erasure_leaves_no_copy_and_can_be_repeated(warehouse, tmp_path):
 
     masked = files_of(warehouse, "dim_customer")
     erasure.erase_inactive(warehouse, inactive_days=30)
+    star.migrate(retail_files(tmp_path), warehouse, "append")
     assert files_of(warehouse, "dim_customer") == masked
     verify(warehouse, star.LINKS)
 
