@@ -108,11 +108,13 @@ def latent_space(collections: Sequence[Collection], rank: int) -> tuple[np.ndarr
     for each in collections:
         sums = accumulate(each.rows, partial(_sketch_rows, each.signs), (width + 1, TERMS + 1))
         weights.append(each.share / max(float(sums[-1, -1]), 1))
-        sketch += np.sqrt(weights[-1] / each.signs) * sums[:-1].T
+        sketch += (weights[-1] / each.signs) ** 0.5 * sums[:-1].T
         frequencies += sums[-1].astype(float)
     idf = np.log((frequencies[-1] + 2) / (frequencies + 1))
     idf[-1] = 0
-    basis = (np.linalg.qr(sketch * idf[:, None])[0] * idf[:, None]).astype(np.float32, order="C")
+    sketch *= idf[:, None]
+    basis = _orthonormal(sketch)
+    basis *= idf[:, None]
     shared = collections[0].rows.sparkSession.sparkContext.broadcast(basis)
 
     def add_products(rows: Rows, total: np.ndarray) -> None:
@@ -130,6 +132,14 @@ def latent_space(collections: Sequence[Collection], rank: int) -> tuple[np.ndarr
     return idf, basis @ (rotation[:, -rank:] / scales).astype(np.float32)
 
 
+def _orthonormal(columns: np.ndarray) -> np.ndarray:
+    """A basis of a tall matrix's columns, filled up with zeros. QR would take several copies."""
+    parts = (part.astype(float) for part in np.array_split(columns, 16))
+    squares, rotation = np.linalg.eigh(sum(part.T @ part for part in parts))
+    lengths = np.sqrt(np.where(squares > 1e-8 * squares[-1], squares, np.inf))
+    return columns @ (rotation / lengths).astype(np.float32)
+
+
 def _pieces(rows: Iterable[tuple]) -> Iterator[tuple[tuple, int, np.ndarray]]:
     """Each row's words in pieces of bounded size, which overlap by half a passage."""
     for row in rows:
