@@ -1,7 +1,7 @@
 """Find documents that contain a benchmark item, word for word or paraphrased.
 
-Every passage of the corpus is compared, by cosine in a latent semantic space, with the passages of
-the benchmark, which are the queries. Around each candidate the words themselves then decide: the
+Every passage of the corpus is compared, by cosine in a latent semantic space, with short excerpts
+of the benchmark, which are the queries. Around each candidate the words themselves then decide: the
 longest common subsequence with the item must be long, or fairly long and come with its answer, or
 hold a long unbroken quotation.
 """
@@ -35,6 +35,7 @@ SECTION_WORDS = 64
 
 # Enough for the space to tell the benchmark's passages apart, however large the corpus is.
 _BENCHMARK_SHARE = 2 / 3
+_QUERY_WORDS, _QUERY_STEP = STRIDE, STRIDE // 2
 _QUERIES_AT_ONCE = 1024
 _FEWEST_SHARED_WORDS = 8
 _ANSWER_SHARE = 0.75
@@ -125,9 +126,10 @@ def _search(shared: Broadcast, thresholds: Thresholds, rows: Rows) -> Rows:
     sections, idf, space = shared.value
     queries, section_of = _queries(sections, space)
     for batch in passages(rows):
-        for passage, query in _candidates(batch.directions(space), queries, thresholds.cosine):
+        found = batch.directions(space)
+        for passage, number in _candidates(found, queries, section_of, thresholds.cosine):
             doc_id, version, text = batch.rows[batch.owners[passage]]
-            item_id, *coded = sections[section_of[query]]
+            item_id, *coded = sections[number]
             answer, section, words = (np.frombuffer(each, np.uint16) for each in (*coded, text))
             offset, margin = batch.offsets[passage], len(section) + len(answer)
             region = words[max(offset - margin, 0) : offset + PASSAGE_WORDS + margin].tolist()
@@ -135,27 +137,41 @@ def _search(shared: Broadcast, thresholds: Thresholds, rows: Rows) -> Rows:
                 yield doc_id, version, item_id, *evidence
 
 
-def _queries(sections: list[tuple], space: np.ndarray) -> tuple[np.ndarray, list[int]]:
-    """A vector for each passage of the sections, and the number of its section.
+def _queries(sections: list[tuple], space: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A vector for each of the `_excerpts`, and the number of its section.
 
-    A section far shorter than a passage is only a small part of one, so its cosine is scaled up.
+    A section too short for two excerpts has less chance of being found, so its cosine is scaled up.
     """
     vectors, numbers = [np.zeros((0, space.shape[1]), np.float32)], []
-    for batch in passages((number, words) for number, (*_, words) in enumerate(sections)):
-        owners = [batch.rows[owner] for owner in batch.owners]
-        sizes = np.array([len(words) // 2 for _, words in owners], np.float32)
-        vectors.append(batch.directions(space) * np.sqrt(np.maximum(STRIDE / sizes, 1))[:, None])
-        numbers += [number for number, _ in owners]
-    return np.vstack(vectors), numbers
+    for batch in passages(_excerpts(sections)):
+        owners, sizes, _ = zip(*batch.rows)
+        shortfall = np.maximum((_QUERY_WORDS + _QUERY_STEP) / np.array(sizes, np.float32), 1)
+        vectors.append(batch.directions(space) * np.sqrt(shortfall)[:, None])
+        numbers += owners
+    return np.vstack(vectors), np.array(numbers, np.int64)
 
 
-def _candidates(found: np.ndarray, queries: np.ndarray, least: float) -> Iterator[tuple[int, int]]:
-    """The passages and queries whose cosine is at least `least`."""
+def _excerpts(sections: list[tuple]) -> Rows:
+    """Overlapping runs of words, each with the number and the length of its section.
+
+    An excerpt is half a passage long, so it lies whole within a passage of any text that has it,
+    and even a short quotation covers most of one.
+    """
+    for number, (*_, coded) in enumerate(sections):
+        words = np.frombuffer(coded, np.uint16)
+        last = max(len(words) - _QUERY_WORDS, 0)
+        for start in (*range(0, last, _QUERY_STEP), last):
+            yield number, len(words), words[start : start + _QUERY_WORDS].tobytes()
+
+
+def _candidates(
+    found: np.ndarray, queries: np.ndarray, section_of: np.ndarray, least: float
+) -> Iterator[tuple[int, int]]:
+    """The passages and sections for which some query has a cosine of at least `least`."""
     for first in range(0, len(queries), _QUERIES_AT_ONCE):
         cosines = found @ queries[first : first + _QUERIES_AT_ONCE].T
-        for cell in np.flatnonzero(cosines >= least).tolist():
-            passage, query = divmod(cell, cosines.shape[1])
-            yield passage, first + query
+        passage, query = np.divmod(np.flatnonzero(cosines >= least), cosines.shape[1])
+        yield from dict.fromkeys(zip(passage.tolist(), section_of[first + query].tolist()))
 
 
 def _evidence(

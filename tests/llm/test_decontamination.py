@@ -29,6 +29,22 @@ def test_copies_and_paraphrases_are_found_and_clean_texts_left_alone(spark):
     assert len(found[100:]) >= 97
 
 
+def test_short_quotations_are_still_retrieved_from_a_large_benchmark(spark):
+    draw = random.Random(4)
+    items = [(number, prose(number, draw.randint(14, 60))) for number in range(3_000)]
+    rows = [(doc_id, prose(doc_id, 300)) for doc_id in range(10_000, 10_500)]
+    for number, text in items[:400]:
+        words = text.split()
+        start = draw.randint(0, len(words) - 13)
+        before, after = prose(20_000 + number, draw.randint(32, 63)), prose(30_000 + number, 40)
+        rows.append((number, " ".join([before, *words[start : start + 13], after])))
+
+    leaks = find_leaks(documents(spark, rows), frame(spark, ITEMS, items))
+    found = rows_of(leaks, "doc_id", "item_id")
+    assert all(doc_id == item_id for doc_id, item_id in found)
+    assert len(found) >= 0.9 * 400
+
+
 def test_answers_decide_on_loose_paraphrases_and_odd_rows_do_no_harm(spark):
     question, answer, essay, brief = prose(1, 40), "forty two", prose(2, 500), prose(3, 9)
     loose = reworded(question, [place for place in range(40) if place % 5 < 2])
