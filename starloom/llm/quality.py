@@ -59,16 +59,17 @@ def train(
     """Fit and calibrate a model on the documents to which `labels` gives a `quality` of 0 or 1.
 
     At most `max_rows` labelled documents are used, chosen by a hash of their doc_id; a fifth of
-    them is held out for calibration. Null labels, and labels that contradict each other, are
-    ignored. Without examples of both classes, the model gives every text the smoothed share of
-    good ones, which is 0.5 if there are no labels at all.
+    them is held out for calibration. Of texts that share an id, the last in byte order counts. Null
+    labels, and labels that contradict each other, are ignored. Without examples of both classes,
+    the model gives every text the smoothed share of good ones, which is 0.5 without any labels.
     """
     spark = docs.sparkSession
     stated = labels.select("doc_id", F.col("quality").cast("double")).where("quality IN (0, 1)")
     agreed = stated.groupBy("doc_id").agg(F.avg("quality").alias("label")).where("label IN (0, 1)")
     known = having(agreed, docs.select("doc_id"), ["doc_id"])
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    examples = docs.select("doc_id", utf8("text")).join(F.broadcast(sample), "doc_id").distinct()
+    texts = docs.select("doc_id", utf8("text")).join(F.broadcast(sample), "doc_id")
+    examples = texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
     with scratch_scope():
         examples = materialize(examples.repartition(spark.sparkContext.defaultParallelism))
         held_out = F.pmod(F.hash("doc_id"), F.lit(_FOLDS)) == 0

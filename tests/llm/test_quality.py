@@ -59,3 +59,11 @@ def test_labels_of_one_class_give_every_text_that_verdict(spark):
     docs = documents(spark, [(doc_id, prose(doc_id, 30)) for doc_id in range(9)])
     model = quality.train(docs, frame(spark, LABELS, [(doc_id, 0) for doc_id in range(9)]))
     assert quality.keep_good(docs, model).isEmpty()
+
+
+def test_an_id_with_many_texts_is_one_training_example(spark):
+    docs = documents(spark, [(number % 9, prose(number, 30)) for number in range(900)])
+    labels = frame(spark, LABELS, [(doc_id, 0) for doc_id in range(9)])
+    # With n examples, all of them bad, the odds of being good are 1 to n + 1.
+    examples = round(np.exp(-quality.train(docs, labels, max_rows=5).bias)) - 1
+    assert 1 <= examples <= 5
