@@ -95,8 +95,11 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFr
     uses = uses.agg(F.collect_list(F.struct(*added)).alias("uses"))
     rows = keyed(docs, F.struct("*").alias("doc")).unionByName(uses, allowMissingColumns=True)
     # The uses sort just ahead of their document, so one shuffle both joins and drops repeats.
+    # Spark applies the limit on `place` before that shuffle too, however often a row repeats.
     together = Window.partitionBy(*KEY).orderBy(F.col("uses").isNull(), "doc.lang", "doc.source")
-    used = rows.select("doc", F.lag("uses").over(together).alias("uses"))
+    so_far = together.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = {"uses": F.first("uses").over(so_far), "place": F.row_number().over(so_far)}
+    used = rows.withColumns(placed).where("place = 2")
     own = (F.col("doc")[name].alias(name) for name in docs.columns if name.lower() not in added)
     return used.select(*own, F.inline("uses"))
 

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from dataclasses import replace
 
@@ -65,6 +66,15 @@ def test_odd_rows_come_back_whole_once_per_use(spark):
     assert rows_of(mixed.drop("shuffle_key")) == rows_of(twice)
 
 
+def test_a_row_that_repeats_often_is_reduced_before_texts_are_shuffled(spark, capsys):
+    docs = documents(spark, [(None, "again", "en", "a")] * 3_000 + [(1, "once", "en", "a")])
+    mixed = mix(docs, Recipe())
+    mixed.explain()
+    partial_limit = r"Exchange hashpartitioning\(doc_id.*\n.*WindowGroupLimit.*Partial"
+    assert re.search(partial_limit, capsys.readouterr().out)
+    assert rows_of(mixed, "doc_id", "text") == [(None, "again"), (1, "once")]
+
+
 def test_negative_weights_are_refused():
     with pytest.raises(ValueError):
         Recipe(language_weights={"en": -1})
