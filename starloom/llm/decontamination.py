@@ -4,12 +4,17 @@ Every passage of the corpus is compared, by cosine in a latent semantic space, w
 of the benchmark, which are the queries. Around each candidate the words themselves then decide: the
 longest common subsequence with the item must be long, or fairly long and come with its answer, or
 hold a long unbroken quotation.
+
+The space blurs as the benchmark grows, so two exact lookups add the candidates that it misses: one
+of quotations, and one of stretches that carry enough of an item's IDF to be a paraphrase. The
+result is thus that of checking every passage against every item.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 from pyspark import Broadcast
@@ -17,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.alignment import common_subsequence
+from starloom.llm.arrays import changes
 from starloom.llm.corpus import KEY, keyed, stored_result, utf8, with_results
 from starloom.llm.latent_space import (
     PASSAGE_WORDS,
@@ -27,7 +33,8 @@ from starloom.llm.latent_space import (
     latent_space,
     passages,
 )
-from starloom.llm.tasks import Rows, map_rows
+from starloom.llm.tasks import Rows, bundles, map_rows
+from starloom.llm.word_index import Hits, RunIndex, WeightIndex
 from starloom.operators.reshape import stack
 from starloom.sources.scratch import materialize, materialize_observed
 
@@ -37,31 +44,40 @@ SECTION_WORDS = 64
 _BENCHMARK_SHARE = 2 / 3
 _QUERY_WORDS, _QUERY_STEP = STRIDE, STRIDE // 2
 _QUERIES_AT_ONCE = 1024
+_BYTES_AT_ONCE = 1 << 18
+_CANDIDATES_AT_ONCE = 1 << 16
+_LEAST_RANK, _RANK_PER_DOUBLING = 128, 16
 _FEWEST_SHARED_WORDS = 8
+_IDF_SHARE = 0.5
 _ANSWER_SHARE = 0.75
 _LEAK_SCHEMA = "doc_id long, version int, item_id long, overlap double, answered boolean"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class Thresholds:
-    """The `cosine` of a candidate, and the share of an item's words that a leak has in order.
+    """The share of an item's words that a leak has in order.
 
     That share is `overlap` on its own, or `answered_overlap` if the answer is there too. So many
     `quoted_words` in a row are a leak whatever their share.
     """
 
-    cosine: float = 0.5
     overlap: float = 0.7
     answered_overlap: float = 0.5
     quoted_words: int = 13
 
+    @property
+    def cosine(self) -> float:
+        """That of an excerpt and a passage with the least share of it that can be a leak."""
+        share = min(self.overlap, self.answered_overlap, self.quoted_words / _QUERY_WORDS)
+        return share * math.sqrt(_QUERY_WORDS / PASSAGE_WORDS)
+
 
 @stored_result
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     thresholds: Thresholds = Thresholds(),
-    rank: int = 128,
+    rank: int | None = None,
     block_bytes: int = 1 << 20,
 ) -> DataFrame:
     """One row for each item in a document: `KEY`, item_id, overlap and whether it is answered.
@@ -70,18 +86,20 @@ def find_leaks(
     is taken for its answer. An item of more than `SECTION_WORDS` is looked for section by section.
     Case and punctuation don't matter. Null and empty texts, on either side, match nothing, and
     repeated rows count once. The corpus is searched once for each `block_bytes` of fingerprinted
-    benchmark, which bounds what is broadcast.
+    benchmark, which bounds what is broadcast. Unless it is given, the `rank` of the space grows
+    with the logarithm of the benchmark's size, which keeps chance candidates rare.
     """
     context = docs.sparkSession.sparkContext
     size = F.sum(F.length("words") + F.length("answer") + 2 * PASSAGE_WORDS).alias("bytes")
-    sections, figures = materialize_observed(_sections(benchmark), size)
+    count = F.count("*").alias("sections")
+    sections, figures = materialize_observed(_sections(benchmark), size, count)
     corpus = materialize(_fingerprinted(docs))
     idf, space = latent_space(
         [
             Collection(corpus.select(F.xxhash64(*KEY), "words"), 1 - _BENCHMARK_SHARE),
             Collection(sections.select(F.xxhash64("words"), "words"), _BENCHMARK_SHARE, signs=16),
         ],
-        rank,
+        rank or max(_LEAST_RANK, _RANK_PER_DOUBLING * (figures.sections or 0).bit_length()),
     )
     blocks, found = math.ceil((figures.bytes or 1) / block_bytes), []
     for block in range(blocks):
@@ -124,17 +142,68 @@ def _sections(benchmark: DataFrame) -> DataFrame:
 def _search(shared: Broadcast, thresholds: Thresholds, rows: Rows) -> Rows:
     """The leaks of one block of the benchmark in a partition of the corpus."""
     sections, idf, space = shared.value
+    if not sections:
+        return
+    item_ids, *coded = zip(*sections)
+    answers, texts = ([np.frombuffer(each, np.uint16) for each in column] for column in coded)
+    margins = [len(text) + len(answer) for text, answer in zip(texts, answers)]
     queries, section_of = _queries(sections, space)
-    for batch in passages(rows):
-        found = batch.directions(space)
-        for passage, number in _candidates(found, queries, section_of, thresholds.cosine):
-            doc_id, version, text = batch.rows[batch.owners[passage]]
-            item_id, *coded = sections[number]
-            answer, section, words = (np.frombuffer(each, np.uint16) for each in (*coded, text))
-            offset, margin = batch.offsets[passage], len(section) + len(answer)
+    near = partial(_candidates, queries=queries, section_of=section_of, least=thresholds.cosine)
+    runs = RunIndex(texts, thresholds.quoted_words)
+    stretches = WeightIndex(texts, [_reach(len(text)) for text in texts], idf[:TERMS], _IDF_SHARE)
+    for bundle in bundles(rows, lambda row: len(row[-1]) + 2 * PASSAGE_WORDS, _BYTES_AT_ONCE):
+        candidates = chain(
+            _similar(bundle, space, near, stretches, margins),
+            _looked_up(bundle, runs, margins),
+            _looked_up(bundle, stretches, margins),
+        )
+        distinct = map(set, bundles(candidates, lambda _: 1, _CANDIDATES_AT_ONCE))
+        for (doc_id, version, text), offset, number in chain.from_iterable(distinct):
+            words, margin = np.frombuffer(text, np.uint16), margins[number]
             region = words[max(offset - margin, 0) : offset + PASSAGE_WORDS + margin].tolist()
-            if evidence := _evidence(section.tolist(), answer.tolist(), region, idf, thresholds):
-                yield doc_id, version, item_id, *evidence
+            section, answer = texts[number].tolist(), answers[number].tolist()
+            if evidence := _evidence(section, answer, region, idf, thresholds):
+                yield doc_id, version, item_ids[number], *evidence
+
+
+def _similar(
+    rows: list[tuple], space: np.ndarray, near: Callable, index: WeightIndex, margins: list[int]
+) -> Rows:
+    """The row, the passage's offset and the section's number, where the two are `near`.
+
+    Chance pairs with too little IDF for a paraphrase are spared the alignment. That loses no
+    quotation, since all of those are looked up.
+    """
+    margin_of = np.array(margins)
+    for batch in passages(rows):
+        words, bounds = _joined(batch.rows)
+        for chosen, numbers in near(batch.directions(space)):
+            owners, offsets = batch.owners[chosen], batch.offsets[chosen]
+            heads, margin = bounds[owners] + offsets, margin_of[numbers]
+            starts = np.maximum(heads - margin, bounds[owners])
+            ends = np.minimum(heads + PASSAGE_WORDS + margin, bounds[owners + 1])
+            for pair in np.flatnonzero(index.may_hold(numbers, words, starts, ends - starts)):
+                yield batch.rows[owners[pair]], int(offsets[pair]), int(numbers[pair])
+
+
+def _looked_up(rows: list[tuple], index: RunIndex | WeightIndex, margins: list[int]) -> Rows:
+    """As `_similar`, for the passages within a section's margin of a place that `index` finds."""
+    words, bounds = _joined(rows)
+    sizes = np.diff(bounds).tolist()
+    for numbers, places in index.find(words):
+        owners = bounds.searchsorted(places, "right") - 1
+        places, near = places - bounds[owners], set()
+        for owner, place, number in zip(owners.tolist(), places.tolist(), numbers.tolist()):
+            first = max((place - margins[number] - PASSAGE_WORDS) // STRIDE + 1, 0) * STRIDE
+            end = min(place + margins[number] + 1, max(sizes[owner] - STRIDE, 1))
+            near.update((owner, offset, number) for offset in range(first, end, STRIDE))
+        yield from ((rows[owner], offset, number) for owner, offset, number in near)
+
+
+def _joined(rows: Sequence[tuple]) -> tuple[np.ndarray, np.ndarray]:
+    """The words of all rows in one array, and where each row starts and the last one ends."""
+    words = np.frombuffer(b"".join(row[-1] for row in rows), np.uint16)
+    return words, np.cumsum([0, *(len(row[-1]) for row in rows)]) // words.itemsize
 
 
 def _queries(sections: list[tuple], space: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -166,12 +235,14 @@ def _excerpts(sections: list[tuple]) -> Rows:
 
 def _candidates(
     found: np.ndarray, queries: np.ndarray, section_of: np.ndarray, least: float
-) -> Iterator[tuple[int, int]]:
+) -> Hits:
     """The passages and sections for which some query has a cosine of at least `least`."""
     for first in range(0, len(queries), _QUERIES_AT_ONCE):
         cosines = found @ queries[first : first + _QUERIES_AT_ONCE].T
         passage, query = np.divmod(np.flatnonzero(cosines >= least), cosines.shape[1])
-        yield from dict.fromkeys(zip(passage.tolist(), section_of[first + query].tolist()))
+        numbers = section_of[first + query]
+        distinct = changes(passage, numbers)
+        yield passage[distinct], numbers[distinct]
 
 
 def _evidence(
@@ -198,9 +269,9 @@ def _densest(section: list[int], region: list[int], idf: np.ndarray, ceiling: in
     A stretch counts only if its words carry half the section's IDF, so common ones never suffice.
     """
     weights = dict(zip(section, idf[np.array(section) % TERMS].tolist()))
-    enough, longest = sum(weights.values()) / 2, 0
+    enough, longest = _IDF_SHARE * sum(weights.values()), 0
     for start in (place for place, word in enumerate(region) if word in weights):
-        stretch = region[start : start + 3 * len(section) // 2]
+        stretch = region[start : start + _reach(len(section))]
         if sum(map(weights.get, weights.keys() & stretch)) >= enough:
             longest = max(longest, common_subsequence(section, stretch))
         if longest == ceiling:
@@ -208,5 +279,9 @@ def _densest(section: list[int], region: list[int], idf: np.ndarray, ceiling: in
     return longest
 
 
+def _reach(section_words: int) -> int:
+    return 3 * section_words // 2
+
+
 def _runs(words: list[int], size: int) -> set[tuple[int, ...]]:
     return set(zip(*(words[start:] for start in range(size))))

@@ -1,9 +1,11 @@
 import random
+from types import SimpleNamespace
 
 import numpy as np
+import pytest
 
-from starloom.llm import queries
-from starloom.llm.decontamination import drop_leaks, find_leaks
+from starloom.llm import decontamination, queries, word_index
+from starloom.llm.decontamination import Thresholds, drop_leaks, find_leaks
 from starloom.llm.latent_space import TERMS, Collection, fingerprints, latent_space, passages
 from tests.llm.plain import documents, prose, reworded, with_clashes
 from tests.support import frame, rows_of, run_sql
@@ -42,7 +44,60 @@ def test_short_quotations_are_still_retrieved_from_a_large_benchmark(spark):
     leaks = find_leaks(documents(spark, rows), frame(spark, ITEMS, items))
     found = rows_of(leaks, "doc_id", "item_id")
     assert all(doc_id == item_id for doc_id, item_id in found)
-    assert len(found) >= 0.9 * 400
+    assert len(found) == 400
+
+
+def test_answered_paraphrases_are_all_retrieved_from_a_large_benchmark(spark):
+    draw = random.Random(5)
+    items = [(number, prose(number, draw.randint(14, 60))) for number in range(200, 3_000)]
+    rows = [(doc_id, prose(doc_id, 300)) for doc_id in range(10_000, 10_200)]
+    for number in range(200):
+        # Made up for the test: equally rare words, two in five of which the leak replaces.
+        size, answer = draw.randint(35, 60), f"answer{number} unit{number}"
+        text = " ".join(f"w{word}" for word in draw.sample(range(1_000, 3_000), size))
+        loose = reworded(text, [place for place in range(size) if place % 5 > 2])
+        items.append((number, text, answer))
+        before, after = prose(20_000 + number, draw.randrange(64)), prose(30_000 + number, 40)
+        rows += [(number, f"{before} {loose} {answer} {after}"), (1_000 + number, loose)]
+
+    leaks = find_leaks(documents(spark, rows), frame(spark, ITEMS, items))
+    assert rows_of(leaks, "doc_id", "item_id", "answered") == [(n, n, True) for n in range(200)]
+
+
+@pytest.mark.parametrize("least", [Thresholds(), Thresholds(answered_overlap=0.3, quoted_words=9)])
+def test_the_search_equals_checking_every_passage_even_if_the_space_is_blind(least, monkeypatch):
+    monkeypatch.setattr(word_index, "_HITS_AT_ONCE", 50)
+    draw = np.random.default_rng(6)
+    idf, space = draw.uniform(0.1, 9, TERMS + 1), np.zeros((TERMS + 1, 4), np.float32)
+
+    def words(most: int) -> np.ndarray:
+        return draw.integers(0, 400, draw.integers(1, most + 1), np.uint16) * 163
+
+    items = [(number, words(4), words(64)) for number in range(30)]
+    rows = [(-1, 0, b"")]
+    for doc_id in range(120):
+        _, answer, text = items[doc_id % len(items)]
+        kept = text[draw.random(len(text)) < draw.uniform(0.4, 1)]
+        padded = np.insert(kept, draw.integers(0, len(kept) + 1, draw.integers(len(text))), 1)
+        planted = padded if doc_id % 4 else text[draw.integers(len(text)) :][: least.quoted_words]
+        parts = [words(70)[1:], planted, words(70)[1:], answer][: draw.integers(2, 5)]
+        rows.append((doc_id, 0, np.concatenate(parts).tobytes()))
+
+    expected = set()
+    for batch in passages(rows):
+        for owner, offset in zip(batch.owners, batch.offsets):
+            doc_id, version, coded = batch.rows[owner]
+            whole = np.frombuffer(coded, np.uint16).tolist()
+            for number, answer, text in items:
+                margin = len(text) + len(answer)
+                region = whole[max(offset - margin, 0) : offset + 32 + margin]
+                leak = decontamination._evidence(text.tolist(), answer.tolist(), region, idf, least)
+                if leak:
+                    expected.add((doc_id, version, number, *leak))
+    sections = [(number, answer.tobytes(), text.tobytes()) for number, answer, text in items]
+    shared = SimpleNamespace(value=(sections, idf, space))
+    assert len(expected) > 50
+    assert set(decontamination._search(shared, least, iter(rows))) == expected
 
 
 def test_answers_decide_on_loose_paraphrases_and_odd_rows_do_no_harm(spark):
@@ -69,6 +124,14 @@ def test_answers_decide_on_loose_paraphrases_and_odd_rows_do_no_harm(spark):
     assert [doc_id for (doc_id,) in rows_of(kept, "doc_id")] == [2, 3, 4, 5, 8, 9]
 
 
+def test_only_ranges_with_too_little_of_a_sections_weight_are_ruled_out():
+    section = np.arange(20, dtype=np.uint16)
+    index = word_index.WeightIndex([section], [30], np.ones(TERMS), 0.5)
+    words = np.concatenate([section + 100, section])
+    held = index.may_hold(np.zeros(3, int), words, np.array([0, 20, 30]), np.array([20, 10, 10]))
+    assert held.tolist() == [False, True, True]
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     assert find_leaks(documents(spark, [(1, prose(1, 50))]), frame(spark, ITEMS, [])).isEmpty()
 
