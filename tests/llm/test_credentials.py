@@ -25,7 +25,7 @@ def test_base_spans_equal_those_of_plain_matching(spark, tmp_path):
     expected = []
     for doc_id, text in rows:
         spans = sorted(
-            (found.start(1), order, f"{kind}:{found.start(1)}:{found.end(1)}")
+            (found.start(), order, f"{kind}:{found.start()}:{found.end()}")
             for order, (kind, pattern, shortest) in enumerate(BASE)
             for found in re.finditer(pattern, text or "")
             if len(found[1]) >= shortest
@@ -39,6 +39,12 @@ def test_base_spans_equal_those_of_plain_matching(spark, tmp_path):
     assert [row[:5] for row in found] == in_order(expected)
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    documents(spark, [(1, f"😀 Token = '{HEX}'")]).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.document_secrets(spark, str(tmp_path))
+    assert rows_of(found, "spans") == [("assign:2:27,hex:11:27",)]
+
+
 def test_ownership_separates_examples_from_live_credentials(spark):
     tutorial, leaked = f"token={HEX}x {OPAQUE}", f"token=y{HEX[1:]} {OPAQUE[::-1]}"
     rows = [(number, tutorial, "en", f"owner{number % 3}") for number in range(5)]
