@@ -16,6 +16,7 @@ from starloom.plans.retail import DIM_PRODUCT, IS_PRIMARY, RAW_TABLES, RAW_TRANS
 from starloom.session import concurrently
 from starloom.sources.extracts import RetailExtracts, RetailFiles
 from starloom.sources.files import ROW_LABEL
+from starloom.sources.scratch import materialize
 from starloom.sources.tables import MONTH, Table
 from starloom.sources.warehouse import Warehouse
 
@@ -130,7 +131,8 @@ def load_tables(load: Load, staged: RetailExtracts, trial_rows: int | None = Non
     customers, products = load_dimensions(load, staged)
     transactions = staged.transactions
     if trial_rows is not None:
-        transactions = transactions.orderBy(retail.arrival(transactions)).limit(trial_rows)
+        in_order = transactions.orderBy(retail.arrival(transactions))
+        transactions = materialize(in_order.limit(trial_rows))
     fact = load.warehouse.layout(FACT)
     first = retail.first_transactions(transactions, check_all=True)
     load.fill(fact, lambda: fact_rows(retail.link(first, customers, products), fact))
