@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
+from starloom.operators.sieve import lookup_few
 from starloom.plans import deliveries, junction, previews, retail, shop, snowflake, star
 from starloom.plans.loading import AUDIT, Load
 from starloom.plans.retail import CUSTOMER_GRAIN, IS_PRIMARY
@@ -213,20 +214,27 @@ def star_append_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The star's facts after a second delivery: which are new, and the members of their ids."""
     warehouse = Warehouse.scratch(spark)
     star.load_extracts(_spread_retail(spark, data_dir), warehouse)
-    stored = warehouse.read(star.FACT.name)
-    before = materialize(stored.selectExpr("transaction_id", "transaction_key AS old_key"))
+
+    def stored_keys(name: str) -> DataFrame:
+        key = star.FACT.short_key().alias(name)
+        return warehouse.read(star.FACT.name).select("transaction_id", key)
+
+    # Its files are tiny for the rows that they hold, which must not pass for a broadcast.
+    before = materialize(stored_keys("old_key")).hint("merge")
     deliveries.append_to_star(read_extract(spark, data_dir, "retail_delivery_files"), warehouse)
 
-    facts = lookup(warehouse.read(star.FACT.name), before, ["transaction_id"], match_nulls=True)
-    for side in ("customer", "product"):
-        members = warehouse.read(f"dim_{side}")
-        sizes = members.groupBy(f"{side}_id").agg(F.count("*").alias(f"{side}_members"))
-        members = lookup(members, sizes, [f"{side}_id"], match_nulls=True)
-        facts = lookup(facts, members, [f"{side}_key"], [f"{side}_members"])
-    return star.with_members(warehouse, facts).selectExpr(
+    compared = lookup(stored_keys(star.FACT.key), before, ["transaction_id"], match_nulls=True)
+    compared = compared.select(
+        star.FACT.full_key().alias(star.FACT.key),
+        F.isnull("old_key").alias("appended"),
+        F.expr("old_key <=> transaction_key AS key_kept"),
+    )
+    news = materialize(compared.where("appended OR NOT key_kept"))
+    facts = lookup_few(warehouse.read(star.FACT.name), news, [star.FACT.key])
+    return star.with_members(warehouse, facts, counted=True).selectExpr(
         *star.SALES_COLUMNS,
-        "old_key IS NULL AS appended",
-        "old_key <=> transaction_key AS key_kept",
+        "coalesce(appended, false) AS appended",
+        "coalesce(key_kept, true) AS key_kept",
         "zeroifnull(customer_members) AS customer_members",
         "zeroifnull(product_members) AS product_members",
     )

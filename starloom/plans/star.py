@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.times import month_label
 from starloom.operators.joins import lookup, update_from
+from starloom.operators.links import follow_keys
+from starloom.operators.sizes import broadcast_if_fits
 from starloom.plans import retail
 from starloom.plans.loading import Load, Mode
 from starloom.plans.retail import DIM_PRODUCT, IS_PRIMARY, RAW_TABLES, RAW_TRANSACTIONS
@@ -184,10 +186,16 @@ def load_direct(extracts: RetailExtracts, warehouse: Warehouse) -> None:
     load.step(FACT.name, lambda: warehouse.create(FACT.name, facts))
 
 
-def with_members(warehouse: Warehouse, keyed: DataFrame) -> DataFrame:
-    """Add the attributes of the stored members that `customer_key` and `product_key` name."""
-    rows = lookup(keyed, warehouse.read(DIM_CUSTOMER.name), ["customer_key"], _OF_CUSTOMER)
-    return lookup(rows, warehouse.read(DIM_PRODUCT.name), ["product_key"], [*_OF_PRODUCT, "price"])
+def with_members(warehouse: Warehouse, keyed: DataFrame, *, counted: bool = False) -> DataFrame:
+    """Add the attributes of the stored members that `customer_key` and `product_key` name.
+
+    If `counted`, `customer_members` and `product_members` say how many members share their ids.
+    """
+    customers = warehouse.read(DIM_CUSTOMER.name).select("customer_key", *_OF_CUSTOMER)
+    products = warehouse.read(DIM_PRODUCT.name).select("product_key", *_OF_PRODUCT, "price")
+    if counted:
+        customers, products = _counted(customers, "customer"), _counted(products, "product")
+    return follow_keys(keyed, customers, broadcast_if_fits(products), own=FACT)
 
 
 def read_sales(warehouse: Warehouse) -> DataFrame:
@@ -219,6 +227,11 @@ def preview_links(extracts: RetailExtracts) -> DataFrame:
     return fact_rows(linked).drop(FACT.key)
 
 
+def _counted(members: DataFrame, side: str) -> DataFrame:
+    sizes = members.groupBy(f"{side}_id").agg(F.count("*").alias(f"{side}_members"))
+    return lookup(members, sizes, [f"{side}_id"], match_nulls=True)
+
+
 def _dated_facts(extracts: RetailExtracts) -> DataFrame:
     day = F.col("transaction_time").cast("date")
     return retail.priced_facts(extracts).withColumn("transaction_date", day)

@@ -11,13 +11,13 @@ import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators import sieve, sizes
+from starloom.operators import links, sieve, sizes
 from starloom.operators.joins import lookup
-from starloom.plans import snowflake
+from starloom.plans import snowflake, star
 from starloom.quality import integrity
 from starloom.sources.extracts import RetailExtracts
 from starloom.sources.warehouse import Warehouse
-from tests.support import rows_of, settings, write_extracts
+from tests.support import frame, rows_of, settings, write_extracts
 
 SALES = 10_000
 LARGE = {"spark.sql.autoBroadcastJoinThreshold": "1k"}
@@ -127,3 +127,27 @@ def test_an_append_is_counted_without_shuffling_whole_rows(spark, stored_snowfla
             (products.name, 300, 0, 0, 0, 0, 0),
             (fact.name, 9_900, 100, 7, 100, 0, 0),
         ]
+
+
+@pytest.fixture(scope="module")
+def stored_star(spark, exports) -> Warehouse:
+    stored = Warehouse.scratch(spark)
+    star.load_extracts(exports, stored)
+    return stored
+
+
+def test_the_star_is_read_in_one_narrow_shuffle(spark, stored_star):
+    expected = rows_of(star.read_sales(stored_star))
+    with shuffling_at_most(spark, 100):
+        assert rows_of(star.read_sales(stored_star)) == expected
+
+
+def test_keys_of_any_shape_are_followed_and_kept(spark):
+    uuid = "0123abcd-0000-4000-8000-00000000beef"
+    keys = [uuid, uuid.upper(), uuid.replace("-", ""), f"{uuid}\n", "x" * 16, "é", "", None]
+    facts = [(key, str(number), key) for number, key in enumerate(keys)]
+    rows = frame(spark, "transaction_key string, transaction_id string, product_key string", facts)
+    members = frame(spark, "product_key string, number int", zip(keys, range(len(keys))))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = rows_of(links.follow_keys(rows, members, own=star.FACT))
+    assert found == rows_of(lookup(rows, members, ["product_key"]))
