@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from starloom.operators import links, sieve, sizes
 from starloom.operators.joins import lookup
-from starloom.plans import snowflake, star
+from starloom.plans import junction, snowflake, star
 from starloom.quality import integrity
-from starloom.sources.extracts import RetailExtracts
+from starloom.sources.extracts import RetailExtracts, ShopExtracts
 from starloom.sources.warehouse import Warehouse
 from tests.support import frame, rows_of, settings, write_extracts
 
@@ -151,3 +151,16 @@ def test_keys_of_any_shape_are_followed_and_kept(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         found = rows_of(links.follow_keys(rows, members, own=star.FACT))
     assert found == rows_of(lookup(rows, members, ["product_key"]))
+
+
+@pytest.fixture(scope="module")
+def stored_shop(spark, extracts_dir) -> Warehouse:
+    stored = Warehouse.scratch(spark)
+    junction.load_extracts(ShopExtracts.read(spark, extracts_dir), stored)
+    return stored
+
+
+def test_sale_lines_are_read_in_one_narrow_shuffle(spark, stored_shop):
+    expected = rows_of(junction.read_sale_lines(stored_shop))
+    with shuffling_at_most(spark, 170):
+        assert rows_of(junction.read_sale_lines(stored_shop)) == expected
