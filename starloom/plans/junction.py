@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions.times import earliest, month_label
 from starloom.operators.dedup import keep_first
-from starloom.operators.joins import having, lacking, lookup, update_from
+from starloom.operators.joins import having, lacking, lookup
 from starloom.operators.links import follow_keys
-from starloom.operators.merge import with_stored_keys
+from starloom.operators.merge import copy_keys, with_stored_keys
 from starloom.operators.reshape import stack
 from starloom.operators.sizes import broadcast_if_fits
 from starloom.plans import shop
@@ -312,13 +312,8 @@ def fill_staging_keys(load: Load) -> None:
     def write() -> int:
         if load.mode is Mode.APPEND:
             return backfill_staging_keys(load.warehouse)
-        keys = {
-            "product_key": DIM_PRODUCT.derive_key(),
-            "customer_key": DIM_CUSTOMER.derive_key(),
-            "date_key": _date_key(),
-            "sale_key": F.when(F.expr(IS_SALE), FACT_SALE.derive_key()),
-        }
-        return load.warehouse.replace(FINAL, load.warehouse.read(FINAL).withColumns(keys))
+        staging = load.warehouse.read(FINAL)
+        return load.warehouse.replace(FINAL, staging.withColumns(_derived_keys()))
 
     load.step("staging_keys", write, audited=False)
 
@@ -328,10 +323,10 @@ def backfill_staging_keys(warehouse: Warehouse) -> int:
 
     Unmatched rows keep their key, and a row that matches several members fails the job.
     """
-    staging = warehouse.read(FINAL)
+    staging, derived = warehouse.read(FINAL), _derived_keys()
     for table in (DIM_PRODUCT, DIM_CUSTOMER, DIM_DATE, FACT_SALE):
         if warehouse.exists(table.name):
-            staging = update_from(staging, warehouse.read(table.name), table.identity, [table.key])
+            staging = copy_keys(staging, table, warehouse.read(table.name), derived[table.key])
     return warehouse.replace(FINAL, staging)
 
 
@@ -426,5 +421,15 @@ def _with_header_dates(lines: DataFrame, sale: Sequence[str]) -> DataFrame:
     return dated.withColumn("sale_date", header_date).drop("header")
 
 
+def _derived_keys() -> dict[str, Column]:
+    """The `STAGING_KEYS` of a staged row whose members and header this library stored."""
+    return {
+        "product_key": DIM_PRODUCT.derive_key(),
+        "customer_key": DIM_CUSTOMER.derive_key(),
+        "date_key": _date_key(),
+        "sale_key": F.when(F.expr(IS_SALE), FACT_SALE.derive_key()),
+    }
+
+
 def _date_key() -> Column:
     return F.when(F.col("sale_date").isNotNull(), DIM_DATE.derive_key())

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
+from starloom.operators.links import follow_keys
 from starloom.operators.sieve import lookup_few
+from starloom.operators.sizes import broadcast_if_fits
 from starloom.plans import deliveries, junction, previews, retail, shop, snowflake, star
 from starloom.plans.loading import AUDIT, Load
 from starloom.plans.retail import CUSTOMER_GRAIN, IS_PRIMARY
@@ -180,9 +182,10 @@ def junction_key_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
         "quantity",
         *(table.key for table, _ in shown),
     )
-    for table, column in shown:
-        rows = lookup(rows, load.warehouse.read(table.name), [table.key], [F.expr(column)])
-    return rows
+    products, customers, dates = (
+        load.warehouse.read(table.name).selectExpr(table.key, column) for table, column in shown
+    )
+    return follow_keys(rows, customers, broadcast_if_fits(products), dates)
 
 
 def junction_fact_sale(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from starloom.operators import links, sieve, sizes
 from starloom.operators.joins import lookup
-from starloom.plans import junction, snowflake, star
+from starloom.plans import junction, shop, snowflake, star
 from starloom.quality import integrity
 from starloom.sources.extracts import RetailExtracts, ShopExtracts
 from starloom.sources.warehouse import Warehouse
-from tests.support import frame, rows_of, settings, write_extracts
+from tests.support import frame, rows_of, settings, with_foreign_keys, write_extracts
 
 SALES = 10_000
 LARGE = {"spark.sql.autoBroadcastJoinThreshold": "1k"}
@@ -164,3 +164,23 @@ def test_sale_lines_are_read_in_one_narrow_shuffle(spark, stored_shop):
     expected = rows_of(junction.read_sale_lines(stored_shop))
     with shuffling_at_most(spark, 170):
         assert rows_of(junction.read_sale_lines(stored_shop)) == expected
+
+
+def test_keys_are_backfilled_without_shuffling_staging(spark, stored_shop, warehouse):
+    for table in junction.DIMENSIONS:
+        warehouse.create(table.name, stored_shop.read(table.name))
+    keyed = stored_shop.read(shop.FINAL)
+    warehouse.create(shop.FINAL, keyed.withColumn("customer_key", F.lit("stale")))
+    with shuffling_at_most(spark, 100):
+        junction.backfill_staging_keys(warehouse)
+        assert rows_of(warehouse.read(shop.FINAL)) == rows_of(keyed)
+
+
+def test_a_backfill_takes_foreign_keys_and_leaves_unmatched_rows_alone(stored_shop, warehouse):
+    warehouse.create("dim_product", stored_shop.read("dim_product").where("product_id > 9"))
+    with_foreign_keys(warehouse, [junction.DIM_PRODUCT])
+    keyed, old = stored_shop.read(shop.FINAL), "if(product_id < 5, NULL, 'old')"
+    warehouse.create(shop.FINAL, keyed.withColumn("product_key", F.expr(old)))
+    junction.backfill_staging_keys(warehouse)
+    key = F.expr(f"if(product_id > 9, reverse(product_key), {old})")
+    assert rows_of(warehouse.read(shop.FINAL)) == rows_of(keyed.withColumn("product_key", key))
