@@ -184,3 +184,9 @@ def test_a_backfill_takes_foreign_keys_and_leaves_unmatched_rows_alone(stored_sh
     junction.backfill_staging_keys(warehouse)
     key = F.expr(f"if(product_id > 9, reverse(product_key), {old})")
     assert rows_of(warehouse.read(shop.FINAL)) == rows_of(keyed.withColumn("product_key", key))
+
+
+def test_the_snowflake_is_read_in_two_narrow_shuffles(spark, stored_snowflake):
+    expected = rows_of(snowflake.read_sales(stored_snowflake))
+    with shuffling_at_most(spark, 220):
+        assert rows_of(snowflake.read_sales(stored_snowflake)) == expected
