@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from starloom.functions.numbers import total
 from starloom.functions.times import month_start
 from starloom.operators.dedup import keep_first, latest_change
-from starloom.operators.joins import having, lacking, lookup
+from starloom.operators.joins import lacking, lookup
 from starloom.operators.merge import upsert
 from starloom.operators.ordered import as_of
 from starloom.operators.reshape import stack
+from starloom.operators.sieve import having_few
 from starloom.plans import retail, star
 from starloom.plans.retail import DIM_PRODUCT, IS_PRIMARY
 from starloom.plans.star import DIM_CUSTOMER
@@ -81,7 +82,7 @@ def repair_links(warehouse: Warehouse, staged_transactions: DataFrame) -> DataFr
     unlinked = warehouse.read(fact.name).where("customer_key IS NULL OR product_key IS NULL")
     unlinked = materialize(unlinked)
     sources = retail.transaction_rows(staged_transactions)
-    sources = having(sources, unlinked, ["transaction_id"], match_nulls=True)
+    sources = having_few(sources, unlinked, ["transaction_id"], match_nulls=True)
     members = (warehouse.read(table.name) for table in (DIM_CUSTOMER, DIM_PRODUCT))
     offers = retail.link(retail.first_per(sources, "transaction_id"), *members)
 

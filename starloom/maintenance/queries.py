@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starloom.ingest import csv_drops, json_feeds
 from starloom.maintenance import customers, erasure, facts, incremental
 from starloom.operators.joins import having, lookup
+from starloom.operators.sieve import lookup_few
 from starloom.plans import junction, retail, shop, snowflake, star
 from starloom.plans.loading import Load
 from starloom.plans.shop import Sides
@@ -121,7 +122,8 @@ def late_member_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     outcome = facts.repair_links(warehouse, extracts.transactions)
     flags = ["customer_repaired", "product_repaired"]
-    stored = lookup(warehouse.read(star.FACT.name), outcome, [star.FACT.key], flags, how="inner")
+    stored = warehouse.read(star.FACT.name)
+    stored = lookup_few(stored, outcome, [star.FACT.key], flags, how="inner")
     return star.with_members(warehouse, stored).select(
         "transaction_id",
         *flags,

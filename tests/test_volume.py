@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators import links, sieve, sizes
 from starloom.operators.joins import lookup
+from starloom.operators.merge import upsert
 from starloom.plans import junction, shop, snowflake, star
 from starloom.quality import integrity
 from starloom.sources.extracts import RetailExtracts, ShopExtracts
@@ -190,3 +191,12 @@ def test_the_snowflake_is_read_in_two_narrow_shuffles(spark, stored_snowflake):
     expected = rows_of(snowflake.read_sales(stored_snowflake))
     with shuffling_at_most(spark, 220):
         assert rows_of(snowflake.read_sales(stored_snowflake)) == expected
+
+
+def test_an_upsert_does_not_shuffle_the_rows_that_stay(spark, stored_star, warehouse):
+    facts, touched = stored_star.read(star.FACT.name), "transaction_id LIKE '%00'"
+    warehouse.create(star.FACT.name, facts)
+    corrected = facts.withColumn("quantity", F.expr(f"if({touched}, 9, quantity)"))
+    with shuffling_at_most(spark, 25):
+        upsert(warehouse, star.FACT, corrected.where(touched))
+        assert rows_of(warehouse.read(star.FACT.name)) == rows_of(corrected)
