@@ -67,7 +67,7 @@ def follow_transactions(
     def apply(batch: DataFrame, _: int) -> None:
         rows = retail.transaction_rows(batch)
         insert_missing(warehouse, snowflake.DIM_DATE, snowflake.dim_date(rows))
-        facts = snowflake.later_fact_rows(warehouse, retail.first_per(rows, "transaction_id"), fact)
+        facts = snowflake.later_fact_rows(warehouse, retail.first_of_each_id(rows), fact)
         upsert(warehouse, fact, facts, Precedence((ROW_LABEL,), lowest_wins=True))
 
     return start(warehouse, fact.name, transactions, apply, every)

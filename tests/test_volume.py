@@ -17,6 +17,7 @@ from starloom.operators.merge import upsert
 from starloom.plans import junction, shop, snowflake, star
 from starloom.quality import integrity
 from starloom.sources.extracts import RetailExtracts, ShopExtracts
+from starloom.sources.tables import MONTH
 from starloom.sources.warehouse import Warehouse
 from tests.support import frame, rows_of, settings, with_foreign_keys, write_extracts
 
@@ -200,3 +201,11 @@ def test_an_upsert_does_not_shuffle_the_rows_that_stay(spark, stored_star, wareh
     with shuffling_at_most(spark, 25):
         upsert(warehouse, star.FACT, corrected.where(touched))
         assert rows_of(warehouse.read(star.FACT.name)) == rows_of(corrected)
+
+
+def test_facts_reach_their_months_with_packed_keys(spark, stored_snowflake, warehouse):
+    facts = stored_snowflake.read(snowflake.FACT.name)
+    facts = facts.withColumn(MONTH, F.expr("'2024-0' || quantity"))
+    with shuffling_at_most(spark, 115):
+        warehouse.create("facts", facts)
+        assert rows_of(warehouse.read("facts")) == rows_of(facts)
