@@ -51,8 +51,8 @@ def star_keyed_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     star.load_through_staging(_spread_retail(spark, data_dir), warehouse)
     staged = warehouse.read(retail.RAW_TRANSACTIONS)
-    repeated = retail.repeated_transactions(staged)
-    staged = lookup(staged, repeated, ["transactionid"], match_nulls=True)
+    repeated = materialize(retail.repeated_transactions(staged))
+    staged = lookup_few(staged, repeated, ["transactionid"], match_nulls=True)
     return star.with_members(warehouse, staged).selectExpr(
         ROW_LABEL,
         "transactionid AS transaction_id",

@@ -148,18 +148,19 @@ def load_through_staging(extracts: RetailExtracts, warehouse: Warehouse) -> None
         lambda: load.stage(RAW_TRANSACTIONS, lambda: extracts.transactions),
         lambda: load_dimensions(load, extracts),
     )
+    catalogue = broadcast_if_fits(products.select("product_key", "product_id", "price", IS_PRIMARY))
 
     def write_keys() -> int:
         warehouse.add_columns(RAW_TRANSACTIONS, {"customer_key": "string", "product_key": "string"})
         staged = warehouse.read(RAW_TRANSACTIONS)
-        for side, dimension in (("customer", customers), ("product", products)):
+        for side, dimension in (("customer", customers), ("product", catalogue)):
             primary = dimension.where(IS_PRIMARY).withColumnRenamed(f"{side}_id", f"{side}id")
             staged = update_from(staged, primary, [f"{side}id"], [f"{side}_key"], match_nulls=True)
         return warehouse.replace(RAW_TRANSACTIONS, staged)
 
     load.step("staging_keys", write_keys, audited=False)
     first = retail.first_transactions(warehouse.read(RAW_TRANSACTIONS), check_all=True)
-    linked = retail.priced(lookup(first, products, ["product_key"], ["price"]))
+    linked = retail.priced(lookup(first, catalogue, ["product_key"], ["price"]))
     load.fill(FACT, lambda: fact_rows(linked))
 
 

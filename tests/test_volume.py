@@ -209,3 +209,9 @@ def test_facts_reach_their_months_with_packed_keys(spark, stored_snowflake, ware
     with shuffling_at_most(spark, 115):
         warehouse.create("facts", facts)
         assert rows_of(warehouse.read("facts")) == rows_of(facts)
+
+
+def test_keyed_staging_is_shuffled_once(spark, exports, stored_star, warehouse):
+    with shuffling_at_most(spark, 130):
+        star.load_through_staging(exports, warehouse)
+        assert rows_of(warehouse.read(star.FACT.name)) == rows_of(stored_star.read(star.FACT.name))
