@@ -182,7 +182,8 @@ def load_direct(extracts: RetailExtracts, warehouse: Warehouse) -> None:
     )
     price = F.col("price").alias("transaction_price")
     rows = lookup(rows, customers, ["customer_id"], ["customer_key"])
-    rows = lookup(rows, products, ["product_id"], ["product_key", price])
+    catalogue = broadcast_if_fits(products.select("product_id", "product_key", price))
+    rows = lookup(rows, catalogue, ["product_id"])
     facts = rows.drop("customer_id", "product_id")
     load.step(FACT.name, lambda: warehouse.create(FACT.name, facts))
 

@@ -215,3 +215,9 @@ def test_keyed_staging_is_shuffled_once(spark, exports, stored_star, warehouse):
     with shuffling_at_most(spark, 130):
         star.load_through_staging(exports, warehouse)
         assert rows_of(warehouse.read(star.FACT.name)) == rows_of(stored_star.read(star.FACT.name))
+
+
+def test_a_direct_join_shuffles_the_sales_once(spark, exports, warehouse):
+    with shuffling_at_most(spark, 72):
+        star.load_direct(exports, warehouse)
+        assert warehouse.read(star.FACT.name).dropna().count() == exports.transactions.count()
