@@ -18,6 +18,7 @@ from starloom.operators.joins import having, lacking, lookup
 from starloom.operators.links import follow_keys
 from starloom.operators.merge import copy_keys, with_stored_keys
 from starloom.operators.reshape import stack
+from starloom.operators.sieve import having_few
 from starloom.operators.sizes import broadcast_if_fits
 from starloom.plans import shop
 from starloom.plans.loading import Load, Mode
@@ -202,7 +203,8 @@ def unloaded_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """The cart lines that haven't given a junction row yet. They should be cheap to read."""
     if not warehouse.exists(LOADED_LINES):
         return lines
-    loaded = having(warehouse.read(LOADED_LINES), lines.select("sales_id").distinct(), ["sales_id"])
+    sale_ids = lines.select("sales_id").distinct()
+    loaded = having_few(warehouse.read(LOADED_LINES), sale_ids, ["sales_id"])
     return lacking(lines, loaded, SOURCE_LINE, match_nulls=True)
 
 

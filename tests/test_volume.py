@@ -221,3 +221,10 @@ def test_a_direct_join_shuffles_the_sales_once(spark, exports, warehouse):
     with shuffling_at_most(spark, 72):
         star.load_direct(exports, warehouse)
         assert warehouse.read(star.FACT.name).dropna().count() == exports.transactions.count()
+
+
+def test_a_batch_of_carts_does_not_shuffle_all_loaded_lines(spark, stored_shop):
+    batch = stored_shop.read(junction.LOADED_LINES).where("sales_id <= 100")
+    batch = batch.withColumn("quantity", F.expr("if(sales_id = 7, 2, quantity)"))
+    with shuffling_at_most(spark, 8):
+        assert rows_of(junction.unloaded_lines(stored_shop, batch), "sales_id") == [(7,)] * 4
