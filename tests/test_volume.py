@@ -228,3 +228,15 @@ def test_a_batch_of_carts_does_not_shuffle_all_loaded_lines(spark, stored_shop):
     batch = batch.withColumn("quantity", F.expr("if(sales_id = 7, 2, quantity)"))
     with shuffling_at_most(spark, 8):
         assert rows_of(junction.unloaded_lines(stored_shop, batch), "sales_id") == [(7,)] * 4
+
+
+def test_keys_are_compared_with_earlier_ones_in_short_form(spark, stored_star):
+    fact, customers = star.LINKS[0]
+    earlier = {table.name: stored_star.read(table.name) for table in (fact, customers)}
+    moved = F.expr("if(transaction_id < 'T000003', upper(transaction_key), transaction_key)")
+    earlier[fact.name] = earlier[fact.name].withColumn(fact.key, moved)
+    with shuffling_at_most(spark, 125):
+        assert rows_of(integrity.key_census(stored_star, [(fact, customers)], earlier)) == [
+            (customers.name, 500, 500, 0, 0, 0),
+            (fact.name, SALES, SALES, SALES, 0, 3),
+        ]
