@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.ingest import csv_drops, json_feeds
 from starloom.maintenance import customers, erasure, facts, incremental
-from starloom.operators.joins import having, lookup
+from starloom.operators.joins import lookup
 from starloom.operators.sieve import lookup_few
 from starloom.plans import junction, retail, shop, snowflake, star
 from starloom.plans.loading import Load
@@ -53,7 +53,7 @@ def junction_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     products, users = shop.clean_products(extracts.products), shop.clean_users(extracts.users)
     staged = incremental.append_carts(warehouse, Sides.of_clean(products, lines, users))
     new_ids = staged.select("sales_id").distinct()
-    appended = having(junction.read_sale_lines(warehouse), new_ids, ["sales_id"])
+    appended = junction.read_sale_lines(warehouse, junction.lines_of_sales(warehouse, new_ids))
     return appended.select(*junction.LINE_COLUMNS)
 
 

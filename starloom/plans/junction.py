@@ -357,6 +357,13 @@ def read_sale_lines(warehouse: Warehouse, lines: DataFrame | None = None) -> Dat
     return lines.drop("sale_key", "product_key")
 
 
+def lines_of_sales(warehouse: Warehouse, sale_ids: DataFrame) -> DataFrame:
+    """The stored junction rows whose header has one of the distinct `sale_ids`."""
+    headers = having_few(warehouse.read(FACT_SALE.name), sale_ids, ["sales_id"])
+    lines = warehouse.read(FACT_SALE_PRODUCT.name).select(*FACT_SALE_PRODUCT.columns)
+    return having_few(lines, materialize(headers.select("sale_key")), ["sale_key"])
+
+
 def preview_sale_lines(staging: DataFrame) -> DataFrame:
     """The `LINE_COLUMNS` that `read_sale_lines` would return after loading `staging`."""
     return _with_header_dates(staged_sales(staging).select(*LINE_COLUMNS), SALE_GRAIN)

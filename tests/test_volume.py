@@ -240,3 +240,11 @@ def test_keys_are_compared_with_earlier_ones_in_short_form(spark, stored_star):
             (customers.name, 500, 500, 0, 0, 0),
             (fact.name, SALES, SALES, SALES, 0, 3),
         ]
+
+
+def test_the_lines_of_some_sales_are_found_without_shuffling_all(spark, stored_shop):
+    sale_ids = spark.range(1, 201).toDF("sales_id")
+    expected = rows_of(junction.read_sale_lines(stored_shop).where("sales_id <= 200"))
+    with shuffling_at_most(spark, 100):
+        lines = junction.lines_of_sales(stored_shop, sale_ids)
+        assert rows_of(junction.read_sale_lines(stored_shop, lines)) == expected
