@@ -248,3 +248,16 @@ def test_the_lines_of_some_sales_are_found_without_shuffling_all(spark, stored_s
     with shuffling_at_most(spark, 100):
         lines = junction.lines_of_sales(stored_shop, sale_ids)
         assert rows_of(junction.read_sale_lines(stored_shop, lines)) == expected
+
+
+def test_a_star_load_shuffles_the_sales_once(spark, exports, stored_star, warehouse):
+    with shuffling_at_most(spark, 90):
+        star.load_extracts(exports, warehouse)
+        assert rows_of(warehouse.read(star.FACT.name)) == rows_of(stored_star.read(star.FACT.name))
+
+
+def test_a_large_load_still_fails_at_an_unreadable_time_in_a_repeat(spark, exports, warehouse):
+    spoilt = F.expr(f"if(row_label = {SALES}, 'soon', timestamp)")
+    sales = exports.transactions.withColumn("timestamp", spoilt)
+    with settings(spark, LARGE), pytest.raises(RuntimeError, match="Unreadable timestamp: soon"):
+        star.load_extracts(RetailExtracts(exports.customers, exports.products, sales), warehouse)
