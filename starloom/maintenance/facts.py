@@ -13,7 +13,7 @@ from starloom.operators.joins import lacking, lookup
 from starloom.operators.merge import upsert
 from starloom.operators.ordered import as_of
 from starloom.operators.reshape import stack
-from starloom.operators.sieve import having_few
+from starloom.operators.sieve import having_few, lookup_few
 from starloom.plans import retail, star
 from starloom.plans.retail import DIM_PRODUCT, IS_PRIMARY
 from starloom.plans.star import DIM_CUSTOMER
@@ -38,7 +38,8 @@ def restate(
     winners = materialize(star.fact_rows(retail.link(latest, *members), fact))
 
     month = month_start("transaction_date").alias("month_start")
-    marked = lookup(warehouse.read(fact.name), winners, [fact.key], [F.lit(1).alias("replaced")])
+    replaced = F.lit(1).alias("replaced")
+    marked = lookup_few(warehouse.read(fact.name), winners, [fact.key], [replaced])
     before = materialize(
         marked.groupBy(month).agg(
             F.count("*").alias("facts_before"), F.count("replaced").alias("rows_out")

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from starloom.maintenance.facts import restate
 from starloom.operators import links, sieve, sizes
 from starloom.operators.joins import lookup
 from starloom.operators.merge import upsert
@@ -261,3 +262,18 @@ def test_a_large_load_still_fails_at_an_unreadable_time_in_a_repeat(spark, expor
     sales = exports.transactions.withColumn("timestamp", spoilt)
     with settings(spark, LARGE), pytest.raises(RuntimeError, match="Unreadable timestamp: soon"):
         star.load_extracts(RetailExtracts(exports.customers, exports.products, sales), warehouse)
+
+
+def test_a_restatement_shuffles_only_the_months_it_rewrites(spark, exports, warehouse):
+    star.load_extracts(exports, warehouse, by_month=True)
+    corrections = spark.range(100).selectExpr(
+        "id AS line_id",
+        "format_string('T%06d', 9900 + id) AS transaction_id",
+        "'C1' AS customer_id",
+        "'P1' AS product_id",
+        "TIMESTAMP_NTZ '2024-03-01' AS transaction_time",
+        "1L AS quantity",
+    )
+    with shuffling_at_most(spark, 70):
+        months = rows_of(restate(warehouse, corrections), "rows_out", "rows_in", "facts_after")
+        assert months == [(0, 0, 6_378), (0, 100, 100), (100, 0, 3_522)]
