@@ -277,3 +277,10 @@ def test_a_restatement_shuffles_only_the_months_it_rewrites(spark, exports, ware
     with shuffling_at_most(spark, 70):
         months = rows_of(restate(warehouse, corrections), "rows_out", "rows_in", "facts_after")
         assert months == [(0, 0, 6_378), (0, 100, 100), (100, 0, 3_522)]
+
+
+def test_headers_are_totalled_by_packed_keys(spark, stored_shop):
+    earlier = stored_shop.read(junction.FACT_SALE.name).where("sales_id > 10")
+    with shuffling_at_most(spark, 90):
+        census = rows_of(integrity.header_census(stored_shop, earlier), "line_count", "key_kept")
+        assert census == [(4, False)] * 10 + [(4, True)] * (SALES // 4 - 10)
