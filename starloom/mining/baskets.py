@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 from starloom.operators.dedup import top_per_key
 from starloom.operators.joins import having, lacking, lookup
 from starloom.operators.reshape import stack
+from starloom.operators.sizes import tasks_for
 from starloom.sources.scratch import materialize, materialize_counted, materialize_observed
 
 _PAIR = ("product_id", "partner_id")
 _SET = ("prefix", "product_id")
 _TILES_PER_TASK = 4
+_PAIRS_PER_TASK = 1_000_000
+# Over so many tasks the partners of one product are spread, which splits a bestseller.
+_PARTNER_BLOCKS = 16
 
 
 def top_partners(lines: DataFrame, count: int = 5, wide_above: int = 256) -> DataFrame:
@@ -28,15 +32,23 @@ def top_partners(lines: DataFrame, count: int = 5, wide_above: int = 256) -> Dat
     """
     items = _items(lines)
     sizes = items.groupBy("sales_id").count()
-    baskets, widest = sizes.agg(F.count("*"), F.max("count")).first()
+    paired = F.expr(f"sum(if(count > {wide_above}, 0, count * (count - 1)))")
+    baskets, widest, pairings = sizes.agg(F.count("*"), F.max("count"), paired).first()
+    tasks = tasks_for(items, pairings or 0, _PAIRS_PER_TASK)
+    order = [F.desc("shared_baskets"), "partner_id"]
     if baskets and widest > wide_above:
         wide_ids = materialize(sizes.where(f"count > {wide_above}"))
-        narrow_pairs = _pair_counts(lacking(items, wide_ids, ["sales_id"]))
-        pairs = _with_wide(narrow_pairs, materialize(having(items, wide_ids, ["sales_id"])), count)
+        narrow = lacking(items, wide_ids, ["sales_id"])
+        wide = materialize(having(items, wide_ids, ["sales_id"]))
+        # Wide baskets add only to pairs of their own products. Any other pair must lead already.
+        leading = top_per_key(_pair_counts(narrow, tasks), ["product_id"], order, count, "place")
+        affected = having(narrow, wide.select("product_id").distinct(), ["product_id"])
+        raised = _with_wide(_pair_counts(affected, tasks), wide, count)
+        most = F.max("shared_baskets").alias("shared_baskets")
+        pairs = stack([leading, raised]).groupBy(*_PAIR).agg(most)
     else:
-        pairs = _pair_counts(items)
+        pairs = _pair_counts(items, tasks)
 
-    order = [F.desc("shared_baskets"), "partner_id"]
     best = top_per_key(pairs, ["product_id"], order, count, "place")
     holding = items.groupBy("product_id").count()
     best = lookup(best, holding.toDF("product_id", "with_product"), ["product_id"])
@@ -141,16 +153,21 @@ def _items(lines: DataFrame) -> DataFrame:
     return materialize(lines.select("sales_id", "product_id").distinct())
 
 
-def _pair_counts(narrow_items: DataFrame) -> DataFrame:
-    """`shared_baskets` of both orders of each pair, though only one order is shuffled."""
+def _pair_counts(narrow_items: DataFrame, tasks: int) -> DataFrame:
+    """`shared_baskets` of both orders of each pair, counted in `tasks` tasks.
+
+    A task holds whole blocks of a product's partners, so choosing the best leaves few to shuffle.
+    """
     baskets = narrow_items.groupBy("sales_id").agg(F.collect_list("product_id").alias("ids"))
     return (
-        baskets.selectExpr("explode(ids) AS low", "ids")
-        .selectExpr("low", "explode(ids) AS high")
-        .where("low < high")
-        .groupBy("low", "high")
+        baskets.selectExpr("explode(ids) AS product_id", "ids")
+        .selectExpr("product_id", "explode(ids) AS partner_id")
+        .where("product_id != partner_id")
+        .withColumn("block", _block(F.col("partner_id"), F.lit(_PARTNER_BLOCKS)))
+        .repartition(tasks, "product_id", "block")
+        .groupBy(*_PAIR, "block")
         .agg(F.count("*").alias("shared_baskets"))
-        .selectExpr("stack(2, low, high, high, low) AS (product_id, partner_id)", "shared_baskets")
+        .drop("block")
     )
 
 

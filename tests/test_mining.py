@@ -85,6 +85,16 @@ def test_no_task_pairs_a_whole_one_of_many_wide_baskets(spark, monkeypatch):
     assert rows_of(baskets.frequent_sets(lines, 14)) == [("0,1", 2, 16, 1.0)]
 
 
+def test_pairs_are_counted_in_more_tasks_as_they_grow(spark, monkeypatch):
+    made, count = [], baskets._pair_counts
+    monkeypatch.setattr(baskets, "_PAIRS_PER_TASK", 1_000)
+    monkeypatch.setattr(baskets, "_pair_counts", lambda *of: made.append(count(*of)) or made[0])
+    lines = spark.range(4_000).selectExpr("id DIV 10 AS sales_id", "id AS product_id")
+    assert baskets.top_partners(lines).count() == 5 * 4_000
+    by_task = rows_of(made[0].groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(pairs for (pairs,) in by_task) == 9 * 4_000 and max(by_task) < (1_500,)
+
+
 def test_the_sets_of_a_wide_basket_are_extended_in_small_tiles(spark):
     columns = "id % 16 AS sales_id", "id DIV 16 AS product_id", "16 AS blocks", "array(0) AS prefix"
     tiles = baskets.sibling_tiles(spark.range(16 * 4_000).selectExpr(*columns))
