@@ -10,10 +10,13 @@ from starloom.functions.text import comparable, normal_email, normal_phone
 from starloom.operators.components import connected_components, star_edges
 from starloom.operators.joins import having, lacking, lookup
 from starloom.operators.reshape import stack
-from starloom.sources.scratch import materialize
+from starloom.operators.sieve import split_repeats
+from starloom.operators.sizes import tasks_for
+from starloom.sources.scratch import materialize, materialize_counted
 
 # Shorter numbers that differ in one digit are too likely to be someone else's.
 _MIN_PHONE_DIGITS = 7
+_KEYS_PER_TASK = 500_000
 
 
 def account_rows(customers: DataFrame, users: DataFrame) -> DataFrame:
@@ -62,7 +65,8 @@ def fuzzy_matches(accounts: DataFrame) -> DataFrame:
     chain of matches leads to.
     """
     accounts = materialize(_comparable_parts(accounts).distinct())
-    links = star_edges(_match_keys(accounts), "account", ["rule", "key"]).groupBy("account", "hub")
+    keys = _maybe_shared(_match_keys(accounts))
+    links = star_edges(keys, "account", ["rule", "key"]).groupBy("account", "hub")
     rules = F.array_join(F.array_sort(F.collect_set("rule")), ",").alias("matched_on")
     links = materialize(links.agg(rules))
     linked = links.selectExpr("explode(array(account, hub)) AS account").distinct()
@@ -122,7 +126,18 @@ def _match_keys(parts: DataFrame) -> DataFrame:
         rows.selectExpr("account", f"'{rule}' AS rule", f"{key} AS key")
         for rule, rows, key in rules
     )
-    return materialize(keys.dropna())
+    return keys.dropna()
+
+
+def _maybe_shared(keys: DataFrame) -> DataFrame:
+    """Leave out keys that occur once and so link nothing; deal the rest into tasks of even size.
+
+    The variants of a name compress so well that a task sized by its files would sort millions.
+    """
+    keys, count = materialize_counted(keys)
+    tasks = tasks_for(keys, count, _KEYS_PER_TASK)
+    repeated, _ = split_repeats(keys, ["rule", "key"], tasks)
+    return repeated.repartition(tasks, "account", "key")
 
 
 def _among_others(rows: DataFrame, group: list[str], text: str) -> DataFrame:

@@ -103,6 +103,22 @@ def test_the_sets_of_a_wide_basket_are_extended_in_small_tiles(spark):
     assert all(size < 700 and tasks == 8 for _, size, tasks in rows_of(spread))
 
 
+def test_match_keys_that_occur_once_are_not_sorted(spark, monkeypatch):
+    # Made-up people, of whom only the last two have one name and street.
+    accounts = spark.range(1_000).selectExpr(
+        "'shop:' || id AS account",
+        "'eva' AS firstname",
+        "'holt' AS lastname",
+        "least(id, 998) || ' Elm St' AS address",
+        *(f"string(NULL) AS {name}" for name in ("email", "phone", "city")),
+    )
+    seen, link = [], identity.star_edges
+    monkeypatch.setattr(identity, "star_edges", lambda *of: seen.append(of[0]) or link(*of))
+    matches = identity.fuzzy_matches(accounts)
+    assert rows_of(matches) == [("shop:999", "shop:998", "name_and_street", "shop:998")]
+    assert seen[0].count() < 10
+
+
 def test_each_fuzzy_rule_finds_its_case_and_leaves_others_apart(spark):
     # All these people are made up.
     people = {
