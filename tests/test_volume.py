@@ -284,3 +284,13 @@ def test_headers_are_totalled_by_packed_keys(spark, stored_shop):
     with shuffling_at_most(spark, 90):
         census = rows_of(integrity.header_census(stored_shop, earlier), "line_count", "key_kept")
         assert census == [(4, False)] * 10 + [(4, True)] * (SALES // 4 - 10)
+
+
+def test_created_appended_and_rewritten_facts_take_little_room(stored_star, warehouse):
+    facts = stored_star.read(star.FACT.name)
+    for store in (warehouse.create, warehouse.append, warehouse.replace):
+        store("facts", facts)
+        stored = warehouse.read("facts")
+        room = sum(Path(path.removeprefix("file:")).stat().st_size for path in stored.inputFiles())
+        per_sale = room // stored.count()
+        assert per_sale <= 38
