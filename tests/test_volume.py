@@ -15,11 +15,12 @@ from starloom.maintenance.facts import restate
 from starloom.operators import links, sieve, sizes
 from starloom.operators.joins import lookup
 from starloom.operators.merge import upsert
-from starloom.plans import junction, shop, snowflake, star
+from starloom.plans import junction, retail, shop, snowflake, star
 from starloom.quality import integrity
 from starloom.sources.extracts import RetailExtracts, ShopExtracts
 from starloom.sources.tables import MONTH
 from starloom.sources.warehouse import Warehouse
+from starloom.streaming.retail import DAILY_SALES, add_daily_sales
 from tests.support import frame, rows_of, settings, with_foreign_keys, write_extracts
 
 SALES = 10_000
@@ -294,3 +295,11 @@ def test_created_appended_and_rewritten_facts_take_little_room(stored_star, ware
         room = sum(Path(path.removeprefix("file:")).stat().st_size for path in stored.inputFiles())
         per_sale = room // stored.count()
         assert per_sale <= 38
+
+
+def test_a_batch_of_sales_does_not_shuffle_those_counted_before(spark, exports, warehouse):
+    warehouse.create("dim_product", retail.dim_product(exports.products))
+    add_daily_sales(warehouse, exports.transactions.where("row_label % 50 != 1"), 0)
+    with shuffling_at_most(spark, 25):
+        add_daily_sales(warehouse, exports.transactions.where("row_label % 50 < 2"), 1)
+        assert rows_of(warehouse.read(DAILY_SALES.name).agg(F.sum("row_count"))) == [(SALES,)]
