@@ -303,3 +303,9 @@ def test_a_batch_of_sales_does_not_shuffle_those_counted_before(spark, exports,
     with shuffling_at_most(spark, 25):
         add_daily_sales(warehouse, exports.transactions.where("row_label % 50 < 2"), 1)
         assert rows_of(warehouse.read(DAILY_SALES.name).agg(F.sum("row_count"))) == [(SALES,)]
+
+
+def test_links_are_verified_by_packed_keys(spark, stored_snowflake):
+    with shuffling_at_most(spark, 58):
+        report = integrity.verify(stored_snowflake, [(snowflake.FACT, snowflake.DIM_DATE)])
+        assert rows_of(report) == [("fact_transaction", "dim_date", SALES, 0, 0, SALES, 0, 0)]
