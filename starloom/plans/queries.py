@@ -185,7 +185,8 @@ def junction_key_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     products, customers, dates = (
         load.warehouse.read(table.name).selectExpr(table.key, column) for table, column in shown
     )
-    return follow_keys(rows, customers, broadcast_if_fits(products), dates)
+    linked = follow_keys(rows, customers, broadcast_if_fits(products), dates)
+    return linked.select(*rows.columns, "linked_category", "linked_email", "linked_date")
 
 
 def junction_fact_sale(spark: SparkSession, data_dir: str) -> DataFrame:
