@@ -1,10 +1,14 @@
 """Read stored rows through their foreign keys."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from starloom.functions.keys import packed, unpacked
 from starloom.operators.joins import lookup
-from starloom.operators.sizes import is_small
+from starloom.operators.sizes import fits_broadcast, is_small
+from starloom.sources.scratch import materialize
 from starloom.sources.tables import Table
 
 
@@ -21,3 +25,44 @@ def follow_keys(rows: DataFrame, *parents: DataFrame, own: Table | None = None)
     for key, parent in zip(keys, parents):
         rows = lookup(rows, packed(parent, [key]) if shuffled else parent, [key])
     return unpacked(rows.withColumn(own.key, own.full_key()) if shortened else rows, shuffled)
+
+
+def follow_to_catalogue(
+    rows: DataFrame, *parents: DataFrame, catalogue: DataFrame, own: Table | None = None
+) -> DataFrame:
+    """`follow_keys` to the `parents` and then to a `catalogue`, which is broadcast if it fits.
+
+    In that case its members are numbered in the scratch folder, and a member's number crosses the
+    parents' shuffles in place of its key.
+    """
+    if not fits_broadcast(catalogue):
+        return follow_keys(rows, *parents, catalogue, own=own)
+    key = catalogue.columns[0]
+    if all(map(is_small, parents)):
+        return lookup(follow_keys(rows, *parents), F.broadcast(catalogue), [key])
+    # Stored, so that both lookups see the same numbers.
+    numbered = materialize(catalogue.withColumn("_number", F.monotonically_increasing_id()))
+    rows = lookup(rows, F.broadcast(numbered), [key], ["_number"])
+    rows = follow_keys(
+        rows.withColumn(key, F.when(F.isnull("_number"), F.col(key))), *parents, own=own
+    )
+    rows = lookup(rows, F.broadcast(numbered.withColumnRenamed(key, "_member")), ["_number"])
+    return rows.withColumn(key, F.coalesce("_member", key)).drop("_number", "_member")
+
+
+def fold_computed(rows: DataFrame, formulas: Mapping[str, Column]) -> DataFrame:
+    """Ahead of a shuffle, keep the named columns only on rows where they defy their formulas."""
+    computed = F.struct(*(formula.alias(name) for name, formula in formulas.items()))
+    stored, (first, *others) = F.struct(*formulas), formulas
+    return rows.withColumn(first, F.when(~stored.eqNullSafe(computed), stored)).drop(*others)
+
+
+def unfold_computed(rows: DataFrame, formulas: Mapping[str, Column]) -> DataFrame:
+    """Undo `fold_computed`. The first column keeps its place, and the others come last."""
+    stored = F.col(next(iter(formulas)))
+    return rows.withColumns(
+        {
+            name: F.when(stored.isNull(), formula).otherwise(stored[name])
+            for name, formula in formulas.items()
+        }
+    )

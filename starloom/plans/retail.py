@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import nan_to_null
@@ -163,6 +163,11 @@ def priced(sales: DataFrame) -> DataFrame:
     return amount.withColumnRenamed("price", "transaction_price")
 
 
+def amount_formula() -> dict[str, Column]:
+    """How the `sales` of a stored fact follow from its other measures."""
+    return {"sales": F.expr("quantity * transaction_price")}
+
+
 def link(transactions: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Give transactions the keys of the primary members with their ids, and their price.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.times import calendar_attributes, month_label
 from starloom.operators.joins import lookup, update_from
-from starloom.operators.links import follow_keys
+from starloom.operators.links import fold_computed, follow_to_catalogue, unfold_computed
 from starloom.operators.merge import with_stored_keys
 from starloom.operators.sieve import lookup_few
 from starloom.operators.sizes import broadcast_if_fits
@@ -246,16 +246,21 @@ def read_sales(warehouse: Warehouse, marks: DataFrame | None = None) -> DataFram
     facts, marked = warehouse.read(FACT.name), []
     if marks is not None:
         facts, marked = lookup_few(facts, marks, [FACT.key]), marks.drop(FACT.key).columns
-    place = ["city", F.col("linked_country").alias("country")]
-    customers = warehouse.read(DIM_CUSTOMER.name)
-    customers = lookup(customers, read_cities(warehouse), ["city_key"], place)
-    sales = follow_keys(
-        facts,
-        warehouse.read(DIM_DATE.name).select("date_key", *_OF_DATE),
+    places = read_cities(warehouse).selectExpr("city_key", "city", "linked_country AS country")
+    customers = lookup(warehouse.read(DIM_CUSTOMER.name), broadcast_if_fits(places), ["city_key"])
+    # A fact without a calendar member has no attributes, so without a time none is computed.
+    periods = {
+        name: F.when(F.isnotnull("transaction_date"), formula)
+        for name, formula in calendar_attributes("transaction_date").items()
+    }
+    sales = follow_to_catalogue(
+        fold_computed(facts, retail.amount_formula()),
+        fold_computed(warehouse.read(DIM_DATE.name).select("date_key", *_OF_DATE), periods),
         customers.select("customer_key", *_OF_CUSTOMER),
-        broadcast_if_fits(warehouse.read(DIM_PRODUCT.name).select("product_key", *_OF_PRODUCT)),
+        catalogue=warehouse.read(DIM_PRODUCT.name).select("product_key", *_OF_PRODUCT),
         own=FACT,
     )
+    sales = unfold_computed(unfold_computed(sales, periods), retail.amount_formula())
     return sales.select(FACT.key, *MEASURES, *_OF_DATE, *_OF_CUSTOMER, *_OF_PRODUCT, *marked)
 
 

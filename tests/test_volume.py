@@ -309,3 +309,45 @@ def test_links_are_verified_by_packed_keys(spark, stored_snowflake):
     with shuffling_at_most(spark, 58):
         report = integrity.verify(stored_snowflake, [(snowflake.FACT, snowflake.DIM_DATE)])
         assert rows_of(report) == [("fact_transaction", "dim_date", SALES, 0, 0, SALES, 0, 0)]
+
+
+def test_the_snowflake_is_read_without_shuffling_what_can_be_restored(spark, stored_snowflake):
+    with shuffling_at_most(spark, 125):
+        assert len(snowflake.read_sales(stored_snowflake).collect()) == SALES
+
+
+def test_edited_values_and_dangling_keys_are_read_as_stored(spark, stored_snowflake, warehouse):
+    edits = {
+        snowflake.FACT.name: dict(
+            sales="CASE quantity WHEN 1 THEN NULL WHEN 2 THEN sales - 1 ELSE sales END",
+            date_key="if(transaction_id LIKE '%7', 'lost', date_key)",
+            product_key="if(transaction_id LIKE '%8', 'lost', product_key)",
+        ),
+        snowflake.DIM_DATE.name: dict(year="if(month = 1, 2023, year)"),
+    }
+    for table in snowflake.TARGETS:
+        edited = {name: F.expr(value) for name, value in edits.get(table.name, {}).items()}
+        warehouse.create(table.name, stored_snowflake.read(table.name).withColumns(edited))
+    plain = warehouse.read(snowflake.FACT.name)
+    for parent in (snowflake.DIM_DATE, retail.DIM_PRODUCT):
+        plain = plain.join(warehouse.read(parent.name), parent.key, "left")
+    columns = ("transaction_id", "sales", "is_weekend", "month", "year", "product_name")
+    with settings(spark, LARGE):
+        assert rows_of(snowflake.read_sales(warehouse), *columns) == rows_of(plain, *columns)
+
+
+@pytest.mark.parametrize("threshold", ["-1", "1", "32m"])
+def test_a_catalogue_may_repeat_or_lack_keys(spark, threshold):
+    rows = frame(spark, "shop string, item string", [("s", "a"), ("s", "b"), ("t", "c"), ("s",)])
+    shops = frame(spark, "shop string, city string", [("s", "Rio")])
+    items = frame(spark, "item string, size int", [("a", 1), ("a", 1), ("c", 2), (None, 3)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        found = rows_of(links.follow_to_catalogue(rows, shops, catalogue=items))
+    assert found == rows_of(lookup(lookup(rows, shops, ["shop"]), items, ["item"]))
+
+
+def test_rising_labels_take_little_room(spark, warehouse):
+    for store in (warehouse.create, warehouse.append):
+        store("labels", spark.range(0, 101 * SALES, 101, numPartitions=1))
+    files = warehouse.read("labels").inputFiles()
+    assert sum(Path(path.removeprefix("file:")).stat().st_size for path in files) < SALES
