@@ -9,7 +9,8 @@ from starloom.functions.numbers import nan_to_null
 from starloom.functions.times import parse_time
 from starloom.operators.dedup import drop_rare_repeats, keep_first, latest_change
 from starloom.operators.joins import lacking, lookup
-from starloom.operators.sizes import broadcast_if_fits
+from starloom.operators.sieve import split_repeats
+from starloom.operators.sizes import broadcast_if_fits, is_small
 from starloom.plans.loading import Load, Mode
 from starloom.sources.extracts import SCHEMAS, RetailExtracts, RetailFiles
 from starloom.sources.files import ROW_LABEL, SOURCE_FILE, read_csv
@@ -119,6 +120,21 @@ def repeated_transactions(transactions: DataFrame) -> DataFrame:
 
 def members(rows: DataFrame, table: Table) -> DataFrame:
     """The first row of each grain of a dimension, marking the first of each id as primary."""
+    sole, rivals = sole_members(rows, table)
+    return sole.unionByName(first_members(rivals, table))
+
+
+def sole_members(rows: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
+    """Primary members that need no shuffle, as no other row has their id, and the other rows."""
+    if is_small(rows):
+        rivals, sole = rows, rows.limit(0)
+    else:
+        rivals, sole = split_repeats(rows, table.grain[:1])
+    return sole.withColumn(IS_PRIMARY, F.lit(True)), rivals
+
+
+def first_members(rows: DataFrame, table: Table) -> DataFrame:
+    """`members`, found by shuffling all the rows."""
     return _with_primary(first_per(rows, *table.grain), rows, table)
 
 

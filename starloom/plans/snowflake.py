@@ -103,10 +103,13 @@ def dim_city(customers: DataFrame) -> DataFrame:
 
 def dim_customer(customers: DataFrame) -> DataFrame:
     """One keyed member per customer id and name; all members of an id share its home city."""
-    rows = retail.customer_rows(customers)
-    city_key = DIM_CITY.derive_key().alias("city_key")
-    linked = lookup(retail.members(rows, DIM_CUSTOMER), _homes(rows), ["customer_id"], [city_key])
-    return DIM_CUSTOMER.keyed(linked)
+    sole, rivals = retail.sole_members(retail.customer_rows(customers), DIM_CUSTOMER)
+    city_key = DIM_CITY.derive_key()
+    housed = F.expr("customer_id IS NOT NULL AND city IS NOT NULL")
+    sole = sole.withColumn("city_key", F.when(housed, city_key))
+    others = retail.first_members(rivals, DIM_CUSTOMER)
+    others = lookup(others, _homes(rivals), ["customer_id"], [city_key.alias("city_key")])
+    return DIM_CUSTOMER.keyed(sole.unionByName(others))
 
 
 def dim_date(transactions: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.times import month_label
 from starloom.operators.joins import lookup, update_from
-from starloom.operators.links import follow_keys
+from starloom.operators.links import fold_computed, follow_to_catalogue, unfold_computed
 from starloom.operators.sizes import broadcast_if_fits
 from starloom.plans import retail
 from starloom.plans.loading import Load, Mode
@@ -197,12 +197,14 @@ def with_members(warehouse: Warehouse, keyed: DataFrame, *, counted: bool = Fals
     products = warehouse.read(DIM_PRODUCT.name).select("product_key", *_OF_PRODUCT, "price")
     if counted:
         customers, products = _counted(customers, "customer"), _counted(products, "product")
-    return follow_keys(keyed, customers, broadcast_if_fits(products), own=FACT)
+    return follow_to_catalogue(keyed, customers, catalogue=products, own=FACT)
 
 
 def read_sales(warehouse: Warehouse) -> DataFrame:
     """One row per stored fact, beside the members that its keys name."""
-    return with_members(warehouse, warehouse.read(FACT.name)).select(*SALES_COLUMNS)
+    amount = retail.amount_formula()
+    sales = with_members(warehouse, fold_computed(warehouse.read(FACT.name), amount))
+    return unfold_computed(sales, amount).select(*SALES_COLUMNS)
 
 
 def preview_sales(extracts: RetailExtracts) -> DataFrame:

@@ -351,3 +351,30 @@ def test_rising_labels_take_little_room(spark, warehouse):
         store("labels", spark.range(0, 101 * SALES, 101, numPartitions=1))
     files = warehouse.read("labels").inputFiles()
     assert sum(Path(path.removeprefix("file:")).stat().st_size for path in files) < SALES
+
+
+def test_the_star_is_read_without_shuffling_product_keys(spark, stored_star):
+    with shuffling_at_most(spark, 36):
+        assert len(star.read_sales(stored_star).collect()) == SALES
+
+
+@pytest.fixture(scope="module")
+def many_customers(spark, tmp_path_factory) -> RetailExtracts:
+    """Made-up people, of whom one in fifty shares an id and one in twenty has bought nothing."""
+    draw = random.Random(1)
+    people = [
+        (n, f"C{n - (n % 100 == 1)}" if n != 7 else None)
+        + tuple(draw.randbytes(8).hex() for _ in range(5))
+        + ("Rio" if n % 3 else None,)
+        for n in range(SALES)
+    ]
+    sales = [(n, f"T{n}", f"C{n}", None, "2024-01-01", 1) for n in range(SALES) if n % 20]
+    extracts = {"retail_customers": people, "retail_transactions": sales}
+    return RetailExtracts.read(spark, write_extracts(tmp_path_factory.mktemp("people"), extracts))
+
+
+@pytest.mark.parametrize("model", [star, snowflake])
+def test_only_customers_who_share_an_id_are_shuffled(spark, many_customers, model):
+    expected = rows_of(model.dim_customer(many_customers.customers))
+    with shuffling_at_most(spark, 60):
+        assert rows_of(model.dim_customer(many_customers.customers)) == expected
