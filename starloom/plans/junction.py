@@ -12,10 +12,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.keys import packed, unpacked
 from starloom.functions.times import earliest, month_label
 from starloom.operators.dedup import keep_first
 from starloom.operators.joins import having, lacking, lookup
-from starloom.operators.links import follow_keys
+from starloom.operators.links import fold_computed, follow_to_catalogue, unfold_computed
 from starloom.operators.merge import copy_keys, with_stored_keys
 from starloom.operators.reshape import stack
 from starloom.operators.sieve import having_few
@@ -334,16 +335,17 @@ def backfill_staging_keys(warehouse: Warehouse) -> int:
 
 def read_customers(warehouse: Warehouse) -> DataFrame:
     """The stored customers, with the `city` that their key names."""
-    return lookup(warehouse.read(DIM_CUSTOMER.name), warehouse.read(DIM_CITY.name), ["city_key"])
+    cities = broadcast_if_fits(warehouse.read(DIM_CITY.name))
+    return lookup(warehouse.read(DIM_CUSTOMER.name), cities, ["city_key"])
 
 
 def read_headers(warehouse: Warehouse) -> DataFrame:
     """One row per stored header, beside its customer, that customer's city and its date."""
     of_customer = (*CUSTOMER_GRAIN, "city")
-    headers = follow_keys(
+    headers = follow_to_catalogue(
         warehouse.read(FACT_SALE.name),
-        warehouse.read(DIM_DATE.name).select("date_key", "sale_date"),
         read_customers(warehouse).select("customer_key", *of_customer),
+        catalogue=warehouse.read(DIM_DATE.name).select("date_key", "sale_date"),
     )
     return headers.select("sale_key", "sales_id", "sale_date", *of_customer)
 
@@ -353,8 +355,10 @@ def read_sale_lines(warehouse: Warehouse, lines: DataFrame | None = None) -> Dat
     if lines is None:
         lines = warehouse.read(FACT_SALE_PRODUCT.name).select(*FACT_SALE_PRODUCT.columns)
     products = warehouse.read(DIM_PRODUCT.name).select("product_key", *PRODUCT_GRAIN, "category")
-    lines = follow_keys(lines, read_headers(warehouse), broadcast_if_fits(products))
-    return lines.drop("sale_key", "product_key")
+    own_key, amount = [FACT_SALE_PRODUCT.key], {"total_sale": F.expr("price * quantity")}
+    lines = packed(fold_computed(lines, amount), own_key)
+    lines = follow_to_catalogue(lines, read_headers(warehouse), catalogue=products)
+    return unfold_computed(unpacked(lines, own_key), amount).drop("sale_key", "product_key")
 
 
 def lines_of_sales(warehouse: Warehouse, sale_ids: DataFrame) -> DataFrame:

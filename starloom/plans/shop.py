@@ -188,7 +188,8 @@ class Sides:
 
     def known_lines(self) -> DataFrame:
         """The lines that name a product; the others aren't staged."""
-        return having(self.lines, self.products.select("productid").distinct(), ["productid"])
+        ids = self.products.select("productid").distinct()
+        return having(self.lines, broadcast_if_fits(ids), ["productid"])
 
     def unsold_products(self) -> DataFrame:
         """The products that no line names."""
@@ -267,7 +268,8 @@ def _with_description_hash(sides: Sides) -> Sides:
 
 def _merged(sold: DataFrame, *left_over: DataFrame) -> DataFrame:
     # Distinct sides give distinct rows, except where an id of 0 may also be a filled null.
-    certain = F.expr("productid != 0 AND coalesce(customer_id, 0) != 0")
+    # As one test of both ids, it stays above the joins, so that the two parts share their shuffles.
+    certain = F.expr("NOT array_contains(array(product_id, coalesce(customer_id, 0)), 0)")
     columns = (*FINAL_COLUMNS, DESCRIPTION_HASH)
     doubtful = _fill_absent(stack([sold.where(~certain), *left_over])).select(*columns)
     return sold.where(certain).select(*columns).unionByName(doubtful.distinct())

@@ -378,3 +378,15 @@ def test_only_customers_who_share_an_id_are_shuffled(spark, many_customers, mode
     expected = rows_of(model.dim_customer(many_customers.customers))
     with shuffling_at_most(spark, 60):
         assert rows_of(model.dim_customer(many_customers.customers)) == expected
+
+
+def test_final_staging_shuffles_the_lines_for_one_join(spark, extracts_dir):
+    sides = shop.Sides.of(ShopExtracts.read(spark, extracts_dir)).tidy().materialized()
+    expected = rows_of(shop.final_staging(sides))
+    with shuffling_at_most(spark, 55):
+        assert rows_of(shop.final_staging(sides)) == expected
+
+
+def test_sale_lines_are_read_without_shuffling_any_key_as_text(spark, stored_shop):
+    with shuffling_at_most(spark, 100):
+        assert len(junction.read_sale_lines(stored_shop).collect()) == SALES
