@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from starloom.maintenance.customers import CUSTOMER_HISTORY, LATEST_CHANGES, LATEST_MOVES
 from starloom.operators.clean import MASK
-from starloom.operators.joins import having, lookup
+from starloom.operators.joins import having, lacking, lookup
+from starloom.operators.reshape import stack
+from starloom.operators.sieve import lookup_few
 from starloom.plans import deliveries
 from starloom.plans.retail import IS_PRIMARY, RAW_CUSTOMERS, customer_rows
 from starloom.plans.star import DIM_CUSTOMER, FACT
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import materialize, materialize_counted
 from starloom.sources.warehouse import Warehouse
 
 PERSONAL = ("first_name", "last_name", "email", "phone_number", "address")
@@ -47,10 +49,11 @@ def erase_inactive(warehouse: Warehouse, inactive_days: int = 365) -> Erasure:
     tables = [name for name in _PERSONAL_TABLES if warehouse.exists(name)]
     for name in tables:
         stored = warehouse.read(name)
-        rows = _with_erased(customer_rows(stored), active_ids)
-        if not rows.where(F.col("erased") & _shows_anything()).isEmpty():
-            masks = {each: F.when(rows.erased, MASK).otherwise(rows[each]) for each in PERSONAL}
-            warehouse.replace(name, rows.withColumns(masks).drop("erased").toDF(*stored.columns))
+        rows = customer_rows(stored)
+        clear_ids = rows.where(_shows_anything()).select("customer_id")
+        due, count = materialize_counted(lacking(clear_ids, active_ids, ["customer_id"]).distinct())
+        if count:
+            warehouse.replace(name, _masked(rows, due).toDF(*stored.columns))
     warehouse.remove_superseded()
     return Erasure(active_ids, [folder for name in tables for folder in warehouse.superseded(name)])
 
@@ -59,16 +62,21 @@ def census(warehouse: Warehouse, active_ids: DataFrame) -> DataFrame:
     """Each stored member, whether it is `erased`, its `facts` and its id's `clear_raw_rows`."""
     facts = warehouse.read(FACT.name).groupBy("customer_key").agg(F.count("*").alias("facts"))
     clear = customer_rows(warehouse.read(RAW_CUSTOMERS)).where(_shows_anything())
-    clear = clear.groupBy("customer_id").agg(F.count("*").alias("clear_raw_rows"))
-    members = _with_erased(warehouse.read(DIM_CUSTOMER.name).drop(IS_PRIMARY), active_ids)
-    members = lookup(members, facts, ["customer_key"])
-    members = lookup(members, clear, ["customer_id"], match_nulls=True)
-    return members.fillna(0, ["facts", "clear_raw_rows"])
-
-
-def _with_erased(rows: DataFrame, active_ids: DataFrame) -> DataFrame:
-    spared = lookup(rows, active_ids, ["customer_id"], [F.lit(False).alias("erased")])
-    return spared.fillna({"erased": True})
+    spared = active_ids.selectExpr("customer_id", "customer_id IS NULL AS erased")
+    ids = stack([spared, clear.selectExpr("customer_id", "true AS clear")]).groupBy("customer_id")
+    ids = ids.agg(F.min("erased").alias("erased"), F.count("clear").alias("clear_raw_rows"))
+    members = warehouse.read(DIM_CUSTOMER.name).drop(IS_PRIMARY)
+    counted = lookup(members, facts, ["customer_key"])
+    counted = lookup(counted, ids, ["customer_id"], match_nulls=True)
+    defaults = {"erased": True, "facts": 0, "clear_raw_rows": 0}
+    return counted.fillna(defaults).select(*members.columns, *defaults)
+
+
+def _masked(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Mask the rows with one of the distinct `ids`. Few of the others are shuffled."""
+    rows = lookup_few(rows, ids, ["customer_id"], [F.lit(True).alias("erased")], match_nulls=True)
+    masks = {name: F.when(F.col("erased"), MASK).otherwise(F.col(name)) for name in PERSONAL}
+    return rows.withColumns(masks).drop("erased")
 
 
 def _shows_anything() -> Column:

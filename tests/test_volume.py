@@ -11,8 +11,10 @@ import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from starloom.maintenance.erasure import erase_inactive
 from starloom.maintenance.facts import restate
 from starloom.operators import links, sieve, sizes
+from starloom.operators.clean import MASK
 from starloom.operators.joins import lookup
 from starloom.operators.merge import upsert
 from starloom.plans import junction, retail, shop, snowflake, star
@@ -390,3 +392,15 @@ def test_final_staging_shuffles_the_lines_for_one_join(spark, extracts_dir):
 def test_sale_lines_are_read_without_shuffling_any_key_as_text(spark, stored_shop):
     with shuffling_at_most(spark, 100):
         assert len(junction.read_sale_lines(stored_shop).collect()) == SALES
+
+
+def test_an_erasure_does_not_shuffle_the_customers_it_spares(spark, many_customers, warehouse):
+    warehouse.create(retail.RAW_CUSTOMERS, many_customers.customers)
+    star.load_extracts(many_customers, warehouse)
+    with shuffling_at_most(spark, 250):
+        erase_inactive(warehouse)
+    idle = many_customers.customers.join(many_customers.transactions, "customerid", "left_anti")
+    for name in (retail.RAW_CUSTOMERS, star.DIM_CUSTOMER.name):
+        rows = retail.customer_rows(warehouse.read(name))
+        assert rows.count() == SALES
+        assert rows_of(rows.where(rows.email == MASK), "customer_id") == rows_of(idle, "customerid")
