@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.numbers import total
 from starloom.operators.joins import lookup
-from starloom.operators.merge import Precedence, insert_missing, upsert
+from starloom.operators.merge import Precedence, insert_distinct, insert_missing, upsert
+from starloom.operators.sizes import broadcast_if_fits
 from starloom.plans import retail, snowflake
 from starloom.plans.retail import DIM_PRODUCT, IS_PRIMARY
 from starloom.sources.files import ROW_LABEL
@@ -109,13 +110,17 @@ def add_daily_sales(warehouse: Warehouse, batch: DataFrame, number: int) -> None
     """Add a batch's new rows to the totals. Each notes its last batch, so none counts twice."""
     warehouse.define(COUNTED_ROWS)
     warehouse.define(DAILY_SALES)
-    distinct = batch.drop(ROW_LABEL).distinct()
-    distinct = distinct.withColumns({"timestamp_text": F.col("timestamp"), "batch": F.lit(number)})
-    insert_missing(warehouse, COUNTED_ROWS, COUNTED_ROWS.keyed(retail.transaction_rows(distinct)))
+
+    def counted(sent: DataFrame) -> DataFrame:
+        noted = sent.withColumns({"timestamp_text": F.col("timestamp"), "batch": F.lit(number)})
+        return COUNTED_ROWS.keyed(retail.transaction_rows(noted))
+
+    insert_distinct(warehouse, COUNTED_ROWS, batch.drop(ROW_LABEL), counted)
 
     rows = warehouse.read(COUNTED_ROWS.name).where(F.col("batch") == number)
     products = warehouse.read(DIM_PRODUCT.name).where(IS_PRIMARY)
-    rows = lookup(rows, products, ["product_id"], ["category", "price"], match_nulls=True)
+    catalogue = broadcast_if_fits(products.select("product_id", "category", "price"))
+    rows = lookup(rows, catalogue, ["product_id"], match_nulls=True)
     day = F.col("transaction_time").cast("date").alias("transaction_date")
     added = (
         retail.priced(rows)

@@ -404,3 +404,13 @@ def test_an_erasure_does_not_shuffle_the_customers_it_spares(spark, many_custome
         rows = retail.customer_rows(warehouse.read(name))
         assert rows.count() == SALES
         assert rows_of(rows.where(rows.email == MASK), "customer_id") == rows_of(idle, "customerid")
+
+
+def test_a_batch_of_sales_shuffles_only_the_rows_that_repeat(spark, exports, warehouse):
+    warehouse.create("dim_product", retail.dim_product(exports.products))
+    with shuffling_at_most(spark, 25):
+        add_daily_sales(warehouse, exports.transactions, 0)
+    with settings(spark, LARGE):
+        add_daily_sales(warehouse, exports.transactions, 1)
+        add_daily_sales(warehouse, exports.transactions.where("row_label < 0"), 2)
+    assert rows_of(warehouse.read(DAILY_SALES.name).agg(F.sum("row_count"))) == [(SALES,)]
